@@ -1,0 +1,14 @@
+"""Naming files by their path under the landing root."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dayshelf.storage import files
+
+
+def with_origin(rows: DataFrame, root: str, uri: str = "file_path") -> DataFrame:
+    """Add ``source_file``, the path under ``root`` of the file at ``uri``, and ``tenant``, its first folder."""
+    # Spark spells URIs in more than one way (``file:/`` and ``file:///``), so the root is skipped by its depth.
+    below_root = F.regexp_extract(uri, rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{files.depth(rows.sparkSession, root)}}}/(.*+)", 1)
+    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    return rows.withColumn("source_file", decoded).withColumn("tenant", F.substring_index("source_file", "/", 1))
