@@ -1,0 +1,14 @@
+"""A local variable for column expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it.
+
+    Inside the lambda of an array function, Spark doesn't share repeated subexpressions by itself.
+    """
+    return F.get(F.transform(F.array(value), use), 0)

@@ -8,12 +8,13 @@ starts with ``{``, only a list with ``[``, and a number keeps its digits. Record
 them with :func:`record_values`, :func:`plain_text` and :func:`field_names`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dayshelf.columns import ddl
+from dayshelf.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
@@ -42,11 +43,11 @@ def unwrap_records(body: Column | str, wrapper: str, identifying: Sequence[str]
         return F.when(F.size(absent) > 0, listed_under_wrapper(content)).otherwise(records)
 
     def envelope_records(envelope: Column) -> Column:
-        direct = _let(_let(_member(envelope, wrapper), _parse_if_string), content_records)
+        direct = let(let(_member(envelope, wrapper), _parse_if_string), content_records)
         nested = F.flatten(F.transform(_member_values(envelope), listed_under_wrapper))
-        return _let(direct, lambda found: F.when(F.size(found) > 0, found).otherwise(nested))
+        return let(direct, lambda found: F.when(F.size(found) > 0, found).otherwise(nested))
 
-    return F.flatten(F.transform(_objects(_let(_parse(body), _as_list)), envelope_records))
+    return F.flatten(F.transform(_objects(let(_parse(body), _as_list)), envelope_records))
 
 
 def record_values(record: Column | str, names: Sequence[str]) -> Column:
@@ -70,18 +71,13 @@ def field_names(record: Column | str) -> Column:
     return F.transform(names, lambda name: F.substr(name, F.lit(2)))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _parse(text: Column | str) -> Column:
     """The marked form of a JSON text, null unless all of it is one valid value."""
     # ``from_json`` ignores whatever follows the first value. No marked text holds a bare number,
     # so the appended 0 comes second only if the text before it is exactly one value.
     closed = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, '"$2=$1"'), F.lit(",0]"))
     values = F.from_json(closed, "array<string>", _STRICT)
-    return _let(values, lambda parts: F.when(F.get(parts, 1) == "0", F.get(parts, 0)))
+    return let(values, lambda parts: F.when(F.get(parts, 1) == "0", F.get(parts, 0)))
 
 
 def _parse_if_string(value: Column) -> Column:
@@ -112,4 +108,4 @@ def _member_values(value: Column) -> Column:
             lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")),
         )
 
-    return _let(F.from_json(value, "map<string,string>"), last_values)
+    return let(F.from_json(value, "map<string,string>"), last_values)

@@ -93,6 +93,16 @@ def daily_movements(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return daily_ledger(lines, rules).where("moved").drop("moved", "pack_qty")
 
 
+def days_of_touched_series(history: DataFrame, arrived: DataFrame, rules: DataFrame) -> DataFrame:
+    """:func:`daily_movements` of all lines, for the series that the ``arrived`` lines bear on.
+
+    A line bears on its own series and, if its product is a pack, on the series of the pack's content.
+    """
+    own = arrived.select(*SERIES).distinct().join(rules, PRODUCT_KEY, "left")
+    touched = own.selectExpr(TENANT, "number_store", "explode(array_compact(array(number_product, content))) AS number_product")
+    return daily_movements(history, rules).join(touched, SERIES, "left_semi")
+
+
 def silver_daily(days: DataFrame, product_ids: DataFrame, store_ids: DataFrame, run_time: datetime) -> DataFrame:
     """Usable daily movements with the sold-out flag, global ids and lineage. No feed reports returns."""
     flagged = attach_ids(flag_stockouts(days), product_ids, store_ids).withColumn("return_qty", F.lit(0))

@@ -33,3 +33,13 @@ def ingest(run: Run, feed: str, raw_stream: DataFrame) -> DataFrame:
 
     catch_up(warehouse, table.name, raw_stream, append)
     return warehouse.read(table, missing_ok=True)
+
+
+def sales_per_file(sales: DataFrame) -> DataFrame:
+    """What each ingested sales file brought: the run that took it, its rows, their quantity and their dates."""
+    return sales.groupBy("_source_file", "run_no").agg(
+        F.count("*").alias("row_count"),
+        F.sum("sales_qty").alias("sales_qty"),
+        F.min("target_date").alias("first_date"),
+        F.max("target_date").alias("last_date"),
+    )

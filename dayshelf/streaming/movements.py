@@ -75,8 +75,7 @@ def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataF
             arrived = scratch.store(batch.distinct())
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
             history = upserts.partitions_touched(warehouse, STOCK_LINES, arrived)
-            lines = history.join(arrived.select(*SERIES).distinct(), SERIES, "left_semi")
-            status = scratch.store(stock.series_status(movements.daily_movements(lines, pack_rules)))
+            status = scratch.store(stock.series_status(movements.days_of_touched_series(history, arrived, pack_rules)))
             upserts.upsert(warehouse, SERIES_STATUS, status, SERIES)
 
     catch_up(warehouse, SERIES_STATUS.name, movements.usable(stack_movements(*feeds), run.config.quality), update)
