@@ -20,13 +20,3 @@ QUANTITY = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 PUBLISHED = "decimal(10,2)"
 PUBLISHED_TOTAL = "decimal(20,2)"
-
-
-def quoted(name: str) -> str:
-    """Quote a column name for use in SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def ddl(columns: Columns) -> str:
-    """Render a declared schema in the form that Spark's readers take."""
-    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())

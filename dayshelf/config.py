@@ -1,16 +1,22 @@
 """Settings of a mart: its tenants, the two export dialects and the quality rules."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 from typing import Any
 
 DIALECTS = ("csv", "json")
+RAW_LAYOUTS = ("landing", "staged")
 MOVEMENT_RULES = ("no_date", "date_out_of_range", "no_store", "no_product", "negative_qty")
 
 
+def _require_known(what: str, given: Iterable[str], known: Sequence[str]) -> None:
+    if unknown := sorted(set(given) - set(known)):
+        raise ValueError(f"unknown {what} {unknown[0]!r}; choose from {', '.join(known)}")
+
+
 def _names(**defaults: str) -> Any:
     return field(default_factory=lambda: dict(defaults))
 
@@ -99,8 +105,7 @@ class QualityRules:
     movement_rules: tuple[str, ...] = MOVEMENT_RULES
 
     def __post_init__(self) -> None:
-        if unknown := set(self.movement_rules) - set(MOVEMENT_RULES):
-            raise ValueError(f"unknown movement rules {sorted(unknown)}; choose from {MOVEMENT_RULES}")
+        _require_known("movement rule", self.movement_rules, MOVEMENT_RULES)
 
 
 @dataclass(frozen=True)
@@ -116,17 +121,24 @@ class StockoutRule:
 
 @dataclass(frozen=True)
 class MartConfig:
-    """All settings. ``tenants`` maps a tenant to its dialect; left empty, every tenant found is taken."""
+    """All settings.
+
+    ``tenants`` maps each tenant to its dialect; left empty, every tenant found is taken. ``raw_layout``
+    says whether the raw input is export files in ``landing`` folders or ``staged`` Parquet tables.
+    If ``report_from`` names a built warehouse, reports read its tables instead of deriving them anew.
+    """
 
     tenants: Mapping[str, str] = field(default_factory=dict)
+    raw_layout: str = "staged"
+    report_from: str | None = None
     csv: CsvDialect = field(default_factory=CsvDialect)
     json: JsonDialect = field(default_factory=JsonDialect)
     quality: QualityRules = field(default_factory=QualityRules)
     stockout: StockoutRule = field(default_factory=StockoutRule)
 
     def __post_init__(self) -> None:
-        if unknown := set(self.tenants.values()) - set(DIALECTS):
-            raise ValueError(f"unknown dialects {sorted(unknown)}; choose from {DIALECTS}")
+        _require_known("dialect", self.tenants.values(), DIALECTS)
+        _require_known("raw layout", [self.raw_layout], RAW_LAYOUTS)
 
 
 DEFAULTS = MartConfig()
@@ -145,8 +157,7 @@ def configure(**overrides: Any) -> MartConfig:
 
 def _overlay(current: Any, override: Any) -> Any:
     if is_dataclass(current):
-        if unknown := set(override) - {setting.name for setting in fields(current)}:
-            raise ValueError(f"unknown settings for {type(current).__name__}: {sorted(unknown)}")
+        _require_known("setting", override, [setting.name for setting in fields(current)])
         return replace(current, **{name: _overlay(getattr(current, name), value) for name, value in override.items()})
     if isinstance(current, Mapping):
         return {**current, **override}

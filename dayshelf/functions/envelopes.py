@@ -6,6 +6,8 @@ through a double (``12345678.5`` comes back as ``1.23456785E7``). So every scala
 a marked string, ``"abc"`` into ``"=abc"`` and ``1.50`` into ``"1.50="``. After that only an object
 starts with ``{``, only a list with ``[``, and a number keeps its digits. Records stay marked; read
 them with :func:`record_values`, :func:`plain_text` and :func:`field_names`.
+
+The public functions take column names. The private ones build SQL text from SQL text.
 """
 
 from collections.abc import Sequence
@@ -13,17 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dayshelf.columns import ddl
-from dayshelf.functions.binding import let
+from dayshelf.functions.sql_text import ddl, let, literal
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SCALAR = rf'"({_CHARACTERS})"?|({_NUMBER})(?!\s*+:)'
-_MARKED_SCALAR = rf'"({_NUMBER})="|(")=({_CHARACTERS}")'
+_SCALAR = literal(rf'"({_CHARACTERS})"?|({_NUMBER})(?!\s*+:)')
+_MARKED_SCALAR = literal(rf'"({_NUMBER})="|(")=({_CHARACTERS}")')
 
 
-def unwrap_records(body: Column | str, wrapper: str, identifying: Sequence[str] = ()) -> Column:
+def unwrap_records(body: str, wrapper: str, identifying: Sequence[str] = ()) -> Column:
     """The records of a document, in document order; an empty array for invalid JSON.
 
     The document is one envelope or a list of them. Under ``wrapper`` an envelope holds a list of
@@ -31,81 +32,66 @@ def unwrap_records(body: Column | str, wrapper: str, identifying: Sequence[str]
     the ``identifying`` fields is a second wrapper, not a record. An envelope that gives nothing this
     way is searched for ``{wrapper: [...]}`` under each of its fields.
     """
-
-    def listed_under_wrapper(value: Column) -> Column:
-        return _objects(_member(value, wrapper))
-
-    def content_records(content: Column) -> Column:
-        records = _objects(_as_list(content))
-        if not identifying:
-            return records
-        absent = F.array_except(F.lit([f"={name}" for name in identifying]), F.json_object_keys(content))
-        return F.when(F.size(absent) > 0, listed_under_wrapper(content)).otherwise(records)
-
-    def envelope_records(envelope: Column) -> Column:
-        direct = let(let(_member(envelope, wrapper), _parse_if_string), content_records)
-        nested = F.flatten(F.transform(_member_values(envelope), listed_under_wrapper))
-        return let(direct, lambda found: F.when(F.size(found) > 0, found).otherwise(nested))
-
-    return F.flatten(F.transform(_objects(let(_parse(body), _as_list)), envelope_records))
+    is_record = " AND ".join(f"array_contains(json_object_keys(content), {literal('=' + name)})" for name in identifying)
+    direct = let(
+        f"IF(NOT ({is_record or 'true'}), {_objects(_member('content', wrapper))}, {_objects(_as_list('content'))})",
+        wrapped=_member("envelope", wrapper),
+        content=f"IF(startswith(wrapped, '='), {_parsed('substr(wrapped, 2)')}, wrapped)",
+    )
+    nested = f"flatten(transform({_member_values('envelope')}, field -> {_objects(_member('field', wrapper))}))"
+    records = let(f"IF(size(direct) > 0, direct, {nested})", direct=direct)
+    return F.expr(let(f"flatten(transform({_objects(_as_list('root'))}, envelope -> {records}))", root=_parsed(body)))
 
 
-def record_values(record: Column | str, names: Sequence[str]) -> Column:
+def record_values(record: str, names: Sequence[str]) -> Column:
     """A struct with the marked value of each named field, null if absent. Of repeated names the last counts."""
-    marked = F.from_json(record, ddl({f"={name}": "string" for name in names}), _STRICT)
-    return marked.cast(f"struct<{ddl(dict.fromkeys(names, 'string'))}>")
+    return F.expr(f"CAST({_members(record, names)} AS struct<{ddl(dict.fromkeys(names, 'string'))}>)")
 
 
-def plain_text(value: Column) -> Column:
+def plain_text(value: str) -> Column:
     """A marked value as text: a string's own characters, or the JSON text of anything else."""
-    return (
-        F.when(value.startswith("="), F.substr(value, F.lit(2)))
-        .when(value.endswith("="), F.substring_index(value, "=", 1))
-        .otherwise(F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
+    return F.expr(
+        f"""CASE WHEN startswith({value}, '=') THEN substr({value}, 2)
+                 WHEN endswith({value}, '=') THEN substring_index({value}, '=', 1)
+                 ELSE regexp_replace({value}, {_MARKED_SCALAR}, '$1$2$3') END"""
     )
 
 
-def field_names(record: Column | str) -> Column:
+def field_names(record: str) -> Column:
     """The distinct field names of a record, in byte order."""
-    names = F.sort_array(F.array_distinct(F.json_object_keys(record)))
-    return F.transform(names, lambda name: F.substr(name, F.lit(2)))
+    return F.expr(f"transform(sort_array(array_distinct(json_object_keys({record}))), name -> substr(name, 2))")
 
 
-def _parse(text: Column | str) -> Column:
+def _parsed(text: str) -> str:
     """The marked form of a JSON text, null unless all of it is one valid value."""
     # ``from_json`` ignores whatever follows the first value. No marked text holds a bare number,
     # so the appended 0 comes second only if the text before it is exactly one value.
-    closed = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, '"$2=$1"'), F.lit(",0]"))
-    values = F.from_json(closed, "array<string>", _STRICT)
-    return let(values, lambda parts: F.when(F.get(parts, 1) == "0", F.get(parts, 0)))
+    closed = f"""'[' || regexp_replace({text}, {_SCALAR}, '"$2=$1"') || ',0]'"""
+    return let("IF(get(parts, 1) = '0', parts[0], NULL)", parts=f"from_json({closed}, 'array<string>', {_STRICT})")
 
 
-def _parse_if_string(value: Column) -> Column:
-    return F.when(value.startswith("="), _parse(F.substr(value, F.lit(2)))).otherwise(value)
+def _as_list(value: str) -> str:
+    return f"IF(startswith({value}, '{{'), '[' || {value} || ']', {value})"
 
 
-def _as_list(value: Column) -> Column:
-    return F.when(value.startswith("{"), F.concat(F.lit("["), value, F.lit("]"))).otherwise(value)
-
-
-def _objects(value: Column) -> Column:
+def _objects(value: str) -> str:
     """The objects in a list; empty for any other value."""
-    elements = F.ifnull(F.from_json(value, "array<string>"), F.array())
-    return F.filter(elements, lambda element: element.startswith("{"))
+    return f"filter(ifnull(from_json({value}, 'array<string>'), array()), element -> startswith(element, '{{'))"
 
 
-def _member(value: Column, name: str) -> Column:
-    return record_values(value, [name])[name]
+def _members(value: str, names: Sequence[str]) -> str:
+    return f"from_json({value}, {literal(ddl({f'={name}': 'string' for name in names}))})"
 
 
-def _member_values(value: Column) -> Column:
-    """The values of an object in document order, taking the last of a repeated name."""
+def _member(value: str, name: str) -> str:
+    return f"{_members(value, [name])}[{literal('=' + name)}]"
 
-    def last_values(members: Column) -> Column:
-        names, values = F.map_keys(members), F.map_values(members)
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")),
-        )
 
-    return let(F.from_json(value, "map<string,string>"), last_values)
+def _member_values(value: str) -> str:
+    """The values of an object in document order, taking the last of a repeated name."""
+    return let(
+        "transform(array_distinct(names), name -> element_at(contents, -int(array_position(reverse(names), name))))",
+        members=f"from_json({value}, 'map<string,string>')",
+        names="map_keys(members)",
+        contents="map_values(members)",
+    )

@@ -6,13 +6,11 @@ by expectation maximisation for censored data: replace each sold-out day by its
 that it was at least the sales, fit again, and repeat.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR
-from dayshelf.functions.binding import let
+from dayshelf.functions.sql_text import let
 from dayshelf.models.forecast import store_rhythms, weekday_totals
 
 ITERATIONS = 15
@@ -20,6 +18,35 @@ ITERATIONS = 15
 # product that is always sold out would rise without limit.
 PRIOR_DAYS = 3
 
+# The expected demand of a sold-out ``day`` under a ``fit``, and its expected square over the day's factor.
+# Spark has no error function; the normal tail approximation of Börjesson and Sundberg (1979) is within 0.3 %.
+_DAY_MOMENTS = let(
+    """struct(
+        greatest(usual + excess, day.sold) AS mean,
+        (usual * usual + excess * (day.sold + usual)) / day.factor + fit.spread AS square
+    )""",
+    usual="fit.level * day.factor",
+    deviation="sqrt(fit.spread * day.factor)",
+    bound="(day.sold - usual) / deviation",
+    hazard="0.661D * abs(bound) + 0.339D * sqrt(bound * bound + 5.51D)",
+    density="exp(-bound * bound / 2) / sqrt(2 * pi())",
+    excess="deviation * IF(bound >= 0, hazard, density / (1 - density / hazard))",
+)
+
+_FIT = f"""aggregate(
+    sequence(1, {ITERATIONS}),
+    struct(mean_sales AS level, mean_sales AS spread),
+    (fit, iteration) -> aggregate(
+        transform(sold_out, day -> {_DAY_MOMENTS}),
+        struct(known_sum AS mean, known_squares AS square),
+        (total, day) -> struct(total.mean + day.mean AS mean, total.square + day.square AS square),
+        total -> struct(
+            total.mean / exposure AS level,
+            greatest((total.square - total.mean * total.mean / exposure) / all_days, 1e-9) AS spread
+        )
+    )
+)"""
+
 
 def estimate(view: DataFrame) -> DataFrame:
     """One row per sold-out day: the estimated ``demand_qty``, and ``lost_qty``, its excess over the sales.
@@ -27,8 +54,9 @@ def estimate(view: DataFrame) -> DataFrame:
     ``usual_qty`` is the demand expected on such a day before its sales are known. ``ordinary_days``
     counts the pair's days that weren't sold out; the fewer, the less certain the estimate.
     """
-    sold_out_days = _pair_histories(view).withColumn("fit", _fitted()).selectExpr("* EXCEPT (sold_out)", "explode(sold_out) AS day")
-    return sold_out_days.withColumn("demand_qty", _moments(F.col("fit"), F.col("day"))["mean"]).selectExpr(
+    fitted = _pair_histories(view).withColumn("fit", F.expr(_FIT))
+    sold_out_days = fitted.selectExpr(*PAIR, "ordinary_days", "fit", "explode(sold_out) AS day")
+    return sold_out_days.withColumn("demand_qty", F.expr(f"{_DAY_MOMENTS}.mean")).selectExpr(
         "id_product",
         "id_store",
         "day.target_date",
@@ -64,41 +92,3 @@ def _pair_histories(view: DataFrame) -> DataFrame:
             "known_squares": F.expr(f"known_squares + {PRIOR_DAYS} * mean_sales * (mean_sales + 1)"),
         }
     )
-
-
-def _fitted() -> Column:
-    def refit(fit: Column, _: Column) -> Column:
-        expected = F.transform("sold_out", lambda day: _moments(fit, day))
-        return F.aggregate(expected, F.expr("struct(known_sum AS mean, known_squares AS square)"), add, parameters)
-
-    def add(total: Column, day: Column) -> Column:
-        return F.struct(*((total[name] + day[name]).alias(name) for name in ("mean", "square")))
-
-    def parameters(total: Column) -> Column:
-        level = total["mean"] / F.col("exposure")
-        spread = F.greatest((total["square"] - level * total["mean"]) / F.col("all_days"), F.lit(1e-9))
-        return F.struct(level.alias("level"), spread.alias("spread"))
-
-    return F.aggregate(F.expr(f"sequence(1, {ITERATIONS})"), F.expr("struct(mean_sales AS level, mean_sales AS spread)"), refit)
-
-
-def _moments(fit: Column, day: Column) -> Column:
-    """The expected demand of a sold-out day, and its expected square divided by the day's factor."""
-    usual, deviation = fit["level"] * day["factor"], F.sqrt(fit["spread"] * day["factor"])
-    return let(
-        deviation * let((day["sold"] - usual) / deviation, _mean_above),
-        lambda excess: F.struct(
-            F.greatest(usual + excess, day["sold"]).alias("mean"),
-            ((usual * usual + excess * (day["sold"] + usual)) / day["factor"] + fit["spread"]).alias("square"),
-        ),
-    )
-
-
-def _mean_above(bound: Column) -> Column:
-    """The mean of a standard normal variable that is known to exceed ``bound``.
-
-    Spark has no error function; the tail approximation of Börjesson and Sundberg (1979) is within 0.3 %.
-    """
-    upper = 0.661 * F.abs(bound) + 0.339 * F.sqrt(bound * bound + 5.51)
-    density = F.exp(-bound * bound / 2) / math.sqrt(2 * math.pi)
-    return F.when(bound >= 0, upper).otherwise(density / (1 - density / upper))

@@ -4,17 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from dayshelf.columns import TENANT, quoted
+from dayshelf.columns import TENANT
 from dayshelf.functions.parsing import parse_clock, parse_date, parse_number
+from dayshelf.functions.sql_text import literal, quoted
 from dayshelf.functions.text import NON_SPACE, canonical_key
 from dayshelf.operators.frames import evaluate_once
-
-QUARANTINE_COLUMNS = {
-    "bad_cells": "array<struct<field_name string, raw_value string, reason string>>",
-    "quarantined": "boolean",
-}
+from dayshelf.schemas import QUARANTINE
 
 
 @dataclass(frozen=True)
@@ -60,21 +56,21 @@ def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFra
         values.append(f"{kind.value.format(**terms)} AS {name}")
         for reason, condition in kind.faults:
             conditions.append(condition.format(**terms))
-            findings.append(f"IF({conditions[-1]}, array(({_literal(source)}, string({terms['raw']}), '{reason}')), array())")
+            findings.append(f"IF({conditions[-1]}, array(({literal(source)}, string({terms['raw']}), '{reason}')), array())")
     quarantined = f"ifnull({' OR '.join(conditions)}, false)"
     return evaluate_once(raw, parsed).selectExpr(
         *values,
         f"tenant AS {TENANT}",
         "source_file AS _source_file",
         *position,
-        f"CAST(IF({quarantined}, concat({', '.join(findings)}), NULL) AS {QUARANTINE_COLUMNS['bad_cells']}) AS bad_cells",
+        f"CAST(IF({quarantined}, concat({', '.join(findings)}), NULL) AS {QUARANTINE['bad_cells']}) AS bad_cells",
         f"{quarantined} AS quarantined",
     )
 
 
 def readable(typed: DataFrame) -> DataFrame:
     """The typed rows without a faulty cell."""
-    return typed.where("NOT quarantined").drop(*QUARANTINE_COLUMNS)
+    return typed.where("NOT quarantined").drop(*QUARANTINE)
 
 
 def row_position(typed: DataFrame) -> list[str]:
@@ -89,7 +85,3 @@ def parse_errors(typed: DataFrame, feed: str) -> DataFrame:
     return typed.where("quarantined").selectExpr(
         f"'{feed}' AS feed", TENANT, "_source_file", *row_position(typed), "inline(bad_cells)"
     )
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.columns import TENANT, quoted
+from dayshelf.columns import TENANT
 from dayshelf.config import JsonDialect
 from dayshelf.functions.envelopes import field_names, plain_text, record_values, unwrap_records
+from dayshelf.functions.sql_text import quoted
 from dayshelf.operators.frames import evaluate_once, union_all
 
 # The fields that a master feed can't do without, starting with its number.
@@ -83,7 +84,7 @@ def master_records(documents: DataFrame, feed: str, dialect: JsonDialect, keep_e
 def master_cells(documents: DataFrame, feed: str, dialect: JsonDialect, names: Sequence[str]) -> DataFrame:
     """:func:`master_records` with one text column for each named field."""
     records = evaluate_once(master_records(documents, feed, dialect), {"marked": record_values("record", names)})
-    return records.select("*", *(_cell(name) for name in names))
+    return records.withColumns({name: plain_text(f"marked.{quoted(name)}") for name in names})
 
 
 def record_catalog(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
@@ -105,7 +106,3 @@ def record_catalog(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
         )
 
     return union_all(map(of_feed, REQUIRED_FIELDS))
-
-
-def _cell(name: str) -> Column:
-    return plain_text(F.col(f"marked.{quoted(name)}")).alias(name)

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshelf.columns import Columns, quoted
+from dayshelf.columns import Columns
 from dayshelf.functions.lineage import key_hash
+from dayshelf.functions.sql_text import quoted
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -32,6 +33,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal none of the ``others`` in the given columns, where null equals null."""
+    equal = F.expr(" AND ".join(f"mine.{name} <=> theirs.{name}" for name in columns))
+    return rows.alias("mine").join(others.alias("theirs"), equal, "left_anti")
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

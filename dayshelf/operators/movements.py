@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES_DAY, TENANT
+from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, TENANT
 from dayshelf.config import QualityRules
 from dayshelf.operators.frames import conform, stamp_lineage
 from dayshelf.operators.mappings import attach_ids

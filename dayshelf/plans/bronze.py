@@ -1,57 +1,55 @@
-"""The bronze layer: every feed typed and stored per tenant, then merged across tenants and dialects.
+"""The bronze layer: every feed typed and stored per tenant, then merged across tenants and dialects."""
 
-Feeds are stored in loads. A full build replaces everything with load 0; an incremental refresh adds
-one load per tenant (see :mod:`dayshelf.plans.incremental`).
-"""
-
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dayshelf import schemas
 from dayshelf.columns import TENANT
 from dayshelf.operators import merge, quality
 from dayshelf.operators.cells import parse_errors, readable
 from dayshelf.operators.frames import union_all
-from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS
+from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS
+from dayshelf.plans.loads import FULL_LOAD, Load
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables, text_logs
-from dayshelf.storage.tables import Table
-
-SaveLoad = Callable[[Run, Table, DataFrame], DataFrame]
-"""Stores rows as a load of a table and returns the whole table."""
-
-
-def save_as_only_load(run: Run, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace all loads of a table."""
-    return run.warehouse.overwrite(table, rows.withColumn("load_no", F.lit(0)))
 
 
 def build(run: Run, source: RawSource) -> None:
     """Rebuild the layer from all exports of the source."""
     run.together(
-        partial(load, run, source, save_as_only_load),
-        lambda: save_as_only_load(run, tables.TAKEN_FILES, source.export_files().withColumnRenamed("tenant", TENANT)),
+        partial(take_exports, run, source, FULL_LOAD),
+        lambda: record_taken_files(run, source.export_files(), FULL_LOAD),
     )
 
 
-def load(run: Run, source: RawSource, save: SaveLoad) -> None:
-    """Store the source's exports as one load, then renew the merged tables and logs from all loads."""
-    stored = dict(zip(FEEDS, run.together(*(partial(load_feed, run, source, feed, save) for feed in FEEDS)), strict=True))
+def take_exports(run: Run, source: RawSource, load: Load) -> None:
+    """Store the source's exports as a load, and bring the merged tables and the logs up to date.
+
+    The merged movements grow by this load's lines. Master versions are merged anew from all loads,
+    because input order, not arrival, decides which version is the last.
+    """
+    feeds = run.together(*(partial(load_feed, run, source, feed, load) for feed in FEEDS))
+    stored = dict(zip(FEEDS, feeds, strict=True))
     good = {feed: readable(rows) for feed, rows in stored.items()}
+    new = {feed: readable(load.own_rows(run.warehouse, tables.FEEDS[feed])) for feed in MOVEMENT_FEEDS}
     run.together(
-        partial(merge_sales, run, *(good[feed] for feed in SALES_FEEDS)),
-        partial(merge_deliveries, run, *(good[feed] for feed in DELIVERY_FEEDS)),
+        partial(merge_sales, run, *(new[feed] for feed in SALES_FEEDS), load=load),
+        partial(merge_deliveries, run, *(new[feed] for feed in DELIVERY_FEEDS), load=load),
         lambda: merge_products(run, good["csv_products"], enrich_products(run, good["json_products"], good["prices"])),
         partial(merge_stores, run, *(good[feed] for feed in STORE_FEEDS)),
         partial(log_parse_errors, run, {feed: stored[feed] for feed in PARSED_FEEDS}),
-        partial(log_empty_sales_files, run, source, stored["sales"], save),
+        partial(log_empty_sales_files, run, source, stored["sales"], load),
     )
 
 
-def load_feed(run: Run, source: RawSource, name: str, save: SaveLoad = save_as_only_load) -> DataFrame:
+def record_taken_files(run: Run, export_files: DataFrame, load: Load) -> None:
+    """Remember which files a load has taken, so that an incremental refresh passes over them."""
+    load.store(run.warehouse, tables.TAKEN_FILES, export_files.withColumnRenamed("tenant", TENANT))
+
+
+def load_feed(run: Run, source: RawSource, name: str, load: Load = FULL_LOAD) -> DataFrame:
     """Normalise one feed and store its good and its quarantined rows per tenant; returns both."""
     feed = FEEDS[name]
     raw = source.table(feed.raw_table)
@@ -60,11 +58,11 @@ def load_feed(run: Run, source: RawSource, name: str, save: SaveLoad = save_as_o
         typed = feed.typed(raw, run.config)
         if run.config.quality.strict:
             quality.fail_on(parse_errors(typed, name), "a feed has unreadable cells")
-        return save(run, tables.FEEDS[name], typed)
+        return load.store(run.warehouse, tables.FEEDS[name], typed)
 
     def check_fields() -> None:
         missing = quality.required_field_coverage(raw, feed.folder, run.config.json).where("NOT passed")
-        save(run, tables.MISSING_FIELDS[feed.folder], missing)
+        load.store(run.warehouse, tables.MISSING_FIELDS[feed.folder], missing)
         run.fail_if_strict(missing, "a feed lacks a required field")
 
     return run.checked(check_fields, store) if feed.raw_table == "json_masters" else store()
@@ -76,14 +74,16 @@ def enrich_products(run: Run, products: DataFrame, prices: DataFrame) -> DataFra
     return run.warehouse.overwrite(tables.ENRICHED_PRODUCTS, merge.enrich_with_prices(products, prices))
 
 
-def merge_sales(run: Run, *feeds: DataFrame) -> DataFrame:
-    """Store the distinct sales lines of any number of normalised feeds."""
-    return run.warehouse.overwrite(tables.SALES_ALL, merge.merge_sales(*feeds, run_time=run.time))
+def merge_sales(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
+    """Store the distinct sales lines of any number of normalised feeds. No line recurs in a later file."""
+    return load.store(run.warehouse, tables.SALES_ALL, merge.merge_sales(*feeds, run_time=run.time))
 
 
-def merge_deliveries(run: Run, *feeds: DataFrame) -> DataFrame:
-    """Store the distinct delivery lines of any number of normalised feeds."""
-    return run.warehouse.overwrite(tables.DELIVERIES_ALL, merge.merge_deliveries(*feeds, run_time=run.time))
+def merge_deliveries(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
+    """Store the distinct delivery lines of any number of normalised feeds, unless an earlier load brought them."""
+    lines = merge.merge_deliveries(*feeds, run_time=run.time)
+    unseen = load.unseen(run.warehouse, tables.DELIVERIES_ALL, lines, list(schemas.MOVEMENT_LINE))
+    return load.store(run.warehouse, tables.DELIVERIES_ALL, unseen)
 
 
 def merge_products(run: Run, *feeds: DataFrame) -> DataFrame:
@@ -101,10 +101,10 @@ def log_parse_errors(run: Run, typed: dict[str, DataFrame]) -> DataFrame:
     return run.warehouse.overwrite(tables.PARSE_ERRORS, union_all(parse_errors(rows, feed) for feed, rows in typed.items()))
 
 
-def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, save: SaveLoad = save_as_only_load) -> DataFrame:
+def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
     """Record the sales exports that gave no row of ``sales``, and rewrite the one text log of all tenants."""
     found = quality.empty_sales_files(source.listing("sales"), sales, run.config.csv.suffix, run.config.quality)
-    stored = save(run, tables.EMPTY_FILES, found)
+    stored = load.store(run.warehouse, tables.EMPTY_FILES, found)
     everyone = run.warehouse.only_tenants(None)
     text_logs.overwrite_log(
         everyone.read(tables.EMPTY_FILES), "_source_file", [TENANT, "_source_file"], everyone.path(tables.EMPTY_SALES_LOG)

@@ -10,13 +10,13 @@ from dayshelf.columns import TENANT
 from dayshelf.operators import mappings, packs
 from dayshelf.operators.frames import union_all
 from dayshelf.plans import bronze
+from dayshelf.plans.loads import AddedLoad
 from dayshelf.plans.progress import building
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
 from dayshelf.storage.scratch import Scratch
-from dayshelf.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -24,8 +24,8 @@ logger = logging.getLogger(__name__)
 def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
     """Take the files that the mart hasn't taken yet, and return the tenants that were brought up to date.
 
-    Only new files are parsed. A late row changes the flags of all later days and a new price
-    reaches all of a product's days, so the layers above the stored feeds are then recomputed, but
+    Only new files are parsed and added to bronze. A late row changes the flags of all later days
+    and a new price reaches all of a product's days, so silver and gold are then recomputed, but
     only for tenants with new files or changed lookups. Files count as taken once gold is stored:
     after a crash, the same call redoes the load under the same number.
     """
@@ -43,24 +43,18 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
             logger.info("nothing new has arrived")
             return []
         run = run.only_tenants(tenants)
-        save = partial(_add_load, {tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
+        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
         with building(run.warehouse, "bronze"):
-            bronze.load(run, source.only_files(new_files), save)
+            bronze.take_exports(run, source.only_files(new_files), load)
         refresh(run, source, "silver")
         refresh(run, source, "gold")
         run.together(
-            partial(save, run, tables.TAKEN_FILES, new_files.withColumnRenamed("tenant", TENANT)),
+            partial(bronze.record_taken_files, run, new_files, load),
             partial(run.warehouse.overwrite, tables.LOOKUP_DIGESTS, digests),
         )
     return tenants
 
 
-def _add_load(load_numbers: dict[str, int], run: Run, table: Table, rows: DataFrame) -> DataFrame:
-    numbers = F.map_from_arrays(F.lit(list(load_numbers)), F.lit(list(load_numbers.values())))
-    run.warehouse.replace_partitions(table, rows.withColumn("load_no", numbers[F.col(TENANT)]))
-    return run.warehouse.read(table)
-
-
 def _lookup_digests(source: RawSource) -> DataFrame:
     """One number per tenant that changes when any of its lookup rows does."""
     entries = [mappings.mapping_entries(source.table(f"{kind}_map"), kind) for kind in mappings.KINDS]

@@ -1,4 +1,4 @@
-"""The mart's tables as lazy plans over a raw source, for work that doesn't need them stored."""
+"""The mart's tables for reports and models: derived on the fly from a raw source, or read from a warehouse."""
 
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from dayshelf.config import MartConfig
 from dayshelf.operators import mappings, merge, movements, packs, star
 from dayshelf.operators.cells import CellType, readable
-from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, STORE_FEEDS
+from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, STORE_FEEDS
+from dayshelf.plans.progress import LAYERS, require_finished
 from dayshelf.plans.run import utc_now
 from dayshelf.sources.raw import RawSource
+from dayshelf.storage import tables
+from dayshelf.storage.warehouse import Warehouse
 
 
 @dataclass
@@ -123,3 +126,28 @@ class Mart:
     def app_view(self) -> DataFrame:
         """The view for the app."""
         return star.app_view(self.fact_days, self.dim_product, self.dim_store)
+
+
+class StoredMart(Mart):
+    """Reads what a refresh has stored. Only lookups and fields that bronze doesn't keep come from the source."""
+
+    def __init__(self, source: RawSource, warehouse: Warehouse) -> None:
+        super().__init__(source)
+        require_finished(warehouse, LAYERS)
+        self._read = warehouse.read
+        self.enriched_products = self._read(tables.ENRICHED_PRODUCTS)
+        self.silver_daily = self._read(tables.SALES_DAILY)
+        self.dim_product = self._read(tables.DIM_PRODUCT)
+        self.dim_store = self._read(tables.DIM_STORE)
+        self.fact = self._read(tables.FACT)
+        self.fact_days = self.fact.drop("price")
+        self.app_view = self._read(tables.APP_VIEW)
+
+    def typed(self, feed: str, **extra: tuple[str, CellType]) -> DataFrame:
+        return super().typed(feed, **extra) if extra else self._read(tables.FEEDS[feed])
+
+    def lines(self, feeds: tuple[str, ...] = MOVEMENT_FEEDS) -> DataFrame:
+        sales, deliveries = self._read(tables.SALES_ALL), self._read(tables.DELIVERIES_ALL)
+        if feeds == MOVEMENT_FEEDS:
+            return merge.movements_of_merged(sales, deliveries)
+        return merge.stack_movements({SALES_FEEDS: sales, DELIVERY_FEEDS: deliveries}[feeds])

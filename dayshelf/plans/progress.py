@@ -5,7 +5,7 @@ carry the markers of the run before.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from dayshelf.storage import files, tables
@@ -19,7 +19,7 @@ _NOTE = "progress.json"
 
 
 class LayerNotReady(Exception):
-    """A layer was asked for while one below it is missing or half written."""
+    """A layer that is needed is missing or half written."""
 
 
 def unfinished(warehouse: Warehouse, layer: str) -> set[str]:
@@ -29,21 +29,31 @@ def unfinished(warehouse: Warehouse, layer: str) -> set[str]:
     return _read(warehouse)[layer]
 
 
+def require_finished(warehouse: Warehouse, layers: Sequence[str]) -> None:
+    """Raise :class:`LayerNotReady` if one of the layers is unfinished for any of the warehouse's tenants."""
+    scope = _scope(warehouse)
+    for layer in layers:
+        waiting = unfinished(warehouse, layer)
+        if waiting and (waiting & scope or EVERY_TENANT in waiting | scope):
+            raise LayerNotReady(f"{layer} in {warehouse.root} is unfinished for tenants {sorted(waiting)}")
+
+
 @contextmanager
 def building(warehouse: Warehouse, layer: str) -> Iterator[None]:
     """Mark a layer and those above it as unfinished for the warehouse's tenants; clear its mark on success."""
-    scope = {EVERY_TENANT} if warehouse.tenants is None else set(warehouse.tenants)
-    position = LAYERS.index(layer)
-    for lower in LAYERS[:position]:
-        waiting = unfinished(warehouse, lower)
-        if waiting and (waiting & scope or EVERY_TENANT in waiting | scope):
-            raise LayerNotReady(f"can't build {layer} in {warehouse.root}: {lower} is unfinished for {sorted(waiting)}")
-    _write(warehouse, {name: waiting | scope if name in LAYERS[position:] else waiting for name, waiting in _read(warehouse).items()})
+    scope, position = _scope(warehouse), LAYERS.index(layer)
+    require_finished(warehouse, LAYERS[:position])
+    pending = _read(warehouse)
+    _write(warehouse, pending | {name: pending[name] | scope for name in LAYERS[position:]})
     yield
     pending = _read(warehouse)
     _write(warehouse, pending | {layer: set() if EVERY_TENANT in scope else pending[layer] - scope})
 
 
+def _scope(warehouse: Warehouse) -> set[str]:
+    return {EVERY_TENANT} if warehouse.tenants is None else set(warehouse.tenants)
+
+
 def _read(warehouse: Warehouse) -> dict[str, set[str]]:
     if text := files.read_note(warehouse.spark, warehouse.path(_NOTE)):
         return {layer: set(tenants) for layer, tenants in json.loads(text).items()}

@@ -1,4 +1,4 @@
-"""Ready-made entry points, each of which takes a session and a folder of staged raw tables.
+"""Ready-made entry points, each of which takes a session and the folder of the raw input.
 
 All accept a ``config``. Those that store tables or logs also accept ``out_dir``, the warehouse to
 write to, which defaults to a new folder under ``spark.checkpoint.dir``. Beside each module lie SQL
@@ -8,19 +8,38 @@ files that state its results independently (see :mod:`dayshelf.queries.statement
 from pyspark.sql import SparkSession
 
 from dayshelf.config import MartConfig
-from dayshelf.plans.mart import Mart
+from dayshelf.plans.mart import Mart, StoredMart
 from dayshelf.plans.run import Run
+from dayshelf.sources.landing import LandingFolders
+from dayshelf.sources.raw import RawSource
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage.scratch import fresh_folder
 from dayshelf.storage.warehouse import Warehouse
 
+_SOURCES = {"landing": LandingFolders, "staged": StagedTables}
+
+
+def open_source(spark: SparkSession, data_dir: str, config: MartConfig) -> RawSource:
+    """The raw input in ``data_dir``, in the configured layout."""
+    return _SOURCES[config.raw_layout](spark, str(data_dir), config)
+
 
 def open_mart(spark: SparkSession, data_dir: str, config: MartConfig) -> Mart:
-    """The mart's tables as lazy plans over the staged raw tables in ``data_dir``."""
-    return Mart(StagedTables(spark, str(data_dir), config))
+    """The tables to report on: those of ``config.report_from``, or else lazy plans over the raw input."""
+    source = open_source(spark, data_dir, config)
+    return StoredMart(source, Warehouse(spark, config.report_from)) if config.report_from else Mart(source)
 
 
 def start_run(spark: SparkSession, data_dir: str, config: MartConfig, out_dir: str | None) -> tuple[Run, Mart]:
-    """A run that writes to ``out_dir``, and the mart that it reads."""
-    mart = open_mart(spark, data_dir, config)
-    return Run(Warehouse(spark, str(out_dir or fresh_folder(spark))), config, mart.time), mart
+    """A run that builds tables in ``out_dir``, and the lazy plans over the raw input that it builds them from."""
+    run = _new_run(spark, config, out_dir)
+    return run, Mart(open_source(spark, data_dir, config), run.time)
+
+
+def start_report(spark: SparkSession, data_dir: str, config: MartConfig, out_dir: str | None) -> tuple[Run, Mart]:
+    """A run that writes logs to ``out_dir``, and the tables that it reports on."""
+    return _new_run(spark, config, out_dir), open_mart(spark, data_dir, config)
+
+
+def _new_run(spark: SparkSession, config: MartConfig, out_dir: str | None) -> Run:
+    return Run(Warehouse(spark, str(out_dir or fresh_folder(spark))), config)

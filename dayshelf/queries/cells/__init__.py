@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayshelf.columns import TENANT, quoted
+from dayshelf.columns import TENANT
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.functions.parsing import parse_date, parse_number
+from dayshelf.functions.sql_text import quoted
 from dayshelf.operators import documents, profiling
 from dayshelf.operators.frames import union_all
 from dayshelf.operators.quality import fail_on
-from dayshelf.queries import open_mart
+from dayshelf.plans.mart import Mart
+from dayshelf.queries import open_source
 
 _NUMBER_FIELDS = {"sales": ("quantity", "amount"), "deliveries": ("quantity",), "products": ("price", "moq")}
 
 
 def canonical_keys(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every spelling of a store or product number in the CSV movements, with the key that it stands for."""
-    source = open_mart(spark, data_dir, config).source
+    source = open_source(spark, data_dir, config)
 
     def cells(feed: str) -> DataFrame:
         numbers = [F.col(quoted(config.csv.columns(feed)[kind])).alias(kind) for kind in ("store", "product")]
@@ -27,7 +29,7 @@ def canonical_keys(spark: SparkSession, data_dir: str, config: MartConfig = DEFA
 
 def parse_feed_dates(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every spelling of a date in the movement feeds, with its day or why it has none. Strict: a bad date fails."""
-    source = open_mart(spark, data_dir, config).source
+    source = open_source(spark, data_dir, config)
     dates = {feed: source.table(f"csv_{feed}").select(quoted(config.csv.columns(feed)["date"])) for feed in ("sales", "deliveries")}
     entries = documents.movement_entries(source.table("json_movements"), config.json).where("entry IS NOT NULL")
     dates["movements"] = entries.select(f"entry.{quoted(config.json.entries['date'].lower())}")
@@ -37,7 +39,7 @@ def parse_feed_dates(spark: SparkSession, data_dir: str, config: MartConfig = DE
 
 def parse_locale_numbers(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every spelling of a number in the CSV feeds, with its value or why it has none. Strict: a bad number fails."""
-    source = open_mart(spark, data_dir, config).source
+    source = open_source(spark, data_dir, config)
     cells = union_all(
         source.table(f"csv_{feed}").unpivot([], [quoted(config.csv.columns(feed)[role]) for role in roles], "column_name", "raw_value")
         for feed, roles in _NUMBER_FIELDS.items()
@@ -47,17 +49,17 @@ def parse_locale_numbers(spark: SparkSession, data_dir: str, config: MartConfig
 
 def unwrap_json_records(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """The records of all JSON master documents, whichever envelope they came in."""
-    return documents.record_catalog(open_mart(spark, data_dir, config).source.table("json_masters"), config.json)
+    return documents.record_catalog(open_source(spark, data_dir, config).table("json_masters"), config.json)
 
 
 def repair_store_addresses(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Postal code and city of each JSON store record, also where the address puts both on one line."""
-    return profiling.repaired_addresses(open_mart(spark, data_dir, config).feed("json_stores"))
+    return profiling.repaired_addresses(Mart(open_source(spark, data_dir, config)).feed("json_stores"))
 
 
 def repair_name_encoding(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """The CSV product names, with those put right that were exported as UTF-8 but read in the feed's code page."""
-    lines = open_mart(spark, data_dir, config).source.table("csv_products")
+    lines = open_source(spark, data_dir, config).table("csv_products")
     return profiling.repaired_names(lines, quoted(config.csv.columns("products")["name"]), config.csv.encoding)
 
 

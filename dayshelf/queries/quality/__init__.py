@@ -16,7 +16,7 @@ from dayshelf.operators.documents import REQUIRED_FIELDS
 from dayshelf.operators.frames import union_all
 from dayshelf.plans import bronze
 from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS
-from dayshelf.queries import open_mart, start_run
+from dayshelf.queries import open_mart, start_report
 from dayshelf.storage import tables, text_logs
 from dayshelf.storage.scratch import checkpoint
 
@@ -32,7 +32,7 @@ def empty_file_report(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """The CSV sales exports that arrived without data; also writes their names to the monitoring log."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     lines = mart.source.table("csv_sales").selectExpr("source_file AS _source_file")
     return bronze.log_empty_sales_files(run, mart.source, lines)
 
@@ -65,7 +65,7 @@ def parse_error_quarantine(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Log every unreadable date or number that keeps a row out of bronze, with the cell's place and text."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     return bronze.log_parse_errors(run, {feed: mart.typed(feed) for feed in PARSED_FEEDS})
 
 
@@ -73,7 +73,7 @@ def unmapped_numbers_report(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Log the store and product numbers that have movements but no global id, with the volume they hold back."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     numbers = checkpoint(quality.unmapped_numbers(mappings.attach_ids(mart.usable_days, mart.product_ids, mart.store_ids)))
     logs = tables.MISSING_MAPPINGS
     return union_all(run.together(*(partial(run.warehouse.overwrite, logs[kind], numbers.where(f"kind = '{kind}'")) for kind in logs)))
@@ -83,7 +83,7 @@ def duplicate_key_report(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Log the natural keys that enter a bronze merge more than once, and how many of their rows it keeps."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     inputs = {
         tables.SALES_ALL.name: (merge.stack_movements(*map(mart.feed, SALES_FEEDS)), SERIES_DAY),
         tables.DELIVERIES_ALL.name: (merge.stack_movements(*map(mart.feed, DELIVERY_FEEDS)), SERIES_DAY),
@@ -107,7 +107,7 @@ def check_id_prefixes(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Log the mapping rows whose global id doesn't start with the number of the tenant that supplied them."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     foreign = union_all(quality.foreign_ids(mart.source.table(f"{kind}_map"), kind) for kind in mappings.KINDS)
     return run.report(tables.ID_PREFIX_ERRORS, foreign)
 
@@ -126,7 +126,7 @@ def issue_log(
     tags: Mapping[str, object] = MappingProxyType({"layer": "bronze"}),
 ) -> DataFrame:
     """Append the sales rows with one of :data:`SALES_ISSUES` to the audit log; returns the whole log."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     log = run.warehouse.path(tables.ISSUE_LOG)
     offending = checkpoint(mart.feed("sales").where(" OR ".join(SALES_ISSUES.values())))
     for issue, condition in SALES_ISSUES.items():
@@ -141,7 +141,7 @@ def daily_run_report(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Log, per tenant, feed and arrival day, the movement files and rows that came in, and the empty, bad and late."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     typed = {feed: mart.typed(feed) for feed in MOVEMENT_FEEDS}
     suffixes = {feed: getattr(config, FEEDS[feed].dialect).suffix for feed in MOVEMENT_FEEDS}
     return run.warehouse.overwrite(tables.RUN_REPORT, monitoring.arrivals(mart.source.listing(*typed), typed, suffixes))

@@ -34,6 +34,7 @@ FEEDS: dict[str, Columns] = {
     "csv_stores": _STORE | _CSV_ORIGIN,
     "json_stores": _STORE | _JSON_ORIGIN,
 }
+QUARANTINE = {"bad_cells": "array<struct<field_name string, raw_value string, reason string>>", "quarantined": "boolean"}
 ENRICHED_PRODUCTS = _PRODUCT | _JSON_ORIGIN
 
 # Bronze: what makes two rows the same when feeds are merged, and the merged tables.

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from dayshelf.columns import ddl
 from dayshelf.config import CsvDialect
+from dayshelf.functions.sql_text import ddl
 from dayshelf.sources.file_names import with_origin
 
 

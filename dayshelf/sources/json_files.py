@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayshelf.columns import ddl, quoted
 from dayshelf.config import JsonDialect
+from dayshelf.functions.sql_text import ddl, quoted
 from dayshelf.sources.file_names import with_origin
 from dayshelf.sources.raw import movement_columns
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.columns import ddl
+from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import conform, empty_frame, union_all
 from dayshelf.sources.csv_files import read_csv_exports, stream_csv_exports
 from dayshelf.sources.file_names import with_origin

@@ -7,8 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayshelf.columns import Columns, ddl
+from dayshelf.columns import Columns
 from dayshelf.config import DEFAULTS, JsonDialect, MartConfig
+from dayshelf.functions.sql_text import ddl
 from dayshelf.storage.files import exists
 
 CSV_TABLES = {"csv_sales": "sales", "csv_deliveries": "deliveries", "csv_products": "products", "csv_stores": "stores"}

@@ -4,8 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from dayshelf import schemas
-from dayshelf.columns import PAIR_DAY, QUANTITY, SERIES, SERIES_DAY, TENANT, TOTAL, Columns
-from dayshelf.operators.cells import QUARANTINE_COLUMNS
+from dayshelf.columns import PAIR_DAY, SERIES, TENANT, TOTAL, Columns
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,11 @@ BY_DAY = {"target_date": Partition("date", "target_date")}
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows are sorted by ``order`` within each file, so that readers can skip row groups."""
+    """A stored table.
+
+    Rows are sorted by ``order`` within each file, so that readers can skip row groups. ``written_as_read``
+    says that no shuffle precedes the write, so each task already holds few tenants.
+    """
 
     layer: str
     name: str
@@ -33,6 +36,12 @@ class Table:
     partitions: Mapping[str, Partition] = field(default_factory=lambda: BY_TENANT)
     order: tuple[str, ...] = ()
     file_format: str = "parquet"
+    written_as_read: bool = False
+
+    @property
+    def all_columns(self) -> Columns:
+        """The declared columns together with the partition columns."""
+        return {**self.columns, **{name: level.sql_type for name, level in self.partitions.items()}}
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -50,11 +59,14 @@ def _log(name: str, columns: Columns, partitions: Mapping[str, Partition] = BY_T
 
 # Bronze. A feed's unreadable rows lie beside its good ones, in the folder ``quarantined=true``.
 _BY_VERDICT = BY_LOAD | {"quarantined": Partition("boolean", "quarantined")}
-FEEDS = {name: Table("bronze", name, {**columns, **QUARANTINE_COLUMNS}, _BY_VERDICT) for name, columns in schemas.FEEDS.items()}
+FEEDS = {
+    name: Table("bronze", name, {**columns, **schemas.QUARANTINE}, _BY_VERDICT, written_as_read=True)
+    for name, columns in schemas.FEEDS.items()
+}
 TAKEN_FILES = Table("bronze", "taken_files", _text("raw_table", TENANT, "source_file") | _whole("load_no"), BY_LOAD)
 ENRICHED_PRODUCTS = Table("bronze", "enriched_products", schemas.ENRICHED_PRODUCTS)
-SALES_ALL = Table("bronze", "sales_all", schemas.SALES_ALL)
-DELIVERIES_ALL = Table("bronze", "deliveries_all", schemas.DELIVERIES_ALL)
+SALES_ALL = Table("bronze", "sales_all", schemas.SALES_ALL, BY_LOAD)
+DELIVERIES_ALL = Table("bronze", "deliveries_all", schemas.DELIVERIES_ALL, BY_LOAD)
 PRODUCTS_ALL = Table("bronze", "products_all", schemas.PRODUCTS_ALL)
 STORES_ALL = Table("bronze", "stores_all", schemas.STORES_ALL)
 MERGED = (SALES_ALL, DELIVERIES_ALL, PRODUCTS_ALL, STORES_ALL)
@@ -97,7 +109,7 @@ _COVERAGE = (
 MISSING_FIELDS = {feed: _log(f"missing_fields/{feed}", _COVERAGE, BY_LOAD) for feed in ("prices", "products", "stores")}
 REPEATED_KEYS = {
     lookup: _log(f"repeated_keys/{lookup}", _text("lookup_name", TENANT, "lookup_key") | _whole("row_count"))
-    for lookup in ("product_map", "store_map", "pack_rules", "prices")
+    for lookup in ("product_map", "store_map", "pack_rules")
 }
 _UNMAPPED_NUMBERS = (
     _text("kind", TENANT, "local_number")
@@ -121,5 +133,5 @@ RUN_REPORT = _log(
 )
 
 # The daily table that is kept current by upserts, and the lines it was computed from.
-DAILY_BY_DATE = Table("silver", "sales_daily_by_date", schemas.SALES_DAILY, BY_DAY, tuple(SERIES_DAY[:-1]))
+DAILY_BY_DATE = Table("silver", "sales_daily_by_date", schemas.SALES_DAILY, BY_DAY, tuple(SERIES))
 DAILY_BY_DATE_LINES = Table("silver", "sales_daily_by_date_lines", schemas.MOVEMENT_LINE)

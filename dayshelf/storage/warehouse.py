@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from dayshelf.columns import ddl
+from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import conform, empty_frame
 from dayshelf.storage import files
 from dayshelf.storage.tables import Table
@@ -16,6 +16,9 @@ from dayshelf.storage.tables import Table
 # Each task writes one file per tenant. Beyond this many tasks, a shuffle is cheaper than the small files.
 MAX_FILES_PER_TENANT = 200
 
+# The tenant of a scanned row by its folder. Spark reads an empty partition value back as null.
+TENANT_FOLDER = "ifnull(tenant, '')"
+
 _COMPLETE = "_SUCCESS"
 
 
@@ -45,11 +48,10 @@ class Warehouse:
 
     def scan(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """Like :meth:`read`, but with the partition columns, for filters that skip whole folders."""
-        columns = {**table.columns, **{name: level.sql_type for name, level in table.partitions.items()}}
         if missing_ok and not files.exists(self.spark, self.path(table)):
-            return empty_frame(self.spark, columns)
-        rows = self.spark.read.load(files.literal_glob(self.path(table)), table.file_format, ddl(columns))
-        return rows if self.tenants is None else rows.where(F.expr("ifnull(tenant, '')").isin(list(self.tenants)))
+            return empty_frame(self.spark, table.all_columns)
+        rows = self.spark.read.load(files.literal_glob(self.path(table)), table.file_format, ddl(table.all_columns))
+        return rows if self.tenants is None else rows.where(F.expr(TENANT_FOLDER).isin(list(self.tenants)))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, or those of this warehouse's tenants, and return them as stored."""
@@ -95,7 +97,8 @@ class Warehouse:
         return files.glob(self.spark, f"{files.literal_glob(self._folder(table, tenant))}/part-*")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        placed = with_partitions(table, rows)
+        folders = {name: F.expr(level.value) for name, level in table.partitions.items()}
+        placed = conform(rows.withColumns(folders), table.all_columns)
         if self._needs_gathering(table):
             # Unlike a repartition, a rebalance splits a hot tenant or day over several tasks.
             placed = placed.hint("rebalance", *table.partitions)
@@ -105,17 +108,10 @@ class Warehouse:
 
     def _needs_gathering(self, table: Table) -> bool:
         """Whether to shuffle the rows of each partition together before writing them."""
-        if not table.partitions or "load_no" in table.partitions:
-            # A load is written as it is read, and an export file holds a single tenant.
+        if not table.partitions or table.written_as_read:
             return False
         if "tenant" not in table.partitions:
             return True
         settings = self.spark.conf
         tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         return int(tasks or settings.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_TENANT
-
-
-def with_partitions(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows with exactly the table's columns and its partition columns."""
-    placed = rows.withColumns({name: F.expr(level.value) for name, level in table.partitions.items()})
-    return conform(placed, {**table.columns, **{name: level.sql_type for name, level in table.partitions.items()}})
