@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dayshelf import schemas
 from dayshelf.columns import PAIR, PUBLISHED_TOTAL, QUANTITY, SERIES_DAY, STORE_KEY
+from dayshelf.operators.frames import splittable_join
 from dayshelf.storage.scratch import checkpoint
 
 
@@ -46,7 +47,7 @@ def sellout_times(items: DataFrame) -> DataFrame:
         .agg(F.min("first_sale_second").alias("first_sale_second"), F.max("last_sale_second").alias("last_sale_second"))
     )
     stores = products.groupBy(*store_day).agg(F.max("last_sale_second").alias("closing_second"))
-    return products.join(stores, store_day, "left").selectExpr(
+    return splittable_join(products, stores, store_day, "left").selectExpr(
         *SERIES_DAY, "first_sale_second", "last_sale_second", "closing_second - last_sale_second AS seconds_early"
     )
 
@@ -71,7 +72,8 @@ def preorder_coverage(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def moq_shortfalls(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The products that were delivered in less than their current minimum order quantity."""
-    deliveries = fact.where("delivery_qty > 0").join(products.where("moq > 0").select("id_product", "moq"), "id_product")
+    minimums = products.where("moq > 0").select("id_product", "moq")
+    deliveries = splittable_join(fact.where("delivery_qty > 0"), minimums, ["id_product"], "inner")
     per_store = deliveries.groupBy(*PAIR, "moq").agg(
         F.expr("count(*) AS delivery_days"),
         F.expr("count_if(delivery_qty < moq) AS short_days"),

@@ -33,6 +33,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split, wherever it stands in a plan.
+
+    Spark won't split a join that shares its shuffle with an aggregate or window on the same keys.
+    Null-safe equality hashes the keys differently, so the join always gets shuffles of its own.
+    """
+    known = lookup.dropna(subset=keys).withColumnsRenamed({key: f"lookup_{key}" for key in keys})
+    equal = F.expr(" AND ".join(f"{key} <=> lookup_{key}" for key in keys))
+    return rows.join(known, equal, how).drop(*(f"lookup_{key}" for key in keys))
+
+
 def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal none of the ``others`` in the given columns, where null equals null."""
     equal = F.expr(" AND ".join(f"mine.{name} <=> theirs.{name}" for name in columns))

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayshelf.columns import TENANT, TOTAL
+from dayshelf.columns import STORE_KEY, TENANT, TOTAL
+from dayshelf.functions.quantities import total
+from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import union_all
 
 # 2^14 registers give a standard error below 1 %.
@@ -18,9 +20,10 @@ def arrivals(listing: DataFrame, typed: Mapping[str, DataFrame], suffixes: Mappi
     ``typed`` holds each feed's rows, quarantined ones included, and ``suffixes`` the ending of its files.
     A row is late if it is dated more than one day before its file arrived.
     """
-    exports = listing.where(
-        F.endswith("source_file", F.create_map(*(F.lit(text) for item in suffixes.items() for text in item))[F.col("feed")])
-    ).selectExpr(f"tenant AS {TENANT}", "feed", "date(arrived_at) AS run_date", "source_file AS _source_file")
+    suffix = F.map_from_arrays(F.lit(list(suffixes)), F.lit(list(suffixes.values())))[F.col("feed")]
+    exports = listing.where(F.endswith("source_file", suffix)).selectExpr(
+        f"tenant AS {TENANT}", "feed", "date(arrived_at) AS run_date", "source_file AS _source_file"
+    )
     rows = union_all(
         feed_rows.selectExpr(f"'{feed}' AS feed", "_source_file", "target_date", "quarantined")
         for feed, feed_rows in typed.items()
@@ -42,6 +45,23 @@ def arrivals(listing: DataFrame, typed: Mapping[str, DataFrame], suffixes: Mappi
     )
 
 
+def silent_store_days(sales: DataFrame, usual_share: float) -> DataFrame:
+    """The days without any sale in a store that sells on at least ``usual_share`` of such weekdays.
+
+    Gold fills these days with zeros, although a skipped export is likelier than a day without
+    customers. Only days between a store's first and last sale count.
+    """
+    selling_days = sales.where("sales_qty > 0").groupBy(*STORE_KEY, "target_date").agg(F.expr(f"{total('sales_qty')} AS sold"))
+    same_weekday = Window.partitionBy(*STORE_KEY, F.weekday("target_date"))
+    days = fill_calendar(selling_days, STORE_KEY, {"sold": "NULL"}).withColumns(
+        {
+            "selling_share": F.count("sold").over(same_weekday) / F.count("*").over(same_weekday),
+            "usual_qty": F.avg(F.col("sold").cast("double")).over(same_weekday),
+        }
+    )
+    return days.where(F.isnull("sold") & (F.col("selling_share") >= usual_share)).drop("sold")
+
+
 def active_series(sales: DataFrame) -> DataFrame:
     """Estimate how many stores, products and pairs of both sold, per tenant and week and per tenant.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dayshelf import schemas
 from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, TENANT
 from dayshelf.config import QualityRules
+from dayshelf.functions.quantities import to_units, total, total_of_units
+from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import conform, stamp_lineage
 from dayshelf.operators.mappings import attach_ids
 from dayshelf.operators.stock import flag_stockouts
@@ -15,6 +17,8 @@ from dayshelf.operators.stock import flag_stockouts
 UNMAPPED = {"unmapped_store": "id_store IS NULL", "unmapped_product": "id_product IS NULL"}
 HAS_BOTH_IDS = "id_store IS NOT NULL AND id_product IS NOT NULL"
 
+_UNPACKED = "round(delivery_qty * factor, 4)"
+
 
 def key_faults(rules: QualityRules) -> dict[str, str]:
     """The ways in which a movement can lack a place in a series, as SQL conditions, by name."""
@@ -41,8 +45,21 @@ def unusable(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Net sales and the number of lines per series and day. Null keys form groups too."""
-    return lines.groupBy(*SERIES_DAY).agg(
-        F.sum("sales_qty").try_cast(QUANTITY).alias("sales_qty"), F.count("*").alias("line_count")
+    return lines.groupBy(*SERIES_DAY).agg(F.expr(f"{total('sales_qty')} AS sales_qty"), F.expr("count(*) AS line_count"))
+
+
+def converted_packs(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The delivery lines that a pack rule applies to, each beside the selling units that it is counted as."""
+    return lines.join(rules, PRODUCT_KEY).selectExpr(
+        TENANT,
+        "number_store",
+        "target_date",
+        "delivery_batch",
+        "number_product AS number_pack",
+        "delivery_qty AS pack_qty",
+        "factor",
+        "content AS number_product",
+        f"CAST({_UNPACKED} AS {QUANTITY}) AS delivery_qty",
     )
 
 
@@ -61,30 +78,29 @@ def daily_ledger(lines: DataFrame, rules: DataFrame) -> DataFrame:
     that has nothing but ``pack_qty``; ``returned_qty`` is the part of ``sales_qty`` that negative
     lines took off.
     """
-    converted = f"CAST(round(delivery_qty * factor, 4) AS {QUANTITY})"
     postings = lines.join(rules, PRODUCT_KEY, "left").selectExpr(
+        "*", "explode(IF(factor IS NULL OR delivery_qty IS NULL, array(false), array(false, true))) AS unpacking"
+    )
+    in_units = postings.selectExpr(
         TENANT,
         "number_store",
+        "IF(unpacking, content, number_product) AS number_product",
         "target_date",
-        f"""inline(IF(
-            factor IS NULL OR delivery_qty IS NULL,
-            array({_posting("number_product", sold="sales_qty", delivered="delivery_qty")}),
-            array(
-                {_posting("number_product", sold="sales_qty", packs="delivery_qty")},
-                {_posting("content", delivered=converted, unpacked=converted)}
-            )
-        ))""",
+        f"IF(unpacking, NULL, {to_units('sales_qty')}) AS sold",
+        f"IF(factor IS NULL, {to_units('delivery_qty')}, NULL) AS loose",
+        f"IF(unpacking, {to_units(_UNPACKED)}, NULL) AS unpacked",
+        f"IF(unpacking OR factor IS NULL, NULL, {to_units('delivery_qty')}) AS packs",
     )
     totals = {
-        "sales_qty": "ifnull(sum(sold), 0)",
-        "delivery_qty": "ifnull(sum(delivered), 0)",
-        "from_packs_qty": "ifnull(sum(unpacked), 0)",
-        "returned_qty": "ifnull(sum(IF(sold < 0, -sold, NULL)), 0)",
-        "pack_qty": "sum(packs)",
+        "sales_qty": "sold",
+        "delivery_qty": "ifnull(loose, unpacked)",
+        "from_packs_qty": "unpacked",
+        "returned_qty": "greatest(-sold, 0)",
+        "pack_qty": "packs",
     }
-    return postings.groupBy(*SERIES_DAY).agg(
-        *(F.expr(f"try_cast({total} AS {QUANTITY}) AS {name}") for name, total in totals.items()),
-        F.expr("bool_or(sold IS NOT NULL OR delivered IS NOT NULL) AS moved"),
+    return in_units.groupBy(*SERIES_DAY).agg(
+        *(F.expr(f"{total_of_units(f'coalesce({units}, 0)')} AS {name}") for name, units in totals.items()),
+        F.expr("bool_or(coalesce(sold, loose, unpacked) IS NOT NULL) AS moved"),
     )
 
 
@@ -109,13 +125,14 @@ def silver_daily(days: DataFrame, product_ids: DataFrame, store_ids: DataFrame,
     return conform(stamp_lineage(flagged, SERIES_DAY, run_time), schemas.SALES_DAILY)
 
 
+def gap_free_series(days: DataFrame) -> DataFrame:
+    """Usable daily movements with the sold-out flag, and an ``added`` row of zeros for each day in between."""
+    observed = flag_stockouts(days).selectExpr(*SERIES_DAY, "sales_qty", "delivery_qty", "stockout", "false AS added")
+    return fill_calendar(observed, SERIES, {"sales_qty": "0", "delivery_qty": "0", "stockout": "false", "added": "true"})
+
+
 def rejects(days: DataFrame, reasons: dict[str, str]) -> DataFrame:
     """The days to which one of the named SQL conditions applies, with the first such ``reason``."""
     branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
     rejected = days.where(" OR ".join(reasons.values())).withColumn("reason", F.expr(f"CASE {branches} END"))
     return rejected.selectExpr(*schemas.REJECTS)
-
-
-def _posting(product: str, **quantities: str) -> str:
-    fields = (f"{quantities.get(name, 'NULL')} AS {name}" for name in ("sold", "delivered", "unpacked", "packs"))
-    return f"struct({product} AS number_product, {', '.join(fields)})"

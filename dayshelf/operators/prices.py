@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from dayshelf import schemas
 from dayshelf.columns import PAIR, PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY
+from dayshelf.functions.quantities import total
 from dayshelf.operators.calendar import fill_calendar
-from dayshelf.operators.frames import keep_last
+from dayshelf.operators.frames import keep_last, splittable_join
 from dayshelf.operators.merge import stack_versions
 
 _VERSIONED = ("product_name", "product_group", "price", "moq")
@@ -35,7 +36,7 @@ def price_as_of_day(fact: DataFrame, notices: DataFrame) -> DataFrame:
     )
     spans = fact.groupBy(*PAIR).agg(F.min("target_date").alias("first_day"), F.max("target_date").alias("last_day"))
     return (
-        spans.join(periods, "id_product", "left")
+        splittable_join(spans, periods, ["id_product"], "left")
         .selectExpr("*", "greatest(first_day, valid_from) AS starts", "least(last_day, valid_to) AS ends")
         .where("starts <= ends")
         .selectExpr("*", "explode(sequence(0, datediff(ends, starts))) AS step")
@@ -49,11 +50,8 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     Lines without an amount count towards the quantity but not towards the unit price.
     """
     lines = sales.selectExpr(*SERIES_DAY, "_source_file", "sales_qty", "sales_amount").distinct()
-    totals = lines.groupBy(*SERIES_DAY).agg(
-        F.sum("sales_qty").try_cast(QUANTITY).alias("sales_qty"),
-        F.sum("sales_amount").try_cast(QUANTITY).alias("sales_amount"),
-        F.expr("sum(IF(sales_amount IS NULL, NULL, sales_qty)) AS paid_qty"),
-    )
+    summed = {"sales_qty": "sales_qty", "sales_amount": "sales_amount", "paid_qty": "nvl2(sales_amount, sales_qty, NULL)"}
+    totals = lines.groupBy(*SERIES_DAY).agg(*(F.expr(f"{total(value)} AS {name}") for name, value in summed.items()))
     unit_price = "IF(paid_qty > 0, double(sales_amount) / double(paid_qty), NULL) AS unit_price"
     return totals.selectExpr(*SERIES_DAY, "sales_qty", "sales_amount", unit_price)
 

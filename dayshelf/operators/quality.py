@@ -153,20 +153,15 @@ def unmapped_numbers(days: DataFrame) -> DataFrame:
 
 
 def audit_app_view(view: DataFrame) -> DataFrame:
-    """Per tenant and rule of :data:`APP_VIEW_RULES`: how many rows of the app view were checked and failed.
-
-    Details repeat on every day of a store and product, so each combination is tested once and weighted.
-    """
+    """Per tenant and rule of :data:`APP_VIEW_RULES`: how many rows of the app view were checked and failed."""
     failures = {
         f"{column}_{test}": condition.format(column)
         for test, (columns, condition) in APP_VIEW_RULES.items()
         for column in columns
     }
-    details = dict.fromkeys(column for columns, _ in APP_VIEW_RULES.values() for column in columns)
-    weighted = view.groupBy("id_store", "id_product", *details).agg(F.count("*").alias("days"))
-    totals = weighted.groupBy(tenant_of("id_store").alias(TENANT)).agg(
-        F.sum("days").alias("checked_rows"),
-        *(F.expr(f"sum(IF({condition}, days, 0)) AS {name}") for name, condition in failures.items()),
+    totals = view.groupBy(tenant_of("id_store").alias(TENANT)).agg(
+        F.count("*").alias("checked_rows"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in failures.items()),
     )
     by_rule = totals.unpivot([TENANT, "checked_rows"], list(failures), "rule_name", "failed_rows")
     return by_rule.select(TENANT, "rule_name", "checked_rows", "failed_rows")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PAIR, PAIR_DAY, PRODUCT_KEY, PUBLISHED, QUANTITY
+from dayshelf.columns import PAIR, PAIR_DAY, PRODUCT_KEY, PUBLISHED, STORE_KEY
+from dayshelf.functions.quantities import total
 from dayshelf.operators.calendar import fill_calendar
-from dayshelf.operators.frames import conform, keep_last
+from dayshelf.operators.frames import conform, keep_last, splittable_join
 from dayshelf.operators.mappings import attach_ids
 from dayshelf.operators.movements import HAS_BOTH_IDS
 from dayshelf.operators.stock import flag_stockouts
@@ -33,13 +34,13 @@ def dim_store(stores: DataFrame) -> DataFrame:
 
 def pack_deliveries(deliveries: DataFrame, rules: DataFrame, product_ids: DataFrame, store_ids: DataFrame) -> DataFrame:
     """The delivery lines of mapped packs, unconverted and under the pack's own id, shaped like fact rows."""
-    packs = attach_ids(deliveries.join(rules, PRODUCT_KEY, "left_semi"), product_ids, store_ids).where(HAS_BOTH_IDS)
-    return _as_pack_rows(packs)
+    pack_ids = splittable_join(product_ids, rules, PRODUCT_KEY, "left_semi")
+    return _as_pack_rows(deliveries.join(pack_ids, PRODUCT_KEY).join(store_ids, STORE_KEY))
 
 
 def pack_days(pack_lines: DataFrame) -> DataFrame:
     """:func:`pack_deliveries` summed per store, pack and day."""
-    return _as_pack_rows(pack_lines.groupBy(*PAIR_DAY).agg(F.sum("delivery_qty").try_cast(QUANTITY).alias("delivery_qty")))
+    return _as_pack_rows(pack_lines.groupBy(*PAIR_DAY).agg(F.expr(f"{total('delivery_qty')} AS delivery_qty")))
 
 
 def fact_days(silver_daily: DataFrame, pack_lines: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def ml_view(fact: DataFrame) -> DataFrame:
 
 
 def app_view(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The view for the app: every fact row with the current details of its product and store."""
+    """The view for the app: every fact row with the current price and details of its product, and of its store."""
     details = products.selectExpr("id_product", "price_current AS price", "product_name", "number_product", "moq")
     joined = fact.drop("price").join(details, "id_product", "left").join(stores, "id_store", "left")
     return joined.selectExpr(*schemas.APP_VIEW)
@@ -86,7 +87,7 @@ def _as_pack_rows(packs: DataFrame) -> DataFrame:
 
 def _merged_and_gap_free(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("id_product", "id_store", "target_date").agg(
-        *(F.expr(f"try_cast(sum({name}) AS {PUBLISHED}) AS {name}") for name in schemas.MEASURES),
+        *(F.expr(f"{total(name, PUBLISHED)} AS {name}") for name in schemas.MEASURES),
         F.bool_or("stockout").alias("stockout"),
     )
     return fill_calendar(merged, PAIR, dict.fromkeys(schemas.MEASURES, "0.00") | {"stockout": "false"})

@@ -147,6 +147,14 @@ def daily_run_report(
     return run.warehouse.overwrite(tables.RUN_REPORT, monitoring.arrivals(mart.source.listing(*typed), typed, suffixes))
 
 
+def silent_store_days(
+    spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, usual_share: float = 0.75
+) -> DataFrame:
+    """The days on which a store reports no sale although it usually sells on that weekday: likely skipped exports."""
+    lines = open_mart(spark, data_dir, config).lines(SALES_FEEDS)
+    return monitoring.silent_store_days(movements.usable(lines, config.quality), usual_share)
+
+
 def reconcile_layer_totals(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Each tenant's sold quantity at every stage from the feeds to the fact. Bronze must equal rejects plus silver."""
     mart = open_mart(spark, data_dir, config)

@@ -41,6 +41,12 @@ def daily_sales(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULT
     return movements.daily_sales(open_mart(spark, data_dir, config).lines(SALES_FEEDS))
 
 
+def convert_pack_deliveries(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Each delivery of packs with the rule that applies and the selling units it yields, for tracing a daily total."""
+    mart = open_mart(spark, data_dir, config)
+    return movements.converted_packs(mart.lines(DELIVERY_FEEDS), mart.pack_rules)
+
+
 def daily_deliveries(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +66,11 @@ def silver_daily(
     return silver.store_daily(run, mart.lines(), *map(mart.source.table, ("pack_rules", "product_map", "store_map")))
 
 
+def dense_calendar(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
+    """Gap-free daily series under the tenants' own numbers, so also of stores and products that lack a global id."""
+    return movements.gap_free_series(open_mart(spark, data_dir, config).usable_days)
+
+
 def rejected_movements(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

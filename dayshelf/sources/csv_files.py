@@ -1,6 +1,7 @@
 """Reading CSV exports: a legacy code page, quoted line breaks, and columns in any order."""
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.config import CsvDialect
 from dayshelf.functions.sql_text import ddl
-from dayshelf.sources.file_names import with_origin
+from dayshelf.sources.raw import csv_columns
+from dayshelf.storage import files
 
 
 def read_csv_exports(spark: SparkSession, root: str, paths: Sequence[str], feed: str, dialect: CsvDialect) -> DataFrame:
@@ -56,25 +58,26 @@ def _cells_by_header(lines: DataFrame, root: str, feed: str, dialect: CsvDialect
     together and in order, header first, so both follow from slicing Arrow batches as they stream by,
     without a shuffle and without holding a file in memory.
     """
-    headers, columns = list(dialect.headers(feed).values()), list(dialect.columns(feed).values())
+    headers, root_depth = list(dialect.headers(feed).values()), files.depth(lines.sparkSession, root)
+    columns = csv_columns(feed, dialect)
 
+    # Defined here, so that it is shipped by value and the executors need only PyArrow.
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_file, header, lines_read = None, [], 0
+        current_uri, name, header, lines_read = None, "", [], 0
         for batch in batches:
             start = 0
             for end in pc.run_end_encode(batch["file_path"]).run_ends.to_pylist():
-                if (path := batch["file_path"][start].as_py()) != current_file:
-                    current_file, lines_read = path, 0
+                if (uri := batch["file_path"][start].as_py()) != current_uri:
+                    current_uri, name, lines_read = uri, unquote(urlsplit(uri).path).split("/", root_depth + 1)[-1], 0
                     header = [cells[start].as_py() for cells in batch.columns[:-1]]
                     if header[-1] is not None:
-                        raise ValueError(f"{path} has more than {len(header) - 1} columns; raise csv.max_columns")
+                        raise ValueError(f"{name} has more than {len(header) - 1} columns; raise csv.max_columns")
                     start += 1
                 part = batch.slice(start, end - start)
-                picked = [part[header.index(name)] if name in header else pa.nulls(len(part), pa.string()) for name in headers]
-                line_no = pa.arange(lines_read + 1, lines_read + len(part) + 1)
-                yield pa.record_batch([part["file_path"], line_no, *picked], names=["file_path", "line_no", *columns])
-                start, lines_read = end, lines_read + len(part)
-
-    schema = ddl({"file_path": "string", "line_no": "bigint"} | dict.fromkeys(columns, "string"))
-    aligned = lines.selectExpr(*lines.columns[:-1], "_metadata.file_path").mapInArrow(align, schema)
-    return with_origin(aligned, root).select("source_file", "line_no", "tenant", *columns)
+                size = len(part)
+                origin = [pa.repeat(name, size), pa.arange(lines_read + 1, lines_read + size + 1), pa.repeat(name.split("/")[0], size)]
+                picked = [part[header.index(title)] if title in header else pa.nulls(size, pa.string()) for title in headers]
+                yield pa.record_batch(origin + picked, names=list(columns))
+                start, lines_read = end, lines_read + size
+
+    return lines.selectExpr(*lines.columns[:-1], "_metadata.file_path").mapInArrow(align, ddl(columns))

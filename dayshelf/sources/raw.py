@@ -8,8 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.columns import Columns
-from dayshelf.config import DEFAULTS, JsonDialect, MartConfig
+from dayshelf.config import DEFAULTS, CsvDialect, JsonDialect, MartConfig
 from dayshelf.functions.sql_text import ddl
+from dayshelf.operators.frames import conform, union_all
 from dayshelf.storage.files import exists
 
 CSV_TABLES = {"csv_sales": "sales", "csv_deliveries": "deliveries", "csv_products": "products", "csv_stores": "stores"}
@@ -31,6 +32,11 @@ LOOKUP_COLUMNS = {
 }
 
 
+def csv_columns(feed: str, dialect: CsvDialect) -> Columns:
+    """The schema of a CSV feed's raw table: file, line number and tenant, then the cells."""
+    return _LINE | dict.fromkeys(dialect.columns(feed).values(), "string")
+
+
 def movement_columns(dialect: JsonDialect, spell: Callable[[str], str] = str) -> Columns:
     """The nested schema of a movement document: store-day entries, each with a list of items."""
     entry = {role: spell(name) for role, name in dialect.entries.items()}
@@ -42,7 +48,7 @@ def movement_columns(dialect: JsonDialect, spell: Callable[[str], str] = str) ->
 def raw_columns(table: str, config: MartConfig) -> Columns:
     """The declared schema of a raw table."""
     if table in CSV_TABLES:
-        return _LINE | dict.fromkeys(config.csv.columns(CSV_TABLES[table]).values(), "string")
+        return csv_columns(CSV_TABLES[table], config.csv)
     if table in LOOKUP_COLUMNS:
         return _LINE | LOOKUP_COLUMNS[table]
     others = {
@@ -91,6 +97,14 @@ class RawSource(ABC):
     def export_files(self) -> DataFrame:
         """One row per file of each export table: ``raw_table``, ``tenant`` and ``source_file``."""
 
+    def lookup_rows(self) -> DataFrame:
+        """The rows of all three lookups in one table, each with its file and line, for searching them by hand."""
+        columns = {"lookup_name": "string"} | _LINE
+        for own_columns in LOOKUP_COLUMNS.values():
+            columns |= own_columns
+        named = (self.table(name).selectExpr(f"'{name}' AS lookup_name", "*") for name in LOOKUP_COLUMNS)
+        return union_all(conform(rows, columns) for rows in named)
+
     def only_tenants(self, tenants: Iterable[str]) -> Self:
         """This source with only the exports of some tenants."""
         return replace(self, tenants=tuple(tenants))
