@@ -30,7 +30,8 @@ def weekday_shares(view: DataFrame) -> DataFrame:
 def cluster(profiles: DataFrame, groups: int) -> DataFrame:
     """Add each store's ``cluster_no``, out of at most ``groups``, and its ``distance`` from that group's mean."""
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
+    if len(profiles.select("weekday_shares").distinct().take(2)) < 2:
+        # K-means fails without two different points.
         return profiles.selectExpr("*", "0 AS cluster_no", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("weekday_shares"))
     starts = (

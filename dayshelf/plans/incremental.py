@@ -1,22 +1,18 @@
 """Bringing the mart up to date from newly arrived exports, with the same result as a full refresh."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.columns import TENANT
-from dayshelf.operators import mappings, packs
-from dayshelf.operators.frames import union_all
-from dayshelf.plans import bronze
+from dayshelf.plans import bronze, progress, silver
 from dayshelf.plans.loads import AddedLoad
-from dayshelf.plans.progress import building
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
-from dayshelf.storage.scratch import Scratch
+from dayshelf.storage.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -26,43 +22,35 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
 
     Only new files are parsed and added to bronze. A late row changes the flags of all later days
     and a new price reaches all of a product's days, so silver and gold are then recomputed, but
-    only for tenants with new files or changed lookups. Files count as taken once gold is stored:
-    after a crash, the same call redoes the load under the same number.
+    only for tenants with new files or changed lookups. After a crash, the same call carries on.
     """
-    warehouse = run.warehouse
-    taken = warehouse.read(tables.TAKEN_FILES, missing_ok=True)
-    with Scratch(warehouse.spark) as scratch:
-        new_files, digests, last_loads = run.together(
-            lambda: scratch.store(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti")),
-            lambda: scratch.store(_lookup_digests(source)),
-            lambda: dict(taken.groupBy(TENANT).agg(F.max("load_no")).collect()),
-        )
-        with_new_files = {tenant for (tenant,) in new_files.select("tenant").distinct().collect()}
-        with_new_lookups = _differing(digests, warehouse.read(tables.LOOKUP_DIGESTS, missing_ok=True))
-        if not (tenants := sorted(with_new_files | with_new_lookups)):
-            logger.info("nothing new has arrived")
-            return []
-        run = run.only_tenants(tenants)
-        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
-        with building(run.warehouse, "bronze"):
-            bronze.take_exports(run, source.only_files(new_files), load)
-        refresh(run, source, "silver")
-        refresh(run, source, "gold")
-        run.together(
-            partial(bronze.record_taken_files, run, new_files, load),
-            partial(run.warehouse.overwrite, tables.LOOKUP_DIGESTS, digests),
-        )
+    marks = progress.pending(run.warehouse)
+    if marks["bronze"] or progress.EVERY_TENANT in marks["gold"]:
+        raise progress.LayerNotReady(f"a refresh of {run.warehouse.root} was stopped; resume it first")
+    with_new_files, with_new_lookups = run.together(
+        lambda: _add_new_files(run, source), lambda: _tenants_of(silver.changed_lookups(run, source))
+    )
+    if tenants := sorted(with_new_files | with_new_lookups | marks["gold"]):
+        refresh(run.only_tenants(tenants), source, "silver")
+        refresh(run.only_tenants(tenants), source, "gold")
+    logger.info("brought %d tenants up to date", len(tenants))
     return tenants
 
 
-def _lookup_digests(source: RawSource) -> DataFrame:
-    """One number per tenant that changes when any of its lookup rows does."""
-    entries = [mappings.mapping_entries(source.table(f"{kind}_map"), kind) for kind in mappings.KINDS]
-    entries.append(packs.rule_entries(source.table("pack_rules")))
-    hashes = union_all(rows.selectExpr(TENANT, "xxhash64(*) AS digest") for rows in entries)
-    return hashes.groupBy(TENANT).agg(F.bit_xor("digest").alias("digest"))
+def _add_new_files(run: Run, source: RawSource) -> set[str]:
+    """Files count as taken only once all their rows are stored, so a retry redoes the load under the same number."""
+    taken = run.warehouse.read(tables.TAKEN_FILES, missing_ok=True)
+    new_files = checkpoint(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti"))
+    interrupted = progress.pending(run.warehouse)[progress.ADDED_LOAD]
+    if tenants := _tenants_of(new_files.withColumnRenamed("tenant", TENANT)) | interrupted:
+        last_loads = dict(taken.groupBy(TENANT).agg(F.max("load_no")).collect())
+        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
+        run = run.only_tenants(tenants)
+        with progress.building(run.warehouse, progress.ADDED_LOAD):
+            bronze.take_exports(run, source.only_files(new_files), load)
+            bronze.record_taken_files(run, new_files, load)
+    return tenants
 
 
-def _differing(digests: DataFrame, stored: DataFrame) -> set[str]:
-    unmatched = digests.unionByName(stored).groupBy(TENANT, "digest").count().where("count = 1")
-    return {tenant for (tenant,) in unmatched.select(TENANT).collect()}
+def _tenants_of(rows: DataFrame) -> set[str]:
+    return {tenant for (tenant,) in rows.select(TENANT).distinct().collect()}

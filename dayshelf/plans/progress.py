@@ -1,4 +1,4 @@
-"""A note in the warehouse that says, per layer, for which tenants it still has to be built.
+"""A note in the warehouse that says, per step, for which tenants it still has to be done.
 
 A table's own commit marker can't tell this: after a stop, the tables that were not reached yet still
 carry the markers of the run before.
@@ -13,6 +13,8 @@ from dayshelf.storage.warehouse import Warehouse
 
 LAYER_TABLES = {"bronze": tables.MERGED, "silver": tables.SILVER, "gold": tables.GOLD}
 LAYERS = tuple(LAYER_TABLES)
+# Adding a load to bronze is a step of its own: if it stops, repeating it repairs bronze, and so does a rebuild.
+ADDED_LOAD = "added load"
 EVERY_TENANT = "*"
 
 _NOTE = "progress.json"
@@ -22,11 +24,20 @@ class LayerNotReady(Exception):
     """A layer that is needed is missing or half written."""
 
 
+def pending(warehouse: Warehouse) -> dict[str, set[str]]:
+    """For each step, the tenants for which it was begun, or made necessary, and has not finished since."""
+    if text := files.read_note(warehouse.spark, warehouse.path(_NOTE)):
+        return {step: set(tenants) for step, tenants in json.loads(text).items()}
+    torn = files.exists(warehouse.spark, warehouse.path(_NOTE))
+    return {step: {EVERY_TENANT} if torn else set() for step in (ADDED_LOAD, *LAYERS)}
+
+
 def unfinished(warehouse: Warehouse, layer: str) -> set[str]:
     """The tenants for which a layer is missing, half written or older than the layer below it."""
     if not all(map(warehouse.is_complete, LAYER_TABLES[layer])):
         return {EVERY_TENANT}
-    return _read(warehouse)[layer]
+    marks = pending(warehouse)
+    return {tenant for step in _settled_by(layer) for tenant in marks[step]}
 
 
 def require_finished(warehouse: Warehouse, layers: Sequence[str]) -> None:
@@ -39,28 +50,26 @@ def require_finished(warehouse: Warehouse, layers: Sequence[str]) -> None:
 
 
 @contextmanager
-def building(warehouse: Warehouse, layer: str) -> Iterator[None]:
-    """Mark a layer and those above it as unfinished for the warehouse's tenants; clear its mark on success."""
-    scope, position = _scope(warehouse), LAYERS.index(layer)
+def building(warehouse: Warehouse, step: str) -> Iterator[None]:
+    """Mark a step and the layers above it as pending for the warehouse's tenants; clear its mark on success."""
+    scope, position = _scope(warehouse), LAYERS.index("bronze" if step == ADDED_LOAD else step)
     require_finished(warehouse, LAYERS[:position])
-    pending = _read(warehouse)
-    _write(warehouse, pending | {name: pending[name] | scope for name in LAYERS[position:]})
+    marks = pending(warehouse)
+    marks |= {name: marks[name] | scope for name in (step, *LAYERS[position + 1 :])}
+    _save(warehouse, marks)
     yield
-    pending = _read(warehouse)
-    _write(warehouse, pending | {layer: set() if EVERY_TENANT in scope else pending[layer] - scope})
+    marks |= {name: set() if EVERY_TENANT in scope else marks[name] - scope for name in _settled_by(step)}
+    _save(warehouse, marks)
 
 
-def _scope(warehouse: Warehouse) -> set[str]:
-    return {EVERY_TENANT} if warehouse.tenants is None else set(warehouse.tenants)
+def _settled_by(step: str) -> tuple[str, ...]:
+    return (step, ADDED_LOAD) if step == "bronze" else (step,)
 
 
-def _read(warehouse: Warehouse) -> dict[str, set[str]]:
-    if text := files.read_note(warehouse.spark, warehouse.path(_NOTE)):
-        return {layer: set(tenants) for layer, tenants in json.loads(text).items()}
-    torn = files.exists(warehouse.spark, warehouse.path(_NOTE))
-    return {layer: {EVERY_TENANT} if torn else set() for layer in LAYERS}
+def _scope(warehouse: Warehouse) -> set[str]:
+    return {EVERY_TENANT} if warehouse.tenants is None else set(warehouse.tenants)
 
 
-def _write(warehouse: Warehouse, pending: dict[str, set[str]]) -> None:
-    text = json.dumps({layer: sorted(tenants) for layer, tenants in pending.items()})
+def _save(warehouse: Warehouse, marks: dict[str, set[str]]) -> None:
+    text = json.dumps({step: sorted(tenants) for step, tenants in marks.items()})
     files.write_note(warehouse.spark, warehouse.path(_NOTE), text)
