@@ -28,7 +28,8 @@ class CsvDialect:
     separator: str = ";"
     encoding: str = "cp1250"
     suffix: str = ".csv"
-    max_columns: int = 32
+    # The most columns that a file may have. If this isn't set, the files are searched for their widest header.
+    max_columns: int | None = None
 
     # Header names as the tenants' ERP system writes them, in their usual order.
     sales: Mapping[str, str] = _names(

@@ -6,46 +6,33 @@ by expectation maximisation for censored data: replace each sold-out day by its
 that it was at least the sales, fit again, and repeat.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.columns import PAIR
-from dayshelf.functions.sql_text import let
-from dayshelf.models.forecast import store_rhythms, weekday_totals
+from dayshelf.columns import PAIR, PUBLISHED
+from dayshelf.functions.sql_text import ddl
+from dayshelf.models.forecast import store_rhythms
+from dayshelf.storage.scratch import checkpoint
 
-ITERATIONS = 15
+ITERATIONS = 30
 # Every pair gets this many imagined ordinary days at its mean sales. Without them, the estimate of a
 # product that is always sold out would rise without limit.
 PRIOR_DAYS = 3
 
-# The expected demand of a sold-out ``day`` under a ``fit``, and its expected square over the day's factor.
-# Spark has no error function; the normal tail approximation of Börjesson and Sundberg (1979) is within 0.3 %.
-_DAY_MOMENTS = let(
-    """struct(
-        greatest(usual + excess, day.sold) AS mean,
-        (usual * usual + excess * (day.sold + usual)) / day.factor + fit.spread AS square
-    )""",
-    usual="fit.level * day.factor",
-    deviation="sqrt(fit.spread * day.factor)",
-    bound="(day.sold - usual) / deviation",
-    hazard="0.661D * abs(bound) + 0.339D * sqrt(bound * bound + 5.51D)",
-    density="exp(-bound * bound / 2) / sqrt(2 * pi())",
-    excess="deviation * IF(bound >= 0, hazard, density / (1 - density / hazard))",
-)
-
-_FIT = f"""aggregate(
-    sequence(1, {ITERATIONS}),
-    struct(mean_sales AS level, mean_sales AS spread),
-    (fit, iteration) -> aggregate(
-        transform(sold_out, day -> {_DAY_MOMENTS}),
-        struct(known_sum AS mean, known_squares AS square),
-        (total, day) -> struct(total.mean + day.mean AS mean, total.square + day.square AS square),
-        total -> struct(
-            total.mean / exposure AS level,
-            greatest((total.square - total.mean * total.mean / exposure) / all_days, 1e-9) AS spread
-        )
-    )
-)"""
+ESTIMATES = {
+    "id_product": "bigint",
+    "id_store": "bigint",
+    "target_date": "date",
+    "sales_qty": PUBLISHED,
+    "usual_qty": "double",
+    "demand_qty": "double",
+    "lost_qty": "double",
+    "ordinary_days": "bigint",
+}
 
 
 def estimate(view: DataFrame) -> DataFrame:
@@ -54,41 +41,64 @@ def estimate(view: DataFrame) -> DataFrame:
     ``usual_qty`` is the demand expected on such a day before its sales are known. ``ordinary_days``
     counts the pair's days that weren't sold out; the fewer, the less certain the estimate.
     """
-    fitted = _pair_histories(view).withColumn("fit", F.expr(_FIT))
-    sold_out_days = fitted.selectExpr(*PAIR, "ordinary_days", "fit", "explode(sold_out) AS day")
-    return sold_out_days.withColumn("demand_qty", F.expr(f"{_DAY_MOMENTS}.mean")).selectExpr(
-        "id_product",
-        "id_store",
-        "day.target_date",
-        "day.sales_qty",
-        "fit.level * day.factor AS usual_qty",
-        "demand_qty",
-        "demand_qty - day.sold AS lost_qty",
-        "ordinary_days",
-    )
+
+    # These two are defined here, so that they are shipped by value and the executors need only NumPy.
+    def mean_above(bound: np.ndarray) -> np.ndarray:
+        """The mean of a standard normal variable beyond a bound, after Börjesson and Sundberg (1979)."""
+        upper = 0.661 * np.abs(bound) + 0.339 * np.sqrt(bound**2 + 5.51)
+        density = np.exp(-(bound**2) / 2) / np.sqrt(2 * np.pi)
+        return np.where(bound >= 0, upper, density / (1 - density / upper))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            days, pair = pairs["sold_out"].flatten(), pairs["sold_out"].value_parent_indices().to_numpy()
+            sold, factor = days.field("sold").to_numpy(), days.field("factor").to_numpy()
+            level = spread = pairs["mean_sales"].to_numpy()
+            for _ in range(ITERATIONS):
+                usual, deviation = level[pair] * factor, np.sqrt(spread[pair] * factor)
+                excess = deviation * mean_above((sold - usual) / deviation)
+                demand = np.maximum(usual + excess, sold)
+                square = (usual**2 + deviation**2 + excess * (sold + usual)) / factor
+                total = pairs["known_sum"].to_numpy() + np.bincount(pair, demand)
+                squares = pairs["known_squares"].to_numpy() + np.bincount(pair, square)
+                level = total / pairs["exposure"].to_numpy()
+                spread = np.maximum((squares - level * total) / pairs["all_days"].to_numpy(), 1e-9)
+            keys = [pairs["id_product"].take(pair), pairs["id_store"].take(pair), days.field("target_date")]
+            figures = [days.field("sales_qty"), usual, demand, demand - sold, pairs["ordinary_days"].take(pair)]
+            yield pa.record_batch(keys + figures, names=list(ESTIMATES))
+
+    return _pair_histories(view).mapInArrow(fit, ddl(ESTIMATES))
 
 
 def _pair_histories(view: DataFrame) -> DataFrame:
     """Per pair: sums over its ordinary days and the list of its sold-out days, at most one per plausible date."""
-    days = (
+    weekdays = checkpoint(
         view.where("sales_qty IS NOT NULL")
-        .selectExpr("*", "weekday(target_date) AS weekday", "greatest(double(sales_qty), 0) AS sold")
-        .join(store_rhythms(weekday_totals(view, ["id_store"], F.lit(1.0))), ["id_store", "weekday"], "left")
-        .where("factor > 0 OR stockout")
-        .withColumn("factor", F.expr("IF(factor > 0, factor, 1)"))
+        .selectExpr("*", "greatest(double(sales_qty), 0) AS sold")
+        .groupBy(*PAIR, F.weekday("target_date").alias("weekday"))
+        .agg(
+            F.expr("count(*) AS weight"),
+            F.expr("sum(sold) AS sold"),
+            F.expr("sum(IF(stockout, 0, sold)) AS known_sum"),
+            F.expr("sum(IF(stockout, 0, sold * sold)) AS known_squares"),
+            F.expr("collect_list(IF(stockout, struct(target_date, sales_qty, sold), NULL)) AS sold_out"),
+        )
     )
-    pairs = days.groupBy(*PAIR).agg(
-        F.expr("count_if(NOT stockout) AS ordinary_days"),
-        F.expr(f"count(*) + {PRIOR_DAYS} AS all_days"),
-        F.expr(f"sum(factor) + {PRIOR_DAYS} AS exposure"),
-        F.expr("greatest(sum(sold) / sum(factor), 1e-6) AS mean_sales"),
-        F.expr("sum(IF(stockout, 0, sold)) AS known_sum"),
-        F.expr("sum(IF(stockout, 0, sold * sold / factor)) AS known_squares"),
-        F.expr("collect_list(IF(stockout, struct(target_date, sales_qty, sold, factor), NULL)) AS sold_out"),
+    # A weekday on which the store never sells says nothing about demand.
+    trading = (
+        weekdays.join(store_rhythms(weekdays), ["id_store", "weekday"], "left")
+        .where("factor > 0 OR size(sold_out) > 0")
+        .withColumn("factor", F.expr("IF(factor > 0, factor, 1)"))
+        .withColumn("sold_out", F.transform("sold_out", lambda day: day.withField("factor", F.col("factor"))))
     )
-    return pairs.where("size(sold_out) > 0").withColumns(
-        {
-            "known_sum": F.expr(f"known_sum + {PRIOR_DAYS} * mean_sales"),
-            "known_squares": F.expr(f"known_squares + {PRIOR_DAYS} * mean_sales * (mean_sales + 1)"),
-        }
+    mean_sales = "greatest(sum(sold) / sum(weight * factor), 1e-6)"
+    pairs = trading.groupBy(*PAIR).agg(
+        F.expr(f"{mean_sales} AS mean_sales"),
+        F.expr("sum(weight - size(sold_out)) AS ordinary_days"),
+        F.expr(f"sum(weight) + {PRIOR_DAYS} AS all_days"),
+        F.expr(f"sum(weight * factor) + {PRIOR_DAYS} AS exposure"),
+        F.expr(f"sum(known_sum) + {PRIOR_DAYS} * {mean_sales} AS known_sum"),
+        F.expr(f"sum(known_squares) + {PRIOR_DAYS} * {mean_sales} * ({mean_sales} + 1) AS known_squares"),
+        F.expr("flatten(collect_list(sold_out)) AS sold_out"),
     )
+    return pairs.where("size(sold_out) > 0")

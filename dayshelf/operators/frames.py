@@ -45,9 +45,12 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal none of the ``others`` in the given columns, where null equals null."""
+    """The rows that equal none of the ``others`` in the given columns, where null equals null.
+
+    Both sides grow with the data, and their small files hide how many rows they hold, so nothing is broadcast.
+    """
     equal = F.expr(" AND ".join(f"mine.{name} <=> theirs.{name}" for name in columns))
-    return rows.alias("mine").join(others.alias("theirs"), equal, "left_anti")
+    return rows.alias("mine").join(others.hint("merge").alias("theirs"), equal, "left_anti")
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

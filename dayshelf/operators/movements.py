@@ -1,16 +1,17 @@
 """From movement lines to one row per series and day, and which of those days can be used."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, TENANT
+from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, STORE_KEY, TENANT
 from dayshelf.config import QualityRules
 from dayshelf.functions.quantities import to_units, total, total_of_units
 from dayshelf.operators.calendar import fill_calendar
-from dayshelf.operators.frames import conform, stamp_lineage
+from dayshelf.operators.frames import stamp_lineage
 from dayshelf.operators.mappings import attach_ids
 from dayshelf.operators.stock import flag_stockouts
 
@@ -109,20 +110,21 @@ def daily_movements(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return daily_ledger(lines, rules).where("moved").drop("moved", "pack_qty")
 
 
-def days_of_touched_series(history: DataFrame, arrived: DataFrame, rules: DataFrame) -> DataFrame:
-    """:func:`daily_movements` of all lines, for the series that the ``arrived`` lines bear on.
-
-    A line bears on its own series and, if its product is a pack, on the series of the pack's content.
-    """
+def touched_series(arrived: DataFrame, rules: DataFrame) -> DataFrame:
+    """The series that some lines bear on: their own and, for a pack, that of its content."""
     own = arrived.select(*SERIES).distinct().join(rules, PRODUCT_KEY, "left")
-    touched = own.selectExpr(TENANT, "number_store", "explode(array_compact(array(number_product, content))) AS number_product")
-    return daily_movements(history, rules).join(touched, SERIES, "left_semi")
+    return own.selectExpr(*STORE_KEY, "explode(array_compact(array(number_product, content))) AS number_product")
 
 
-def silver_daily(days: DataFrame, product_ids: DataFrame, store_ids: DataFrame, run_time: datetime) -> DataFrame:
-    """Usable daily movements with the sold-out flag, global ids and lineage. No feed reports returns."""
-    flagged = attach_ids(flag_stockouts(days), product_ids, store_ids).withColumn("return_qty", F.lit(0))
-    return conform(stamp_lineage(flagged, SERIES_DAY, run_time), schemas.SALES_DAILY)
+def silver_daily(
+    days: DataFrame, product_ids: DataFrame, store_ids: DataFrame, run_time: datetime, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Usable daily movements with the sold-out flag, global ids and lineage, and any columns to ``keep``.
+
+    No feed reports returns on their own, so ``return_qty`` is 0.
+    """
+    flagged = attach_ids(flag_stockouts(days), product_ids, store_ids).withColumn("return_qty", F.lit(0).cast(QUANTITY))
+    return stamp_lineage(flagged, SERIES_DAY, run_time).selectExpr(*schemas.SALES_DAILY, *keep)
 
 
 def gap_free_series(days: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
     and a new price reaches all of a product's days, so silver and gold are then recomputed, but
     only for tenants with new files or changed lookups. After a crash, the same call carries on.
     """
+    if not progress.ever_started(run.warehouse):
+        refresh(run, source)
+        return sorted(_tenants_of(run.warehouse.read(tables.TAKEN_FILES)))
     marks = progress.pending(run.warehouse)
     if marks["bronze"] or progress.EVERY_TENANT in marks["gold"]:
         raise progress.LayerNotReady(f"a refresh of {run.warehouse.root} was stopped; resume it first")
@@ -39,7 +42,7 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
 
 def _add_new_files(run: Run, source: RawSource) -> set[str]:
     """Files count as taken only once all their rows are stored, so a retry redoes the load under the same number."""
-    taken = run.warehouse.read(tables.TAKEN_FILES, missing_ok=True)
+    taken = run.warehouse.read(tables.TAKEN_FILES)
     new_files = checkpoint(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti"))
     interrupted = progress.pending(run.warehouse)[progress.ADDED_LOAD]
     if tenants := _tenants_of(new_files.withColumnRenamed("tenant", TENANT)) | interrupted:

@@ -24,11 +24,16 @@ class LayerNotReady(Exception):
     """A layer that is needed is missing or half written."""
 
 
+def ever_started(warehouse: Warehouse) -> bool:
+    """Whether any refresh has begun in this warehouse."""
+    return files.exists(warehouse.spark, warehouse.path(_NOTE))
+
+
 def pending(warehouse: Warehouse) -> dict[str, set[str]]:
     """For each step, the tenants for which it was begun, or made necessary, and has not finished since."""
     if text := files.read_note(warehouse.spark, warehouse.path(_NOTE)):
         return {step: set(tenants) for step, tenants in json.loads(text).items()}
-    torn = files.exists(warehouse.spark, warehouse.path(_NOTE))
+    torn = ever_started(warehouse)
     return {step: {EVERY_TENANT} if torn else set() for step in (ADDED_LOAD, *LAYERS)}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from dayshelf.config import MartConfig
 from dayshelf.plans.mart import Mart, StoredMart
 from dayshelf.plans.run import Run
+from dayshelf.session import tune
 from dayshelf.sources.landing import LandingFolders
 from dayshelf.sources.raw import RawSource
 from dayshelf.sources.staged import StagedTables
@@ -21,7 +22,7 @@ _SOURCES = {"landing": LandingFolders, "staged": StagedTables}
 
 def open_source(spark: SparkSession, data_dir: str, config: MartConfig) -> RawSource:
     """The raw input in ``data_dir``, in the configured layout."""
-    return _SOURCES[config.raw_layout](spark, str(data_dir), config)
+    return _SOURCES[config.raw_layout](tune(spark), str(data_dir), config)
 
 
 def open_mart(spark: SparkSession, data_dir: str, config: MartConfig) -> Mart:

@@ -7,23 +7,35 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh compiles several hundred classes; with the default of 100 it would keep recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# These change only speed, never a result.
+TUNING = {
+    # Raw cells compress so well that the default smallest split, 4 MiB, holds close to a million lines to parse.
+    "spark.sql.files.openCostInBytes": "256k",
+    # By default, listing many day folders or export files starts one task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("dayshelf").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("dayshelf").config(map={**START_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the :data:`TUNING` settings that the session's owner has left unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

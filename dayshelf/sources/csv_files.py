@@ -1,22 +1,33 @@
-"""Reading CSV exports: a legacy code page, quoted line breaks, and columns in any order."""
+"""Reading CSV exports: a legacy code page, quoted line breaks, and columns in any order.
+
+Because a cell may hold line breaks, a file can't be split: each is streamed through one task.
+"""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayshelf.config import CsvDialect
 from dayshelf.functions.sql_text import ddl
 from dayshelf.sources.raw import csv_columns
 from dayshelf.storage import files
 
+# A stream can't look at files that haven't landed yet; unless told more, it expects this many unknown columns at most.
+UNKNOWN_COLUMNS_IN_STREAMS = 5
+
 
 def read_csv_exports(spark: SparkSession, root: str, paths: Sequence[str], feed: str, dialect: CsvDialect) -> DataFrame:
     """The data lines of a feed's files under ``paths``, as a raw table. Files are named relative to ``root``."""
     _allow_code_pages(spark)
-    lines = spark.read.load(list(paths), "csv", _positional_schema(dialect), **_options(dialect))
+    width = dialect.max_columns or _widest_header(spark, paths, feed, dialect)
+    lines = spark.read.load(list(paths), "csv", _positional_schema(width), **_options(dialect))
     return _cells_by_header(lines, root, feed, dialect)
 
 
@@ -25,8 +36,10 @@ def stream_csv_exports(
 ) -> DataFrame:
     """:func:`read_csv_exports` as a stream of the files that land in the folders matching ``pattern``."""
     _allow_code_pages(spark)
+    width = dialect.max_columns or len(dialect.headers(feed)) + UNKNOWN_COLUMNS_IN_STREAMS
     options = _options(dialect) | {"maxFilesPerTrigger": files_per_batch}
-    return _cells_by_header(spark.readStream.load(pattern, "csv", _positional_schema(dialect), **options), root, feed, dialect)
+    lines = spark.readStream.load(pattern, "csv", _positional_schema(width), **options)
+    return _cells_by_header(lines, root, feed, dialect)
 
 
 def _allow_code_pages(spark: SparkSession) -> None:
@@ -34,7 +47,7 @@ def _allow_code_pages(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def _options(dialect: CsvDialect) -> dict[str, str | bool | int]:
+def _options(dialect: CsvDialect) -> dict[str, str | bool]:
     return {
         "sep": dialect.separator,
         "encoding": dialect.encoding,
@@ -45,10 +58,30 @@ def _options(dialect: CsvDialect) -> dict[str, str | bool | int]:
     }
 
 
-def _positional_schema(dialect: CsvDialect) -> str:
-    # One spare column reveals a header that is too wide. A second one is never selected: with pruned
-    # columns, the parser pads a short line instead of treating it as malformed, which is much faster.
-    return ddl({f"cell_{index}": "string" for index in range(dialect.max_columns + 2)})
+def _positional_schema(width: int) -> str:
+    """One spare column reveals a header that is wider than expected."""
+    return ddl({f"cell_{index}": "string" for index in range(width + 1)})
+
+
+def _widest_header(spark: SparkSession, paths: Sequence[str], feed: str, dialect: CsvDialect) -> int:
+    """The most columns that any file has.
+
+    Every declared column that a line lacks slows the parser down, so a pass over the undecoded
+    lines costs less than declaring a generous width.
+    """
+    line, separator = F.col("value").cast("binary"), dialect.separator
+    names_a_column = reduce(or_, (F.contains(line, F.lit(name.encode(dialect.encoding))) for name in dialect.headers(feed).values()))
+    headers = (
+        spark.read.load(list(paths), "text", **_options(dialect))
+        .where(names_a_column)
+        .select(
+            "_metadata.file_path",
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.size(F.split(F.decode(line, "ISO-8859-1"), rf"\Q{separator}\E")).alias("width"),
+        )
+    )
+    widths = headers.groupBy("file_path").agg(F.min_by("width", "place").alias("width"))
+    return widths.agg(F.max("width")).first()[0] or len(dialect.headers(feed))
 
 
 def _cells_by_header(lines: DataFrame, root: str, feed: str, dialect: CsvDialect) -> DataFrame:
@@ -58,26 +91,25 @@ def _cells_by_header(lines: DataFrame, root: str, feed: str, dialect: CsvDialect
     together and in order, header first, so both follow from slicing Arrow batches as they stream by,
     without a shuffle and without holding a file in memory.
     """
-    headers, root_depth = list(dialect.headers(feed).values()), files.depth(lines.sparkSession, root)
-    columns = csv_columns(feed, dialect)
+    titles, columns = list(dialect.headers(feed).values()), csv_columns(feed, dialect)
+    root_depth = files.depth(lines.sparkSession, root)
 
     # Defined here, so that it is shipped by value and the executors need only PyArrow.
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_uri, name, header, lines_read = None, "", [], 0
+        current_uri, header, next_line = None, [], 1
         for batch in batches:
-            start = 0
-            for end in pc.run_end_encode(batch["file_path"]).run_ends.to_pylist():
-                if (uri := batch["file_path"][start].as_py()) != current_uri:
-                    current_uri, name, lines_read = uri, unquote(urlsplit(uri).path).split("/", root_depth + 1)[-1], 0
-                    header = [cells[start].as_py() for cells in batch.columns[:-1]]
-                    if header[-1] is not None:
-                        raise ValueError(f"{name} has more than {len(header) - 1} columns; raise csv.max_columns")
-                    start += 1
-                part = batch.slice(start, end - start)
+            for start, end in pairwise([0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]):
+                part, uri = batch[start:end], batch["file_path"][start].as_py()
+                name = unquote(urlsplit(uri).path).split("/", root_depth + 1)[-1]
+                if uri != current_uri:
+                    header = [cells[0].as_py() for cells in part.columns[:-1]]
+                    current_uri, next_line, part = uri, 1, part[1:]
+                if header[-1] is not None:
+                    raise ValueError(f"{name} has more than {len(header) - 1} columns; set csv.max_columns higher")
                 size = len(part)
-                origin = [pa.repeat(name, size), pa.arange(lines_read + 1, lines_read + size + 1), pa.repeat(name.split("/")[0], size)]
-                picked = [part[header.index(title)] if title in header else pa.nulls(size, pa.string()) for title in headers]
-                yield pa.record_batch(origin + picked, names=list(columns))
-                start, lines_read = end, lines_read + size
+                origin = [pa.repeat(name, size), pa.arange(next_line, next_line + size), pa.repeat(name.split("/")[0], size)]
+                cells = [part[header.index(title)] if title in header else pa.nulls(size, "string") for title in titles]
+                yield pa.record_batch(origin + cells, names=list(columns))
+                next_line += size
 
-    return lines.selectExpr(*lines.columns[:-1], "_metadata.file_path").mapInArrow(align, ddl(columns))
+    return lines.select("*", "_metadata.file_path").mapInArrow(align, ddl(columns))

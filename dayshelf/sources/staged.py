@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import empty_frame, union_all
-from dayshelf.sources.raw import CSV_TABLES, EXPORT_TABLES, FILES_PER_BATCH, LISTING, LOOKUP_COLUMNS, RawSource, raw_columns
+from dayshelf.sources.raw import EXPORT_TABLES, FILES_PER_BATCH, LISTING, LOOKUP_COLUMNS, RawSource, raw_columns
 from dayshelf.storage import files
 
 logger = logging.getLogger(__name__)
 
-# Raw cells compress so well that Spark's smallest split, 4 MiB, holds close to a million lines to parse.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-
 
 class StagedTables(RawSource):
     """Reads the staged tables in batch or as streams. A table may be one file or a folder of files."""
@@ -23,11 +19,11 @@ class StagedTables(RawSource):
     def table(self, name: str) -> DataFrame:
         columns, path = raw_columns(name, self.config), self._path(name)
         if name in LOOKUP_COLUMNS:
-            return self.spark.read.schema(ddl(columns)).parquet(path)
+            return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path))
         if not files.exists(self.spark, path):
             logger.warning("no %s is staged under %s; treating the feed as empty", name, self.root)
             return empty_frame(self.spark, columns)
-        return self._spread(name, self._narrowed(name, self.spark.read.schema(ddl(columns)).parquet(path)))
+        return self._narrowed(name, self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path)))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(raw_columns(name, self.config))).option("maxFilesPerTrigger", files_per_batch)
@@ -52,11 +48,3 @@ class StagedTables(RawSource):
         if self.files is not None:
             rows = rows.join(self._chosen_files(name), "source_file", "left_semi")
         return rows
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table that is too small to give every core a split. Larger tables are read as they lie."""
-        size, cores = files.size_in_bytes(self.spark, self._path(name)), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks <= 2 * max(1, size // _SMALLEST_SPLIT_BYTES):
-            return rows
-        return rows.repartition(tasks, "source_file", *([F.expr("line_no DIV 1024")] if name in CSV_TABLES else []))

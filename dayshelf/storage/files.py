@@ -20,9 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+    """The size of a file, or of all files under a folder; 0 if there is neither."""
     file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def depth(spark: SparkSession, path: str) -> int:

@@ -20,6 +20,10 @@ BY_PRODUCT_OWNER = {"tenant": Partition("string", "left(string(id_product), 4)")
 BY_STORE_OWNER = {"tenant": Partition("string", "left(string(id_store), 4)")}
 BY_LOAD = BY_TENANT | {"load_no": Partition("bigint", "load_no")}
 BY_DAY = {"target_date": Partition("date", "target_date")}
+# New lines are mostly of recent days, so they touch few weeks however long the history is. Missing and
+# absurd dates share one folder, which bounds the number of folders.
+_WEEK = "IF(year(target_date) BETWEEN 2000 AND 2049, string(trunc(target_date, 'week')), 'other')"
+BY_WEEK = {"week": Partition("string", _WEEK)}
 
 
 @dataclass(frozen=True)
@@ -134,4 +138,4 @@ RUN_REPORT = _log(
 
 # The daily table that is kept current by upserts, and the lines it was computed from.
 DAILY_BY_DATE = Table("silver", "sales_daily_by_date", schemas.SALES_DAILY, BY_DAY, tuple(SERIES))
-DAILY_BY_DATE_LINES = Table("silver", "sales_daily_by_date_lines", schemas.MOVEMENT_LINE)
+DAILY_BY_DATE_LINES = Table("silver", "sales_daily_by_date_lines", schemas.MOVEMENT_LINE, BY_WEEK)

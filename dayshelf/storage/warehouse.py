@@ -38,6 +38,10 @@ class Warehouse:
         """The folder of a table, or of anything else given by its relative path."""
         return f"{self.root}/{table if isinstance(table, str) else f'{table.layer}/{table.name}'}"
 
+    def exists(self, table: Table) -> bool:
+        """Whether a write of the table has ever begun."""
+        return files.exists(self.spark, self.path(table))
+
     def is_complete(self, table: Table) -> bool:
         """Whether a write of the table has been committed."""
         return files.exists(self.spark, f"{self.path(table)}/{_COMPLETE}")
@@ -48,7 +52,7 @@ class Warehouse:
 
     def scan(self, table: Table, missing_ok: bool = False) -> DataFrame:
         """Like :meth:`read`, but with the partition columns, for filters that skip whole folders."""
-        if missing_ok and not files.exists(self.spark, self.path(table)):
+        if missing_ok and not self.exists(table):
             return empty_frame(self.spark, table.all_columns)
         rows = self.spark.read.load(files.literal_glob(self.path(table)), table.file_format, ddl(table.all_columns))
         return rows if self.tenants is None else rows.where(F.expr(TENANT_FOLDER).isin(list(self.tenants)))

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame
 
 from dayshelf import schemas
-from dayshelf.columns import QUANTITY, SERIES, TOTAL
+from dayshelf.columns import QUANTITY, SERIES, STORE_KEY, TOTAL
 from dayshelf.operators import movements, stock
+from dayshelf.operators.frames import splittable_join
 from dayshelf.operators.merge import stack_movements
 from dayshelf.plans.run import Run
 from dayshelf.storage import upserts
 from dayshelf.storage.scratch import Scratch
-from dayshelf.storage.tables import Partition, Table
+from dayshelf.storage.tables import BY_WEEK, Table
 from dayshelf.streaming.batches import catch_up
 
-# A batch mostly holds recent days, so it touches few weeks however long the history is. Missing and
-# absurd dates share one folder, which bounds the number of folders.
-BY_WEEK = {
-    "week": Partition("string", "IF(year(target_date) BETWEEN 2000 AND 2049, string(trunc(target_date, 'week')), 'other')")
-}
-
 _SERIES = dict.fromkeys(SERIES, "string")
 
 DISTINCT_DELIVERIES = Table("bronze", "streamed_distinct_deliveries", schemas.DELIVERY_LINE, BY_WEEK)
 SALES_LINES = Table("bronze", "streamed_sales_lines", schemas.MOVEMENT_LINE, BY_WEEK)
-STOCK_LINES = Table("bronze", "streamed_stock_lines", schemas.MOVEMENT_LINE)
+STOCK_LINES = Table("bronze", "streamed_stock_lines", schemas.MOVEMENT_LINE, BY_WEEK)
 DAILY_SALES = Table(
     "silver", "streamed_daily_sales", _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "line_count": "bigint"}, BY_WEEK
 )
@@ -74,8 +69,10 @@ def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataF
         with Scratch(warehouse.spark) as scratch:
             arrived = scratch.store(batch.distinct())
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
-            history = upserts.partitions_touched(warehouse, STOCK_LINES, arrived)
-            status = scratch.store(stock.series_status(movements.days_of_touched_series(history, arrived, pack_rules)))
+            touched = scratch.store(movements.touched_series(arrived, pack_rules))
+            lines = splittable_join(warehouse.read(STOCK_LINES), touched.select(*STORE_KEY).distinct(), STORE_KEY, "semi")
+            days = movements.daily_movements(lines, pack_rules).join(touched, SERIES, "semi")
+            status = scratch.store(stock.series_status(days))
             upserts.upsert(warehouse, SERIES_STATUS, status, SERIES)
 
     catch_up(warehouse, SERIES_STATUS.name, movements.usable(stack_movements(*feeds), run.config.quality), update)

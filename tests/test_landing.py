@@ -40,7 +40,7 @@ def land_lookup(root, name, **columns):
 
 def test_csv_cells_come_back_unchanged_with_their_place(spark, root):
     header = "ArtNr;Bezeichnung;Artikelgruppe;Preis;Mindestbestellmenge\n"
-    land(root, "1001/products/süd +1%.csv", header + '007; Kůrbis ;"a;""b""\n\nc\\";C:\;""\n;;;;\n#1;x\n')
+    land(root, "1001/products/süd +1%.csv", header + '007; Kůrbis ;"a;""b""\n\nc\\";C:\\;""\n;;;;\n#1;x\n')
     land(root, "1001/products/old.csv.bak", header + "9;;;;\n")
     lines = LandingFolders(spark, str(root)).table("csv_products").orderBy("line_no").collect()
     assert lines == [
@@ -64,10 +64,10 @@ def test_each_file_is_read_by_its_own_header(spark, root):
 def test_separator_encoding_and_width_are_options(spark, root):
     land(root, "1001/stores/a.csv", "x," * 40 + "Straße\n" + "," * 40 + "Weg;1 🥐\n", "utf-8")
     dialect = {"separator": ",", "encoding": "utf-8"}
+    stores = LandingFolders(spark, str(root), configure(csv=dialect)).table("csv_stores")
+    assert values(stores, "strasse") == ["Weg;1 🥐"]
     with pytest.raises(PythonException, match="more than 32 columns"):
-        LandingFolders(spark, str(root), configure(csv=dialect)).table("csv_stores").collect()
-    wide = LandingFolders(spark, str(root), configure(csv=dialect | {"max_columns": 41}))
-    assert values(wide.table("csv_stores"), "strasse") == ["Weg;1 🥐"]
+        LandingFolders(spark, str(root), configure(csv=dialect | {"max_columns": 32})).table("csv_stores").collect()
 
 
 def test_json_documents_are_read_with_the_declared_schema(spark, root):
