@@ -32,7 +32,8 @@ def unwrap_records(body: str, wrapper: str, identifying: Sequence[str] = ()) ->
     the ``identifying`` fields is a second wrapper, not a record. An envelope that gives nothing this
     way is searched for ``{wrapper: [...]}`` under each of its fields.
     """
-    is_record = " AND ".join(f"array_contains(json_object_keys(content), {literal('=' + name)})" for name in identifying)
+    marked_names = (literal(f"={name}") for name in identifying)
+    is_record = " AND ".join(f"array_contains(json_object_keys(content), {name})" for name in marked_names)
     direct = let(
         f"IF(NOT ({is_record or 'true'}), {_objects(_member('content', wrapper))}, {_objects(_as_list('content'))})",
         wrapped=_member("envelope", wrapper),

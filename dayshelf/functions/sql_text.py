@@ -1,5 +1,8 @@
 """Helpers for writing Spark SQL expressions as text."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dayshelf.columns import Columns
 
 
@@ -13,6 +16,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns, each under its keyword's name."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
 def let(result: str, **variables: str) -> str:
     """SQL that evaluates each variable once, in order, however often ``result`` uses it.
 

@@ -6,10 +6,11 @@ departs from that only as far as its own history warrants. Fitting takes one pas
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PAIR_DAY
+from dayshelf.functions.sql_text import named
 from dayshelf.storage.scratch import checkpoint
 
 # A day counts half as much as the one this many days after it.
@@ -18,22 +19,12 @@ HALF_LIFE_DAYS = 21
 STORE_RHYTHM_WEIGHT = 12
 
 
-def weekday_totals(days: DataFrame, keys: list[str], weight: Column) -> DataFrame:
-    """The ``weight`` of the days and their weighted sales, ``sold``, per key and ``weekday`` (0 is Monday)."""
-    return (
-        days.where("sales_qty IS NOT NULL")
-        .withColumn("weight", weight)
-        .groupBy(*keys, F.weekday("target_date").alias("weekday"))
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.expr("sum(weight * greatest(double(sales_qty), 0)) AS sold"),
-        )
-    )
-
-
 def store_rhythms(totals: DataFrame) -> DataFrame:
-    """Per store and weekday, the ``factor`` by which its sales differ from its average day."""
-    weekdays = totals.groupBy("id_store", "weekday").agg(F.sum("weight").alias("weight"), F.sum("sold").alias("sold"))
+    """Per store and weekday, the ``factor`` by which its sales differ from its average day.
+
+    ``totals`` has, per product and ``weekday`` of a store, the ``weight`` of the days and what they ``sold``.
+    """
+    weekdays = totals.groupBy("id_store", "weekday").agg(*named(weight="sum(weight)", sold="sum(sold)"))
     week = Window.partitionBy("id_store")
     average_day = F.try_divide(F.sum("sold").over(week), F.sum("weight").over(week))
     factor = F.ifnull(F.try_divide(F.try_divide("sold", "weight"), average_day), F.lit(1.0))
@@ -43,7 +34,12 @@ def store_rhythms(totals: DataFrame) -> DataFrame:
 def fit(view: DataFrame, cutoff: date) -> DataFrame:
     """The ``expected_qty`` of each store, product and weekday, learned from all days before ``cutoff``."""
     age = F.datediff(F.lit(cutoff), "target_date")
-    totals = checkpoint(weekday_totals(view.where(age > 0), PAIR, F.pow(0.5, age / HALF_LIFE_DAYS)))
+    totals = checkpoint(
+        view.where((age > 0) & F.isnotnull("sales_qty"))
+        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .groupBy(*PAIR, F.weekday("target_date").alias("weekday"))
+        .agg(*named(weight="sum(weight)", sold="sum(weight * greatest(double(sales_qty), 0))"))
+    )
     every_weekday = totals.select(*PAIR).distinct().selectExpr("*", "explode(sequence(0, 6)) AS weekday")
     known = (
         every_weekday.join(store_rhythms(totals), ["id_store", "weekday"], "left")
@@ -81,7 +77,6 @@ def backtest(view: DataFrame, cutoff: date, days: int) -> DataFrame:
         predict(fit(view, cutoff), last_week.select(*PAIR).distinct(), cutoff, days)
         .join(naive, [*PAIR, "weekday"], "left")
         .join(actual, PAIR_DAY, "left")
-        .selectExpr(
-            "id_product", "id_store", "target_date", "predicted_qty", "actual_qty", "IF(listed, sales_qty, 0.00) AS naive_qty"
-        )
+        .withColumn("naive_qty", F.expr("IF(listed, sales_qty, 0.00)"))
+        .select("id_product", "id_store", "target_date", "predicted_qty", "actual_qty", "naive_qty")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PAIR_DAY
+from dayshelf.functions.sql_text import named
 from dayshelf.storage.scratch import checkpoint
 
 # A day is sold out when it starts without stock and still sells, so the signs of selling matter
@@ -25,19 +26,21 @@ FEATURES = {
 def features(fact: DataFrame) -> DataFrame:
     """Each fact row's key and flag with its :data:`FEATURES`, all computed from the pair's earlier days."""
     in_order = Window.partitionBy(*PAIR).orderBy("target_date")
-    same_weekdays = F.array(*(F.lag("selling", 7 * weeks).over(in_order) for weeks in range(1, 5)))
-    history = fact.selectExpr(*PAIR_DAY, "stockout", "delivery_qty - sales_qty AS net", "int(sales_qty > 0) AS selling").withColumns(
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    same_weekdays = [F.lag("selling", 7 * weeks).over(in_order) for weeks in range(1, 5)]
+    days = fact.selectExpr("*", "delivery_qty - sales_qty AS net", "int(sales_qty > 0) AS selling")
+    history = days.withColumns(
         {
-            "is_empty": F.ifnull(F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) <= 0, F.lit(False)),
+            "is_empty": F.ifnull(F.sum("net").over(earlier) <= 0, F.lit(False)),
             "selling_share": F.ifnull(F.avg("selling").over(in_order.rowsBetween(-14, -1)), F.lit(0.0)),
             "sold_out_share": F.avg(F.col("stockout").cast("int")).over(in_order.rowsBetween(-7, -1)),
-            "same_weekdays": F.array_compact(same_weekdays),
+            "weekday_share": F.try_divide(
+                sum(F.ifnull(selling, F.lit(0)) for selling in same_weekdays),
+                sum(selling.isNotNull().cast("int") for selling in same_weekdays),
+            ),
         }
     )
-    weekday_share = F.expr("try_divide(size(array_remove(same_weekdays, 0)), size(same_weekdays))")
-    return history.withColumn("weekday_share", weekday_share).selectExpr(
-        *PAIR_DAY, "stockout", *(f"{value} AS {name}" for name, value in FEATURES.items())
-    )
+    return history.select(*PAIR_DAY, "stockout", *named(**FEATURES))
 
 
 def backtest(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -58,4 +61,5 @@ def backtest(fact: DataFrame, cutoff: date) -> DataFrame:
         scored = model.transform(assemble(later)).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = later.withColumn("probability", F.lit(base_rate))
-    return scored.select("id_product", "id_store", "target_date", "stockout", "probability", F.lit(base_rate).alias("base_rate"))
+    compared = scored.withColumn("base_rate", F.lit(base_rate))
+    return compared.select("id_product", "id_store", "target_date", "stockout", "probability", "base_rate")

@@ -40,7 +40,8 @@ def cluster(profiles: DataFrame, groups: int) -> DataFrame:
     )
     models = in_parallel(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
     grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
-    means = grouped.groupBy("cluster_no").agg(F.array(*(F.expr(f"avg(weekday_shares[{day}])") for day in _WEEKDAYS)).alias("mean"))
+    mean = F.array(*(F.expr(f"avg(weekday_shares[{day}])") for day in _WEEKDAYS))
+    means = grouped.groupBy("cluster_no").agg(mean.alias("mean"))
     squares = " + ".join(f"pow(weekday_shares[{day}] - mean[{day}], 2)" for day in _WEEKDAYS)
     # There is one mean per group, so the broadcast has at most ``groups`` rows.
     return grouped.join(F.broadcast(means), "cluster_no").selectExpr(*grouped.columns, f"sqrt({squares}) AS distance")

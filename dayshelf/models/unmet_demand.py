@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PUBLISHED
-from dayshelf.functions.sql_text import ddl
+from dayshelf.functions.sql_text import ddl, named
 from dayshelf.models.forecast import store_rhythms
 from dayshelf.storage.scratch import checkpoint
 
@@ -92,13 +92,13 @@ def _pair_histories(view: DataFrame) -> DataFrame:
         .withColumn("sold_out", F.transform("sold_out", lambda day: day.withField("factor", F.col("factor"))))
     )
     mean_sales = "greatest(sum(sold) / sum(weight * factor), 1e-6)"
-    pairs = trading.groupBy(*PAIR).agg(
-        F.expr(f"{mean_sales} AS mean_sales"),
-        F.expr("sum(weight - size(sold_out)) AS ordinary_days"),
-        F.expr(f"sum(weight) + {PRIOR_DAYS} AS all_days"),
-        F.expr(f"sum(weight * factor) + {PRIOR_DAYS} AS exposure"),
-        F.expr(f"sum(known_sum) + {PRIOR_DAYS} * {mean_sales} AS known_sum"),
-        F.expr(f"sum(known_squares) + {PRIOR_DAYS} * {mean_sales} * ({mean_sales} + 1) AS known_squares"),
-        F.expr("flatten(collect_list(sold_out)) AS sold_out"),
+    totals = named(
+        mean_sales=mean_sales,
+        ordinary_days="sum(weight - size(sold_out))",
+        all_days=f"sum(weight) + {PRIOR_DAYS}",
+        exposure=f"sum(weight * factor) + {PRIOR_DAYS}",
+        known_sum=f"sum(known_sum) + {PRIOR_DAYS} * {mean_sales}",
+        known_squares=f"sum(known_squares / factor) + {PRIOR_DAYS} * {mean_sales} * ({mean_sales} + 1)",
+        sold_out="flatten(collect_list(sold_out))",
     )
-    return pairs.where("size(sold_out) > 0")
+    return trading.groupBy(*PAIR).agg(*totals).where("size(sold_out) > 0")

@@ -27,15 +27,17 @@ class CellType:
 
 
 _UNREADABLE = "{parsed} IS NULL AND {raw} RLIKE r'{non_space}'"
+_BAD_DATE = ("bad_date", _UNREADABLE)
 _BAD_NUMBER = ("bad_number", _UNREADABLE)
+_NOT_WHOLE = ("not_whole", "{parsed} != int({parsed})")
 
 TEXT = CellType(value="{raw}")
 TEXT_OR_EMPTY = CellType(value="ifnull({raw}, '')")
 KEY = CellType(canonical_key)
-DATE = CellType(parse_date, faults=(("bad_date", _UNREADABLE),))
+DATE = CellType(parse_date, faults=(_BAD_DATE,))
 NUMBER = CellType(parse_number, faults=(_BAD_NUMBER,))
 NUMBER_OR_ZERO = CellType(parse_number, "ifnull({parsed}, 0)", (_BAD_NUMBER,))
-WHOLE_OR_ZERO = CellType(parse_number, "int(ifnull({parsed}, 0))", (_BAD_NUMBER, ("not_whole", "{parsed} != int({parsed})")))
+WHOLE_OR_ZERO = CellType(parse_number, "int(ifnull({parsed}, 0))", (_BAD_NUMBER, _NOT_WHOLE))
 LENIENT_NUMBER = CellType(parse_number)
 LENIENT_CLOCK = CellType(parse_clock)
 
@@ -56,7 +58,8 @@ def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFra
         values.append(f"{kind.value.format(**terms)} AS {name}")
         for reason, condition in kind.faults:
             conditions.append(condition.format(**terms))
-            findings.append(f"IF({conditions[-1]}, array(({literal(source)}, string({terms['raw']}), '{reason}')), array())")
+            finding = f"struct({literal(source)}, {quoted(source)}, '{reason}')"
+            findings.append(f"CAST(IF({conditions[-1]}, array({finding}), array()) AS {QUARANTINE['bad_cells']})")
     quarantined = f"ifnull({' OR '.join(conditions)}, false)"
     return evaluate_once(raw, parsed).selectExpr(
         *values,

@@ -1,19 +1,33 @@
 """Operational reports: what arrived, how much of the business it covers, and where the quantities went."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf.columns import STORE_KEY, TENANT, TOTAL
 from dayshelf.functions.quantities import total
+from dayshelf.functions.sql_text import named
+from dayshelf.functions.text import tenant_of
 from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import union_all
+from dayshelf.operators.movements import HAS_BOTH_IDS
 
 # 2^14 registers give a standard error below 1 %.
 SKETCH_BITS = 14
 
 
+class SalesStages(NamedTuple):
+    """The tables that a sold quantity passes through, or ends in, on its way from the feeds to the fact."""
+
+    feed: DataFrame
+    bronze: DataFrame
+    rejected: DataFrame
+    silver: DataFrame
+    gold: DataFrame
+
+
 def arrivals(listing: DataFrame, typed: Mapping[str, DataFrame], suffixes: Mapping[str, str]) -> DataFrame:
     """Per tenant, feed and arrival day: files and rows that came in, and how many were empty, bad or late.
 
@@ -51,7 +65,8 @@ def silent_store_days(sales: DataFrame, usual_share: float) -> DataFrame:
     Gold fills these days with zeros, although a skipped export is likelier than a day without
     customers. Only days between a store's first and last sale count.
     """
-    selling_days = sales.where("sales_qty > 0").groupBy(*STORE_KEY, "target_date").agg(F.expr(f"{total('sales_qty')} AS sold"))
+    sold = F.expr(total("sales_qty")).alias("sold")
+    selling_days = sales.where("sales_qty > 0").groupBy(*STORE_KEY, "target_date").agg(sold)
     same_weekday = Window.partitionBy(*STORE_KEY, F.weekday("target_date"))
     days = fill_calendar(selling_days, STORE_KEY, {"sold": "NULL"}).withColumns(
         {
@@ -67,7 +82,11 @@ def active_series(sales: DataFrame) -> DataFrame:
 
     The tenant's row, with a null week, merges the weekly sketches instead of reading the lines again.
     """
-    counted = {"stores": "number_store", "products": "number_product", "pairs": "xxhash64(number_store, number_product)"}
+    counted = {
+        "stores": "number_store",
+        "products": "number_product",
+        "pairs": "xxhash64(number_store, number_product)",
+    }
     weekly = (
         sales.where("sales_qty > 0")
         .dropna(subset=["target_date", "number_store", "number_product"])
@@ -83,10 +102,14 @@ def active_series(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_stage(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per tenant with the summed ``sales_qty`` of each named table; 0 with nothing to add."""
+def sales_by_stage(stages: SalesStages) -> DataFrame:
+    """One row per tenant with its sold quantity at each stage; 0 with nothing to add. Silver counts mapped rows."""
+    counted = stages._replace(
+        silver=stages.silver.where(HAS_BOTH_IDS), gold=stages.gold.withColumn(TENANT, tenant_of("id_store"))
+    )
     sums = union_all(
         rows.groupBy(TENANT).agg(F.sum("sales_qty").cast(TOTAL).alias("total"), F.lit(name).alias("stage"))
-        for name, rows in stages.items()
+        for name, rows in counted._asdict().items()
     )
-    return sums.groupBy(TENANT).agg(*(F.expr(f"ifnull(max(IF(stage = '{name}', total, NULL)), 0) AS {name}") for name in stages))
+    columns = {f"{name}_qty": f"ifnull(max(IF(stage = '{name}', total, NULL)), 0)" for name in stages._fields}
+    return sums.groupBy(TENANT).agg(*named(**columns))

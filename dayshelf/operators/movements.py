@@ -10,6 +10,7 @@ from dayshelf import schemas
 from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, STORE_KEY, TENANT
 from dayshelf.config import QualityRules
 from dayshelf.functions.quantities import to_units, total, total_of_units
+from dayshelf.functions.sql_text import named
 from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import stamp_lineage
 from dayshelf.operators.mappings import attach_ids
@@ -46,7 +47,7 @@ def unusable(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Net sales and the number of lines per series and day. Null keys form groups too."""
-    return lines.groupBy(*SERIES_DAY).agg(F.expr(f"{total('sales_qty')} AS sales_qty"), F.expr("count(*) AS line_count"))
+    return lines.groupBy(*SERIES_DAY).agg(*named(sales_qty=total("sales_qty"), line_count="count(*)"))
 
 
 def converted_packs(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -92,17 +93,15 @@ def daily_ledger(lines: DataFrame, rules: DataFrame) -> DataFrame:
         f"IF(unpacking, {to_units(_UNPACKED)}, NULL) AS unpacked",
         f"IF(unpacking OR factor IS NULL, NULL, {to_units('delivery_qty')}) AS packs",
     )
-    totals = {
-        "sales_qty": "sold",
-        "delivery_qty": "ifnull(loose, unpacked)",
-        "from_packs_qty": "unpacked",
-        "returned_qty": "greatest(-sold, 0)",
-        "pack_qty": "packs",
-    }
-    return in_units.groupBy(*SERIES_DAY).agg(
-        *(F.expr(f"{total_of_units(f'coalesce({units}, 0)')} AS {name}") for name, units in totals.items()),
-        F.expr("bool_or(coalesce(sold, loose, unpacked) IS NOT NULL) AS moved"),
+    totals = named(
+        sales_qty=total_of_units("ifnull(sold, 0)"),
+        delivery_qty=total_of_units("coalesce(loose, unpacked, 0)"),
+        from_packs_qty=total_of_units("ifnull(unpacked, 0)"),
+        returned_qty=total_of_units("greatest(-sold, 0)"),
+        pack_qty=total_of_units("ifnull(packs, 0)"),
+        moved="bool_or(coalesce(sold, loose, unpacked) IS NOT NULL)",
     )
+    return in_units.groupBy(*SERIES_DAY).agg(*totals)
 
 
 def daily_movements(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -130,7 +129,8 @@ def silver_daily(
 def gap_free_series(days: DataFrame) -> DataFrame:
     """Usable daily movements with the sold-out flag, and an ``added`` row of zeros for each day in between."""
     observed = flag_stockouts(days).selectExpr(*SERIES_DAY, "sales_qty", "delivery_qty", "stockout", "false AS added")
-    return fill_calendar(observed, SERIES, {"sales_qty": "0", "delivery_qty": "0", "stockout": "false", "added": "true"})
+    no_movement = {"sales_qty": "0", "delivery_qty": "0", "stockout": "false", "added": "true"}
+    return fill_calendar(observed, SERIES, no_movement)
 
 
 def rejects(days: DataFrame, reasons: dict[str, str]) -> DataFrame:

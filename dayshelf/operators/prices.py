@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PAIR, PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY
+from dayshelf.columns import PAIR, PRODUCT_KEY, SERIES, SERIES_DAY
 from dayshelf.functions.quantities import total
+from dayshelf.functions.sql_text import named
 from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import keep_last, splittable_join
 from dayshelf.operators.merge import stack_versions
@@ -15,7 +16,7 @@ _VERSIONED = ("product_name", "product_group", "price", "moq")
 
 def price_notices(listing: DataFrame, product_ids: DataFrame, *feeds: DataFrame) -> DataFrame:
     """The list price that became known for each mapped product on each day that a file named one."""
-    priced = stack_versions(dict.fromkeys(PRODUCT_KEY, "string") | {"price": QUANTITY}, *feeds).where("price IS NOT NULL")
+    priced = stack_versions(schemas.PRODUCT_VERSION, *feeds).where("price IS NOT NULL")
     arrivals = listing.selectExpr("source_file", "date(arrived_at) AS price_date")
     notices = priced.join(arrivals, F.expr("seen_at.last_file = source_file")).join(product_ids, PRODUCT_KEY)
     return notices.groupBy("id_product", "price_date").agg(F.max_by("price", "seen_at").alias("price"))
@@ -50,8 +51,12 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     Lines without an amount count towards the quantity but not towards the unit price.
     """
     lines = sales.selectExpr(*SERIES_DAY, "_source_file", "sales_qty", "sales_amount").distinct()
-    summed = {"sales_qty": "sales_qty", "sales_amount": "sales_amount", "paid_qty": "nvl2(sales_amount, sales_qty, NULL)"}
-    totals = lines.groupBy(*SERIES_DAY).agg(*(F.expr(f"{total(value)} AS {name}") for name, value in summed.items()))
+    sums = named(
+        sales_qty=total("sales_qty"),
+        sales_amount=total("sales_amount"),
+        paid_qty=total("IF(sales_amount IS NULL, NULL, sales_qty)"),
+    )
+    totals = lines.groupBy(*SERIES_DAY).agg(*sums)
     unit_price = "IF(paid_qty > 0, double(sales_amount) / double(paid_qty), NULL) AS unit_price"
     return totals.selectExpr(*SERIES_DAY, "sales_qty", "sales_amount", unit_price)
 

@@ -137,7 +137,8 @@ def foreign_ids(lookup: DataFrame, kind: str) -> DataFrame:
 def unmapped_numbers(days: DataFrame) -> DataFrame:
     """The store and product numbers of daily movements that have no global id, with their volume."""
     numbers = days.selectExpr(
-        "*", "stack(2, 'product', number_product, id_product, 'store', number_store, id_store) AS (kind, local_number, id)"
+        "*",
+        "stack(2, 'product', number_product, id_product, 'store', number_store, id_store) AS (kind, local_number, id)",
     )
     return (
         numbers.where("id IS NULL")

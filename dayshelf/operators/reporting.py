@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PUBLISHED_TOTAL, TENANT, TOTAL
+from dayshelf.functions.sql_text import named
 from dayshelf.functions.text import tenant_of
 from dayshelf.storage.scratch import checkpoint
 
@@ -63,10 +64,11 @@ def top_products(fact: DataFrame, products: DataFrame, count: int) -> DataFrame:
     Spark applies the rank limit in each task before the shuffle, and store totals are a separate
     aggregate, so no task has to hold a store's whole range.
     """
-    pairs = fact.groupBy(*PAIR).agg(F.sum("sales_qty").alias("sales_qty"), F.count_if("stockout").alias("stockout_days"))
+    pairs = fact.groupBy(*PAIR).agg(*named(sales_qty="sum(sales_qty)", stockout_days="count_if(stockout)"))
     valued = checkpoint(
         pairs.join(products, "id_product")
-        .selectExpr(*PAIR, "product_name", f"CAST(sales_qty * price_current AS {TOTAL}) AS sales_value", "stockout_days")
+        .withColumn("sales_value", F.expr("sales_qty * price_current").cast(TOTAL))
+        .select(*PAIR, "product_name", "sales_value", "stockout_days")
         .where("sales_value > 0")
     )
     ranking = Window.partitionBy("id_store").orderBy(F.desc("sales_value"), "id_product")

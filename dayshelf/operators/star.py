@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PAIR, PAIR_DAY, PRODUCT_KEY, PUBLISHED, STORE_KEY
+from dayshelf.columns import PAIR, PAIR_DAY, PRODUCT_KEY, PUBLISHED, STORE_KEY, Columns
 from dayshelf.functions.quantities import total
+from dayshelf.functions.sql_text import named
 from dayshelf.operators.calendar import fill_calendar
 from dayshelf.operators.frames import conform, keep_last, splittable_join
-from dayshelf.operators.mappings import attach_ids
 from dayshelf.operators.movements import HAS_BOTH_IDS
 from dayshelf.operators.stock import flag_stockouts
 
-_INPUT_ORDER = ["last_file", "last_position"]
-
 
 def with_current_price(products: DataFrame) -> DataFrame:
     """Add ``price_current``: the price to the cent, null if it is too large to publish."""
@@ -22,14 +20,12 @@ def with_current_price(products: DataFrame) -> DataFrame:
 
 def dim_product(products: DataFrame) -> DataFrame:
     """The latest version of each mapped product, by input order."""
-    versions = with_current_price(products.where("id_product IS NOT NULL")).selectExpr(*schemas.DIM_PRODUCT, *_INPUT_ORDER)
-    return keep_last(versions, ["id_product"], _INPUT_ORDER).drop(*_INPUT_ORDER)
+    return _latest_versions(with_current_price(products), "id_product", schemas.DIM_PRODUCT)
 
 
 def dim_store(stores: DataFrame) -> DataFrame:
     """The latest version of each mapped store, by input order."""
-    versions = stores.where("id_store IS NOT NULL").selectExpr(*schemas.DIM_STORE, *_INPUT_ORDER)
-    return keep_last(versions, ["id_store"], _INPUT_ORDER).drop(*_INPUT_ORDER)
+    return _latest_versions(stores, "id_store", schemas.DIM_STORE)
 
 
 def pack_deliveries(deliveries: DataFrame, rules: DataFrame, product_ids: DataFrame, store_ids: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def pack_deliveries(deliveries: DataFrame, rules: DataFrame, product_ids: DataFr
 
 def pack_days(pack_lines: DataFrame) -> DataFrame:
     """:func:`pack_deliveries` summed per store, pack and day."""
-    return _as_pack_rows(pack_lines.groupBy(*PAIR_DAY).agg(F.expr(f"{total('delivery_qty')} AS delivery_qty")))
+    return _as_pack_rows(pack_lines.groupBy(*PAIR_DAY).agg(*named(delivery_qty=total("delivery_qty"))))
 
 
 def fact_days(silver_daily: DataFrame, pack_lines: DataFrame) -> DataFrame:
@@ -49,13 +45,13 @@ def fact_days(silver_daily: DataFrame, pack_lines: DataFrame) -> DataFrame:
     return _merged_and_gap_free(mapped.unionByName(pack_lines).repartition(*PAIR))
 
 
-def fact_days_from_ledger(ledger: DataFrame, product_ids: DataFrame, store_ids: DataFrame) -> DataFrame:
-    """The rows of :func:`fact_days`, straight from the usable daily ledger, for when silver isn't stored.
+def fact_days_from_ledger(ledger: DataFrame) -> DataFrame:
+    """The rows of :func:`fact_days`, straight from the usable daily ledger with ids, when silver isn't stored.
 
     Every series lies within one pair of ids, so one shuffle by pair serves the sold-out flag, the
     merging of series and the calendar. Days with only pack quantities are kept apart while flagging.
     """
-    mapped = attach_ids(ledger, product_ids, store_ids).where(HAS_BOTH_IDS).repartition(*PAIR)
+    mapped = ledger.where(HAS_BOTH_IDS).repartition(*PAIR)
     flagged = flag_stockouts(mapped, [*PAIR, "number_store", "number_product", "moved"])
     return _merged_and_gap_free(
         flagged.withColumns({"return_qty": F.lit(0), "delivery_qty": F.expr("delivery_qty + ifnull(pack_qty, 0)")})
@@ -80,14 +76,18 @@ def app_view(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFra
     return joined.selectExpr(*schemas.APP_VIEW)
 
 
+def _latest_versions(versions: DataFrame, key: str, columns: Columns) -> DataFrame:
+    input_order = ["last_file", "last_position"]
+    mapped = versions.where(f"{key} IS NOT NULL").selectExpr(*columns, *input_order)
+    return keep_last(mapped, [key], input_order).drop(*input_order)
+
+
 def _as_pack_rows(packs: DataFrame) -> DataFrame:
     rows = packs.selectExpr(*PAIR_DAY, "delivery_qty", "0 AS sales_qty", "0 AS return_qty", "false AS stockout")
     return conform(rows, schemas.PAIR_MOVEMENTS)
 
 
 def _merged_and_gap_free(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy("id_product", "id_store", "target_date").agg(
-        *(F.expr(f"{total(name, PUBLISHED)} AS {name}") for name in schemas.MEASURES),
-        F.bool_or("stockout").alias("stockout"),
-    )
+    sums = {name: total(name, PUBLISHED) for name in schemas.MEASURES}
+    merged = rows.groupBy("id_product", "id_store", "target_date").agg(*named(**sums, stockout="bool_or(stockout)"))
     return fill_calendar(merged, PAIR, dict.fromkeys(schemas.MEASURES, "0.00") | {"stockout": "false"})

@@ -98,7 +98,8 @@ def merge_stores(run: Run, *feeds: DataFrame) -> DataFrame:
 
 def log_parse_errors(run: Run, typed: dict[str, DataFrame]) -> DataFrame:
     """Log every faulty cell of the named feeds in one place."""
-    return run.warehouse.overwrite(tables.PARSE_ERRORS, union_all(parse_errors(rows, feed) for feed, rows in typed.items()))
+    errors = union_all(parse_errors(rows, feed) for feed, rows in typed.items())
+    return run.warehouse.overwrite(tables.PARSE_ERRORS, errors)
 
 
 def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
@@ -106,7 +107,6 @@ def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, load: L
     found = quality.empty_sales_files(source.listing("sales"), sales, run.config.csv.suffix, run.config.quality)
     stored = load.store(run.warehouse, tables.EMPTY_FILES, found)
     everyone = run.warehouse.only_tenants(None)
-    text_logs.overwrite_log(
-        everyone.read(tables.EMPTY_FILES), "_source_file", [TENANT, "_source_file"], everyone.path(tables.EMPTY_SALES_LOG)
-    )
+    log = everyone.path(tables.EMPTY_SALES_LOG)
+    text_logs.overwrite_log(everyone.read(tables.EMPTY_FILES), "_source_file", [TENANT, "_source_file"], log)
     return stored

@@ -6,14 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from dayshelf.columns import SERIES_DAY, TENANT
 from dayshelf.config import MartConfig
 from dayshelf.operators import mappings, merge, movements, packs, star
 from dayshelf.operators.cells import CellType, readable
+from dayshelf.operators.monitoring import SalesStages
 from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, STORE_FEEDS
 from dayshelf.plans.progress import LAYERS, require_finished
 from dayshelf.plans.run import utc_now
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
+from dayshelf.storage.scratch import checkpoint
 from dayshelf.storage.warehouse import Warehouse
 
 
@@ -106,11 +109,16 @@ class Mart:
         """The store dimension."""
         return star.dim_store(mappings.attach_id(self.stores_all, self.store_ids, "store"))
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """The usable daily totals with global ids, the packs' own quantities included."""
+        totals = movements.daily_ledger(movements.usable(self.lines(), self.config.quality), self.pack_rules)
+        return mappings.attach_ids(totals, self.product_ids, self.store_ids)
+
     @cached_property
     def fact_days(self) -> DataFrame:
         """The gap-free fact without its price, partitioned by store and product."""
-        ledger = movements.daily_ledger(movements.usable(self.lines(), self.config.quality), self.pack_rules)
-        return star.fact_days_from_ledger(ledger, self.product_ids, self.store_ids)
+        return star.fact_days_from_ledger(self.ledger)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -127,6 +135,21 @@ class Mart:
         """The view for the app."""
         return star.app_view(self.fact_days, self.dim_product, self.dim_store)
 
+    def sales_stages(self) -> SalesStages:
+        """The tables that sold quantities pass through. Deliveries don't bear on them and aren't read."""
+        stacked = merge.stack_movements(*map(self.feed, SALES_FEEDS))
+        lines = checkpoint(stacked.groupBy(*stacked.columns).count().select(*SERIES_DAY, "sales_qty", "count"))
+        totals = movements.daily_ledger(merge.stack_movements(lines), self.pack_rules)
+        days = checkpoint(mappings.attach_ids(totals, self.product_ids, self.store_ids))
+        usable = movements.usable(days, self.config.quality)
+        return SalesStages(
+            feed=lines.selectExpr(TENANT, "sales_qty * count AS sales_qty"),
+            bronze=lines,
+            rejected=movements.rejects(days, movements.key_faults(self.config.quality) | movements.UNMAPPED),
+            silver=usable,
+            gold=star.fact_days_from_ledger(usable),
+        )
+
 
 class StoredMart(Mart):
     """Reads what a refresh has stored. Only lookups and fields that bronze doesn't keep come from the source."""
@@ -151,3 +174,12 @@ class StoredMart(Mart):
         if feeds == MOVEMENT_FEEDS:
             return merge.movements_of_merged(sales, deliveries)
         return merge.stack_movements({SALES_FEEDS: sales, DELIVERY_FEEDS: deliveries}[feeds])
+
+    def sales_stages(self) -> SalesStages:
+        return SalesStages(
+            feed=merge.stack_movements(*map(self.feed, SALES_FEEDS)),
+            bronze=self._read(tables.SALES_ALL),
+            rejected=self._read(tables.UNUSABLE_MOVEMENTS).unionByName(self._read(tables.UNMAPPED_MOVEMENTS)),
+            silver=self.silver_daily,
+            gold=self.fact,
+        )

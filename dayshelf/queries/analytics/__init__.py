@@ -12,7 +12,8 @@ from dayshelf.queries import open_mart
 def price_as_of_day(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Each fact row with the list price that was known on its day, in place of today's price."""
     mart = open_mart(spark, data_dir, config)
-    notices = prices.price_notices(mart.source.listing(), mart.product_ids, mart.feed("csv_products"), mart.feed("prices"))
+    price_feeds = map(mart.feed, ("csv_products", "prices"))
+    notices = prices.price_notices(mart.source.listing(), mart.product_ids, *price_feeds)
     return prices.price_as_of_day(mart.fact_days, notices)
 
 

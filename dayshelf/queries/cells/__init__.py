@@ -30,7 +30,10 @@ def canonical_keys(spark: SparkSession, data_dir: str, config: MartConfig = DEFA
 def parse_feed_dates(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every spelling of a date in the movement feeds, with its day or why it has none. Strict: a bad date fails."""
     source = open_source(spark, data_dir, config)
-    dates = {feed: source.table(f"csv_{feed}").select(quoted(config.csv.columns(feed)["date"])) for feed in ("sales", "deliveries")}
+    dates = {
+        feed: source.table(f"csv_{feed}").select(quoted(config.csv.columns(feed)["date"]))
+        for feed in ("sales", "deliveries")
+    }
     entries = documents.movement_entries(source.table("json_movements"), config.json).where("entry IS NOT NULL")
     dates["movements"] = entries.select(f"entry.{quoted(config.json.entries['date'].lower())}")
     cells = union_all(rows.select(F.lit(feed), "*").toDF("feed", "raw_value") for feed, rows in dates.items())
@@ -40,11 +43,13 @@ def parse_feed_dates(spark: SparkSession, data_dir: str, config: MartConfig = DE
 def parse_locale_numbers(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Every spelling of a number in the CSV feeds, with its value or why it has none. Strict: a bad number fails."""
     source = open_source(spark, data_dir, config)
-    cells = union_all(
-        source.table(f"csv_{feed}").unpivot([], [quoted(config.csv.columns(feed)[role]) for role in roles], "column_name", "raw_value")
-        for feed, roles in _NUMBER_FIELDS.items()
-    )
-    return _accepted(profiling.parsed_spellings(cells, parse_number, "parsed_value"), config, "a number is unreadable")
+
+    def cells(feed: str) -> DataFrame:
+        numbers = [quoted(config.csv.columns(feed)[role]) for role in _NUMBER_FIELDS[feed]]
+        return source.table(f"csv_{feed}").unpivot([], numbers, "column_name", "raw_value")
+
+    spellings = profiling.parsed_spellings(union_all(map(cells, _NUMBER_FIELDS)), parse_number, "parsed_value")
+    return _accepted(spellings, config, "a number is unreadable")
 
 
 def unwrap_json_records(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -11,6 +11,7 @@ from dayshelf.plans import gold
 from dayshelf.queries import open_mart, start_run
 from dayshelf.storage import tables
 from dayshelf.storage.exports import export_in_order
+from dayshelf.storage.scratch import Scratch
 
 
 def dim_product(
@@ -40,12 +41,12 @@ def fact_daily_store_product(
 ) -> DataFrame:
     """Publish the gap-free, priced daily fact, setting aside the movements that lack an id."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    inputs = run.together(
-        lambda: run.warehouse.overwrite(tables.SALES_DAILY, mart.silver_daily),
-        lambda: mart.pack_lines,
-        lambda: gold.publish_dim_product(run, mart.dim_product),
-    )
-    return gold.publish_fact(run, *inputs)
+    with Scratch(spark) as scratch:
+        ledger, products = run.together(
+            lambda: scratch.store(mart.ledger.drop("from_packs_qty", "returned_qty")),
+            lambda: gold.publish_dim_product(run, mart.dim_product),
+        )
+        return gold.publish_fact(run, star.fact_days_from_ledger(ledger), ledger.where("moved"), products)
 
 
 def features_ml_daily(

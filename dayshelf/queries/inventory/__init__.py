@@ -54,7 +54,8 @@ def preorder_coverage(spark: SparkSession, data_dir: str, config: MartConfig = D
     """Customers' pre-orders against the same day's deliveries, per store and product."""
     mart = open_mart(spark, data_dir, config)
     deliveries = movements.daily_deliveries(mart.lines(DELIVERY_FEEDS), mart.pack_rules)
-    return availability.preorder_coverage(mart.feed("movements", preorder_qty=("preordered", LENIENT_NUMBER)), deliveries)
+    items = mart.feed("movements", preorder_qty=("preordered", LENIENT_NUMBER))
+    return availability.preorder_coverage(items, deliveries)
 
 
 def moq_shortfalls(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayshelf import schemas
 from dayshelf.columns import PRODUCT_KEY, SERIES_DAY, STORE_KEY, TENANT
 from dayshelf.config import DEFAULTS, MartConfig
-from dayshelf.functions.text import tenant_of
-from dayshelf.operators import mappings, merge, monitoring, movements, packs, quality, star
+from dayshelf.operators import mappings, merge, monitoring, movements, packs, quality
 from dayshelf.operators.documents import REQUIRED_FIELDS
 from dayshelf.operators.frames import union_all
 from dayshelf.plans import bronze
@@ -74,9 +72,10 @@ def unmapped_numbers_report(
 ) -> DataFrame:
     """Log the store and product numbers that have movements but no global id, with the volume they hold back."""
     run, mart = start_report(spark, data_dir, config, out_dir)
-    numbers = checkpoint(quality.unmapped_numbers(mappings.attach_ids(mart.usable_days, mart.product_ids, mart.store_ids)))
-    logs = tables.MISSING_MAPPINGS
-    return union_all(run.together(*(partial(run.warehouse.overwrite, logs[kind], numbers.where(f"kind = '{kind}'")) for kind in logs)))
+    numbers = checkpoint(quality.unmapped_numbers(mart.silver_daily))
+    for kind, log in tables.MISSING_MAPPINGS.items():
+        run.warehouse.overwrite(log, numbers.where(f"kind = '{kind}'"))
+    return numbers
 
 
 def duplicate_key_report(
@@ -84,16 +83,15 @@ def duplicate_key_report(
 ) -> DataFrame:
     """Log the natural keys that enter a bronze merge more than once, and how many of their rows it keeps."""
     run, mart = start_report(spark, data_dir, config, out_dir)
-    inputs = {
-        tables.SALES_ALL.name: (merge.stack_movements(*map(mart.feed, SALES_FEEDS)), SERIES_DAY),
-        tables.DELIVERIES_ALL.name: (merge.stack_movements(*map(mart.feed, DELIVERY_FEEDS)), SERIES_DAY),
-        tables.PRODUCTS_ALL.name: (
-            merge.stack_versions(schemas.PRODUCT_VERSION, mart.feed("csv_products"), mart.enriched_products),
-            PRODUCT_KEY,
-        ),
-        tables.STORES_ALL.name: (merge.stack_versions(schemas.STORE_VERSION, *map(mart.feed, STORE_FEEDS)), STORE_KEY),
-    }
-    duplicates = union_all(quality.duplicate_keys(rows.drop("seen_at"), name, keys) for name, (rows, keys) in inputs.items())
+    products = merge.stack_versions(schemas.PRODUCT_VERSION, mart.feed("csv_products"), mart.enriched_products)
+    stores = merge.stack_versions(schemas.STORE_VERSION, *map(mart.feed, STORE_FEEDS))
+    inputs = (
+        (tables.SALES_ALL, merge.stack_movements(*map(mart.feed, SALES_FEEDS)), SERIES_DAY),
+        (tables.DELIVERIES_ALL, merge.stack_movements(*map(mart.feed, DELIVERY_FEEDS)), SERIES_DAY),
+        (tables.PRODUCTS_ALL, products.drop("seen_at"), PRODUCT_KEY),
+        (tables.STORES_ALL, stores.drop("seen_at"), STORE_KEY),
+    )
+    duplicates = union_all(quality.duplicate_keys(rows, table.name, keys) for table, rows, keys in inputs)
     return run.warehouse.overwrite(tables.DUPLICATES, duplicates)
 
 
@@ -157,17 +155,4 @@ def silent_store_days(
 
 def reconcile_layer_totals(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """Each tenant's sold quantity at every stage from the feeds to the fact. Bronze must equal rejects plus silver."""
-    mart = open_mart(spark, data_dir, config)
-    stacked = checkpoint(merge.stack_movements(*map(mart.feed, SALES_FEEDS)))
-    ledger = checkpoint(movements.daily_ledger(stacked.distinct(), mart.pack_rules))
-    days = mappings.attach_ids(ledger, mart.product_ids, mart.store_ids)
-    fact = star.fact_days_from_ledger(movements.usable(ledger, config.quality), mart.product_ids, mart.store_ids)
-    return monitoring.sales_by_stage(
-        {
-            "feed_qty": stacked,
-            "bronze_qty": stacked.distinct(),
-            "rejected_qty": movements.rejects(days, movements.key_faults(config.quality) | movements.UNMAPPED),
-            "silver_qty": movements.usable(days, config.quality).where(movements.HAS_BOTH_IDS),
-            "gold_qty": fact.withColumn(TENANT, tenant_of("id_store")),
-        }
-    )
+    return monitoring.sales_by_stage(open_mart(spark, data_dir, config).sales_stages())

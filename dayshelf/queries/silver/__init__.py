@@ -63,7 +63,7 @@ def silver_daily(
 ) -> DataFrame:
     """Store daily sales and deliveries per store and product, with the sold-out flag and global ids."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return silver.store_daily(run, mart.lines(), *map(mart.source.table, ("pack_rules", "product_map", "store_map")))
+    return silver.store_daily(run, mart.lines(), mart.source)
 
 
 def dense_calendar(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

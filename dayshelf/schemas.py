@@ -1,6 +1,6 @@
 """Declared columns of the bronze, silver and gold tables."""
 
-from dayshelf.columns import PUBLISHED, QUANTITY, TENANT, Columns
+from dayshelf.columns import PUBLISHED, QUANTITY, SERIES, TENANT, TOTAL, Columns
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -8,6 +8,7 @@ def _text(*names: str) -> dict[str, str]:
 
 
 _DAY_KEY = {"target_date": "date"} | _text("number_store", "number_product")
+_SERIES = _text(*SERIES)
 _SOLD = {"sales_qty": QUANTITY}
 _DELIVERED = {"delivery_qty": QUANTITY, "delivery_batch": "string"}
 _PRODUCT_TEXT = _text("number_product", "product_name", "product_group")
@@ -34,7 +35,10 @@ FEEDS: dict[str, Columns] = {
     "csv_stores": _STORE | _CSV_ORIGIN,
     "json_stores": _STORE | _JSON_ORIGIN,
 }
-QUARANTINE = {"bad_cells": "array<struct<field_name string, raw_value string, reason string>>", "quarantined": "boolean"}
+QUARANTINE = {
+    "bad_cells": "array<struct<field_name string, raw_value string, reason string>>",
+    "quarantined": "boolean",
+}
 ENRICHED_PRODUCTS = _PRODUCT | _JSON_ORIGIN
 
 # Bronze: what makes two rows the same when feeds are merged, and the merged tables.
@@ -55,11 +59,15 @@ PRODUCTS = {"id_product": "bigint"} | PRODUCTS_ALL
 STORES = {"id_store": "bigint"} | STORES_ALL
 PAIR_MOVEMENTS = _GRAIN | dict.fromkeys(MEASURES, QUANTITY) | {"stockout": "boolean"}
 SALES_DAILY = PAIR_MOVEMENTS | _TENANT | _LINEAGE | _text("number_product", "number_store")
-REJECTS = (
-    _text(TENANT, "number_store", "number_product")
-    | {"target_date": "date", "sales_qty": QUANTITY, "delivery_qty": QUANTITY}
-    | _text("reason")
-)
+REJECTS = _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "delivery_qty": QUANTITY, "reason": "string"}
+DAILY_SALES = _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "line_count": "bigint"}
+SERIES_STATUS = _SERIES | {
+    "last_date": "date",
+    "stock_balance": TOTAL,
+    "stockout": "boolean",
+    "stockout_days": "bigint",
+    "last_stockout_date": "date",
+}
 
 # Gold.
 DIM_PRODUCT = {"id_product": "bigint"} | _PRODUCT_TEXT | {"moq": "int", "price_current": PUBLISHED}

@@ -70,7 +70,8 @@ def _widest_header(spark: SparkSession, paths: Sequence[str], feed: str, dialect
     lines costs less than declaring a generous width.
     """
     line, separator = F.col("value").cast("binary"), dialect.separator
-    names_a_column = reduce(or_, (F.contains(line, F.lit(name.encode(dialect.encoding))) for name in dialect.headers(feed).values()))
+    titles = (title.encode(dialect.encoding) for title in dialect.headers(feed).values())
+    names_a_column = reduce(or_, (F.contains(line, F.lit(title)) for title in titles))
     headers = (
         spark.read.load(list(paths), "text", **_options(dialect))
         .where(names_a_column)
@@ -106,8 +107,8 @@ def _cells_by_header(lines: DataFrame, root: str, feed: str, dialect: CsvDialect
                     current_uri, next_line, part = uri, 1, part[1:]
                 if header[-1] is not None:
                     raise ValueError(f"{name} has more than {len(header) - 1} columns; set csv.max_columns higher")
-                size = len(part)
-                origin = [pa.repeat(name, size), pa.arange(next_line, next_line + size), pa.repeat(name.split("/")[0], size)]
+                size, tenant = len(part), name.partition("/")[0]
+                origin = [pa.repeat(name, size), pa.arange(next_line, next_line + size), pa.repeat(tenant, size)]
                 cells = [part[header.index(title)] if title in header else pa.nulls(size, "string") for title in titles]
                 yield pa.record_batch(origin + cells, names=list(columns))
                 next_line += size

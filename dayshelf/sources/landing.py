@@ -8,7 +8,15 @@ from dayshelf.operators.frames import conform, empty_frame, union_all
 from dayshelf.sources.csv_files import read_csv_exports, stream_csv_exports
 from dayshelf.sources.file_names import with_origin
 from dayshelf.sources.json_files import read_document_texts, read_movement_documents
-from dayshelf.sources.raw import CSV_TABLES, FILES_PER_BATCH, JSON_MASTER_FEEDS, LISTING, LOOKUP_COLUMNS, RawSource, raw_columns
+from dayshelf.sources.raw import (
+    CSV_TABLES,
+    FILES_PER_BATCH,
+    JSON_MASTER_FEEDS,
+    LISTING,
+    LOOKUP_COLUMNS,
+    RawSource,
+    raw_columns,
+)
 from dayshelf.storage import files
 
 # Each tenant keeps its lookups as Parquet files in the folder ``mappings``.
@@ -50,7 +58,9 @@ class LandingFolders(RawSource):
         return self._files_of(LISTING, feeds)
 
     def export_files(self) -> DataFrame:
-        return union_all(self._files_of(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in _FEEDS)
+        return union_all(
+            self._files_of(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in _FEEDS
+        )
 
     def _folder_pattern(self, table: str, feeds: tuple[str, ...]) -> str:
         tenants = self._wanted_tenants(table)

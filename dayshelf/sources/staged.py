@@ -17,7 +17,7 @@ class StagedTables(RawSource):
     """Reads the staged tables in batch or as streams. A table may be one file or a folder of files."""
 
     def table(self, name: str) -> DataFrame:
-        columns, path = raw_columns(name, self.config), self._path(name)
+        columns, path = raw_columns(name, self.config), f"{self.root}/{name}.parquet"
         if name in LOOKUP_COLUMNS:
             return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path))
         if not files.exists(self.spark, path):
@@ -26,9 +26,10 @@ class StagedTables(RawSource):
         return self._narrowed(name, self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path)))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(raw_columns(name, self.config))).option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file or a folder that doesn't exist yet.
-        return self._narrowed(name, reader.parquet(f"{files.literal_glob(self.root)}/{{{name}.parquet}}"))
+        pattern = f"{files.literal_glob(self.root)}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(ddl(raw_columns(name, self.config)))
+        return self._narrowed(name, reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
     def listing(self, *feeds: str) -> DataFrame:
         listed = self.table(LISTING).where(F.col("feed").isin(*feeds)) if feeds else self.table(LISTING)
@@ -39,9 +40,6 @@ class StagedTables(RawSource):
             self.table(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in EXPORT_TABLES
         ).distinct()
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
-
     def _narrowed(self, name: str, rows: DataFrame) -> DataFrame:
         if (tenants := self._wanted_tenants(name)) is not None:
             rows = rows.where(F.col("tenant").isin(tenants))

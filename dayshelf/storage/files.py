@@ -19,12 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder; 0 if there is neither."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
-
-
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     file_system, location = locate(spark, path)
@@ -50,7 +44,8 @@ def describe(spark: SparkSession, pattern: str) -> DataFrame:
         for status in file_system.globStatus(location) or []
     ]
     columns = pa.schema({"uri": pa.string(), "size": pa.int64(), "modified": pa.timestamp("ms")})
-    return spark.createDataFrame(pa.Table.from_pylist(found, columns), "uri string, size bigint, modified timestamp_ntz")
+    table = pa.Table.from_pylist(found, columns)
+    return spark.createDataFrame(table, "uri string, size bigint, modified timestamp_ntz")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -60,7 +60,7 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, or those of this warehouse's tenants, and return them as stored."""
         if self.tenants is None:
-            self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
+            self._overwrite_path(table, rows, self.path(table))
         else:
             self._overwrite_tenants(table, rows)
             files.write_note(self.spark, f"{self.path(table)}/{_COMPLETE}", "")
@@ -90,7 +90,10 @@ class Warehouse:
     def _overwrite_folder(self, table: Table, rows: DataFrame, tenant: str) -> None:
         own_rows = rows.where(F.expr(table.partitions["tenant"].value) == tenant)
         below = replace(table, partitions={name: level for name, level in table.partitions.items() if name != "tenant"})
-        self._writer(below, own_rows).save(self._folder(table, tenant), mode="overwrite", partitionOverwriteMode="static")
+        self._overwrite_path(below, own_rows, self._folder(table, tenant))
+
+    def _overwrite_path(self, table: Table, rows: DataFrame, path: str) -> None:
+        self._writer(table, rows).save(path, mode="overwrite", partitionOverwriteMode="static")
 
     def _folder(self, table: Table, tenant: str) -> str:
         """A tenant's folder, named as Spark names partition folders."""

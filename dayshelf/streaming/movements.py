@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dayshelf import schemas
-from dayshelf.columns import QUANTITY, SERIES, STORE_KEY, TOTAL
+from dayshelf.columns import SERIES, STORE_KEY
 from dayshelf.operators import movements, stock
 from dayshelf.operators.frames import splittable_join
 from dayshelf.operators.merge import stack_movements
@@ -13,21 +13,11 @@ from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.tables import BY_WEEK, Table
 from dayshelf.streaming.batches import catch_up
 
-_SERIES = dict.fromkeys(SERIES, "string")
-
 DISTINCT_DELIVERIES = Table("bronze", "streamed_distinct_deliveries", schemas.DELIVERY_LINE, BY_WEEK)
 SALES_LINES = Table("bronze", "streamed_sales_lines", schemas.MOVEMENT_LINE, BY_WEEK)
 STOCK_LINES = Table("bronze", "streamed_stock_lines", schemas.MOVEMENT_LINE, BY_WEEK)
-DAILY_SALES = Table(
-    "silver", "streamed_daily_sales", _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "line_count": "bigint"}, BY_WEEK
-)
-SERIES_STATUS = Table(
-    "silver",
-    "streamed_series_status",
-    _SERIES
-    | {"last_date": "date", "stock_balance": TOTAL, "stockout": "boolean"}
-    | {"stockout_days": "bigint", "last_stockout_date": "date"},
-)
+DAILY_SALES = Table("silver", "streamed_daily_sales", schemas.DAILY_SALES, BY_WEEK)
+SERIES_STATUS = Table("silver", "streamed_series_status", schemas.SERIES_STATUS)
 
 
 def keep_deliveries_once(run: Run, deliveries: DataFrame) -> DataFrame:
@@ -70,8 +60,9 @@ def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataF
             arrived = scratch.store(batch.distinct())
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
             touched = scratch.store(movements.touched_series(arrived, pack_rules))
-            lines = splittable_join(warehouse.read(STOCK_LINES), touched.select(*STORE_KEY).distinct(), STORE_KEY, "semi")
-            days = movements.daily_movements(lines, pack_rules).join(touched, SERIES, "semi")
+            stores = touched.select(*STORE_KEY).distinct()
+            lines = splittable_join(warehouse.read(STOCK_LINES), stores, STORE_KEY, "left_semi")
+            days = movements.daily_movements(lines, pack_rules).join(touched, SERIES, "left_semi")
             status = scratch.store(stock.series_status(days))
             upserts.upsert(warehouse, SERIES_STATUS, status, SERIES)
 

@@ -11,13 +11,16 @@ JSON_TENANTS = ("1002", "1003")
 FILES = ("2025-01-05_r00", "2025-01-05_R01", "2025-01-12 süd+1%", "2025-02-20_r00")
 
 ODD_KEYS = (None, "", " \t", "007", " 7　", "000", "a b", "A B", "-1", "+2", "٣", "0x7", "7'\\\n1", "9" * 25)
-ODD_DATES = (None, "", "30.02.2025", "2025-1-3", "01.01.0000", "1.1.0001", "31.12.2017", "2018-01-01", "2036-01-01", "x")
-ODD_NUMBERS = (None, " ", "-2", "+1", "0", "0,00005", "-0.005", "1.234,5", "1e3", "NaN", "99999999,99995", "123456789", ",5")
+BAD_DATES = ("30.02.2025", "2025-1-3", "01.01.0000", "x")
+ODD_DATES = (None, "", "1.1.0001", "31.12.2017", "2018-01-01", "2036-01-01", *BAD_DATES)
+BAD_NUMBERS = ("1.234,5", "1e3", "NaN", "123456789", ",5")
+ODD_NUMBERS = (None, " ", "-2", "+1", "0", "0,00005", "-0.005", "99999999,99995", *BAD_NUMBERS)
 NAMES = (None, "", "Semmel", "semmel", " Käsetaler ", 'Zopf; "groß"\n\\', "KĂ¤se", "🥐" * 255, "ß" * 256, "[neu] {x}")
 ADDRESSES = (None, "", "Weg 1", "Weg 1\n01067", "Weg 1\r\n\r\n 1010 \r\nWien\r\nAT", "Weg 1\n01067\nDorf\nDE\nSN\nx")
 SHARED_LINES = ("Weg 1\n01067 Alt Dorf , DE", "123456 Weg, 1234 , 54321\tOrt")
 CLOCKS = (None, "06:45", " 18:30:15", "23:59:59", "24:00", "7:05", "12:60", "früh")
-HEADERS = (None, "Datum;Kunde;Artikel;VK-Menge;VK-Betrag", "Kasse;VK-Menge;Datum", "Kunde", "Datum;Datum", "a;b", ';"x;Artikel')
+USUAL_HEADER = "Datum;Kunde;Artikel;VK-Menge;VK-Betrag"
+HEADERS = (None, USUAL_HEADER, "Kasse;VK-Menge;Datum", "Kunde", "Datum;Datum", "a;b", ';"x;Artikel')
 
 
 class Cells(Random):
@@ -41,15 +44,18 @@ class Cells(Random):
     def item(self):
         cells = {name: self.number() for name in ("verkaufsmenge", "liefermenge", "kundenbestellmenge")}
         clocks = {name: self.choice(CLOCKS) for name in ("uhrzeiterstervk", "uhrzeitletztervk")}
-        return self.maybe(cells | clocks | {"artikelnummer": self.key(8), "liefernummer": self.choice((None, "1", "2"))})
+        texts = {"artikelnummer": self.key(8), "liefernummer": self.choice((None, "1", "2"))}
+        return self.maybe(cells | clocks | texts)
 
     def entry(self):
         items = [self.item() for _ in range(self.randrange(7))]
-        return self.maybe({"datum": self.date(), "filialnummer": self.key(3), "artikelhistory": self.maybe(items + items[:1])})
+        history = self.maybe(items + items[:1])
+        return self.maybe({"datum": self.date(), "filialnummer": self.key(3), "artikelhistory": history})
 
     def line(self, feed):
         if feed == "sales":
-            return {"datum": self.date(), "kunde": self.key(4), "artikel": self.key(8), "vk_menge": self.number(), "vk_betrag": self.number()}
+            keys = {"datum": self.date(), "kunde": self.key(4), "artikel": self.key(8)}
+            return keys | {"vk_menge": self.number(), "vk_betrag": self.number()}
         if feed == "deliveries":
             keys = {"datum": self.date(), "kunde_nummer": self.key(4), "artnr": self.key(8)}
             return keys | {"li_menge": self.number(), "lieferzeit": self.choice((None, "früh", "Früh", "05:00"))}
@@ -129,9 +135,8 @@ def write_odd_feeds(folder, seed):
             odd_ids = (None, 12, first_id + 1, first_id + 2, first_id * 100, 10020001)
             pairs += [(cells.choice((None, 0, -1, 2, 3, 4)), cells.choice(odd_ids)) for _ in range(4)]
             tables[f"{kind}_map"] += mapping(kind, pairs + pairs[:1], tenant)
-        tables["pack_rules"] += [
-            pack_rule(cells.key(8), cells.key(8), cells.choice((None, "0", "0.3333", "-1", "12")), tenant) for _ in range(5)
-        ]
+        factors = cells.choices((None, "0", "0.3333", "-1", "12"), k=5)
+        tables["pack_rules"] += [pack_rule(cells.key(8), cells.key(8), factor, tenant) for factor in factors]
     for name in ("product_map", "store_map", "pack_rules"):
         tables[name] = [row | {"line_no": number} for number, row in enumerate(tables[name], 1)]
     return stage(folder, **{name: cells.sample(rows, len(rows)) for name, rows in tables.items()})

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from dayshelf.config import configure
+from dayshelf.config import DEFAULTS, configure
 from dayshelf.queries.statements import statement
 from dayshelf.storage.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def _text(names):
 
 
 _LINE = [*_text("source_file tenant"), ("line_no", pa.int64())]
-_ITEM = _text("artikelnummer verkaufsmenge liefermenge liefernummer kundenbestellmenge uhrzeiterstervk uhrzeitletztervk")
+_ITEM = _text(" ".join(DEFAULTS.json.items.values()).lower())
 _ENTRY = [*_text("datum filialnummer"), ("artikelhistory", pa.list_(pa.struct(_ITEM)))]
 
 RAW_SCHEMAS = {
@@ -71,19 +71,22 @@ def _date_cell(when):
     return f"{when}.1.2025" if isinstance(when, int) else when
 
 
+def _line(source_file, **cells):
+    return {"source_file": source_file} | {name: _cell(value) for name, value in cells.items()}
+
+
 def sale(when, quantity, product=7, store=2, file="a", tenant="1001", amount=None):
-    cells = {"datum": _date_cell(when), "kunde": store, "artikel": product, "vk_menge": quantity, "vk_betrag": amount}
-    return {"source_file": f"{tenant}/sales/{file}.csv"} | {name: _cell(value) for name, value in cells.items()}
+    name = f"{tenant}/sales/{file}.csv"
+    return _line(name, datum=_date_cell(when), kunde=store, artikel=product, vk_menge=quantity, vk_betrag=amount)
 
 
-def delivery(when, quantity, product=7, store=2, file="a", tenant="1001", batch=None):
-    cells = {"datum": _date_cell(when), "kunde_nummer": store, "artnr": product, "li_menge": quantity, "lieferzeit": batch}
-    return {"source_file": f"{tenant}/deliveries/{file}.csv"} | {name: _cell(value) for name, value in cells.items()}
+def delivery(when, quantity, product=7, store=2, file="a"):
+    name = f"1001/deliveries/{file}.csv"
+    return _line(name, datum=_date_cell(when), kunde_nummer=store, artnr=product, li_menge=quantity)
 
 
-def product_line(number, name="Semmel", price=None, moq=None, file="a", tenant="1001"):
-    cells = {"artnr": number, "bezeichnung": name, "preis": price, "mindestbestellmenge": moq}
-    return {"source_file": f"{tenant}/products/{file}.csv"} | {name: _cell(value) for name, value in cells.items()}
+def product_line(number, name="Semmel", price=None, moq=None, file="a"):
+    return _line(f"1001/products/{file}.csv", artnr=number, bezeichnung=name, preis=price, mindestbestellmenge=moq)
 
 
 def movement_document(when, *items, store=2, file="a", tenant="1003"):

@@ -89,6 +89,7 @@ def test_wrapper_and_field_names_come_from_the_settings(spark, staged):
 
 def test_prices_under_another_field_are_typed(spark, staged):
     records = [{"ArtikelNummer": "1070", "ArtikelPreis": "2,99"}, {"ArtikelNummer": 1088, "ArtikelPreis": 3.49}]
-    prices = bronze.normalize_json_prices(spark, staged(json_masters=[master_document("prices", {"payload": {K: records}})]))
+    raw = staged(json_masters=[master_document("prices", {"payload": {K: records}})])
+    prices = bronze.normalize_json_prices(spark, raw)
     expected = [("1070", Decimal("2.99"), None), ("1088", Decimal("3.49"), None)]
     assert values(prices, "number_product", "price", "target_date") == expected

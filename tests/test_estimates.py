@@ -28,7 +28,7 @@ def fact_of(spark, rows):
 
 def tampered_from(fact, first_day):
     later = F.col("target_date") >= first_day
-    changes = {"sales_qty": F.lit(Decimal("77.00")), "delivery_qty": F.lit(Decimal("1.00")), "stockout": ~F.col("stockout")}
+    changes = {"sales_qty": F.expr("77.00"), "delivery_qty": F.expr("1.00"), "stockout": ~F.col("stockout")}
     return fact.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()})
 
 
@@ -96,7 +96,8 @@ def test_stockout_risk_beats_the_base_rate_without_seeing_its_own_day(spark, sam
     last_day = CUTOFF + timedelta(3)
     blind = stockout_risk.backtest(tampered_from(fact_of(spark, sample_rows), last_day), CUTOFF).collect()
     expected = {row[:3]: row.probability for row in rows if row.target_date <= last_day}
-    assert {row[:3]: row.probability for row in blind if row.target_date <= last_day} == pytest.approx(expected, abs=1e-6)
+    found = {row[:3]: row.probability for row in blind if row.target_date <= last_day}
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 def test_stockout_risk_is_a_probability_on_odd_feeds(spark, odd_dir):

@@ -1,7 +1,6 @@
 """Stock, sold-out flags, waste and pack chains."""
 
 from collections import deque
-from decimal import Decimal
 from itertools import groupby
 
 from dayshelf.config import configure
@@ -37,8 +36,10 @@ def test_carried_stock_knows_no_debt(spark, staged):
 def test_threshold_and_first_day_rule_are_options(spark, staged):
     raw = staged(csv_sales=[sale(1, 2), sale(2, "0,5"), sale(3, 1), sale(3, -9), sale(4, 1)])
     eager = configure(stockout={"min_sales": 0.5, "flag_first_day": True})
-    assert values(inventory.stockout_with_returns(spark, raw).where("stockout"), "target_date", "return_qty") == [(day(3), 9)]
-    assert values(inventory.stockout_with_returns(spark, raw, eager).where("stockout"), "target_date") == [day(1), day(2), day(3)]
+    flagged = inventory.stockout_with_returns(spark, raw).where("stockout")
+    assert values(flagged, "target_date", "return_qty") == [(day(3), 9)]
+    flagged = inventory.stockout_with_returns(spark, raw, eager).where("stockout")
+    assert values(flagged, "target_date") == [day(1), day(2), day(3)]
 
 
 def test_long_chains_and_cycles(spark, staged):
@@ -94,7 +95,7 @@ def test_goods_last_through_their_last_day(spark, staged):
 
 
 def test_prices_are_filled_forward_then_backward(spark, staged):
-    lines = [sale(1, 1), sale(2, 2, amount=4), sale(4, 1, amount=Decimal(3)), sale(5, 1, amount="x"), sale(6, 1, product=8)]
+    lines = [sale(1, 1), sale(2, 2, amount=4), sale(4, 1, amount=3), sale(5, 1, amount="x"), sale(6, 1, product=8)]
     assert values(analytics.fill_prices(spark, staged(csv_sales=lines)), "target_date", "price", "price_source") == [
         (day(1), 2, "backward"),
         (day(2), 2, "own"),

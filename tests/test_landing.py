@@ -58,7 +58,8 @@ def test_each_file_is_read_by_its_own_header(spark, root):
     one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
     with session_settings(spark, one_task):
         lines = values(LandingFolders(spark, str(root)).table("csv_sales"), "datum", "line_no", "vk_menge", "artikel")
-    assert lines == [(None, 1, "1", "a"), (None, 2, "VK-Menge", "Artikel")] + [("d", n, str(n), "a") for n in range(1, 8)]
+    assert lines[:2] == [(None, 1, "1", "a"), (None, 2, "VK-Menge", "Artikel")]
+    assert lines[2:] == [("d", number, str(number), "a") for number in range(1, 8)]
 
 
 def test_separator_encoding_and_width_are_options(spark, root):
@@ -124,8 +125,9 @@ def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir,
     item = {"ArtikelNummer": 7, "Verkaufsmenge": 2.5, "Liefermenge": "4"}
     land(root, "1001/sales/a.csv", SALES_HEADER + "1.1.2025;2;7;5;\n2.1.2025;2;7;1;\n")
     land(root, "1001/sales/empty.csv", "")
-    land(root, "1001/products/a.csv", "ArtNr;Bezeichnung;Preis\n7;Kürbisbrot;1,25\n")
-    land(root, "1003/movements/a.json", json.dumps({"Filiale": [{"Datum": "1.1.2025", "FilialNummer": "02", "ArtikelHistory": [item]}]}))
+    land(root, "1001/products/a.csv", "ArtNr;Bezeichnung;Preis\n7;Kürbis;1,25\n")
+    entry = {"Datum": "1.1.2025", "FilialNummer": "02", "ArtikelHistory": [item]}
+    land(root, "1003/movements/a.json", json.dumps({"Filiale": [entry]}))
     land(root, "1003/products/a.json", json.dumps({"Artikel": {"ArtikelNummer": "7", "ArtikelName": "Zopf"}}))
     for tenant in (1001, 1003):
         land_lookup(root, f"{tenant}/mappings/product.parquet", id_product=[tenant * 10**4], number_product=[7])
@@ -139,12 +141,12 @@ def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir,
         return values(view, "product_name", "sales_qty", "delivery_qty", "stockout", "price")
 
     main(["refresh", *options])
-    assert app_view() == [("Kürbisbrot", 1, 0, True, 1.25), ("Kürbisbrot", 5, 0, False, 1.25), ("Zopf", 2.5, 4, False, None)]
+    assert app_view() == [("Kürbis", 1, 0, True, 1.25), ("Kürbis", 5, 0, False, 1.25), ("Zopf", 2.5, 4, False, None)]
     land(root, "1001/deliveries/late.csv", "Datum;Kunde_Nummer;ArtNr;LI-Menge\n1.1.2025;2;7;9\n")
     land(root, "1001/sales/also_empty.csv", SALES_HEADER)
     land(root, "1003/prices/a.json", json.dumps({"Verkaufspreise": [{"ArtikelNummer": 7, "ArtikelPreis": 3}]}))
     main(["update", *options])
-    assert app_view() == [("Kürbisbrot", 1, 0, False, 1.25), ("Kürbisbrot", 5, 9, False, 1.25), ("Zopf", 2.5, 4, False, 3)]
+    assert app_view() == [("Kürbis", 1, 0, False, 1.25), ("Kürbis", 5, 9, False, 1.25), ("Zopf", 2.5, 4, False, 3)]
     assert log_lines(f"{out_dir}/{tables.EMPTY_SALES_LOG}") == ["1001/sales/also_empty.csv", "1001/sales/empty.csv"]
     main(["query", "empty_file_report", *options[:2], *options[4:], "--save", str(tmp_path / "report")])
     assert values(spark.read.parquet(str(tmp_path / "report")), "kind") == ["header_only", "zero_bytes"]

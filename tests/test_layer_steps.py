@@ -81,7 +81,8 @@ def test_column_names_come_from_the_settings(spark):
     dialect = configure(csv={"sales": {"date": "Day", "store": "Shop No.", "quantity": "Qty"}}).csv
     raw = spark.sql("VALUES ('f', 1L, '1001', '3.1.2025', '02', '7', '2,5')")
     lines = raw.toDF("source_file", "line_no", "tenant", "day", "shop_no.", "artikel", "qty")
-    assert values(normalize.csv_sales(lines, dialect), "target_date", "number_store", "sales_qty") == [(day(3), "2", 2.5)]
+    typed = normalize.csv_sales(lines, dialect)
+    assert values(typed, "target_date", "number_store", "sales_qty") == [(day(3), "2", 2.5)]
 
 
 def test_merging_matches_columns_by_name_and_casts_before_comparing(spark):
@@ -103,7 +104,8 @@ def test_a_sale_counts_once_per_file(spark, staged):
 
 
 def test_packs_are_converted_by_their_last_rule_and_only_once(spark, staged):
-    lines = [delivery(1, 4, product=29), delivery(1, 4, product=29, file="b"), delivery(1, 5), delivery(1, 2, product=30)]
+    sent_twice = [delivery(1, 4, product=29, file=file) for file in "ab"]
+    lines = [*sent_twice, delivery(1, 5), delivery(1, 2, product=30)]
     totals = silver.daily_deliveries(spark, staged(csv_deliveries=lines, pack_rules=[*TWO_RULES, pack_rule(30, 29, 3)]))
     assert values(totals, "number_product", "delivery_qty", "from_packs_qty") == [("29", 6, 6), ("7", 53, 48)]
 
@@ -133,6 +135,12 @@ def test_the_fact_fills_gaps_shows_packs_twice_and_sets_unmapped_rows_aside(spar
     assert values(set_aside, "number_product", "reason") == [("99", "unmapped_product")]
 
 
+def test_a_dimension_that_repeats_an_id_stops_the_run(spark, out_dir):
+    twice = spark.sql("VALUES (10010007, 'a'), (10010007, 'b') AS products(id_product, product_name)")
+    with pytest.raises(QualityError, match="repeats its id_product"):
+        publish_dim_product(Run(Warehouse(spark, out_dir)), twice)
+
+
 def test_a_quantity_too_large_to_publish_is_null(spark, staged):
     raw = staged(csv_sales=[sale(1, "99999999,995"), sale(3, "99999999,994")], **LOOKUPS)
     expected = [(day(1), None), (day(2), 0), (day(3), Decimal("99999999.99"))]

@@ -90,7 +90,14 @@ def test_layers_run_alone_store_every_table_as_stated(sample_mart, sample_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_sales", "preorder_coverage", "stockout_with_returns", "weekly_sales_rollup", "price_as_of_day", "reconcile_layer_totals"],
+    [
+        "daily_sales",
+        "preorder_coverage",
+        "stockout_with_returns",
+        "weekly_sales_rollup",
+        "price_as_of_day",
+        "reconcile_layer_totals",
+    ],
 )
 def test_reports_on_a_stored_mart(spark, sample_mart, sample_dir, name):
     assert_as_stated(all_queries()[name](spark, sample_dir, configure(report_from=sample_mart.root)), name, sample_dir)

@@ -24,7 +24,8 @@ FEEDS = ("csv_sales", "csv_deliveries", "csv_products", "json_movements")
     ],
 )
 def test_batches_a_crash_and_restarts(spark, odd_dir, staged, out_dir, monkeypatch, job, table, stated_as):
-    rows = {name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in (*FEEDS, "pack_rules", "product_map")}
+    names = (*FEEDS, "pack_rules", "product_map")
+    rows = {name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in names}
     raw = staged(**rows | {name: rows[name][::2] for name in FEEDS})
     job(spark, raw, out_dir=out_dir)
     staged(**{name: rows[name][1::2] for name in FEEDS})
@@ -43,6 +44,7 @@ def test_a_late_pack_delivery_takes_back_a_flag(spark, staged, out_dir):
         return values(stored, "number_product", "stock_balance", "stockout", "last_stockout_date")
 
     sales = [sale(when, 1, product) for when in (2, 3) for product in (7, 8)]
-    assert status(csv_sales=sales, pack_rules=[pack_rule(29, 7, 12)]) == [("7", 0, True, day(3)), ("8", 0, True, day(3))]
+    staged(pack_rules=[pack_rule(29, 7, 12)])
+    assert status(csv_sales=sales) == [("7", 0, True, day(3)), ("8", 0, True, day(3))]
     assert status(csv_deliveries=[delivery(1, 1, product=29)]) == [("7", 10, False, None), ("8", 0, True, day(3))]
     assert status(csv_sales=[sale(4, 3)]) == [("7", 7, False, None), ("8", 0, True, day(3))]
