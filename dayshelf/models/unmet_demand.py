@@ -19,9 +19,10 @@ from dayshelf.models.forecast import store_rhythms
 from dayshelf.storage.scratch import checkpoint
 
 ITERATIONS = 30
-# Every pair gets this many imagined ordinary days at its mean sales. Without them, the estimate of a
-# product that is always sold out would rise without limit.
+# Every pair gets a few imagined ordinary days at its mean sales, and more where these would otherwise be
+# under a third of its days. Without them, the estimate of a product that is always sold out would rise without limit.
 PRIOR_DAYS = 3
+MAX_SOLD_OUT_PER_ORDINARY_DAY = 2
 
 ESTIMATES = {
     "id_product": "bigint",
@@ -91,14 +92,25 @@ def _pair_histories(view: DataFrame) -> DataFrame:
         .withColumn("factor", F.expr("IF(factor > 0, factor, 1)"))
         .withColumn("sold_out", F.transform("sold_out", lambda day: day.withField("factor", F.col("factor"))))
     )
-    mean_sales = "greatest(sum(sold) / sum(weight * factor), 1e-6)"
     totals = named(
-        mean_sales=mean_sales,
+        mean_sales="greatest(sum(sold) / sum(weight * factor), 1e-6)",
         ordinary_days="sum(weight - size(sold_out))",
-        all_days=f"sum(weight) + {PRIOR_DAYS}",
-        exposure=f"sum(weight * factor) + {PRIOR_DAYS}",
-        known_sum=f"sum(known_sum) + {PRIOR_DAYS} * {mean_sales}",
-        known_squares=f"sum(known_squares / factor) + {PRIOR_DAYS} * {mean_sales} * ({mean_sales} + 1)",
+        exposure="sum(weight * factor)",
+        known_sum="sum(known_sum)",
+        known_squares="sum(known_squares / factor)",
         sold_out="flatten(collect_list(sold_out))",
     )
-    return trading.groupBy(*PAIR).agg(*totals).where("size(sold_out) > 0")
+    imagined = f"greatest({PRIOR_DAYS}, size(sold_out) / {MAX_SOLD_OUT_PER_ORDINARY_DAY} - ordinary_days)"
+    return (
+        trading.groupBy(*PAIR)
+        .agg(*totals)
+        .where("size(sold_out) > 0")
+        .withColumns(
+            {
+                "all_days": F.expr(f"ordinary_days + size(sold_out) + {imagined}"),
+                "exposure": F.expr(f"exposure + {imagined}"),
+                "known_sum": F.expr(f"known_sum + {imagined} * mean_sales"),
+                "known_squares": F.expr(f"known_squares + {imagined} * mean_sales * (mean_sales + 1)"),
+            }
+        )
+    )

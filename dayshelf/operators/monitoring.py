@@ -107,9 +107,10 @@ def sales_by_stage(stages: SalesStages) -> DataFrame:
     counted = stages._replace(
         silver=stages.silver.where(HAS_BOTH_IDS), gold=stages.gold.withColumn(TENANT, tenant_of("id_store"))
     )
-    sums = union_all(
-        rows.groupBy(TENANT).agg(F.sum("sales_qty").cast(TOTAL).alias("total"), F.lit(name).alias("stage"))
+    labelled = union_all(
+        rows.selectExpr(TENANT, f"'{name}' AS stage", f"CAST(sales_qty AS {TOTAL}) AS sold")
         for name, rows in counted._asdict().items()
     )
-    columns = {f"{name}_qty": f"ifnull(max(IF(stage = '{name}', total, NULL)), 0)" for name in stages._fields}
+    sums = labelled.groupBy(TENANT, "stage").agg(F.sum("sold").cast(TOTAL).alias("sold"))
+    columns = {f"{name}_qty": f"ifnull(max(IF(stage = '{name}', sold, NULL)), 0)" for name in stages._fields}
     return sums.groupBy(TENANT).agg(*named(**columns))
