@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dayshelf.functions.sql_text import ddl, let, literal
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Standard JSON only, and strings of any length: a whole list of records may come as one string.
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _SCALAR = literal(rf'"({_CHARACTERS})"?|({_NUMBER})(?!\s*+:)')
@@ -63,12 +64,16 @@ def field_names(record: str) -> Column:
     return F.expr(f"transform(sort_array(array_distinct(json_object_keys({record}))), name -> substr(name, 2))")
 
 
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, {literal(schema)}, {_OPTIONS})"
+
+
 def _parsed(text: str) -> str:
     """The marked form of a JSON text, null unless all of it is one valid value."""
     # ``from_json`` ignores whatever follows the first value. No marked text holds a bare number,
     # so the appended 0 comes second only if the text before it is exactly one value.
     closed = f"""'[' || regexp_replace({text}, {_SCALAR}, '"$2=$1"') || ',0]'"""
-    return let("IF(get(parts, 1) = '0', parts[0], NULL)", parts=f"from_json({closed}, 'array<string>', {_STRICT})")
+    return let("IF(get(parts, 1) = '0', parts[0], NULL)", parts=_from_json(closed, "array<string>"))
 
 
 def _as_list(value: str) -> str:
@@ -77,11 +82,12 @@ def _as_list(value: str) -> str:
 
 def _objects(value: str) -> str:
     """The objects in a list; empty for any other value."""
-    return f"filter(ifnull(from_json({value}, 'array<string>'), array()), element -> startswith(element, '{{'))"
+    elements = _from_json(value, "array<string>")
+    return f"filter(ifnull({elements}, array()), element -> startswith(element, '{{'))"
 
 
 def _members(value: str, names: Sequence[str]) -> str:
-    return f"from_json({value}, {literal(ddl({f'={name}': 'string' for name in names}))})"
+    return _from_json(value, ddl({f"={name}": "string" for name in names}))
 
 
 def _member(value: str, name: str) -> str:
@@ -92,7 +98,7 @@ def _member_values(value: str) -> str:
     """The values of an object in document order, taking the last of a repeated name."""
     return let(
         "transform(array_distinct(names), name -> element_at(contents, -int(array_position(reverse(names), name))))",
-        members=f"from_json({value}, 'map<string,string>')",
+        members=_from_json(value, "map<string,string>"),
         names="map_keys(members)",
         contents="map_values(members)",
     )

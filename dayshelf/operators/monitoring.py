@@ -103,7 +103,7 @@ def active_series(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_stage(stages: SalesStages) -> DataFrame:
-    """One row per tenant with its sold quantity at each stage; 0 with nothing to add. Silver counts mapped rows."""
+    """Per tenant with sales lines, the sold quantity at each stage, 0 if none. Silver counts only mapped rows."""
     counted = stages._replace(
         silver=stages.silver.where(HAS_BOTH_IDS), gold=stages.gold.withColumn(TENANT, tenant_of("id_store"))
     )
@@ -113,4 +113,5 @@ def sales_by_stage(stages: SalesStages) -> DataFrame:
     )
     sums = labelled.groupBy(TENANT, "stage").agg(F.sum("sold").cast(TOTAL).alias("sold"))
     columns = {f"{name}_qty": f"ifnull(max(IF(stage = '{name}', sold, NULL)), 0)" for name in stages._fields}
-    return sums.groupBy(TENANT).agg(*named(**columns))
+    per_tenant = sums.groupBy(TENANT).agg(*named(**columns, has_feed="bool_or(stage = 'feed')"))
+    return per_tenant.where("has_feed").drop("has_feed")

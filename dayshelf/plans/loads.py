@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +50,16 @@ class AddedLoad(Load):
     numbers: Mapping[str, int]
 
     def store(self, warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-        warehouse.replace_partitions(table, rows.withColumn("load_no", self._number(TENANT)))
+        numbers = pa.table({TENANT: list(self.numbers), "load_no": list(self.numbers.values())})
+        warehouse.replace_partitions(table, rows.join(warehouse.spark.createDataFrame(numbers), TENANT, "left"))
         return warehouse.read(table)
 
     def own_rows(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        return warehouse.scan(table).where(F.col("load_no") == self._number(TENANT_FOLDER)).selectExpr(*table.columns)
+        return warehouse.scan(table).where(self._own_folders()).selectExpr(*table.columns)
 
     def unseen(self, warehouse: Warehouse, table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-        earlier = warehouse.scan(table, missing_ok=True).where(F.col("load_no") < self._number(TENANT_FOLDER))
-        return without_matches(rows, earlier, compared)
+        return without_matches(rows, warehouse.scan(table).where(~self._own_folders()), compared)
 
-    def _number(self, tenant: str) -> Column:
-        return F.map_from_arrays(F.lit(list(self.numbers)), F.lit(list(self.numbers.values())))[F.expr(tenant)]
+    def _own_folders(self) -> Column:
+        folders = [f"{tenant}/{number}" for tenant, number in self.numbers.items()]
+        return F.expr(f"concat({TENANT_FOLDER}, '/', load_no)").isin(folders)

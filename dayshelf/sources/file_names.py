@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from dayshelf.storage import files
 
 
-def with_origin(rows: DataFrame, root: str, uri: str = "file_path") -> DataFrame:
-    """Add ``source_file``, the path under ``root`` of the file at ``uri``, and ``tenant``, its first folder."""
+def with_origin(rows: DataFrame, root: str, uri: str) -> DataFrame:
+    """Add ``source_file``, the path under ``root`` of the file at ``uri``, and its folders ``tenant`` and ``feed``."""
     # Spark spells URIs in more than one way (``file:/`` and ``file:///``), so the root is skipped by its depth.
     root_depth = files.depth(rows.sparkSession, root)
     below_root = F.regexp_extract(uri, rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]++){{{root_depth}}}/(.*+)", 1)
-    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    return rows.withColumn("source_file", decoded).withColumn("tenant", F.substring_index("source_file", "/", 1))
+    named = rows.withColumn("source_file", F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
+    return named.selectExpr("*", "split_part(source_file, '/', 1) AS tenant", "split_part(source_file, '/', 2) AS feed")

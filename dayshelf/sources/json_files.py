@@ -1,29 +1,39 @@
-"""Reading JSON exports, each of which is one UTF-8 document."""
+"""Reading JSON exports, each of which is one UTF-8 document.
 
-from collections.abc import Sequence
+The ``reader`` is a batch reader with a list of ``paths``, or a stream reader with one pattern.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from dayshelf.config import JsonDialect
 from dayshelf.functions.sql_text import ddl, quoted
 from dayshelf.sources.file_names import with_origin
 from dayshelf.sources.raw import movement_columns
 
+Reader = DataFrameReader | DataStreamReader
 
-def read_movement_documents(spark: SparkSession, root: str, paths: Sequence[str], dialect: JsonDialect) -> DataFrame:
-    """The movement documents under ``paths``, read with their declared nested schema, as a raw table."""
+
+def read_movement_documents(
+    reader: Reader, root: str, paths: list[str] | str, dialect: JsonDialect, strict: bool = False
+) -> DataFrame:
+    """The movement documents, read with their declared nested schema, as a raw table.
+
+    A document that isn't valid JSON has no entries; with ``strict``, it fails the job.
+    """
     in_files = movement_columns(dialect)
     ((column, nested_type),) = movement_columns(dialect, str.lower).items()
-    documents = spark.read.load(list(paths), "json", ddl(in_files), multiLine=True, **_only_exports(dialect))
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    documents = reader.load(paths, "json", ddl(in_files), multiLine=True, mode=mode, **_only_exports(dialect))
     return with_origin(documents, root, "_metadata.file_path").selectExpr(
         "source_file", "tenant", f"CAST({quoted(*in_files)} AS {nested_type}) AS {quoted(column)}"
     )
 
 
-def read_document_texts(spark: SparkSession, root: str, paths: Sequence[str], dialect: JsonDialect) -> DataFrame:
-    """The ``body`` of each non-empty document under ``paths``, for feeds whose envelope has no fixed schema."""
-    texts = spark.read.load(list(paths), "text", wholetext=True, **_only_exports(dialect))
-    return with_origin(texts, root, "_metadata.file_path").selectExpr("source_file", "tenant", "value AS body")
+def read_master_documents(reader: Reader, root: str, paths: list[str] | str, dialect: JsonDialect) -> DataFrame:
+    """The ``body`` of each non-empty master document as text, since its envelope has no fixed schema."""
+    texts = reader.load(paths, "text", wholetext=True, **_only_exports(dialect))
+    return with_origin(texts, root, "_metadata.file_path").selectExpr("source_file", "tenant", "feed", "value AS body")
 
 
 def _only_exports(dialect: JsonDialect) -> dict[str, str | bool]:

@@ -7,7 +7,7 @@ from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import conform, empty_frame, union_all
 from dayshelf.sources.csv_files import read_csv_exports, stream_csv_exports
 from dayshelf.sources.file_names import with_origin
-from dayshelf.sources.json_files import read_document_texts, read_movement_documents
+from dayshelf.sources.json_files import Reader, read_master_documents, read_movement_documents
 from dayshelf.sources.raw import (
     CSV_TABLES,
     FILES_PER_BATCH,
@@ -41,27 +41,36 @@ class LandingFolders(RawSource):
         if name in CSV_TABLES:
             return read_csv_exports(self.spark, self.root, paths, CSV_TABLES[name], self.config.csv)
         if name == "json_movements":
-            return read_movement_documents(self.spark, self.root, paths, self.config.json)
+            return self._documents(name, self.spark.read, paths)
         if name == "json_masters":
-            texts = read_document_texts(self.spark, self.root, paths, self.config.json)
-            return conform(self._files_of(name).join(texts, ["source_file", "tenant"], "left"), columns)
+            # Scans skip zero-byte files, which the check for required fields has to count.
+            empty = conform(self._files_of(name).where("size = 0"), columns)
+            return self._documents(name, self.spark.read, paths).unionByName(empty)
         rows = self.spark.read.load(paths, "parquet", ddl(LOOKUP_COLUMNS[name]))
         placed = rows.selectExpr("*", "_metadata.file_path", "_metadata.row_index + 1 AS line_no")
-        return conform(with_origin(placed, self.root), columns)
+        return conform(with_origin(placed, self.root, "file_path"), columns)
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A CSV table as a stream of the files that land for it."""
         folders = self._folder_pattern(name, _FEEDS[name])
-        return stream_csv_exports(self.spark, self.root, folders, CSV_TABLES[name], self.config.csv, files_per_batch)
+        if name in CSV_TABLES:
+            feed = CSV_TABLES[name]
+            return stream_csv_exports(self.spark, self.root, folders, feed, self.config.csv, files_per_batch)
+        return self._documents(name, self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folders)
 
     def listing(self, *feeds: str) -> DataFrame:
-        return self._files_of(LISTING, feeds)
+        listed = self._files_of(LISTING, feeds)
+        return listed.selectExpr("source_file", "tenant", "feed", "modified AS arrived_at", "size > 0 AS has_header")
 
     def export_files(self) -> DataFrame:
         return union_all(
             self._files_of(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in _FEEDS
         )
 
+    def _documents(self, table: str, reader: Reader, paths: list[str] | str) -> DataFrame:
+        if table == "json_masters":
+            return read_master_documents(reader, self.root, paths, self.config.json)
+        return read_movement_documents(reader, self.root, paths, self.config.json, self.config.quality.strict)
+
     def _folder_pattern(self, table: str, feeds: tuple[str, ...]) -> str:
         tenants = self._wanted_tenants(table)
         tenant_pattern = "*" if tenants is None else "{" + ",".join(map(files.literal_glob, tenants)) + "}"
@@ -86,10 +95,4 @@ class LandingFolders(RawSource):
             named = named.where(F.col("source_file").endswith(dialect.suffix))
         if self.files is not None:
             named = named.join(self._chosen_files(table), "source_file", "left_semi")
-        return named.selectExpr(
-            "source_file",
-            "tenant",
-            "split_part(source_file, '/', 2) AS feed",
-            "modified AS arrived_at",
-            "size > 0 AS has_header",
-        )
+        return named

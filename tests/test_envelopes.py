@@ -82,6 +82,11 @@ def test_large_documents_are_read_whole(spark, staged):
     assert numbers_found(spark, staged, "prices", [body, body[:-9]]) == [list(map(str, range(20_000))), []]
 
 
+def test_a_string_has_no_length_limit(spark, staged):
+    body = {K: json.dumps([price(1) | {"Text": "x" * 21_000_000}])}
+    assert numbers_found(spark, staged, "prices", [body]) == [["1"]]
+
+
 def test_wrapper_and_field_names_come_from_the_settings(spark, staged):
     names = {"wrappers": {"stores": "Shops' list"}, "stores": {"store": "shop.no"}}
     assert numbers_found(spark, staged, "stores", [{"Shops' list": [{"shop.no": 4}]}], json=names) == [["4"]]

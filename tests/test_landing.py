@@ -1,6 +1,7 @@
 """Reading real export files."""
 
 import json
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from dayshelf.sources.landing import LandingFolders
 from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
 from dayshelf.streaming.ingest import ingest, sales_per_file
-from tests.support import day, log_lines, session_settings, values
+from tests.support import STRICT, day, log_lines, session_settings, values
 
 SALES_HEADER = "Datum;Kunde;Artikel;VK-Menge;VK-Betrag\n"
 
@@ -88,6 +89,24 @@ def test_json_documents_are_read_with_the_declared_schema(spark, root):
     assert values(source.table("json_masters"), "feed", "body") == [("prices", "{\n}"), ("stores", None)]
 
 
+def test_json_feeds_stream_into_bronze_with_their_numbers_intact(spark, root, out_dir):
+    item = {"LieferNummer": "🥐" * 9000, "Verkaufsmenge": 12345678.5}
+    document = json.dumps({"Filiale": [{"ArtikelHistory": [item]}]}, ensure_ascii=False)
+    land(root, "1003/movements/a.json", document, "utf-8")
+    land(root, "1003/prices/a.json", json.dumps({"Verkaufspreise": [{"ArtikelPreis": 0.0001}]}, indent=1))
+    run, source = Run(Warehouse(spark, out_dir)), LandingFolders(spark, str(root))
+    assert values(ingest(run, "movements", source.stream("json_movements")), "sales_qty") == [12345678.5]
+    assert values(ingest(run, "prices", source.stream("json_masters")), "price") == [Decimal("0.0001")]
+
+
+def test_a_cut_off_document_has_no_entries_and_fails_a_strict_job(spark, root):
+    # The cut-off export is made up for the test.
+    land(root, "1003/movements/a.json", '{"Filiale": [{"Datum": "1.1.2025"}, {"Dat')
+    assert values(LandingFolders(spark, str(root)).table("json_movements"), "filiale") == [None]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        LandingFolders(spark, str(root), STRICT).table("json_movements").collect()
+
+
 def test_only_configured_tenants_are_read_in_their_dialect(spark, root):
     for tenant in ("1001", "1002", "1003"):
         land(root, f"{tenant}/sales/a.csv", SALES_HEADER + "d;k;a;1;b\n")
