@@ -18,6 +18,7 @@ from dayshelf.storage import tables, text_logs
 
 def build(run: Run, source: RawSource) -> None:
     """Rebuild the layer from all exports of the source."""
+    source = source.snapshot()
     run.together(
         partial(take_exports, run, source, FULL_LOAD),
         lambda: record_taken_files(run, source.export_files(), FULL_LOAD),

@@ -1,5 +1,7 @@
 """Raw input straight from the landing folders, ``<root>/<tenant>/<feed>/<file>``."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from dayshelf.sources.raw import (
     raw_columns,
 )
 from dayshelf.storage import files
+from dayshelf.storage.scratch import checkpoint
 
 # Each tenant keeps its lookups as Parquet files in the folder ``mappings``.
 LOOKUP_FILES = {"product_map": "product*.parquet", "store_map": "store*.parquet", "pack_rules": "packs*.parquet"}
@@ -62,10 +65,15 @@ class LandingFolders(RawSource):
         return listed.selectExpr("source_file", "tenant", "feed", "modified AS arrived_at", "size > 0 AS has_header")
 
     def export_files(self) -> DataFrame:
+        if self.files is not None:
+            return self.files
         return union_all(
             self._files_of(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in _FEEDS
         )
 
+    def snapshot(self) -> Self:
+        return self.only_files(checkpoint(self.export_files().hint("rebalance")))
+
     def _documents(self, table: str, reader: Reader, paths: list[str] | str) -> DataFrame:
         if table == "json_masters":
             return read_master_documents(reader, self.root, paths, self.config.json)

@@ -97,6 +97,10 @@ class RawSource(ABC):
     def export_files(self) -> DataFrame:
         """One row per file of each export table: ``raw_table``, ``tenant`` and ``source_file``."""
 
+    @abstractmethod
+    def snapshot(self) -> Self:
+        """This source with the exports that it holds now, so that all steps of a job see the same files."""
+
     def lookup_rows(self) -> DataFrame:
         """The rows of all three lookups in one table, each with its file and line, for searching them by hand."""
         columns = {"lookup_name": "string"} | _LINE
@@ -107,7 +111,9 @@ class RawSource(ABC):
 
     def only_tenants(self, tenants: Iterable[str]) -> Self:
         """This source with only the exports of some tenants."""
-        return replace(self, tenants=tuple(tenants))
+        tenants = tuple(tenants)
+        files = None if self.files is None else self.files.where(self.files["tenant"].isin(list(tenants)))
+        return replace(self, tenants=tenants, files=files)
 
     def only_files(self, files: DataFrame) -> Self:
         """This source with only some of the files that :meth:`export_files` lists."""

@@ -1,29 +1,30 @@
 """Raw input that an upstream loader has staged as ``<root>/<table>.parquet``."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import empty_frame, union_all
-from dayshelf.sources.raw import EXPORT_TABLES, FILES_PER_BATCH, LISTING, LOOKUP_COLUMNS, RawSource, raw_columns
+from dayshelf.sources.raw import EXPORT_TABLES, FILES_PER_BATCH, LISTING, RawSource, raw_columns
 from dayshelf.storage import files
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class StagedTables(RawSource):
-    """Reads the staged tables in batch or as streams. A table may be one file or a folder of files."""
+    """Reads the staged tables. A table is one file or a folder of files, to which whole exports are added."""
+
+    opened: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        columns, path = raw_columns(name, self.config), f"{self.root}/{name}.parquet"
-        if name in LOOKUP_COLUMNS:
-            return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path))
-        if not files.exists(self.spark, path):
-            logger.warning("no %s is staged under %s; treating the feed as empty", name, self.root)
-            return empty_frame(self.spark, columns)
-        return self._narrowed(name, self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path)))
+        rows = self.opened[name] if name in self.opened else self._open(name)
+        return self._narrowed(name, rows) if name in EXPORT_TABLES else rows
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         # As a pattern, the path may name a single file or a folder that doesn't exist yet.
@@ -40,6 +41,17 @@ class StagedTables(RawSource):
             self.table(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in EXPORT_TABLES
         ).distinct()
 
+    def snapshot(self) -> Self:
+        # A DataFrame lists its files once, when it is opened.
+        return replace(self, opened={name: self._open(name) for name in EXPORT_TABLES})
+
+    def _open(self, name: str) -> DataFrame:
+        columns, path = raw_columns(name, self.config), f"{self.root}/{name}.parquet"
+        if name in EXPORT_TABLES and not files.exists(self.spark, path):
+            logger.warning("no %s is staged under %s; treating the feed as empty", name, self.root)
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path))
+
     def _narrowed(self, name: str, rows: DataFrame) -> DataFrame:
         if (tenants := self._wanted_tenants(name)) is not None:
             rows = rows.where(F.col("tenant").isin(tenants))

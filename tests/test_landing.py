@@ -115,6 +115,14 @@ def test_only_configured_tenants_are_read_in_their_dialect(spark, root):
     assert source.only_tenants(["1003"]).table("csv_sales").isEmpty()
 
 
+def test_a_snapshot_ignores_files_that_land_later(spark, root):
+    land(root, "1001/sales/a [1].csv", SALES_HEADER + "d;k;a;1;b\n")
+    snapshot = LandingFolders(spark, str(root)).snapshot()
+    land(root, "1001/sales/b.csv", SALES_HEADER + "d;k;a;1;b\n")
+    for rows in (snapshot.table("csv_sales"), snapshot.listing("sales")):
+        assert values(rows, "source_file") == ["1001/sales/a [1].csv"]
+
+
 def test_a_mistyped_root_is_an_error(spark, root):
     with pytest.raises(FileNotFoundError):
         LandingFolders(spark, str(root / "nowhere"))

@@ -164,6 +164,13 @@ def test_an_update_touches_only_tenants_with_new_files_or_lookups(spark, staged,
     assert_mart_as_stated(warehouse, raw)
 
 
+def test_a_file_that_lands_during_a_refresh_is_left_for_the_next_update(spark, staged):
+    snapshot = StagedTables(spark, staged(csv_sales=[sale(1, 1)])).snapshot()
+    staged(csv_sales=[sale(2, 1, file="b")])
+    assert values(snapshot.export_files(), "source_file") == values(snapshot.table("csv_sales"), "source_file")
+    assert snapshot.export_files().count() == 1
+
+
 def test_an_upsert_rewrites_only_the_days_that_change(spark, warehouse, tmp_path):
     def upsert(folder, **feeds):
         raw = stage(tmp_path / folder, pack_rules=[pack_rule(29, 7, 12)], **LOOKUPS, **feeds)
