@@ -50,9 +50,9 @@ def backtest(fact: DataFrame, cutoff: date) -> DataFrame:
     model, and the optimiser's many passes then cost the same however large the fact is.
     """
     rows = checkpoint(features(fact))
-    training = checkpoint(
-        rows.where(F.col("target_date") < cutoff).groupBy(*FEATURES, F.expr("double(stockout) AS label")).count()
-    )
+    folded = rows.where(F.col("target_date") < cutoff).groupBy(*FEATURES, F.expr("double(stockout) AS label")).count()
+    # In a fixed order, the same history always gives the same model.
+    training = checkpoint(folded.orderBy(*FEATURES, "label"))
     base_rate = training.selectExpr("ifnull(sum(label * count) / sum(count), 0)").first()[0]
     later = rows.where(F.col("target_date") >= cutoff)
     if 0 < base_rate < 1:

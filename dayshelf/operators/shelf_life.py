@@ -6,6 +6,23 @@ from pyspark.sql import functions as F
 from dayshelf.columns import PRODUCT_KEY, SERIES, SERIES_DAY, TOTAL
 from dayshelf.operators.frames import keep_last
 
+# Appending to an array copies it. Folding in blocks keeps that cheap for a series of many years.
+_BLOCK = 32
+
+_GONE_BEFORE_EACH_STEP = f"""aggregate(
+    sequence(1, size(steps), {_BLOCK}),
+    array(array(CAST(0 AS {TOTAL}))),
+    (blocks, start) -> array_append(blocks, aggregate(
+        slice(steps, start, {_BLOCK}),
+        slice(element_at(blocks, -1), -1, 1),
+        (gone, step) -> array_append(
+            gone, least(CAST(greatest(element_at(gone, -1), step.outdated) + step.sold AS {TOTAL}), step.delivered)
+        ),
+        gone -> slice(gone, 2, {_BLOCK})
+    )),
+    blocks -> slice(flatten(blocks), 1, size(steps))
+)"""
+
 
 def current_shelf_lives(products: DataFrame) -> DataFrame:
     """The products whose last record gives a ``shelf_life`` of a whole number of days, at least one."""
@@ -27,6 +44,7 @@ def expiry(days: DataFrame, shelf_lives: DataFrame) -> DataFrame:
     """
     # The explicit repartition keeps the windows from inheriting the join's partitioning by product.
     perishable = days.join(shelf_lives, PRODUCT_KEY).repartition(*SERIES)
+    # Each delivery is entered a second time, as expiring on the day after its last.
     events = perishable.selectExpr(
         *SERIES,
         "shelf_life_days",
@@ -44,16 +62,8 @@ def expiry(days: DataFrame, shelf_lives: DataFrame) -> DataFrame:
     series = steps.groupBy(*SERIES, "shelf_life_days").agg(
         F.sort_array(F.collect_list(F.struct("day_no", "sold", "delivered", "outdated"))).alias("steps")
     )
-    gone_before_each_day = f"""aggregate(
-        steps,
-        array(CAST(0 AS {TOTAL})),
-        (gone, step) -> concat(gone, array(
-            least(CAST(greatest(element_at(gone, -1), step.outdated) + step.sold AS {TOTAL}), step.delivered)
-        )),
-        gone -> slice(gone, 1, size(steps))
-    )"""
     return (
-        series.withColumn("gone", F.expr(gone_before_each_day))
+        series.withColumn("gone", F.expr(_GONE_BEFORE_EACH_STEP))
         .selectExpr(*SERIES, "shelf_life_days", "inline(arrays_zip(steps, gone))")
         .selectExpr("*", "steps.*", "greatest(gone, steps.outdated) AS gone_at_opening")
         .withColumn("target_date", F.date_from_unix_date("day_no"))

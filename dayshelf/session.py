@@ -15,14 +15,6 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# These change only speed, never a result.
-TUNING = {
-    # Raw cells compress so well that the default smallest split, 4 MiB, holds close to a million lines to parse.
-    "spark.sql.files.openCostInBytes": "256k",
-    # By default, listing many day folders or export files starts one task for each of them.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to ``spark-submit``."""
@@ -31,8 +23,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the :data:`TUNING` settings that the session's owner has left unset."""
-    for name, value in TUNING.items():
+    """Adjust two options that affect only speed, unless the session's owner has set them."""
+    tuning = {
+        # Raw cells compress so well that the default smallest split, 4 MiB, holds close to a million lines to parse.
+        "spark.sql.files.openCostInBytes": "256k",
+        # By default, listing many day folders or export files starts one task for each of them.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(32, spark.sparkContext.defaultParallelism),
+    }
+    for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
