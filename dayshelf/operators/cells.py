@@ -45,13 +45,26 @@ Cells = Mapping[str, tuple[str, CellType]]
 """For each output column, the raw column that it is read from and its type."""
 
 
+def parse_cells(raw: DataFrame, cells: Cells) -> DataFrame:
+    """Add a ``parsed_`` column for each cell that the rows already have and that hasn't been parsed yet.
+
+    Calling this before nested rows are exploded parses a parent's cells once, not once per child.
+    """
+    present = raw.columns
+    parsed = {
+        f"parsed_{name}": kind.parse(quoted(source))
+        for name, (source, kind) in cells.items()
+        if kind.parse and source in present and f"parsed_{name}" not in present
+    }
+    return evaluate_once(raw, parsed)
+
+
 def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFrame:
     """Type the cells of raw rows, keeping each row's tenant, file and ``position`` in that file.
 
     No row is dropped. One with a faulty cell is marked ``quarantined`` and lists its ``bad_cells``,
     so a single pass over a feed yields both its good rows and its quarantine.
     """
-    parsed = {f"parsed_{name}": kind.parse(quoted(source)) for name, (source, kind) in cells.items() if kind.parse}
     values, conditions, findings = [], ["false"], ["array()"]
     for name, (source, kind) in cells.items():
         terms = {"raw": quoted(source), "parsed": f"parsed_{name}", "non_space": NON_SPACE}
@@ -61,7 +74,7 @@ def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFra
             finding = f"struct({literal(source)}, {quoted(source)}, '{reason}')"
             findings.append(f"CAST(IF({conditions[-1]}, array({finding}), array()) AS {QUARANTINE['bad_cells']})")
     quarantined = f"ifnull({' OR '.join(conditions)}, false)"
-    return evaluate_once(raw, parsed).selectExpr(
+    return parse_cells(raw, cells).selectExpr(
         *values,
         f"tenant AS {TENANT}",
         "source_file AS _source_file",

@@ -25,35 +25,30 @@ def required_names(feed: str, dialect: JsonDialect) -> list[str]:
 
 
 def movement_entries(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
-    """One row per store-day ``entry`` of the movement documents, numbered from 1 as ``entry_no``."""
+    """One raw row per store-day entry, numbered from 1 as ``entry_no``. A null entry is not ``present``."""
     entries = quoted(dialect.wrappers["movements"].lower())
     exploded = documents.selectExpr("source_file", "tenant", f"posexplode({entries}) AS (entry_index, entry)")
-    return exploded.selectExpr("source_file", "tenant", "entry_index + 1L AS entry_no", "entry")
+    return exploded.selectExpr(
+        "source_file", "tenant", "entry_index + 1L AS entry_no", "entry IS NOT NULL AS present", "entry.*"
+    )
 
 
-def movement_items(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
-    """One raw row per item, with its entry's date and store.
+def movement_items(entries: DataFrame, dialect: JsonDialect) -> DataFrame:
+    """One raw row per item, with the columns of its entry.
 
     An entry without items gives one empty row with ``item_no`` 0, so that the store-day stays visible.
     """
-    entry = {role: f"entry.{quoted(name.lower())}" for role, name in dialect.entries.items()}
-    items = movement_entries(documents, dialect).selectExpr(
-        "source_file",
-        "tenant",
-        "entry_no",
-        entry["date"],
-        entry["store"],
-        f"posexplode_outer({entry['items']}) AS (item_index, item)",
-    )
+    history = quoted(dialect.entries["items"].lower())
+    items = entries.selectExpr(f"* EXCEPT ({history})", f"posexplode_outer({history}) AS (item_index, item)")
     return items.selectExpr("* EXCEPT (item_index, item)", "ifnull(item_index + 1L, 0) AS item_no", "item.*")
 
 
 def entry_contents(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
     """One row per non-null entry with its raw date, store and list of product numbers."""
-    entry = {role: f"entry.{quoted(name.lower())}" for role, name in dialect.entries.items()}
+    entry = {role: quoted(name.lower()) for role, name in dialect.entries.items()}
     return (
         movement_entries(documents, dialect)
-        .where("entry IS NOT NULL")
+        .where("present")
         .selectExpr(
             "source_file AS _source_file",
             f"tenant AS {TENANT}",

@@ -19,9 +19,10 @@ from dayshelf.operators.cells import (
     WHOLE_OR_ZERO,
     Cells,
     CellType,
+    parse_cells,
     type_cells,
 )
-from dayshelf.operators.documents import master_cells, movement_items
+from dayshelf.operators.documents import master_cells, movement_entries, movement_items
 
 # Per feed: output column -> (field of the dialect, type of its cells).
 SALES = {
@@ -99,7 +100,8 @@ def json_movements(documents: DataFrame, dialect: JsonDialect, **extra: tuple[st
     """Items of the nested store-day documents, each carrying a sale and a delivery."""
     names = {**dialect.entries, **dialect.items}
     cells = {column: (names[role].lower(), kind) for column, (role, kind) in (MOVEMENTS | extra).items()}
-    return type_cells(movement_items(documents, dialect), cells, ["entry_no", "item_no"])
+    entries = parse_cells(movement_entries(documents, dialect), cells)
+    return type_cells(movement_items(entries, dialect), cells, ["entry_no", "item_no"])
 
 
 def json_prices(documents: DataFrame, dialect: JsonDialect) -> DataFrame:

@@ -9,7 +9,7 @@ from dayshelf.columns import TENANT
 from dayshelf.operators import merge, quality
 from dayshelf.operators.cells import parse_errors, readable
 from dayshelf.operators.frames import union_all
-from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS
+from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS, pruned
 from dayshelf.plans.loads import FULL_LOAD, Load
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
@@ -18,7 +18,7 @@ from dayshelf.storage import tables, text_logs
 
 def build(run: Run, source: RawSource) -> None:
     """Rebuild the layer from all exports of the source."""
-    source = source.snapshot()
+    source = pruned(source).snapshot()
     run.together(
         partial(take_exports, run, source, FULL_LOAD),
         lambda: record_taken_files(run, source.export_files(), FULL_LOAD),
@@ -53,7 +53,7 @@ def record_taken_files(run: Run, export_files: DataFrame, load: Load) -> None:
 def load_feed(run: Run, source: RawSource, name: str, load: Load = FULL_LOAD) -> DataFrame:
     """Normalise one feed and store its good and its quarantined rows per tenant; returns both."""
     feed = FEEDS[name]
-    raw = source.table(feed.raw_table)
+    raw = pruned(source).table(feed.raw_table)
 
     def store() -> DataFrame:
         typed = feed.typed(raw, run.config)

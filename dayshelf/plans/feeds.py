@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from dayshelf.config import MartConfig
 from dayshelf.operators import normalize
 from dayshelf.operators.cells import CellType
+from dayshelf.sources.raw import RawSource
 
 
 class Feed(NamedTuple):
@@ -40,3 +41,8 @@ DELIVERY_FEEDS = ("deliveries", "movements")
 STORE_FEEDS = ("csv_stores", "json_stores")
 # Store masters hold nothing but text, so none of their cells can be unreadable.
 PARSED_FEEDS = tuple(name for name in FEEDS if name not in STORE_FEEDS)
+
+
+def pruned(source: RawSource, **extra: tuple[str, CellType]) -> RawSource:
+    """The source without the nested fields that neither the normalisers nor ``extra`` read."""
+    return source.only_item_fields({role for role, _ in (normalize.MOVEMENTS | extra).values()})

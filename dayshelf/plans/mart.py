@@ -11,7 +11,7 @@ from dayshelf.config import MartConfig
 from dayshelf.operators import mappings, merge, movements, packs, star
 from dayshelf.operators.cells import CellType, readable
 from dayshelf.operators.monitoring import SalesStages
-from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, STORE_FEEDS
+from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, STORE_FEEDS, pruned
 from dayshelf.plans.progress import LAYERS, require_finished
 from dayshelf.plans.run import utc_now
 from dayshelf.sources.raw import RawSource
@@ -34,7 +34,8 @@ class Mart:
 
     def typed(self, feed: str, **extra: tuple[str, CellType]) -> DataFrame:
         """All rows of a feed, typed, with the unreadable ones marked."""
-        return FEEDS[feed].typed(self.source.table(FEEDS[feed].raw_table), self.config, **extra)
+        raw = pruned(self.source, **extra).table(FEEDS[feed].raw_table)
+        return FEEDS[feed].typed(raw, self.config, **extra)
 
     def feed(self, feed: str, **extra: tuple[str, CellType]) -> DataFrame:
         """The readable rows of a feed."""

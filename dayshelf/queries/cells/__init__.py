@@ -34,8 +34,9 @@ def parse_feed_dates(spark: SparkSession, data_dir: str, config: MartConfig = DE
         feed: source.table(f"csv_{feed}").select(quoted(config.csv.columns(feed)["date"]))
         for feed in ("sales", "deliveries")
     }
-    entries = documents.movement_entries(source.table("json_movements"), config.json).where("entry IS NOT NULL")
-    dates["movements"] = entries.select(f"entry.{quoted(config.json.entries['date'].lower())}")
+    movements = source.only_item_fields(["product"]).table("json_movements")
+    entries = documents.movement_entries(movements, config.json).where("present")
+    dates["movements"] = entries.select(quoted(config.json.entries["date"].lower()))
     cells = union_all(rows.select(F.lit(feed), "*").toDF("feed", "raw_value") for feed, rows in dates.items())
     return _accepted(profiling.parsed_spellings(cells, parse_date, "target_date"), config, "a date is unreadable")
 

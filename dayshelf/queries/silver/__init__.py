@@ -8,6 +8,7 @@ from dayshelf.plans import silver
 from dayshelf.plans.feeds import DELIVERY_FEEDS, SALES_FEEDS
 from dayshelf.queries import open_mart, start_run
 from dayshelf.storage import tables
+from dayshelf.storage.scratch import Scratch
 
 
 def union_product_mappings(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -63,7 +64,9 @@ def silver_daily(
 ) -> DataFrame:
     """Store daily sales and deliveries per store and product, with the sold-out flag and global ids."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return silver.store_daily(run, mart.lines(), mart.source)
+    with Scratch(spark) as scratch:
+        lines = scratch.store(mart.lines().drop("_source_file", "delivery_batch"))
+        return silver.store_daily(run, lines, mart.source)
 
 
 def dense_calendar(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.operators.cells import readable
-from dayshelf.plans.feeds import FEEDS, MOVEMENT_FEEDS, SALES_FEEDS
+from dayshelf.plans.feeds import FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, pruned
 from dayshelf.plans.mart import Mart
 from dayshelf.queries import start_run
 from dayshelf.streaming import dimensions, movements
@@ -57,4 +57,5 @@ def stream_dim_product(
 
 def _streams(mart: Mart, *feeds: str) -> list[DataFrame]:
     """The readable rows of some feeds, as streams."""
-    return [readable(FEEDS[feed].typed(mart.source.stream(FEEDS[feed].raw_table), mart.config)) for feed in feeds]
+    stream = pruned(mart.source).stream
+    return [readable(FEEDS[feed].typed(stream(FEEDS[feed].raw_table), mart.config)) for feed in feeds]

@@ -1,7 +1,7 @@
 """The raw tables that every source provides. Cells are text; typing them is the bronze layer's work."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -119,6 +119,11 @@ class RawSource(ABC):
         """This source with only some of the files that :meth:`export_files` lists."""
         return replace(self, files=files)
 
+    def only_item_fields(self, roles: Collection[str]) -> Self:
+        """This source with only some fields of the movement items. Spark doesn't prune through two nested lists."""
+        items = {role: name for role, name in self.config.json.items.items() if role in roles}
+        return replace(self, config=replace(self.config, json=replace(self.config.json, items=items)))
+
     def _chosen_files(self, table: str) -> DataFrame:
         return self.files.where(f"raw_table = '{table}'").select("source_file")
 

@@ -30,11 +30,12 @@ def plan_of(rows):
 
 
 def test_the_fact_scans_and_parses_each_feed_once_and_shuffles_three_times(spark, sample_dir):
-    plan = plan_of(open_mart(spark, sample_dir, DEFAULTS).fact_days)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(open_mart(spark, sample_dir, DEFAULTS).fact_days)
     assert plan.count("FileScan") == 6
     assert plan.count("$1$6-$2$5-$3$4") == 3
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*(target_date|id_store)", plan)) == 3
-    assert "vk_betrag" not in plan
+    assert "vk_betrag" not in plan and "liefernummer:" in plan and "kundenbestellmenge" not in plan
 
 
 @pytest.mark.parametrize(
