@@ -95,10 +95,16 @@ def _member(value: str, name: str) -> str:
 
 
 def _member_values(value: str) -> str:
-    """The values of an object in document order, taking the last of a repeated name."""
+    """The values of an object in document order. A repeated name has its last value in its first place.
+
+    One sort brings equal names together, so the work doesn't grow with the square of the number of fields.
+    """
+    firsts = "filter(sorted, (member, at) -> member.name IS DISTINCT FROM get(sorted, at - 1).name)"
+    lasts = "filter(sorted, (member, at) -> member.name IS DISTINCT FROM get(sorted, at + 1).name)"
+    places = f"sort_array(zip_with({firsts}, {lasts}, (head, tail) -> array(head.place, tail.place)))"
     return let(
-        "transform(array_distinct(names), name -> element_at(contents, -int(array_position(reverse(names), name))))",
+        f"transform({places}, pair -> contents[pair[1]])",
         members=_from_json(value, "map<string,string>"),
-        names="map_keys(members)",
+        sorted="sort_array(transform(map_keys(members), (key, index) -> struct(key AS name, index AS place)))",
         contents="map_values(members)",
     )

@@ -1,6 +1,7 @@
 """Finding records in JSON documents of any envelope. The broken documents are made up for the tests."""
 
 import json
+import time
 from decimal import Decimal
 
 from dayshelf.config import configure
@@ -61,6 +62,17 @@ def test_the_last_of_repeated_names_counts(spark, staged):
     assert numbers_found(spark, staged, "products", bodies) == [["1"], [None], ["1"]]
 
 
+def test_an_envelope_with_very_many_fields_takes_seconds(spark, staged):
+    def field(name, number):
+        return json.dumps({name: {K: [price(number)]}})[1:-1]
+
+    others = (f'"field {index}": {index}' for index in range(100_000))
+    body = "{" + ", ".join([field("z", 9), field("m", 2), *others, field("z", 1), field("a", 3)]) + "}"
+    started = time.monotonic()
+    assert numbers_found(spark, staged, "prices", [body]) == [["1", "2", "3"]]
+    assert time.monotonic() - started < 60
+
+
 def test_values_keep_their_text(spark, staged):
     texts = {
         "17": "17",
