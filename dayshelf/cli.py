@@ -1,9 +1,11 @@
-"""The command line: refresh, resume or update a warehouse, or run one query."""
+"""The command line: refresh, resume, feed or update a warehouse, or run one query."""
 
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,8 @@ from dayshelf.plans.refresh import refresh, resume
 from dayshelf.queries import start_run
 from dayshelf.queries.catalog import all_queries
 from dayshelf.session import build_session
+from dayshelf.sources.raw import CSV_TABLES, JSON_TABLES
+from dayshelf.streaming.ingest import ingest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,20 +39,35 @@ def main(argv: Sequence[str] | None = None) -> None:
         refresh(run, mart.source, arguments.layer, arguments.tenant)
     elif arguments.command == "resume":
         resume(run, mart.source)
+    elif arguments.command == "ingest":
+        ingest(run, mart.source, arguments.table)
     else:
         refresh_incrementally(run, mart.source)
 
 
 def _run_query(spark: SparkSession, config: MartConfig, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
-    stores = "out_dir" in inspect.signature(query).parameters
-    result = query(spark, arguments.raw, config, **({"out_dir": arguments.warehouse} if stores else {}))
+    accepted, given = inspect.signature(query).parameters, dict(arguments.set)
+    if unknown := sorted(set(given) - set(list(accepted)[3:])):
+        raise SystemExit(f"{arguments.name} has no parameter {unknown[0]!r}")
+    if "out_dir" in accepted:
+        given.setdefault("out_dir", arguments.warehouse)
+    result = query(spark, arguments.raw, config, **given)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show()
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    """``name=value`` with the value in TOML, such as ``store=100190002``, ``products=[7, 8]`` or ``cutoff=2025-02-01``."""
+    try:
+        ((name, value),) = tomllib.loads(text).items()
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not one NAME=VALUE with a TOML value") from error
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dayshelf", description="Build and query the daily store and product mart.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -65,8 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--tenant", help="read and replace only this tenant")
     command("resume", "finish a refresh that was stopped")
     command("update", "take only the exports that are new")
+    stream = command("ingest", "stream the new exports of one kind into bronze, for the next update to publish")
+    stream.add_argument("table", choices=[*CSV_TABLES, *JSON_TABLES])
     query = command("query", "run one query and show or save its result", needs_warehouse=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")
     query.add_argument("--save", help="new folder that the result is written to as Parquet")
+    query.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
     commands.add_parser("list", help="print the names and purposes of the queries")
     return parser

@@ -1,5 +1,7 @@
 """Settings of a mart: its tenants, the two export dialects and the quality rules."""
 
+import codecs
+import re
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass, replace
@@ -10,6 +12,12 @@ from typing import Any
 DIALECTS = ("csv", "json")
 RAW_LAYOUTS = ("landing", "staged")
 MOVEMENT_RULES = ("no_date", "date_out_of_range", "no_store", "no_product", "negative_qty")
+USUAL_DATE_FORM = "d.m.y"
+USUAL_LOOKUP_FILES = {
+    "product_map": "mappings/product*.parquet",
+    "store_map": "mappings/store*.parquet",
+    "pack_rules": "mappings/packs*.parquet",
+}
 
 
 def _require_known(what: str, given: Iterable[str], known: Sequence[str]) -> None:
@@ -28,8 +36,6 @@ class CsvDialect:
     separator: str = ";"
     encoding: str = "cp1250"
     suffix: str = ".csv"
-    # The most columns that a file may have. If this isn't set, the files are searched for their widest header.
-    max_columns: int | None = None
 
     # Header names as the tenants' ERP system writes them, in their usual order.
     sales: Mapping[str, str] = _names(
@@ -52,6 +58,10 @@ class CsvDialect:
         """Header name of each field of a feed."""
         return getattr(self, feed)
 
+    def required(self, feed: str) -> list[str]:
+        """The header names that every file of a feed must have: all but the amount paid."""
+        return [header for role, header in self.headers(feed).items() if role != "amount"]
+
     def columns(self, feed: str) -> dict[str, str]:
         """Raw table column of each field of a feed."""
         return {
@@ -87,6 +97,8 @@ class JsonDialect:
         group="Artikelgruppe",
         moq="BestellMindestEinheit",
         shelf_life="ArtikelHaltbarTage",
+        unit="ArtikelMasseinheit",
+        moq_unit="BestellMindestMasseinheit",
     )
     stores: Mapping[str, str] = _names(store="FilialNummer", name="FilialName", address="FilialAnschrift")
 
@@ -94,6 +106,53 @@ class JsonDialect:
         """Name of each field of a master feed's records."""
         return getattr(self, feed)
 
+    def required_in_movements(self) -> list[str]:
+        """The fields that a movement document with items must name."""
+        in_items = (self.items[role] for role in ("product", "sold", "delivered"))
+        return [self.entries["date"], self.entries["store"], *in_items]
+
+
+@dataclass(frozen=True)
+class FeedFiles:
+    """How one tenant's exports of one feed depart from the usual.
+
+    ``folder`` lies under the tenant's folder. ``date_form`` gives the order of day, month and year and the mark
+    between them, such as ``m/d/y``; ISO dates are always understood.
+    """
+
+    folder: str | None = None
+    separator: str | None = None
+    encoding: str | None = None
+    date_form: str = USUAL_DATE_FORM
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w([^\w\s])\w\1\w", self.date_form) or sorted(self.date_form[::2]) != ["d", "m", "y"]:
+            raise ValueError(f"unknown date form {self.date_form!r}; write d, m and y with one mark between them")
+
+    @property
+    def codec(self) -> str:
+        """The encoding for Python, which for UTF-8 also skips a byte order mark."""
+        return "utf-8-sig" if codecs.lookup(self.encoding).name == "utf-8" else self.encoding
+
+
+@dataclass(frozen=True)
+class TenantFiles:
+    """Where one tenant's files lie and how they are written.
+
+    A lookup is a list of paths under the tenant's folder, whose file names may have wildcards. Each must match a
+    file; an empty list says that the tenant has no such lookup.
+    """
+
+    sales: FeedFiles = FeedFiles()
+    deliveries: FeedFiles = FeedFiles()
+    movements: FeedFiles = FeedFiles()
+    products: FeedFiles = FeedFiles()
+    prices: FeedFiles = FeedFiles()
+    stores: FeedFiles = FeedFiles()
+    product_map: Sequence[str] | str | None = None
+    store_map: Sequence[str] | str | None = None
+    pack_rules: Sequence[str] | str | None = None
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -126,12 +185,14 @@ class MartConfig:
 
     ``tenants`` maps each tenant to its dialect; left empty, every tenant found is taken. ``raw_layout``
     says whether the raw input is export files in ``landing`` folders or ``staged`` Parquet tables.
+    ``landing`` describes the tenants whose files depart from the usual places and formats.
     If ``report_from`` names a built warehouse, reports read its tables instead of deriving them anew.
     """
 
     tenants: Mapping[str, str] = field(default_factory=dict)
     raw_layout: str = "staged"
     report_from: str | None = None
+    landing: Mapping[str, TenantFiles] = field(default_factory=dict)
     csv: CsvDialect = field(default_factory=CsvDialect)
     json: JsonDialect = field(default_factory=JsonDialect)
     quality: QualityRules = field(default_factory=QualityRules)
@@ -141,6 +202,27 @@ class MartConfig:
         _require_known("dialect", self.tenants.values(), DIALECTS)
         _require_known("raw layout", [self.raw_layout], RAW_LAYOUTS)
 
+    def feed_files(self, tenant: str, feed: str) -> FeedFiles:
+        """What is set for one tenant's feed."""
+        return getattr(self.landing.get(tenant, TenantFiles()), feed)
+
+    def file_format(self, tenant: str, feed: str, dialect: str) -> FeedFiles:
+        """:meth:`feed_files`, with the dialect's separator and encoding where none is set."""
+        own, usual_encoding = self.feed_files(tenant, feed), self.csv.encoding if dialect == "csv" else "utf-8"
+        return replace(own, separator=own.separator or self.csv.separator, encoding=own.encoding or usual_encoding)
+
+    def date_forms(self, feed: str) -> dict[str, str]:
+        """The tenants that write a feed's dates in an unusual form, with that form."""
+        forms = {tenant: self.feed_files(tenant, feed).date_form for tenant in self.landing}
+        return {tenant: form for tenant, form in forms.items() if form != USUAL_DATE_FORM}
+
+    def lookup_patterns(self, tenant: str, lookup: str) -> tuple[Sequence[str], bool]:
+        """The paths of a tenant's lookup, and whether they must exist. Unless configured, pack rules need not."""
+        own = getattr(self.landing.get(tenant, TenantFiles()), lookup)
+        if own is None:
+            return [USUAL_LOOKUP_FILES[lookup]], lookup != "pack_rules"
+        return [own] if isinstance(own, str) else own, True
+
 
 DEFAULTS = MartConfig()
 
@@ -153,7 +235,8 @@ def load_config(path: str) -> MartConfig:
 
 def configure(**overrides: Any) -> MartConfig:
     """Return the defaults with nested overrides, e.g. ``configure(quality={"strict": True})``."""
-    return _overlay(DEFAULTS, overrides)
+    landing = {tenant: _overlay(TenantFiles(), own) for tenant, own in overrides.get("landing", {}).items()}
+    return _overlay(DEFAULTS, overrides | {"landing": landing})
 
 
 def _overlay(current: Any, override: Any) -> Any:

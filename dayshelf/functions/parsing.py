@@ -4,22 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dayshelf.columns import QUANTITY
+from dayshelf.config import USUAL_DATE_FORM
 from dayshelf.functions.text import first_group, has_content, whole_cell
 
 _YEAR = r"((?!0000)\d{4})"
 _ISO = rf"{_YEAR}-(\d\d)-(\d\d)"
-_DAY_FIRST = rf"(\d\d?)\.(\d\d?)\.{_YEAR}"
 _TIME_SUFFIX = r"(?:[ T]\d\d:\d\d(?::\d\d)?)?"
-_DATE = whole_cell(f"(?:{_ISO}|{_DAY_FIRST}){_TIME_SUFFIX}")
 
 _NUMBER = whole_cell(r"([+-]?\d{1,8}(?:[.,]\d++)?)")
 _CLOCK = whole_cell(r"((?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)")
 
 
-def parse_date(text: Column | str) -> Column:
-    """Read ``2024-11-04`` or ``4.11.2024`` as a calendar day, dropping a trailing time."""
+def parse_date(text: Column | str, form: str = USUAL_DATE_FORM) -> Column:
+    """Read ``2024-11-04`` or a date in the given form, such as ``4.11.2024``, as a day, dropping a trailing time."""
+    order, mark = form[::2], form[1]
+    local = f"\\{mark}".join(_YEAR if part == "y" else r"(\d\d?)" for part in order)
+    either = whole_cell(f"(?:{_ISO}|{local}){_TIME_SUFFIX}")
     # Groups of the layout that didn't match are empty; any other text becomes "--", which is no date.
-    return F.try_to_date(F.regexp_replace(text, rf"(?s){_DATE}|.+", "$1$6-$2$5-$3$4"))
+    as_iso = "-".join(f"${group}${4 + order.index(part)}" for group, part in enumerate("ymd", 1))
+    return F.try_to_date(F.regexp_replace(text, rf"(?s){either}|.+", as_iso))
 
 
 def parse_number(text: Column | str) -> Column:

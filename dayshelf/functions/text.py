@@ -32,6 +32,11 @@ def strip(text: Column | str) -> Column:
     return F.regexp_extract(text, _STRIPPED, 1)
 
 
+def strip_to_null(text: Column | str) -> Column:
+    """:func:`strip`, but null for a blank cell."""
+    return first_group(text, _STRIPPED)
+
+
 def canonical_key(text: Column | str) -> Column:
     """One key for every spelling of a store or product number; null if blank.
 

@@ -1,4 +1,4 @@
-"""Turning sparse daily series into gap-free ones."""
+"""The months that daily tables are kept in, and turning sparse daily series into gap-free ones."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def month_of(day: str) -> str:
+    """SQL for the first day of a date's month. Null and absurd dates fall in the first or last of 600 months."""
+    return f"trunc(least(greatest({day}, DATE '2000-01-01'), DATE '2049-12-31'), 'month')"
+
+
 def fill_calendar(days: DataFrame, series: Sequence[str], on_added_days: Mapping[str, str]) -> DataFrame:
     """Give each series every day between its own first and last ``target_date``.
 

@@ -1,16 +1,17 @@
 """Typing raw text cells, and separating the rows that can't be read."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dayshelf.columns import TENANT
 from dayshelf.functions.parsing import parse_clock, parse_date, parse_number
 from dayshelf.functions.sql_text import literal, quoted
-from dayshelf.functions.text import NON_SPACE, canonical_key
+from dayshelf.functions.text import NON_SPACE, canonical_key, strip_to_null
 from dayshelf.operators.frames import evaluate_once
-from dayshelf.schemas import QUARANTINE
+from dayshelf.schemas import FILE_FAULTS, FILE_FINDINGS, QUARANTINE
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,11 @@ _UNREADABLE = "{parsed} IS NULL AND {raw} RLIKE r'{non_space}'"
 _BAD_DATE = ("bad_date", _UNREADABLE)
 _BAD_NUMBER = ("bad_number", _UNREADABLE)
 _NOT_WHOLE = ("not_whole", "{parsed} != int({parsed})")
+_OF_WHOLE_FILE = "reason IN ('unreadable', 'missing_field')"
 
 TEXT = CellType(value="{raw}")
 TEXT_OR_EMPTY = CellType(value="ifnull({raw}, '')")
+STRIPPED = CellType(strip_to_null)
 KEY = CellType(canonical_key)
 DATE = CellType(parse_date, faults=(_BAD_DATE,))
 NUMBER = CellType(parse_number, faults=(_BAD_NUMBER,))
@@ -45,6 +48,19 @@ Cells = Mapping[str, tuple[str, CellType]]
 """For each output column, the raw column that it is read from and its type."""
 
 
+def date_by_tenant(forms: Mapping[str, str]) -> CellType:
+    """:data:`DATE` for raw rows of which some tenants write their dates in a form of their own."""
+
+    def parse(cell: str) -> Column:
+        parsed = parse_date(cell)
+        for form in sorted(set(forms.values())):
+            tenants = [tenant for tenant, own in forms.items() if own == form]
+            parsed = F.when(F.col("tenant").isin(tenants), parse_date(cell, form)).otherwise(parsed)
+        return parsed
+
+    return replace(DATE, parse=parse)
+
+
 def parse_cells(raw: DataFrame, cells: Cells) -> DataFrame:
     """Add a ``parsed_`` column for each cell that the rows already have and that hasn't been parsed yet.
 
@@ -63,7 +79,8 @@ def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFra
     """Type the cells of raw rows, keeping each row's tenant, file and ``position`` in that file.
 
     No row is dropped. One with a faulty cell is marked ``quarantined`` and lists its ``bad_cells``,
-    so a single pass over a feed yields both its good rows and its quarantine.
+    so a single pass over a feed yields both its good rows and its quarantine. A row that reports
+    the faults of a whole file is quarantined too, at position 0.
     """
     values, conditions, findings = [], ["false"], ["array()"]
     for name, (source, kind) in cells.items():
@@ -74,12 +91,16 @@ def type_cells(raw: DataFrame, cells: Cells, position: Sequence[str]) -> DataFra
             finding = f"struct({literal(source)}, {quoted(source)}, '{reason}')"
             findings.append(f"CAST(IF({conditions[-1]}, array({finding}), array()) AS {QUARANTINE['bad_cells']})")
     quarantined = f"ifnull({' OR '.join(conditions)}, false)"
+    bad_cells = f"CAST(IF({quarantined}, concat({', '.join(findings)}), NULL) AS {QUARANTINE['bad_cells']})"
+    if FILE_FAULTS in raw.columns:
+        position = [f"IF({FILE_FAULTS} IS NULL, {name}, 0) AS {name}" for name in position]
+        quarantined, bad_cells = f"{FILE_FAULTS} IS NOT NULL OR {quarantined}", f"ifnull({FILE_FAULTS}, {bad_cells})"
     return parse_cells(raw, cells).selectExpr(
         *values,
         f"tenant AS {TENANT}",
         "source_file AS _source_file",
         *position,
-        f"CAST(IF({quarantined}, concat({', '.join(findings)}), NULL) AS {QUARANTINE['bad_cells']}) AS bad_cells",
+        f"{bad_cells} AS bad_cells",
         f"{quarantined} AS quarantined",
     )
 
@@ -98,6 +119,16 @@ def row_position(typed: DataFrame) -> list[str]:
 
 def parse_errors(typed: DataFrame, feed: str) -> DataFrame:
     """One row per faulty cell, with its place, its text and the reason."""
+    return _faults(typed, feed).where(f"NOT {_OF_WHOLE_FILE}")
+
+
+def file_faults(typed: DataFrame, feed: str) -> DataFrame:
+    """One row for each file that is ``unreadable``, and one for each ``missing_field`` of a file."""
+    faults = _faults(typed, feed).where(_OF_WHOLE_FILE)
+    return faults.withColumnRenamed("raw_value", "detail").select(*FILE_FINDINGS)
+
+
+def _faults(typed: DataFrame, feed: str) -> DataFrame:
     return typed.where("quarantined").selectExpr(
         f"'{feed}' AS feed", TENANT, "_source_file", *row_position(typed), "inline(bad_cells)"
     )

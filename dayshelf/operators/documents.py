@@ -10,6 +10,7 @@ from dayshelf.config import JsonDialect
 from dayshelf.functions.envelopes import field_names, plain_text, record_values, unwrap_records
 from dayshelf.functions.sql_text import quoted
 from dayshelf.operators.frames import evaluate_once, union_all
+from dayshelf.schemas import FILE_FAULTS
 
 # The fields that a master feed can't do without, starting with its number.
 REQUIRED_FIELDS = {
@@ -27,10 +28,9 @@ def required_names(feed: str, dialect: JsonDialect) -> list[str]:
 def movement_entries(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
     """One raw row per store-day entry, numbered from 1 as ``entry_no``. A null entry is not ``present``."""
     entries = quoted(dialect.wrappers["movements"].lower())
-    exploded = documents.selectExpr("source_file", "tenant", f"posexplode({entries}) AS (entry_index, entry)")
-    return exploded.selectExpr(
-        "source_file", "tenant", "entry_index + 1L AS entry_no", "entry IS NOT NULL AS present", "entry.*"
-    )
+    origin = _origin(documents)
+    exploded = documents.selectExpr(*origin, f"posexplode({entries}) AS (entry_index, entry)")
+    return exploded.selectExpr(*origin, "entry_index + 1L AS entry_no", "entry IS NOT NULL AS present", "entry.*")
 
 
 def movement_items(entries: DataFrame, dialect: JsonDialect) -> DataFrame:
@@ -60,26 +60,30 @@ def entry_contents(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
     )
 
 
-def master_records(documents: DataFrame, feed: str, dialect: JsonDialect, keep_empty: bool = False) -> DataFrame:
+def master_records(documents: DataFrame, feed: str, dialect: JsonDialect) -> DataFrame:
     """One row per ``record`` of a master feed, numbered from 1 within its file as ``record_no``.
 
-    With ``keep_empty``, a file without records gives one row with a null record.
+    A file without records gives one row with a null record. Given its own result, it returns that as it is, so a
+    job that needs the records twice can unwrap them once.
     """
+    if "record" in documents.columns:
+        return documents
     # Only price lists are known to repeat their wrapper; in other feeds any lone object is a record.
     identifying = required_names(feed, dialect) if feed == "prices" else ()
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = explode(unwrap_records("body", dialect.wrappers[feed], identifying)).alias("record_index", "record")
+    records = F.posexplode_outer(unwrap_records("body", dialect.wrappers[feed], identifying))
     return (
         documents.where(f"feed = '{feed}'")
-        .select("*", records)
-        .selectExpr("source_file", "tenant", "feed", "record_index + 1L AS record_no", "record")
+        .select("*", records.alias("record_index", "record"))
+        .selectExpr(*_origin(documents), "feed", "record_index + 1L AS record_no", "record")
     )
 
 
 def master_cells(documents: DataFrame, feed: str, dialect: JsonDialect, names: Sequence[str]) -> DataFrame:
-    """:func:`master_records` with one text column for each named field."""
-    records = evaluate_once(master_records(documents, feed, dialect), {"marked": record_values("record", names)})
-    return records.withColumns({name: plain_text(f"marked.{quoted(name)}") for name in names})
+    """The records of :func:`master_records`, with one text column for each named field."""
+    records = master_records(documents, feed, dialect)
+    records = records.dropna("all", subset=[name for name in ("record", FILE_FAULTS) if name in records.columns])
+    marked = evaluate_once(records, {"marked": record_values("record", names)})
+    return marked.withColumns({name: plain_text(f"marked.{quoted(name)}") for name in names})
 
 
 def record_catalog(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
@@ -101,3 +105,7 @@ def record_catalog(documents: DataFrame, dialect: JsonDialect) -> DataFrame:
         )
 
     return union_all(map(of_feed, REQUIRED_FIELDS))
+
+
+def _origin(documents: DataFrame) -> list[str]:
+    return [name for name in ("source_file", "tenant", FILE_FAULTS) if name in documents.columns]

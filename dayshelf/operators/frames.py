@@ -49,8 +49,20 @@ def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str])
 
     Both sides grow with the data, and their small files hide how many rows they hold, so nothing is broadcast.
     """
-    equal = F.expr(" AND ".join(f"mine.{name} <=> theirs.{name}" for name in columns))
-    return rows.alias("mine").join(others.hint("merge").alias("theirs"), equal, "left_anti")
+    return _matched(rows, others, columns, "left_anti")
+
+
+def with_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that :func:`without_matches` leaves out."""
+    return _matched(rows, others, columns, "left_semi")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that were ``inserted``, ``updated`` or ``deleted``, the last as they were, with that ``change_kind``."""
+    both = before.selectExpr(*keys, "struct(*) AS old").join(after.selectExpr(*keys, "struct(*) AS new"), keys, "full")
+    kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_kind"
+    changed = both.where("old IS DISTINCT FROM new").selectExpr("ifnull(new, old) AS row", kind)
+    return changed.select("row.*", "change_kind")
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -76,3 +88,8 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def stamp_lineage(rows: DataFrame, keys: Sequence[str], run_time: datetime) -> DataFrame:
     """Add the run's time as ``_ingest_ts`` and a hash of the key columns as ``_row_hash``."""
     return rows.withColumns({"_ingest_ts": F.lit(run_time.isoformat()).cast("timestamp"), "_row_hash": key_hash(keys)})
+
+
+def _matched(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    equal = F.expr(" AND ".join(f"mine.{name} <=> theirs.{name}" for name in columns))
+    return rows.alias("mine").join(others.hint("merge").alias("theirs"), equal, how)

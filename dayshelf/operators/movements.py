@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, STORE_KEY, TENANT
+from dayshelf.columns import PRODUCT_KEY, QUANTITY, SERIES, SERIES_DAY, TENANT
 from dayshelf.config import QualityRules
 from dayshelf.functions.quantities import to_units, total, total_of_units
 from dayshelf.functions.sql_text import named
@@ -72,13 +72,13 @@ def daily_deliveries(lines: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def daily_ledger(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def daily_ledger(lines: DataFrame, rules: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Sum sales and deliveries per series and day in a single aggregation, converting packs on the way.
 
     A line that delivers packs is posted twice: as selling units under the packs' content, and as
     ``pack_qty`` under the pack itself. Only one rule applies to a line. ``moved`` is false for a day
     that has nothing but ``pack_qty``; ``returned_qty`` is the part of ``sales_qty`` that negative
-    lines took off.
+    lines took off. Lines given as ``sales`` count only with what they sold, and bypass the join with the rules.
     """
     postings = lines.join(rules, PRODUCT_KEY, "left").selectExpr(
         "*", "explode(IF(factor IS NULL OR delivery_qty IS NULL, array(false), array(false, true))) AS unpacking"
@@ -93,6 +93,9 @@ def daily_ledger(lines: DataFrame, rules: DataFrame) -> DataFrame:
         f"IF(unpacking, {to_units(_UNPACKED)}, NULL) AS unpacked",
         f"IF(unpacking OR factor IS NULL, NULL, {to_units('delivery_qty')}) AS packs",
     )
+    if sales is not None:
+        sold = sales.selectExpr(*SERIES_DAY, f"{to_units('sales_qty')} AS sold")
+        in_units = in_units.unionByName(sold, allowMissingColumns=True)
     totals = named(
         sales_qty=total_of_units("ifnull(sold, 0)"),
         delivery_qty=total_of_units("coalesce(loose, unpacked, 0)"),
@@ -104,15 +107,9 @@ def daily_ledger(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return in_units.groupBy(*SERIES_DAY).agg(*totals)
 
 
-def daily_movements(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def daily_movements(lines: DataFrame, rules: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """The days of :func:`daily_ledger` on which a series sold or received selling units."""
-    return daily_ledger(lines, rules).where("moved").drop("moved", "pack_qty")
-
-
-def touched_series(arrived: DataFrame, rules: DataFrame) -> DataFrame:
-    """The series that some lines bear on: their own and, for a pack, that of its content."""
-    own = arrived.select(*SERIES).distinct().join(rules, PRODUCT_KEY, "left")
-    return own.selectExpr(*STORE_KEY, "explode(array_compact(array(number_product, content))) AS number_product")
+    return daily_ledger(lines, rules, sales).where("moved").drop("moved", "pack_qty")
 
 
 def silver_daily(

@@ -1,7 +1,7 @@
 """One normaliser per feed: from a dialect's raw cells to typed bronze rows with common names.
 
 Each returns all rows of its feed, the unreadable ones marked (see :func:`cells.type_cells`).
-``extra`` asks for further fields that bronze doesn't keep.
+``extra`` asks for further fields that bronze doesn't keep, or for another type of one that it does.
 """
 
 from pyspark.sql import DataFrame
@@ -81,9 +81,9 @@ def csv_sales(lines: DataFrame, dialect: CsvDialect, **extra: tuple[str, CellTyp
     return _csv_feed(lines, "sales", dialect, SALES | extra)
 
 
-def csv_deliveries(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+def csv_deliveries(lines: DataFrame, dialect: CsvDialect, **extra: tuple[str, CellType]) -> DataFrame:
     """Delivery lines, with packs not yet converted to selling units."""
-    return _csv_feed(lines, "deliveries", dialect, DELIVERIES)
+    return _csv_feed(lines, "deliveries", dialect, DELIVERIES | extra)
 
 
 def csv_products(lines: DataFrame, dialect: CsvDialect) -> DataFrame:

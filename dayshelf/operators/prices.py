@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayshelf import schemas
-from dayshelf.columns import PAIR, PRODUCT_KEY, SERIES, SERIES_DAY
+from dayshelf.columns import PRODUCT_KEY, SERIES, SERIES_DAY
 from dayshelf.functions.quantities import total
 from dayshelf.functions.sql_text import named
 from dayshelf.operators.calendar import fill_calendar
@@ -22,10 +22,10 @@ def price_notices(listing: DataFrame, product_ids: DataFrame, *feeds: DataFrame)
     return notices.groupBy("id_product", "price_date").agg(F.max_by("price", "seen_at").alias("price"))
 
 
-def price_as_of_day(fact: DataFrame, notices: DataFrame) -> DataFrame:
+def price_as_of_day(spans: DataFrame, notices: DataFrame) -> DataFrame:
     """For each fact row, the product's latest notice up to that day, or else its earliest one.
 
-    The fact has no gaps, so a pair is just a span of days. Spans are intersected with the periods in
+    The fact has no gaps, so ``spans`` of days stand for it. Spans are intersected with the periods in
     which each notice holds and only then expanded; no fact row is compared with several notices.
     """
     in_order = Window.partitionBy("id_product").orderBy("price_date")
@@ -35,7 +35,6 @@ def price_as_of_day(fact: DataFrame, notices: DataFrame) -> DataFrame:
             "valid_to": F.date_sub(F.lead("price_date").over(in_order), 1),
         }
     )
-    spans = fact.groupBy(*PAIR).agg(F.min("target_date").alias("first_day"), F.max("target_date").alias("last_day"))
     return (
         splittable_join(spans, periods, ["id_product"], "left")
         .selectExpr("*", "greatest(first_day, valid_from) AS starts", "least(last_day, valid_to) AS ends")

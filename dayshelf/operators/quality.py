@@ -69,7 +69,7 @@ def required_field_coverage(documents: DataFrame, feed: str, dialect: JsonDialec
 
     A field that is named with a null value counts as carried. The check passes if any record has it.
     """
-    records = master_records(documents, feed, dialect, keep_empty=True).withColumn("names", field_names("record"))
+    records = master_records(documents, feed, dialect).withColumn("names", field_names("record"))
     per_file = (
         records.withColumn("field_name", F.explode(F.lit(required_names(feed, dialect))))
         .groupBy(F.col("tenant").alias(TENANT), "feed", "field_name", "source_file")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayshelf.columns import PAIR, PUBLISHED_TOTAL, TENANT, TOTAL
+from dayshelf.columns import PAIR, PRODUCT_KEY, PUBLISHED_TOTAL, TENANT, TOTAL
 from dayshelf.functions.sql_text import named
 from dayshelf.functions.text import tenant_of
+from dayshelf.operators.frames import keep_last
 from dayshelf.storage.scratch import checkpoint
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -84,6 +85,16 @@ def top_products(fact: DataFrame, products: DataFrame, count: int) -> DataFrame:
     )
 
 
+def product_units(records: DataFrame, product_ids: DataFrame, view: DataFrame) -> DataFrame:
+    """The units in each mapped product's last master record, beside its days with sales and with fractional sales."""
+    described, input_order = ["id_product", "unit", "moq", "moq_unit"], ["_source_file", "record_no"]
+    mapped = records.join(product_ids, PRODUCT_KEY).select(*described, *input_order)
+    counts = {"selling_days": "count(*)", "fractional_days": "count_if(sales_qty % 1 != 0)"}
+    days = view.where("sales_qty > 0").groupBy("id_product").agg(*named(**counts))
+    latest = keep_last(mapped, ["id_product"], input_order).select(*described)
+    return latest.join(days, "id_product", "left").fillna(0, list(counts))
+
+
 def weekday_quantiles(view: DataFrame) -> DataFrame:
     """Usual and peak daily sales per product and weekday, across stores, on days that weren't sold out."""
     return (

@@ -39,10 +39,21 @@ def pack_days(pack_lines: DataFrame) -> DataFrame:
     return _as_pack_rows(pack_lines.groupBy(*PAIR_DAY).agg(*named(delivery_qty=total("delivery_qty"))))
 
 
-def fact_days(silver_daily: DataFrame, pack_lines: DataFrame) -> DataFrame:
-    """The fact without its price, from the mapped silver rows and the packs' own deliveries."""
+def fact_days(silver_daily: DataFrame, pack_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact, from the mapped silver rows and the packs' own deliveries.
+
+    The price is attached before the calendar, which carries it forward, so the gap-free rows meet no join.
+    """
     mapped = silver_daily.where(HAS_BOTH_IDS).selectExpr(*schemas.PAIR_MOVEMENTS)
-    return _merged_and_gap_free(mapped.unionByName(pack_lines).repartition(*PAIR))
+    return _merged_and_gap_free(with_price(mapped.unionByName(pack_lines), products).repartition(*PAIR))
+
+
+def continued_fact(silver_daily: DataFrame, pack_lines: DataFrame, products: DataFrame, ends: DataFrame) -> DataFrame:
+    """The fact rows after ``ends``, the last ``target_date`` that stays of each pair, from the movements after it."""
+    anchors = _as_pack_rows(ends.withColumn("delivery_qty", F.lit(0)))
+    rows = fact_days(silver_daily, pack_lines.unionByName(anchors), products)
+    with_ends = rows.join(ends.withColumnRenamed("target_date", "end"), PAIR, "left")
+    return with_ends.where("target_date IS DISTINCT FROM end").selectExpr(*schemas.FACT)
 
 
 def fact_days_from_ledger(ledger: DataFrame) -> DataFrame:
@@ -50,6 +61,7 @@ def fact_days_from_ledger(ledger: DataFrame) -> DataFrame:
 
     Every series lies within one pair of ids, so one shuffle by pair serves the sold-out flag, the
     merging of series and the calendar. Days with only pack quantities are kept apart while flagging.
+    The rows have a price if the ledger has one.
     """
     mapped = ledger.where(HAS_BOTH_IDS).repartition(*PAIR)
     flagged = flag_stockouts(mapped, [*PAIR, "number_store", "number_product", "moved"])
@@ -69,11 +81,20 @@ def ml_view(fact: DataFrame) -> DataFrame:
     return fact.selectExpr(*schemas.ML_VIEW)
 
 
-def app_view(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The view for the app: every fact row with the current price and details of its product, and of its store."""
+def pair_spans(days: DataFrame) -> DataFrame:
+    """The ``first_day`` and ``last_day`` of each mapped store and product."""
+    bounds = named(first_day="min(target_date)", last_day="max(target_date)")
+    return days.where(HAS_BOTH_IDS).groupBy(*PAIR).agg(*bounds)
+
+
+def app_view(fact: DataFrame, spans: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The view for the app: every fact row with the current price and details of its product, and of its store.
+
+    The dimensions are joined to the :func:`pair_spans`, so the fact meets only one join, by a key that is never hot.
+    """
     details = products.selectExpr("id_product", "price_current AS price", "product_name", "number_product", "moq")
-    joined = fact.drop("price").join(details, "id_product", "left").join(stores, "id_store", "left")
-    return joined.selectExpr(*schemas.APP_VIEW)
+    pairs = spans.select(*PAIR).join(details, "id_product", "left").join(stores, "id_store", "left")
+    return fact.drop("price").join(pairs, PAIR, "left").selectExpr(*schemas.APP_VIEW)
 
 
 def _latest_versions(versions: DataFrame, key: str, columns: Columns) -> DataFrame:
@@ -89,5 +110,6 @@ def _as_pack_rows(packs: DataFrame) -> DataFrame:
 
 def _merged_and_gap_free(rows: DataFrame) -> DataFrame:
     sums = {name: total(name, PUBLISHED) for name in schemas.MEASURES}
-    merged = rows.groupBy("id_product", "id_store", "target_date").agg(*named(**sums, stockout="bool_or(stockout)"))
+    others = {"stockout": "bool_or(stockout)"} | ({"price": "max(price)"} if "price" in rows.columns else {})
+    merged = rows.groupBy("id_product", "id_store", "target_date").agg(*named(**sums, **others))
     return fill_calendar(merged, PAIR, dict.fromkeys(schemas.MEASURES, "0.00") | {"stockout": "false"})

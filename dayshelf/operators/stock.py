@@ -10,24 +10,37 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dayshelf import schemas
 from dayshelf.columns import SERIES, SERIES_DAY, TOTAL
 from dayshelf.config import StockoutRule
+from dayshelf.operators.calendar import month_of
+from dayshelf.operators.frames import conform
 
 # Quantities have four decimals, so this threshold is met by any sale at all.
 ANY_SALE = StockoutRule(min_sales=Decimal("0.0001"))
 
+# The ``next_month`` of a series' current standing, which is later than any real month.
+NO_NEXT_MONTH = "DATE '9999-12-01'"
+
 _NET = "delivery_qty - sales_qty"
 
 
 def flag_stockouts(days: DataFrame, series: Sequence[str] = SERIES, rule: StockoutRule = ANY_SALE) -> DataFrame:
     """Add ``stockout``: the product sold although the earlier days had left no stock.
 
-    The day's own delivery doesn't clear the flag.
+    The day's own delivery doesn't clear the flag. Days from :func:`with_openings` carry on from their openings.
     """
     opening_net = F.sum(F.expr(_NET)).over(_in_date_order(series).rowsBetween(Window.unboundedPreceding, -1))
+    if "carried_net" in days.columns:
+        opening_net = F.coalesce(opening_net + F.col("carried_net"), opening_net, "carried_net")
     return days.withColumn("stockout", _sold_out(opening_net, rule))
 
 
+def with_openings(days: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add to each series' days the balance of all earlier ones, from its row of :func:`standings`, if it has one."""
+    return days.join(openings.selectExpr(*SERIES, "net_total AS carried_net"), SERIES, "left")
+
+
 def with_balance(days: DataFrame) -> DataFrame:
     """Add the running ``net_total`` of deliveries minus sales, and ``stock_balance``, which is never negative.
 
@@ -69,19 +82,35 @@ def balance_with_returns(days: DataFrame, rule: StockoutRule) -> DataFrame:
     )
 
 
-def series_status(days: DataFrame) -> DataFrame:
-    """One row per series: its stock and flag on its last day, and its record of sold-out days."""
-    return (
-        flag_stockouts(days)
-        .groupBy(*SERIES)
-        .agg(
-            F.max("target_date").alias("last_date"),
-            F.expr(f"greatest(sum({_NET}), 0)").cast(TOTAL).alias("stock_balance"),
-            F.max_by("stockout", "target_date").alias("stockout"),
-            F.count_if("stockout").alias("stockout_days"),
-            F.expr("max(IF(stockout, target_date, NULL))").alias("last_stockout_date"),
-        )
+def standings(flagged: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+    """The balance and sold-out record of each series after each month in which it moved, counted from ``openings``.
+
+    A standing holds until ``next_month``, the next in which the series moves. Stored under that month, all the
+    standings that hold at the start of a month lie in its folder or later ones, however long a series has paused.
+    """
+    months = flagged.groupBy(*SERIES, F.expr(month_of("target_date")).alias("own_month")).agg(
+        F.max("target_date").alias("last_date"),
+        F.sum(F.expr(_NET)).alias("net_total"),
+        F.max_by("stockout", "target_date").alias("stockout"),
+        F.count_if("stockout").alias("stockout_days"),
+        F.expr("max(IF(stockout, target_date, NULL))").alias("last_stockout_date"),
     )
+    if openings is not None:
+        months = months.unionByName(openings.drop("next_month"), allowMissingColumns=True)
+    in_order = Window.partitionBy(*SERIES).orderBy("last_date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "net_total": F.sum("net_total").over(so_far),
+        "stockout_days": F.sum("stockout_days").over(so_far),
+        "last_stockout_date": F.max("last_stockout_date").over(so_far),
+        "next_month": F.ifnull(F.lead("own_month").over(in_order), F.expr(NO_NEXT_MONTH)),
+    }
+    return conform(months.withColumns(running), schemas.STANDINGS)
+
+
+def current_status(latest_standings: DataFrame) -> DataFrame:
+    """One row per series: its stock and flag on its last day, and its record of sold-out days."""
+    return conform(latest_standings.selectExpr("*", "greatest(net_total, 0) AS stock_balance"), schemas.SERIES_STATUS)
 
 
 def _in_date_order(series: Sequence[str] = SERIES) -> WindowSpec:

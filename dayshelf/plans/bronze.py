@@ -1,5 +1,6 @@
 """The bronze layer: every feed typed and stored per tenant, then merged across tenants and dialects."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,42 +8,64 @@ from pyspark.sql import DataFrame
 from dayshelf import schemas
 from dayshelf.columns import TENANT
 from dayshelf.operators import merge, quality
-from dayshelf.operators.cells import parse_errors, readable
-from dayshelf.operators.frames import union_all
-from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS, pruned
+from dayshelf.operators.cells import file_faults, parse_errors, readable
+from dayshelf.operators.documents import master_records
+from dayshelf.operators.frames import union_all, without_matches
+from dayshelf.plans import inputs
+from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS, pruned
 from dayshelf.plans.loads import FULL_LOAD, Load
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables, text_logs
+from dayshelf.storage.scratch import Scratch
 
 
 def build(run: Run, source: RawSource) -> None:
-    """Rebuild the layer from all exports of the source."""
-    source = pruned(source).snapshot()
+    """Rebuild the layer from all exports of a snapshot of the source."""
     run.together(
-        partial(take_exports, run, source, FULL_LOAD),
+        partial(take_exports, run, source, FULL_LOAD, FEEDS),
+        partial(log_absent_feeds, run, source),
         lambda: record_taken_files(run, source.export_files(), FULL_LOAD),
     )
 
 
-def take_exports(run: Run, source: RawSource, load: Load) -> None:
-    """Store the source's exports as a load, and bring the merged tables and the logs up to date.
+def take_exports(run: Run, source: RawSource, load: Load, feeds: Collection[str]) -> None:
+    """Store the source's exports of some feeds as a load, and bring the merged tables and the logs up to date.
 
-    The merged movements grow by this load's lines. Master versions are merged anew from all loads,
-    because input order, not arrival, decides which version is the last.
+    The merged movements grow by this load's lines. If it has master files, their versions are merged anew from all
+    loads, because input order, not arrival, decides which version is the last.
     """
-    feeds = run.together(*(partial(load_feed, run, source, feed, load) for feed in FEEDS))
-    stored = dict(zip(FEEDS, feeds, strict=True))
-    good = {feed: readable(rows) for feed, rows in stored.items()}
-    new = {feed: readable(load.own_rows(run.warehouse, tables.FEEDS[feed])) for feed in MOVEMENT_FEEDS}
-    run.together(
-        partial(merge_sales, run, *(new[feed] for feed in SALES_FEEDS), load=load),
-        partial(merge_deliveries, run, *(new[feed] for feed in DELIVERY_FEEDS), load=load),
-        lambda: merge_products(run, good["csv_products"], enrich_products(run, good["json_products"], good["prices"])),
-        partial(merge_stores, run, *(good[feed] for feed in STORE_FEEDS)),
-        partial(log_parse_errors, run, {feed: stored[feed] for feed in PARSED_FEEDS}),
-        partial(log_empty_sales_files, run, source, stored["sales"], load),
-    )
+    run.together(*(partial(load_feed, run, source, feed, load) for feed in feeds))
+    opened = run.together(*(partial(load.own_rows, run.warehouse, table) for table in tables.FEEDS.values()))
+    new = dict(zip(tables.FEEDS, opened, strict=True))
+
+    def of_all_loads(feed: str) -> DataFrame:
+        return readable(run.warehouse.read(tables.FEEDS[feed]))
+
+    def update_products() -> None:
+        enriched = enrich_products(run, of_all_loads("json_products"), of_all_loads("prices"))
+        merge_products(run, of_all_loads("csv_products"), enriched)
+
+    def log_files() -> None:
+        faults = union_all(file_faults(rows, FEEDS[feed].folder) for feed, rows in new.items())
+        load.store(run.warehouse, tables.FAULTY_FILES, faults)
+        # A staged listing can name a file whose lines an earlier load has brought.
+        earlier = load.earlier_rows(run.warehouse, tables.TAKEN_FILES).where("raw_table = 'csv_sales'")
+        log_empty_sales_files(run, source, new["sales"].select("_source_file").union(earlier.select("source_file")), load)
+
+    merges = {
+        SALES_FEEDS: lambda: merge_sales(run, *(readable(new[feed]) for feed in SALES_FEEDS), load=load),
+        DELIVERY_FEEDS: lambda: merge_deliveries(run, *(readable(new[feed]) for feed in DELIVERY_FEEDS), load=load),
+        ("csv_products", "json_products", "prices"): update_products,
+        STORE_FEEDS: lambda: merge_stores(run, *map(of_all_loads, STORE_FEEDS)),
+        PARSED_FEEDS: lambda: log_parse_errors(run, {feed: new[feed] for feed in PARSED_FEEDS}, load),
+    }
+    run.together(log_files, *(step for needs, step in merges.items() if set(needs) & set(feeds)))
+
+
+def log_absent_feeds(run: Run, source: RawSource) -> None:
+    """Log the feeds that are missing altogether, which are loaded as if they were empty."""
+    run.warehouse.overwrite(tables.ABSENT_FEEDS, inputs.absent_feeds(source))
 
 
 def record_taken_files(run: Run, export_files: DataFrame, load: Load) -> None:
@@ -53,20 +76,23 @@ def record_taken_files(run: Run, export_files: DataFrame, load: Load) -> None:
 def load_feed(run: Run, source: RawSource, name: str, load: Load = FULL_LOAD) -> DataFrame:
     """Normalise one feed and store its good and its quarantined rows per tenant; returns both."""
     feed = FEEDS[name]
-    raw = pruned(source).table(feed.raw_table)
+    raw = pruned(source).checked_table(feed.raw_table)
 
-    def store() -> DataFrame:
-        typed = feed.typed(raw, run.config)
-        if run.config.quality.strict:
-            quality.fail_on(parse_errors(typed, name), "a feed has unreadable cells")
+    def store(rows: DataFrame) -> DataFrame:
+        typed = feed.typed(rows, run.config)
+        run.fail_if_strict(typed.where("quarantined").select("_source_file", "bad_cells"), "a feed is unreadable")
         return load.store(run.warehouse, tables.FEEDS[name], typed)
 
-    def check_fields() -> None:
-        missing = quality.required_field_coverage(raw, feed.folder, run.config.json).where("NOT passed")
+    def check_fields(records: DataFrame) -> None:
+        missing = quality.required_field_coverage(records, feed.folder, run.config.json).where("NOT passed")
         load.store(run.warehouse, tables.MISSING_FIELDS[feed.folder], missing)
         run.fail_if_strict(missing, "a feed lacks a required field")
 
-    return run.checked(check_fields, store) if feed.raw_table == "json_masters" else store()
+    if feed.raw_table != "json_masters":
+        return store(raw)
+    with Scratch(run.warehouse.spark) as scratch:
+        records = scratch.store(master_records(raw, feed.folder, run.config.json))
+        return run.checked(partial(check_fields, records), partial(store, records))
 
 
 def enrich_products(run: Run, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -83,8 +109,8 @@ def merge_sales(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFram
 def merge_deliveries(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
     """Store the distinct delivery lines of any number of normalised feeds, unless an earlier load brought them."""
     lines = merge.merge_deliveries(*feeds, run_time=run.time)
-    unseen = load.unseen(run.warehouse, tables.DELIVERIES_ALL, lines, list(schemas.MOVEMENT_LINE))
-    return load.store(run.warehouse, tables.DELIVERIES_ALL, unseen)
+    earlier = load.earlier_rows(run.warehouse, tables.DELIVERIES_ALL, near=merge.stack_movements(*feeds))
+    return load.store(run.warehouse, tables.DELIVERIES_ALL, without_matches(lines, earlier, list(schemas.MOVEMENT_LINE)))
 
 
 def merge_products(run: Run, *feeds: DataFrame) -> DataFrame:
@@ -97,10 +123,10 @@ def merge_stores(run: Run, *feeds: DataFrame) -> DataFrame:
     return run.warehouse.overwrite(tables.STORES_ALL, merge.merge_stores(*feeds, run_time=run.time))
 
 
-def log_parse_errors(run: Run, typed: dict[str, DataFrame]) -> DataFrame:
+def log_parse_errors(run: Run, typed: dict[str, DataFrame], load: Load = FULL_LOAD) -> DataFrame:
     """Log every faulty cell of the named feeds in one place."""
     errors = union_all(parse_errors(rows, feed) for feed, rows in typed.items())
-    return run.warehouse.overwrite(tables.PARSE_ERRORS, errors)
+    return load.store(run.warehouse, tables.PARSE_ERRORS, errors)
 
 
 def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, load: Load = FULL_LOAD) -> DataFrame:

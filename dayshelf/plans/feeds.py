@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dayshelf.config import MartConfig
 from dayshelf.operators import normalize
-from dayshelf.operators.cells import CellType
+from dayshelf.operators.cells import CellType, date_by_tenant
 from dayshelf.sources.raw import RawSource
 
 
@@ -21,6 +21,8 @@ class Feed(NamedTuple):
 
     def typed(self, raw: DataFrame, config: MartConfig, **extra: tuple[str, CellType]) -> DataFrame:
         """Normalise raw rows of this feed, marking the unreadable ones."""
+        if self.folder in MOVEMENT_FEEDS and (forms := config.date_forms(self.folder)):
+            extra = {"target_date": ("date", date_by_tenant(forms))} | extra
         return self.normalizer(raw, getattr(config, self.dialect), **extra)
 
 

@@ -1,18 +1,20 @@
-"""Bringing the mart up to date from newly arrived exports, with the same result as a full refresh."""
+"""Bringing the mart up to date from new exports and changed lookups, with the same result as a full refresh."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.columns import TENANT
-from dayshelf.plans import bronze, progress, silver
+from dayshelf.columns import PAIR_DAY, TENANT
+from dayshelf.operators.frames import changed_rows
+from dayshelf.plans import bronze, gold, inputs, progress, silver
+from dayshelf.plans.feeds import FEEDS, pruned
 from dayshelf.plans.loads import AddedLoad
-from dayshelf.plans.refresh import refresh
+from dayshelf.plans.refresh import build, refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import Scratch, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -20,40 +22,85 @@ logger = logging.getLogger(__name__)
 def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
     """Take the files that the mart hasn't taken yet, and return the tenants that were brought up to date.
 
-    Only new files are parsed and added to bronze. A late row changes the flags of all later days
-    and a new price reaches all of a product's days, so silver and gold are then recomputed, but
-    only for tenants with new files or changed lookups. After a crash, the same call carries on.
+    Only new files are parsed. Silver and gold are recomputed from the month of each tenant's earliest new line on,
+    starting from the stored balances. Earlier months are rewritten only where they change: all of them for new
+    lookups, and gold's for a new price or name. What a stream has added to bronze is published too. After a crash,
+    the same call carries on, and rebuilds the tenants that it was working on.
     """
     if not progress.ever_started(run.warehouse):
         refresh(run, source)
         return sorted(_tenants_of(run.warehouse.read(tables.TAKEN_FILES)))
+    source = pruned(source).snapshot()
+    taken = run.warehouse.read(tables.TAKEN_FILES, missing_ok=True)
+    new_files = checkpoint(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti"))
+    source = inputs.checked_input(run, source.only_files(new_files), progress.LAYERS)
+    if add_load(run, source):
+        bronze.log_absent_feeds(run, source)
+    return _publish(run, source, _tenants_of(silver.changed_lookups(run, source)))
+
+
+def correct_lookups(run: Run, source: RawSource) -> DataFrame:
+    """Carry added and corrected lookups through silver and gold, and return the fact rows that change.
+
+    Only the lookups are read from the source, bronze stays as it is, and only tenants whose lookups differ are rebuilt.
+    """
+    progress.require_finished(run.warehouse, progress.LAYERS)
+    source = inputs.checked_input(run, source, ["silver", "gold"])
+    corrected = _tenants_of(silver.changed_lookups(run, source))
+    affected = run.warehouse.only_tenants(corrected | set(progress.new_loads(run.warehouse)))
+    with Scratch(run.warehouse.spark) as scratch:
+        before = scratch.store(affected.read(tables.FACT))
+        _publish(run, source, corrected)
+        return checkpoint(changed_rows(before, affected.read(tables.FACT), PAIR_DAY))
+
+
+def add_load(run: Run, source: RawSource) -> set[str]:
+    """Add the chosen ``files`` of a source to bronze as each tenant's next load, and return those tenants.
+
+    Files count as taken only once all their rows are stored. What an interrupted attempt left behind is replaced.
+    """
     marks = progress.pending(run.warehouse)
-    if marks["bronze"] or progress.EVERY_TENANT in marks["gold"]:
+    if marks["bronze"]:
         raise progress.LayerNotReady(f"a refresh of {run.warehouse.root} was stopped; resume it first")
-    with_new_files, with_new_lookups = run.together(
-        lambda: _add_new_files(run, source), lambda: _tenants_of(silver.changed_lookups(run, source))
-    )
-    if tenants := sorted(with_new_files | with_new_lookups | marks["gold"]):
-        refresh(run.only_tenants(tenants), source, "silver")
-        refresh(run.only_tenants(tenants), source, "gold")
-    logger.info("brought %d tenants up to date", len(tenants))
+    offered, interrupted = source.files.select("tenant", "raw_table").distinct().collect(), marks[progress.ADDED_LOAD]
+    if tenants := {row.tenant for row in offered} | interrupted:
+        last_loads = dict(run.warehouse.read(tables.TAKEN_FILES).groupBy(TENANT).agg(F.max("load_no")).collect())
+        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
+        raw_tables, run = {row.raw_table for row in offered}, run.only_tenants(tenants)
+        with progress.adding_load(run.warehouse, load.numbers):
+            load.clear(run.warehouse, interrupted)
+            feeds = [name for name, feed in FEEDS.items() if interrupted or feed.raw_table in raw_tables]
+            bronze.take_exports(run, source, load, feeds)
+            bronze.record_taken_files(run, source.files, load)
     return tenants
 
 
-def _add_new_files(run: Run, source: RawSource) -> set[str]:
-    """Files count as taken only once all their rows are stored, so a retry redoes the load under the same number."""
-    taken = run.warehouse.read(tables.TAKEN_FILES)
-    new_files = checkpoint(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti"))
-    interrupted = progress.pending(run.warehouse)[progress.ADDED_LOAD]
-    if tenants := _tenants_of(new_files.withColumnRenamed("tenant", TENANT)) | interrupted:
-        last_loads = dict(taken.groupBy(TENANT).agg(F.max("load_no")).collect())
-        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
-        run = run.only_tenants(tenants)
-        with progress.building(run.warehouse, progress.ADDED_LOAD):
-            bronze.take_exports(run, source.only_files(new_files), load)
-            bronze.record_taken_files(run, new_files, load)
+def _publish(run: Run, source: RawSource, with_new_lookups: set[str]) -> list[str]:
+    """Bring silver and gold up to date with bronze and the lookups, doing for each tenant no more than it needs."""
+    warehouse = run.warehouse
+    rebuilt = progress.unfinished(warehouse, "silver") | with_new_lookups
+    _rebuild(run, source, "silver", rebuilt)
+    rebuilt |= progress.unfinished(warehouse, "gold")
+    if loads := progress.new_loads(warehouse):
+        loaded = run.only_tenants(loads)
+        with progress.building(loaded.warehouse, "silver"):
+            since = silver.update(loaded, source, loads)
+        if progress.EVERY_TENANT not in rebuilt:
+            rebuilt |= _tenants_of(gold.changed_dimensions(loaded))
+            extended = run.only_tenants(set(loads) - rebuilt)
+            with progress.building(extended.warehouse, "gold"):
+                gold.update(extended, source, since)
+    _rebuild(run, source, "gold", rebuilt)
+    everyone = progress.EVERY_TENANT in rebuilt
+    tenants = sorted(_tenants_of(warehouse.read(tables.TAKEN_FILES)) if everyone else rebuilt | set(loads))
+    logger.info("brought %d tenants up to date", len(tenants))
     return tenants
 
 
+def _rebuild(run: Run, source: RawSource, layer: str, tenants: set[str]) -> None:
+    if tenants:
+        build(run.only_tenants(None if progress.EVERY_TENANT in tenants else sorted(tenants)), source, layer)
+
+
 def _tenants_of(rows: DataFrame) -> set[str]:
     return {tenant for (tenant,) in rows.select(TENANT).distinct().collect()}

@@ -1,6 +1,6 @@
 """How a batch of exports enters bronze: in place of everything before it, or beside it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.columns import TENANT
-from dayshelf.operators.frames import without_matches
+from dayshelf.operators.frames import empty_frame
+from dayshelf.storage import tables
 from dayshelf.storage.tables import Table
+from dayshelf.storage.upserts import folders_of
 from dayshelf.storage.warehouse import TENANT_FOLDER, Warehouse
 
 
@@ -23,8 +25,8 @@ class Load(Protocol):
     def own_rows(self, warehouse: Warehouse, table: Table) -> DataFrame:
         """The stored rows of this load."""
 
-    def unseen(self, warehouse: Warehouse, table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-        """The rows that no earlier load has stored."""
+    def earlier_rows(self, warehouse: Warehouse, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the loads before this one; with ``near``, only from the tenants and months of those rows."""
 
 
 class FullLoad(Load):
@@ -36,8 +38,8 @@ class FullLoad(Load):
     def own_rows(self, warehouse: Warehouse, table: Table) -> DataFrame:
         return warehouse.read(table)
 
-    def unseen(self, warehouse: Warehouse, table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-        return rows
+    def earlier_rows(self, warehouse: Warehouse, table: Table, near: DataFrame | None = None) -> DataFrame:
+        return empty_frame(warehouse.spark, table.columns)
 
 
 FULL_LOAD = FullLoad()
@@ -45,7 +47,7 @@ FULL_LOAD = FullLoad()
 
 @dataclass(frozen=True)
 class AddedLoad(Load):
-    """Keeps the earlier loads. Storing it again under the same ``numbers`` replaces a failed attempt."""
+    """Keeps the earlier loads. ``numbers`` gives this load's number for each of its tenants."""
 
     numbers: Mapping[str, int]
 
@@ -55,11 +57,20 @@ class AddedLoad(Load):
         return warehouse.read(table)
 
     def own_rows(self, warehouse: Warehouse, table: Table) -> DataFrame:
-        return warehouse.scan(table).where(self._own_folders()).selectExpr(*table.columns)
-
-    def unseen(self, warehouse: Warehouse, table: Table, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-        return without_matches(rows, warehouse.scan(table).where(~self._own_folders()), compared)
-
-    def _own_folders(self) -> Column:
-        folders = [f"{tenant}/{number}" for tenant, number in self.numbers.items()]
-        return F.expr(f"concat({TENANT_FOLDER}, '/', load_no)").isin(folders)
+        """The stored rows of this load, and of any that came after it."""
+        return warehouse.scan(table).where(F.col("load_no") >= self._number()).selectExpr(*table.columns)
+
+    def earlier_rows(self, warehouse: Warehouse, table: Table, near: DataFrame | None = None) -> DataFrame:
+        earlier = warehouse.scan(table).where(F.col("load_no") < self._number())
+        nearby = earlier if near is None else earlier.where(folders_of(near, tables.BY_TENANT | tables.BY_MONTH))
+        return nearby.selectExpr(*table.columns)
+
+    def clear(self, warehouse: Warehouse, tenants: Iterable[str]) -> None:
+        """Empty this load's folders of some tenants, in which a failed attempt may have left rows."""
+        for tenant in tenants:
+            for table in tables.LOADED:
+                warehouse.empty_folder(table, tenant, self.numbers[tenant])
+
+    def _number(self) -> Column:
+        """This load's number for the tenant of a scanned folder."""
+        return F.map_from_arrays(F.lit(list(self.numbers)), F.lit(list(self.numbers.values())))[F.expr(TENANT_FOLDER)]

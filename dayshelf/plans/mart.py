@@ -124,7 +124,12 @@ class Mart:
     @cached_property
     def fact(self) -> DataFrame:
         """The gap-free, priced fact."""
-        return star.with_price(self.fact_days, self.dim_product)
+        return star.fact_days_from_ledger(star.with_price(self.ledger, self.dim_product))
+
+    @cached_property
+    def pair_spans(self) -> DataFrame:
+        """The first and last day of each store and product in the fact."""
+        return star.pair_spans(self.ledger)
 
     @cached_property
     def ml_view(self) -> DataFrame:
@@ -133,8 +138,10 @@ class Mart:
 
     @cached_property
     def app_view(self) -> DataFrame:
-        """The view for the app."""
-        return star.app_view(self.fact_days, self.dim_product, self.dim_store)
+        """The view for the app. Its days and its pairs come from one checkpoint of the ledger."""
+        ledger = checkpoint(self.ledger.drop("from_packs_qty", "returned_qty"))
+        days, spans = star.fact_days_from_ledger(ledger), star.pair_spans(ledger)
+        return star.app_view(days, spans, self.dim_product, self.dim_store)
 
     def sales_stages(self) -> SalesStages:
         """The tables that sold quantities pass through. Deliveries don't bear on them and aren't read."""
@@ -159,12 +166,13 @@ class StoredMart(Mart):
         super().__init__(source)
         require_finished(warehouse, LAYERS)
         self._read = warehouse.read
-        self.enriched_products = self._read(tables.ENRICHED_PRODUCTS)
+        self.enriched_products = self._read(tables.ENRICHED_PRODUCTS, missing_ok=True)
         self.silver_daily = self._read(tables.SALES_DAILY)
         self.dim_product = self._read(tables.DIM_PRODUCT)
         self.dim_store = self._read(tables.DIM_STORE)
         self.fact = self._read(tables.FACT)
         self.fact_days = self.fact.drop("price")
+        self.pair_spans = self._read(tables.PAIR_SPANS)
         self.app_view = self._read(tables.APP_VIEW)
 
     def typed(self, feed: str, **extra: tuple[str, CellType]) -> DataFrame:

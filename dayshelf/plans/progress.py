@@ -5,7 +5,7 @@ carry the markers of the run before.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from dayshelf.storage import files, tables
@@ -15,6 +15,8 @@ LAYER_TABLES = {"bronze": tables.MERGED, "silver": tables.SILVER, "gold": tables
 LAYERS = tuple(LAYER_TABLES)
 # Adding a load to bronze is a step of its own: if it stops, repeating it repairs bronze, and so does a rebuild.
 ADDED_LOAD = "added load"
+# The loads that bronze has and silver hasn't seen yet, each as "tenant/number".
+NEW_LOADS = "new loads"
 EVERY_TENANT = "*"
 
 _NOTE = "progress.json"
@@ -32,9 +34,9 @@ def ever_started(warehouse: Warehouse) -> bool:
 def pending(warehouse: Warehouse) -> dict[str, set[str]]:
     """For each step, the tenants for which it was begun, or made necessary, and has not finished since."""
     if text := files.read_note(warehouse.spark, warehouse.path(_NOTE)):
-        return {step: set(tenants) for step, tenants in json.loads(text).items()}
+        return {NEW_LOADS: set()} | {step: set(tenants) for step, tenants in json.loads(text).items()}
     torn = ever_started(warehouse)
-    return {step: {EVERY_TENANT} if torn else set() for step in (ADDED_LOAD, *LAYERS)}
+    return {NEW_LOADS: set()} | {step: {EVERY_TENANT} if torn else set() for step in (ADDED_LOAD, *LAYERS)}
 
 
 def unfinished(warehouse: Warehouse, layer: str) -> set[str]:
@@ -54,19 +56,37 @@ def require_finished(warehouse: Warehouse, layers: Sequence[str]) -> None:
             raise LayerNotReady(f"{layer} in {warehouse.root} is unfinished for tenants {sorted(waiting)}")
 
 
+def new_loads(warehouse: Warehouse) -> dict[str, int]:
+    """For each tenant that has one, the first load that silver hasn't seen."""
+    marks = (mark.rpartition("/") for mark in pending(warehouse)[NEW_LOADS])
+    return dict(sorted(((tenant, int(number)) for tenant, _, number in marks), reverse=True))
+
+
 @contextmanager
-def building(warehouse: Warehouse, step: str) -> Iterator[None]:
-    """Mark a step and the layers above it as pending for the warehouse's tenants; clear its mark on success."""
-    scope, position = _scope(warehouse), LAYERS.index("bronze" if step == ADDED_LOAD else step)
+def building(warehouse: Warehouse, layer: str) -> Iterator[None]:
+    """Mark a layer and those above it as pending for the warehouse's tenants; clear its mark on success."""
+    scope, position = _scope(warehouse), LAYERS.index(layer)
     require_finished(warehouse, LAYERS[:position])
     marks = pending(warehouse)
-    marks |= {name: marks[name] | scope for name in (step, *LAYERS[position + 1 :])}
+    marks |= {name: marks[name] | scope for name in LAYERS[position:]}
     _save(warehouse, marks)
     yield
-    marks |= {name: set() if EVERY_TENANT in scope else marks[name] - scope for name in _settled_by(step)}
+    marks |= {name: set() if EVERY_TENANT in scope else marks[name] - scope for name in _settled_by(layer)}
+    if layer == "silver":
+        marks[NEW_LOADS] = {mark for mark in marks[NEW_LOADS] if not scope & {EVERY_TENANT, mark.rpartition("/")[0]}}
     _save(warehouse, marks)
 
 
+@contextmanager
+def adding_load(warehouse: Warehouse, numbers: Mapping[str, int]) -> Iterator[None]:
+    """Mark a load of some tenants as pending, and as new to silver, which stays valid but is now behind."""
+    marks = pending(warehouse)
+    marks[NEW_LOADS] |= {f"{tenant}/{number}" for tenant, number in numbers.items()}
+    _save(warehouse, marks | {ADDED_LOAD: marks[ADDED_LOAD] | set(numbers)})
+    yield
+    _save(warehouse, marks | {ADDED_LOAD: marks[ADDED_LOAD] - set(numbers)})
+
+
 def _settled_by(step: str) -> tuple[str, ...]:
     return (step, ADDED_LOAD) if step == "bronze" else (step,)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.operators import merge, monitoring, movements, prices, reporting
-from dayshelf.operators.cells import LENIENT_NUMBER
+from dayshelf.operators.cells import LENIENT_NUMBER, STRIPPED
 from dayshelf.plans.feeds import SALES_FEEDS
 from dayshelf.queries import open_mart
 
@@ -14,7 +14,7 @@ def price_as_of_day(spark: SparkSession, data_dir: str, config: MartConfig = DEF
     mart = open_mart(spark, data_dir, config)
     price_feeds = map(mart.feed, ("csv_products", "prices"))
     notices = prices.price_notices(mart.source.listing(), mart.product_ids, *price_feeds)
-    return prices.price_as_of_day(mart.fact_days, notices)
+    return prices.price_as_of_day(mart.pair_spans, notices)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -34,6 +34,13 @@ def product_version_history(spark: SparkSession, data_dir: str, config: MartConf
     return prices.product_history(mart.feed("csv_products"), mart.feed("json_products"))
 
 
+def product_units(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
+    """The selling and ordering units of the JSON products, and on how many days each sold a fraction."""
+    mart = open_mart(spark, data_dir, config)
+    records = mart.feed("json_products", unit=("unit", STRIPPED), moq_unit=("moq_unit", STRIPPED))
+    return reporting.product_units(records, mart.product_ids, mart.ml_view)
+
+
 def lag_calendar_features(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """The machine-learning view with lags, rolling averages and calendar features."""
     return reporting.lag_features(open_mart(spark, data_dir, config).ml_view)

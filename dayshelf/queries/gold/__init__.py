@@ -8,10 +8,11 @@ from dayshelf.columns import PAIR_DAY
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.operators import star
 from dayshelf.plans import gold
-from dayshelf.queries import open_mart, start_run
+from dayshelf.queries import open_mart, start_report, start_run
 from dayshelf.storage import tables
 from dayshelf.storage.exports import export_in_order
 from dayshelf.storage.scratch import Scratch
+from dayshelf.storage.warehouse import Warehouse
 
 
 def dim_product(
@@ -46,7 +47,8 @@ def fact_daily_store_product(
             lambda: scratch.store(mart.ledger.drop("from_packs_qty", "returned_qty")),
             lambda: gold.publish_dim_product(run, mart.dim_product),
         )
-        return gold.publish_fact(run, star.fact_days_from_ledger(ledger), ledger.where("moved"), products)
+        fact = star.fact_days_from_ledger(star.with_price(ledger, products))
+        return gold.publish_fact(run, fact, ledger.where("moved"))
 
 
 def features_ml_daily(
@@ -62,12 +64,14 @@ def app_view_daily(
 ) -> DataFrame:
     """Publish the view for the app: the daily fact with product and store details."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    inputs = run.together(
-        lambda: mart.fact_days,
-        lambda: gold.publish_dim_product(run, mart.dim_product),
-        lambda: gold.publish_dim_store(run, mart.dim_store),
-    )
-    return run.warehouse.overwrite(tables.APP_VIEW, star.app_view(*inputs))
+    with Scratch(spark) as scratch:
+        ledger, *dimensions = run.together(
+            lambda: scratch.store(mart.ledger.drop("from_packs_qty", "returned_qty")),
+            lambda: gold.publish_dim_product(run, mart.dim_product),
+            lambda: gold.publish_dim_store(run, mart.dim_store),
+        )
+        view = star.app_view(star.fact_days_from_ledger(ledger), star.pair_spans(ledger), *dimensions)
+        return run.warehouse.overwrite(tables.APP_VIEW, view)
 
 
 def series_slice(
@@ -78,15 +82,16 @@ def series_slice(
     store: int = 100190001,
     products: Sequence[int] = (10010001, 10010002, 10010003),
 ) -> DataFrame:
-    """Store the fact, then fetch from it the chart series of some products in one store."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
-    run.warehouse.overwrite(tables.FACT, mart.fact)
-    return gold.read_chart_series(run.warehouse, store, products)
+    """The chart series of some products in one store, from a built warehouse, which is only read.
+
+    The warehouse is ``config.report_from``, or else ``out_dir``, or else ``data_dir``.
+    """
+    return gold.read_chart_series(Warehouse(spark, str(config.report_from or out_dir or data_dir)), store, products)
 
 
 def ordered_fact(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Export the fact in store, product and date order; returns it with each row's place in the export."""
-    run, mart = start_run(spark, data_dir, config, out_dir)
+    run, mart = start_report(spark, data_dir, config, out_dir)
     return export_in_order(mart.fact, PAIR_DAY, run.warehouse.path(tables.FACT_EXPORT))

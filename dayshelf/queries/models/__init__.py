@@ -35,4 +35,4 @@ def cluster_store_profiles(
 
 def estimate_unmet_demand(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """The true demand and the lost sales of each sold-out day, whose sales are only a lower bound."""
-    return unmet_demand.estimate(checkpoint(open_mart(spark, data_dir, config).ml_view))
+    return unmet_demand.estimate(open_mart(spark, data_dir, config).ml_view)

@@ -1,29 +1,26 @@
 """Checks and monitoring reports on the feeds, the lookups and the published tables."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf import schemas
-from dayshelf.columns import PRODUCT_KEY, SERIES_DAY, STORE_KEY, TENANT
+from dayshelf.columns import PRODUCT_KEY, SERIES_DAY, STORE_KEY
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.operators import mappings, merge, monitoring, movements, packs, quality
 from dayshelf.operators.documents import REQUIRED_FIELDS
 from dayshelf.operators.frames import union_all
-from dayshelf.plans import bronze
+from dayshelf.plans import bronze, inputs
 from dayshelf.plans.feeds import DELIVERY_FEEDS, FEEDS, MOVEMENT_FEEDS, PARSED_FEEDS, SALES_FEEDS, STORE_FEEDS
-from dayshelf.queries import open_mart, start_report
+from dayshelf.queries import open_mart, start_report, start_run
 from dayshelf.storage import tables, text_logs
 from dayshelf.storage.scratch import checkpoint
 
 # The sales rows that go into the audit log: issue name -> SQL condition.
-SALES_ISSUES = {
-    "negative_sales": "sales_qty < 0",
-    "no_store": "number_store IS NULL",
-    "no_tenant": f"{TENANT} IS NULL",
-}
+SALES_ISSUES = MappingProxyType({"negative_sales": "sales_qty < 0", "no_store": "number_store IS NULL"})
 
 
 def empty_file_report(
@@ -35,6 +32,14 @@ def empty_file_report(
     return bronze.log_empty_sales_files(run, mart.source, lines)
 
 
+def check_landing_files(
+    spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Account for every file in the landing folders: stray, unreadable, empty, lacking a field or fine. Strict: fails."""
+    run, mart = start_run(spark, data_dir, replace(config, raw_layout="landing"), out_dir)
+    return inputs.report_files(run, mart.source.snapshot())
+
+
 def check_many_to_one(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
     """The keys that occur more than once in a mapping, the pack rules or the price lists. Strict: any fails."""
     mart = open_mart(spark, data_dir, config)
@@ -120,18 +125,19 @@ def issue_log(
     data_dir: str,
     config: MartConfig = DEFAULTS,
     out_dir: str | None = None,
-    logged_at: datetime = datetime(2025, 3, 10, 6),
+    issues: Mapping[str, str] = SALES_ISSUES,
+    logged_at: datetime | None = None,
     tags: Mapping[str, object] = MappingProxyType({"layer": "bronze"}),
 ) -> DataFrame:
-    """Append the sales rows with one of :data:`SALES_ISSUES` to the audit log; returns the whole log."""
+    """Append the sales rows with one of the ``issues`` to the audit log, by default as of now; returns the log."""
     run, mart = start_report(spark, data_dir, config, out_dir)
     log = run.warehouse.path(tables.ISSUE_LOG)
-    offending = checkpoint(mart.feed("sales").where(" OR ".join(SALES_ISSUES.values())))
-    for issue, condition in SALES_ISSUES.items():
+    offending = checkpoint(mart.feed("sales").where(" OR ".join(f"({condition})" for condition in issues.values())))
+    for issue, condition in issues.items():
         rows = offending.where(condition).selectExpr(
             "_source_file AS file", "line_no AS line", "number_store AS store", "sales_qty AS qty"
         )
-        text_logs.append_issues(rows, issue, log, logged_at, tags)
+        text_logs.append_issues(rows, issue, log, logged_at or run.time, tags)
     return text_logs.read_issues(spark, log)
 
 

@@ -1,9 +1,9 @@
-"""The nightly job as a whole, and its upper layers run alone."""
+"""The jobs that build the warehouse in ``out_dir`` and keep it current."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.config import DEFAULTS, MartConfig
-from dayshelf.plans import summaries
+from dayshelf.plans import day_upserts, incremental, summaries
 from dayshelf.plans.refresh import refresh
 from dayshelf.queries import start_run
 from dayshelf.storage import tables
@@ -12,7 +12,7 @@ from dayshelf.storage import tables
 def refresh_mart(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Take the raw tables through bronze, silver and gold; returns the stored app view."""
+    """Take the raw input through bronze, silver and gold; returns the stored app view."""
     run, mart = start_run(spark, data_dir, config, out_dir)
     refresh(run, mart.source)
     return run.warehouse.read(tables.APP_VIEW)
@@ -21,9 +21,8 @@ def refresh_mart(
 def run_silver_layer(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store bronze, then run the silver layer by name; returns a summary of its tables per tenant."""
+    """Rebuild silver from the stored bronze and the lookups; returns a summary of its tables per tenant."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    refresh(run, mart.source, "bronze")
     refresh(run, mart.source, "silver")
     return summaries.silver(run.warehouse)
 
@@ -31,8 +30,23 @@ def run_silver_layer(
 def run_gold_layer(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store bronze and silver, then run the gold layer by name; returns a summary of its tables per tenant."""
+    """Rebuild gold from the stored layers below it; returns a summary of its tables per tenant."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    for layer in ("bronze", "silver", "gold"):
-        refresh(run, mart.source, layer)
+    refresh(run, mart.source, "gold")
     return summaries.gold(run.warehouse)
+
+
+def apply_lookup_corrections(
+    spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Carry added and corrected ids and pack rules through a built mart; returns the fact rows that change."""
+    run, mart = start_run(spark, data_dir, config, out_dir)
+    return incremental.correct_lookups(run, mart.source)
+
+
+def upsert_days(
+    spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Upsert new and late movements into the daily table that is partitioned by date; returns the changed rows."""
+    run, mart = start_run(spark, data_dir, config, out_dir)
+    return day_upserts.upsert_days(run, mart.source)

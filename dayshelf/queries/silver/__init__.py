@@ -65,8 +65,8 @@ def silver_daily(
     """Store daily sales and deliveries per store and product, with the sold-out flag and global ids."""
     run, mart = start_run(spark, data_dir, config, out_dir)
     with Scratch(spark) as scratch:
-        lines = scratch.store(mart.lines().drop("_source_file", "delivery_batch"))
-        return silver.store_daily(run, lines, mart.source)
+        days, bounds = scratch.store(mart.days.drop("from_packs_qty", "returned_qty")), config.quality
+        return silver.store_daily(run, movements.usable(days, bounds), movements.unusable(days, bounds), mart.source)
 
 
 def dense_calendar(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Streaming jobs over the staged raw tables.
-
-Each takes the Parquet files that were added since its last run into the same ``out_dir`` and returns
-the stored result.
-"""
+"""Streaming jobs. Each takes the files added since its last run into the same ``out_dir`` and returns the stored result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +6,20 @@ from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.operators.cells import readable
 from dayshelf.plans.feeds import FEEDS, MOVEMENT_FEEDS, SALES_FEEDS, pruned
 from dayshelf.plans.mart import Mart
+from dayshelf.plans.run import Run
 from dayshelf.queries import start_run
+from dayshelf.storage import tables
 from dayshelf.streaming import dimensions, movements
-from dayshelf.streaming.ingest import ingest
+from dayshelf.streaming.ingest import ingest, sales_per_file
+
+
+def ingest_sales(
+    spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Append arriving CSV sales files to bronze, each exactly once; returns what each stored file brought."""
+    run, mart = start_run(spark, data_dir, config, out_dir)
+    ingest(run, mart.source, "csv_sales")
+    return sales_per_file(run.warehouse)
 
 
 def stream_json_movements(
@@ -20,7 +27,8 @@ def stream_json_movements(
 ) -> DataFrame:
     """Flatten arriving JSON movement documents into bronze, each exactly once; unreadable items are quarantined."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return readable(ingest(run, "movements", mart.source.stream("json_movements"))).drop("run_no")
+    ingest(run, mart.source, "json_movements")
+    return readable(run.warehouse.read(tables.FEEDS["movements"]))
 
 
 def stream_delivery_dedup(
@@ -28,7 +36,7 @@ def stream_delivery_dedup(
 ) -> DataFrame:
     """Keep each arriving CSV delivery once, however much later it is sent again."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return movements.keep_deliveries_once(run, *_streams(mart, "deliveries"))
+    return movements.keep_deliveries_once(run, *_streams(run, mart, "deliveries"))
 
 
 def stream_daily_sales(
@@ -36,7 +44,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily sales totals current from both dialects, correcting past days when late lines come."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return movements.track_daily_sales(run, *_streams(mart, *SALES_FEEDS))
+    return movements.track_daily_sales(run, *_streams(run, mart, *SALES_FEEDS))
 
 
 def stream_stockouts(
@@ -44,7 +52,7 @@ def stream_stockouts(
 ) -> DataFrame:
     """Keep each series' current stock and sold-out record up to date as sales and deliveries arrive."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return movements.track_stockouts(run, mart.pack_rules, *_streams(mart, *MOVEMENT_FEEDS))
+    return movements.track_stockouts(run, mart.pack_rules, *_streams(run, mart, *MOVEMENT_FEEDS))
 
 
 def stream_dim_product(
@@ -52,10 +60,10 @@ def stream_dim_product(
 ) -> DataFrame:
     """Upsert arriving CSV product snapshots into the product dimension."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    return dimensions.track_products(run, *_streams(mart, "csv_products"), mart.product_ids).drop("line_no")
+    return dimensions.track_products(run, *_streams(run, mart, "csv_products"), mart.product_ids).drop("line_no")
 
 
-def _streams(mart: Mart, *feeds: str) -> list[DataFrame]:
+def _streams(run: Run, mart: Mart, *feeds: str) -> list[DataFrame]:
     """The readable rows of some feeds, as streams."""
-    stream = pruned(mart.source).stream
-    return [readable(FEEDS[feed].typed(stream(FEEDS[feed].raw_table), mart.config)) for feed in feeds]
+    stream, state = pruned(mart.source).stream, run.warehouse.path(tables.STREAMED_FILES)
+    return [readable(FEEDS[feed].typed(stream(FEEDS[feed].raw_table, state), mart.config)) for feed in feeds]

@@ -39,6 +39,9 @@ QUARANTINE = {
     "bad_cells": "array<struct<field_name string, raw_value string, reason string>>",
     "quarantined": "boolean",
 }
+# What is wrong with a whole file, shaped like ``bad_cells``. It comes in an extra raw row, quarantined at position 0.
+FILE_FAULTS = "file_faults"
+FILE_FINDINGS = _text(TENANT, "feed", "_source_file", "reason", "field_name", "detail")
 ENRICHED_PRODUCTS = _PRODUCT | _JSON_ORIGIN
 
 # Bronze: what makes two rows the same when feeds are merged, and the merged tables.
@@ -61,18 +64,15 @@ PAIR_MOVEMENTS = _GRAIN | dict.fromkeys(MEASURES, QUANTITY) | {"stockout": "bool
 SALES_DAILY = PAIR_MOVEMENTS | _TENANT | _LINEAGE | _text("number_product", "number_store")
 REJECTS = _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "delivery_qty": QUANTITY, "reason": "string"}
 DAILY_SALES = _SERIES | {"target_date": "date", "sales_qty": QUANTITY, "line_count": "bigint"}
-SERIES_STATUS = _SERIES | {
-    "last_date": "date",
-    "stock_balance": TOTAL,
-    "stockout": "boolean",
-    "stockout_days": "bigint",
-    "last_stockout_date": "date",
-}
+_SOLD_OUT_RECORD = {"stockout": "boolean", "stockout_days": "bigint", "last_stockout_date": "date"}
+SERIES_STATUS = _SERIES | {"last_date": "date", "stock_balance": TOTAL} | _SOLD_OUT_RECORD
+STANDINGS = _SERIES | {"last_date": "date", "net_total": TOTAL} | _SOLD_OUT_RECORD | {"next_month": "date"}
 
 # Gold.
 DIM_PRODUCT = {"id_product": "bigint"} | _PRODUCT_TEXT | {"moq": "int", "price_current": PUBLISHED}
 DIM_STORE = {"id_store": "bigint"} | _STORE
 FACT = _GRAIN | dict.fromkeys(MEASURES, PUBLISHED) | {"stockout": "boolean", "price": PUBLISHED}
+PAIR_SPANS = {"id_store": "bigint", "id_product": "bigint", "first_day": "date", "last_day": "date"}
 ML_VIEW = _GRAIN | {"sales_qty": PUBLISHED, "stockout": "boolean"}
 APP_VIEW = (
     FACT

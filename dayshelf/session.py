@@ -13,26 +13,19 @@ START_SETTINGS = {
     # A refresh compiles several hundred classes; with the default of 100 it would keep recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Raw cells compress so well that the default smallest split, 4 MiB, holds close to a million lines to parse.
+    "spark.sql.files.openCostInBytes": "256k",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("dayshelf").config(map={**START_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Adjust two options that affect only speed, unless the session's owner has set them."""
-    tuning = {
-        # Raw cells compress so well that the default smallest split, 4 MiB, holds close to a million lines to parse.
-        "spark.sql.files.openCostInBytes": "256k",
-        # By default, listing many day folders or export files starts one task for each of them.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(32, spark.sparkContext.defaultParallelism),
-    }
-    for name, value in tuning.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default, listing many day folders starts one task for each of them.
+        spark.conf.set(_LISTING_TASKS, max(32, spark.sparkContext.defaultParallelism))
     return spark
 
 
@@ -41,6 +34,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns the results in the order of the steps. All steps end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -1,116 +1,41 @@
-"""Reading CSV exports: a legacy code page, quoted line breaks, and columns in any order.
+"""Reading a CSV export: any code page, quoted line breaks, and any number of columns in any order.
 
-Because a cell may hold line breaks, a file can't be split: each is streamed through one task.
+Because a cell may hold line breaks, a file can't be split: it is streamed through one task, once.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
-from operator import or_
-from urllib.parse import unquote, urlsplit
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dayshelf.config import CsvDialect
-from dayshelf.functions.sql_text import ddl
-from dayshelf.sources.raw import csv_columns
-from dayshelf.storage import files
+from dayshelf.config import CsvDialect, FeedFiles
+from dayshelf.schemas import FILE_FAULTS
 
-# A stream can't look at files that haven't landed yet; unless told more, it expects this many unknown columns at most.
-UNKNOWN_COLUMNS_IN_STREAMS = 5
+LINES_PER_PORTION = 10_000
 
 
-def read_csv_exports(spark: SparkSession, root: str, paths: Sequence[str], feed: str, dialect: CsvDialect) -> DataFrame:
-    """The data lines of a feed's files under ``paths``, as a raw table. Files are named relative to ``root``."""
-    _allow_code_pages(spark)
-    width = dialect.max_columns or _widest_header(spark, paths, feed, dialect)
-    lines = spark.read.load(list(paths), "csv", _positional_schema(width), **_options(dialect))
-    return _cells_by_header(lines, root, feed, dialect)
+def read_lines(file: pa.NativeFile, feed: str, dialect: CsvDialect, form: FeedFiles) -> Iterator[dict]:
+    """The numbered data lines of a file, with their cells picked by its own header.
 
-
-def stream_csv_exports(
-    spark: SparkSession, root: str, pattern: str, feed: str, dialect: CsvDialect, files_per_batch: int
-) -> DataFrame:
-    """:func:`read_csv_exports` as a stream of the files that land in the folders matching ``pattern``."""
-    _allow_code_pages(spark)
-    width = dialect.max_columns or len(dialect.headers(feed)) + UNKNOWN_COLUMNS_IN_STREAMS
-    options = _options(dialect) | {"maxFilesPerTrigger": files_per_batch}
-    lines = spark.readStream.load(pattern, "csv", _positional_schema(width), **options)
-    return _cells_by_header(lines, root, feed, dialect)
-
-
-def _allow_code_pages(spark: SparkSession) -> None:
-    # Spark 4 accepts only a handful of charsets unless told otherwise; no Windows code page is among them.
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-
-
-def _options(dialect: CsvDialect) -> dict[str, str | bool]:
-    return {
-        "sep": dialect.separator,
-        "encoding": dialect.encoding,
-        "escape": '"',
-        "multiLine": True,
-        "pathGlobFilter": f"*{dialect.suffix}",
-        "recursiveFileLookup": True,
-    }
-
-
-def _positional_schema(width: int) -> str:
-    """One spare column reveals a header that is wider than expected."""
-    return ddl({f"cell_{index}": "string" for index in range(width + 1)})
-
-
-def _widest_header(spark: SparkSession, paths: Sequence[str], feed: str, dialect: CsvDialect) -> int:
-    """The most columns that any file has.
-
-    Every declared column that a line lacks slows the parser down, so a pass over the undecoded
-    lines costs less than declaring a generous width.
-    """
-    line, separator = F.col("value").cast("binary"), dialect.separator
-    titles = (title.encode(dialect.encoding) for title in dialect.headers(feed).values())
-    names_a_column = reduce(or_, (F.contains(line, F.lit(title)) for title in titles))
-    headers = (
-        spark.read.load(list(paths), "text", **_options(dialect))
-        .where(names_a_column)
-        .select(
-            "_metadata.file_path",
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.size(F.split(F.decode(line, "ISO-8859-1"), rf"\Q{separator}\E")).alias("width"),
-        )
-    )
-    widths = headers.groupBy("file_path").agg(F.min_by("width", "place").alias("width"))
-    return widths.agg(F.max("width")).first()[0] or len(dialect.headers(feed))
-
-
-def _cells_by_header(lines: DataFrame, root: str, feed: str, dialect: CsvDialect) -> DataFrame:
-    """Number each file's lines and pick their cells by that file's own header.
-
-    Spark binds CSV columns by position and has no row index for them. But a file's lines reach a task
-    together and in order, header first, so both follow from slicing Arrow batches as they stream by,
-    without a shuffle and without holding a file in memory.
+    An empty cell is null, and so is every cell of a column that the file lacks. If it lacks a required one and has
+    lines, an extra row reports that.
     """
-    titles, columns = list(dialect.headers(feed).values()), csv_columns(feed, dialect)
-    root_depth = files.depth(lines.sparkSession, root)
-
-    # Defined here, so that it is shipped by value and the executors need only PyArrow.
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_uri, header, next_line = None, [], 1
-        for batch in batches:
-            for start, end in pairwise([0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]):
-                part, uri = batch[start:end], batch["file_path"][start].as_py()
-                name = unquote(urlsplit(uri).path).split("/", root_depth + 1)[-1]
-                if uri != current_uri:
-                    header = [cells[0].as_py() for cells in part.columns[:-1]]
-                    current_uri, next_line, part = uri, 1, part[1:]
-                if header[-1] is not None:
-                    raise ValueError(f"{name} has more than {len(header) - 1} columns; set csv.max_columns higher")
-                size, tenant = len(part), name.partition("/")[0]
-                origin = [pa.repeat(name, size), pa.arange(next_line, next_line + size), pa.repeat(tenant, size)]
-                cells = [part[header.index(title)] if title in header else pa.nulls(size, "string") for title in titles]
-                yield pa.record_batch(origin + cells, names=list(columns))
-                next_line += size
-
-    return lines.select("*", "_metadata.file_path").mapInArrow(align, ddl(columns))
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(file, form.codec, errors="replace", newline="")
+    records = filter(None, csv.reader(text, delimiter=form.separator))
+    header, line_no = next(records, []), 1
+    titles = dict(zip(dialect.columns(feed).values(), dialect.headers(feed).values(), strict=True))
+    places = {column: header.index(title) for column, title in titles.items() if title in header}
+    while lines := list(islice(records, LINES_PER_PORTION)):
+        columns = list(islice(zip_longest(*lines), len(header)))
+        cells = {name: pa.array(columns[place], pa.string()) for name, place in places.items() if place < len(columns)}
+        yield {"line_no": pa.arange(line_no, line_no + len(lines))} | {
+            name: pc.if_else(pc.equal(values, ""), None, values) for name, values in cells.items()
+        }
+        line_no += len(lines)
+    if line_no > 1 and (missing := sorted(set(dialect.required(feed)) - set(header))):
+        yield {FILE_FAULTS: [[(title, None, "missing_field") for title in missing]]}

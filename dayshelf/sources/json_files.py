@@ -1,40 +1,81 @@
-"""Reading JSON exports, each of which is one UTF-8 document.
+"""Reading a JSON export, which is one document. What is wrong with a document is reported in an extra row."""
 
-The ``reader`` is a batch reader with a list of ``paths``, or a stream reader with one pattern.
-"""
+import json
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
 
-from dayshelf.config import JsonDialect
-from dayshelf.functions.sql_text import ddl, quoted
-from dayshelf.sources.file_names import with_origin
-from dayshelf.sources.raw import movement_columns
+from dayshelf.config import FeedFiles, JsonDialect
+from dayshelf.schemas import FILE_FAULTS
 
-Reader = DataFrameReader | DataStreamReader
 
+def read_movements(file: pa.NativeFile, dialect: JsonDialect, form: FeedFiles, entries_type: pa.DataType) -> Iterator[dict]:
+    """A movement document as one row of ``entries_type``, the declared nested type, with every value as its text.
 
-def read_movement_documents(
-    reader: Reader, root: str, paths: list[str] | str, dialect: JsonDialect, strict: bool = False
-) -> DataFrame:
-    """The movement documents, read with their declared nested schema, as a raw table.
-
-    A document that isn't valid JSON has no entries; with ``strict``, it fails the job.
+    The entries of a list of envelopes are joined, so their positions are unique in the file. A document that is
+    not valid JSON, or that has something else where a list or an object is declared, gives no entries.
     """
-    in_files = movement_columns(dialect)
-    ((column, nested_type),) = movement_columns(dialect, str.lower).items()
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    documents = reader.load(paths, "json", ddl(in_files), multiLine=True, mode=mode, **_only_exports(dialect))
-    return with_origin(documents, root, "_metadata.file_path").selectExpr(
-        "source_file", "tenant", f"CAST({quoted(*in_files)} AS {nested_type}) AS {quoted(column)}"
-    )
+    wrapper, history = dialect.wrappers["movements"], dialect.entries["items"]
+    try:
+        document = _parse(file.read().decode(form.codec))
+        envelopes = _objects(document if isinstance(document, list) else [document], "the document")
+        entries = [entry for envelope in envelopes for entry in _list(envelope.get(wrapper), wrapper)]
+        store_days = _objects(entries, wrapper)
+        items = [item for entry in store_days for item in _objects(_list(entry.get(history), history), history)]
+    except (ValueError, RecursionError) as error:
+        yield {wrapper: [[None]], FILE_FAULTS: [[(None, str(error), "unreadable")]]}
+        return
+    try:
+        column = pa.array([entries], entries_type)
+    except (pa.ArrowException, UnicodeError):
+        column = pa.array([_with_text_values(entries, entries_type)], entries_type)
+    yield {wrapper: column}
+
+    named = set().union(*envelopes, *store_days, *items)
+    if missing := sorted({wrapper, *(dialect.required_in_movements() if items else ())} - named):
+        yield {wrapper: [[None]], FILE_FAULTS: [[(name, None, "missing_field") for name in missing]]}
+
+
+def read_master(file: pa.NativeFile, form: FeedFiles) -> Iterator[dict]:
+    """The ``body`` of a master document as text, since its envelope has no fixed schema; null for zero bytes."""
+    body = file.read().decode(form.codec, "replace")
+    yield {"body": [body or None]}
+    try:
+        _parse(body)
+    except (ValueError, RecursionError) as error:
+        yield {FILE_FAULTS: [[(None, str(error), "unreadable")]]}
+
+
+def _parse(text: str) -> Any:
+    """Numbers stay text, so that none loses a digit."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=refuse)
+
+
+def _list(value: Any, name: str) -> list:
+    if not isinstance(value, list | None):
+        raise ValueError(f"{name} is not a list")
+    return value or []
 
 
-def read_master_documents(reader: Reader, root: str, paths: list[str] | str, dialect: JsonDialect) -> DataFrame:
-    """The ``body`` of each non-empty master document as text, since its envelope has no fixed schema."""
-    texts = reader.load(paths, "text", wholetext=True, **_only_exports(dialect))
-    return with_origin(texts, root, "_metadata.file_path").selectExpr("source_file", "tenant", "feed", "value AS body")
+def _objects(values: list, name: str) -> list[dict]:
+    """The elements that aren't null."""
+    if not set(map(type, values)) <= {dict, type(None)}:
+        raise ValueError(f"{name} holds something other than objects")
+    return [value for value in values if value is not None]
 
 
-def _only_exports(dialect: JsonDialect) -> dict[str, str | bool]:
-    return {"pathGlobFilter": f"*{dialect.suffix}", "recursiveFileLookup": True}
+def _with_text_values(value: Any, declared: pa.DataType) -> Any:
+    """The slow way, for a document with booleans, nested values or broken characters where text is declared."""
+    if value is None:
+        return None
+    if pa.types.is_list(declared):
+        return [_with_text_values(element, declared.value_type) for element in value]
+    if pa.types.is_struct(declared):
+        return {field.name: _with_text_values(value.get(field.name), field.type) for field in declared}
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode(errors="replace")

@@ -1,106 +1,142 @@
-"""Raw input straight from the landing folders, ``<root>/<tenant>/<feed>/<file>``."""
+"""Raw input straight from the landing folders, by default ``<root>/<tenant>/<feed>/``."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.functions.sql_text import ddl
-from dayshelf.operators.frames import conform, empty_frame, union_all
-from dayshelf.sources.csv_files import read_csv_exports, stream_csv_exports
-from dayshelf.sources.file_names import with_origin
-from dayshelf.sources.json_files import Reader, read_master_documents, read_movement_documents
-from dayshelf.sources.raw import (
-    CSV_TABLES,
-    FILES_PER_BATCH,
-    JSON_MASTER_FEEDS,
-    LISTING,
-    LOOKUP_COLUMNS,
-    RawSource,
-    raw_columns,
-)
+from dayshelf.functions.sql_text import ddl, quoted
+from dayshelf.operators.frames import conform, empty_frame
+from dayshelf.schemas import FILE_FAULTS, QUARANTINE
+from dayshelf.session import in_parallel
+from dayshelf.sources import csv_files, json_files, manifest
+from dayshelf.sources.manifest import MANIFEST, Entry
+from dayshelf.sources.raw import CSV_TABLES, FILES_PER_BATCH, LOOKUP_COLUMNS, RawSource, movement_columns, raw_columns
 from dayshelf.storage import files
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import checkpoint, keep_table
 
-# Each tenant keeps its lookups as Parquet files in the folder ``mappings``.
-LOOKUP_FILES = {"product_map": "product*.parquet", "store_map": "store*.parquet", "pack_rules": "packs*.parquet"}
+BYTES_PER_TASK = 128 << 20
 
-# The feed folders from which each raw table is read.
-_FEEDS = {
-    **{table: (feed,) for table, feed in CSV_TABLES.items()},
-    "json_movements": ("movements",),
-    "json_masters": JSON_MASTER_FEEDS,
-    LISTING: (*CSV_TABLES.values(), "movements", "prices"),
-}
+_LISTED = "manifest"
+_FAULTS = {FILE_FAULTS: QUARANTINE["bad_cells"]}
 
 
 class LandingFolders(RawSource):
-    """Reads export files, taking tenant and feed from their paths and the dialect from their suffix."""
+    """Reads export and lookup files, where ``config.landing`` says they lie and as it says they are written.
+
+    Batch reads, streams, the record of taken files and the logs all go by one :mod:`~dayshelf.sources.manifest`.
+    """
 
     def table(self, name: str) -> DataFrame:
-        columns = raw_columns(name, self.config)
-        if not (paths := self._paths(name)):
-            return empty_frame(self.spark, columns)
-        if name in CSV_TABLES:
-            return read_csv_exports(self.spark, self.root, paths, CSV_TABLES[name], self.config.csv)
-        if name == "json_movements":
-            return self._documents(name, self.spark.read, paths)
-        if name == "json_masters":
-            # Scans skip zero-byte files, which the check for required fields has to count.
-            empty = conform(self._files_of(name).where("size = 0"), columns)
-            return self._documents(name, self.spark.read, paths).unionByName(empty)
-        rows = self.spark.read.load(paths, "parquet", ddl(LOOKUP_COLUMNS[name]))
-        placed = rows.selectExpr("*", "_metadata.file_path", "_metadata.row_index + 1 AS line_no")
-        return conform(with_origin(placed, self.root, "file_path"), columns)
-
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        folders = self._folder_pattern(name, _FEEDS[name])
-        if name in CSV_TABLES:
-            feed = CSV_TABLES[name]
-            return stream_csv_exports(self.spark, self.root, folders, feed, self.config.csv, files_per_batch)
-        return self._documents(name, self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folders)
+        if name in LOOKUP_COLUMNS:
+            return self.opened[name] if name in self.opened else self._read_lookup(name, self._lookup_files())
+        return self.checked_table(name).where(F.isnull(FILE_FAULTS)).drop(FILE_FAULTS)
+
+    def checked_table(self, name: str) -> DataFrame:
+        if name in self.opened:
+            return self.opened[name]
+        chosen = self.export_files().where(F.col("raw_table") == name)
+        count, size = chosen.agg(F.count("*"), F.sum("size")).first()
+        if not count:
+            return empty_frame(self.spark, raw_columns(name, self.config) | _FAULTS)
+        tasks = min(count, max(self.spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK))
+        # Neighbouring names share a task, so that each task writes for few tenants.
+        return self._read_exports(name, chosen.repartitionByRange(tasks, "source_file"))
+
+    def stream(
+        self, name: str, state: str, known: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """New files are appended to a stored manifest, one part per batch, and that manifest is what Spark streams."""
+        folder, pattern = f"{state}/{name}", f"{files.literal_glob(state)}/{{{name}}}"
+        new = self.export_files().where(F.col("raw_table") == name)
+        announced = self.spark.read.schema(ddl(MANIFEST)).parquet(pattern) if files.exists(self.spark, folder) else None
+        for earlier in (announced, known):
+            new = new if earlier is None else new.join(earlier, "source_file", "left_anti")
+        if count := new.count():
+            new.repartitionByRange(-(-count // files_per_batch), "source_file").write.parquet(folder, mode="append")
+        entries = self.spark.readStream.schema(ddl(MANIFEST)).option("maxFilesPerTrigger", 1).parquet(pattern)
+        return self._read_exports(name, entries.repartition(self.spark.sparkContext.defaultParallelism))
 
     def listing(self, *feeds: str) -> DataFrame:
-        listed = self._files_of(LISTING, feeds)
+        listed = self.export_files().where(F.col("feed").isin(*feeds)) if feeds else self.export_files()
         return listed.selectExpr("source_file", "tenant", "feed", "modified AS arrived_at", "size > 0 AS has_header")
 
     def export_files(self) -> DataFrame:
-        if self.files is not None:
-            return self.files
-        return union_all(
-            self._files_of(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in _FEEDS
-        )
+        return self._manifest().where("size IS NOT NULL") if self.files is None else conform(self.files, MANIFEST)
+
+    def absent_feeds(self) -> DataFrame:
+        return self._manifest().where("size IS NULL").select("tenant", "feed", "source_file")
+
+    def missing_lookups(self) -> list[str]:
+        absent = self._lookup_files().where("size IS NULL")
+        absent = absent if self.tenants is None else absent.where(F.col("tenant").isin(list(self.tenants)))
+        return sorted(pattern for (pattern,) in absent.select("source_file").collect())
 
     def snapshot(self) -> Self:
-        return self.only_files(checkpoint(self.export_files().hint("rebalance")))
-
-    def _documents(self, table: str, reader: Reader, paths: list[str] | str) -> DataFrame:
-        if table == "json_masters":
-            return read_master_documents(reader, self.root, paths, self.config.json)
-        return read_movement_documents(reader, self.root, paths, self.config.json, self.config.quality.strict)
-
-    def _folder_pattern(self, table: str, feeds: tuple[str, ...]) -> str:
-        tenants = self._wanted_tenants(table)
-        tenant_pattern = "*" if tenants is None else "{" + ",".join(map(files.literal_glob, tenants)) + "}"
-        return f"{files.literal_glob(self.root)}/{tenant_pattern}/{{{','.join(feeds)}}}"
-
-    def _paths(self, table: str) -> list[str]:
-        """The folders or files to read for a table, as patterns that match nothing else."""
-        if table in LOOKUP_FILES:
-            found = files.glob(self.spark, f"{files.literal_glob(self.root)}/*/mappings/{LOOKUP_FILES[table]}")
-        elif self.files is None:
-            found = files.glob(self.spark, self._folder_pattern(table, _FEEDS[table]))
-        else:
-            # A reader takes its files as a list of names, just as Spark's file index holds them.
-            found = [f"{self.root}/{name}" for (name,) in self._chosen_files(table).collect()]
-        return [files.literal_glob(path) for path in found]
-
-    def _files_of(self, table: str, feeds: tuple[str, ...] = ()) -> DataFrame:
-        found = files.describe(self.spark, f"{self._folder_pattern(table, feeds or _FEEDS[table])}/*")
-        named = with_origin(found, self.root, "uri")
-        if table != LISTING:
-            dialect = self.config.csv if table in CSV_TABLES else self.config.json
-            named = named.where(F.col("source_file").endswith(dialect.suffix))
-        if self.files is not None:
-            named = named.join(self._chosen_files(table), "source_file", "left_semi")
-        return named
+        return replace(self, opened={**self.opened, _LISTED: self._manifest()})
+
+    def with_fixed_lookups(self) -> Self:
+        if all(name in self.opened for name in LOOKUP_COLUMNS):
+            return self
+        listed = checkpoint(self._lookup_files())
+        # As stored tables, they have a measured size by which Spark can decide whether to broadcast them.
+        stored = in_parallel(self.spark, *(partial(keep_table, self._read_lookup(n, listed)) for n in LOOKUP_COLUMNS))
+        return replace(self, opened={**self.opened, **dict(zip(LOOKUP_COLUMNS, stored, strict=True))})
+
+    @property
+    def _location(self) -> str:
+        return files.qualified(self.spark, self.root)
+
+    def _manifest(self) -> DataFrame:
+        tenants = self._wanted_tenants()
+        if _LISTED in self.opened:
+            listed = self.opened[_LISTED]
+            return listed if tenants is None else listed.where(F.col("tenant").isin(tenants))
+        tenants = self._all_tenants() if tenants is None else tenants
+        return checkpoint(manifest.list_in_tasks(self.spark, self._location, tenants, self.config, manifest.exports_of))
+
+    def _lookup_files(self) -> DataFrame:
+        return manifest.list_in_tasks(self.spark, self._location, self._all_tenants(), self.config, manifest.lookups_of)
+
+    def _all_tenants(self) -> list[str]:
+        return sorted({*manifest.tenant_folders(self._location), *self.config.tenants, *self.config.landing})
+
+    def _read_exports(self, name: str, entries: DataFrame) -> DataFrame:
+        config, columns = self.config, raw_columns(name, self.config) | _FAULTS
+        ((wrapper, entries_sql),) = movement_columns(config.json).items()
+        entries_type = manifest.arrow_type(entries_sql)
+
+        def read(file: pa.NativeFile, entry: Entry) -> Iterator[dict]:
+            form = config.file_format(entry["tenant"], entry["feed"], "csv" if name in CSV_TABLES else "json")
+            if name in CSV_TABLES:
+                return csv_files.read_lines(file, entry["feed"], config.csv, form)
+            if name == "json_masters":
+                return json_files.read_master(file, form)
+            return json_files.read_movements(file, config.json, form, entries_type)
+
+        if name != "json_movements":
+            return manifest.read_in_tasks(entries, self._location, columns, read)
+        # Documents are read under their own field names, which the raw table has in lower case.
+        as_in_files = {"source_file": "string", "tenant": "string", wrapper: entries_sql} | _FAULTS
+        documents = manifest.read_in_tasks(entries, self._location, as_in_files, read)
+        return documents.withColumn(wrapper.lower(), F.col(quoted(wrapper)).cast(columns[wrapper.lower()]))
+
+    def _read_lookup(self, name: str, listed: DataFrame) -> DataFrame:
+        types = {column: manifest.arrow_type(sql_type) for column, sql_type in LOOKUP_COLUMNS[name].items()}
+
+        def read(file: pa.NativeFile, entry: Entry) -> Iterator[dict]:
+            line_no = 1
+            for rows in pq.ParquetFile(file).iter_batches():
+                if lacking := sorted(set(types) - set(rows.schema.names)):
+                    raise ValueError(f"{entry['source_file']} lacks the column {lacking[0]}")
+                values = {column: rows[column].cast(kind) for column, kind in types.items()}
+                yield values | {"line_no": pa.arange(line_no, line_no + len(rows))}
+                line_no += len(rows)
+
+        entries = listed.where((F.col("raw_table") == name) & F.col("size").isNotNull())
+        return manifest.read_in_tasks(entries, self._location, raw_columns(name, self.config), read)

@@ -1,8 +1,8 @@
 """The raw tables that every source provides. Cells are text; typing them is the bronze layer's work."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,12 @@ JSON_TABLES = ("json_movements", "json_masters")
 JSON_MASTER_FEEDS = ("prices", "products", "stores")
 LISTING = "feed_files"
 EXPORT_TABLES = (*CSV_TABLES, *JSON_TABLES, LISTING)
+# The raw table of each dialect's feeds.
+FEED_TABLES = {
+    **{("csv", feed): table for table, feed in CSV_TABLES.items()},
+    ("json", "movements"): "json_movements",
+    **{("json", feed): "json_masters" for feed in JSON_MASTER_FEEDS},
+}
 
 # Splits a long backlog into batches, so that a failure costs only one of them.
 FILES_PER_BATCH = 10_000
@@ -72,9 +78,9 @@ class RawSource(ABC):
     config: MartConfig = DEFAULTS
     tenants: tuple[str, ...] | None = None
     files: DataFrame | None = None
+    opened: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        # A missing feed counts as empty, so a mistyped root would otherwise empty the mart.
         if not exists(self.spark, self.root):
             raise FileNotFoundError(f"no raw input at {self.root}")
 
@@ -82,9 +88,18 @@ class RawSource(ABC):
     def table(self, name: str) -> DataFrame:
         """The raw table of a feed or lookup, with the columns of :func:`raw_columns`."""
 
+    def checked_table(self, name: str) -> DataFrame:
+        """A feed's raw table. A source that reads files adds ``file_faults``, and a row for each faulty file."""
+        return self.table(name)
+
     @abstractmethod
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A feed's raw table as a stream of the files that are added to it."""
+    def stream(
+        self, name: str, state: str, known: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """:meth:`checked_table` as a stream of the files that are added to it.
+
+        The source may keep notes in the folder ``state``, and may leave out each ``source_file`` of ``known``.
+        """
 
     @abstractmethod
     def listing(self, *feeds: str) -> DataFrame:
@@ -97,6 +112,18 @@ class RawSource(ABC):
     def export_files(self) -> DataFrame:
         """One row per file of each export table: ``raw_table``, ``tenant`` and ``source_file``."""
 
+    @abstractmethod
+    def absent_feeds(self) -> DataFrame:
+        """``tenant``, ``feed`` and, as ``source_file``, the missing path of each feed that isn't there at all."""
+
+    @abstractmethod
+    def missing_lookups(self) -> list[str]:
+        """The lookups that the mart can't be built without and that aren't there."""
+
+    @abstractmethod
+    def with_fixed_lookups(self) -> Self:
+        """This source with the lookups that it holds now."""
+
     @abstractmethod
     def snapshot(self) -> Self:
         """This source with the exports that it holds now, so that all steps of a job see the same files."""
@@ -119,6 +146,10 @@ class RawSource(ABC):
         """This source with only some of the files that :meth:`export_files` lists."""
         return replace(self, files=files)
 
+    def with_rows(self, name: str, rows: DataFrame) -> Self:
+        """This source with rows that were already read from it, such as a stream's batch, in place of one table."""
+        return replace(self, opened={**self.opened, name: rows})
+
     def only_item_fields(self, roles: Collection[str]) -> Self:
         """This source with only some fields of the movement items. Spark doesn't prune through two nested lists."""
         items = {role: name for role, name in self.config.json.items.items() if role in roles}
@@ -127,7 +158,7 @@ class RawSource(ABC):
     def _chosen_files(self, table: str) -> DataFrame:
         return self.files.where(f"raw_table = '{table}'").select("source_file")
 
-    def _wanted_tenants(self, table: str) -> list[str] | None:
+    def _wanted_tenants(self, table: str = LISTING) -> list[str] | None:
         """The tenants to read a table for, or None for all."""
         if not self.config.tenants:
             return None if self.tenants is None else list(self.tenants)

@@ -1,32 +1,39 @@
 """Raw input that an upstream loader has staged as ``<root>/<table>.parquet``."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.functions.sql_text import ddl
 from dayshelf.operators.frames import empty_frame, union_all
-from dayshelf.sources.raw import EXPORT_TABLES, FILES_PER_BATCH, LISTING, RawSource, raw_columns
+from dayshelf.sources.raw import (
+    EXPORT_TABLES,
+    FEED_TABLES,
+    FILES_PER_BATCH,
+    LISTING,
+    LOOKUP_COLUMNS,
+    RawSource,
+    raw_columns,
+)
 from dayshelf.storage import files
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class StagedTables(RawSource):
     """Reads the staged tables. A table is one file or a folder of files, to which whole exports are added."""
 
-    opened: Mapping[str, DataFrame] = field(default_factory=dict)
-
     def table(self, name: str) -> DataFrame:
         rows = self.opened[name] if name in self.opened else self._open(name)
         return self._narrowed(name, rows) if name in EXPORT_TABLES else rows
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(
+        self, name: str, state: str, known: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
         # As a pattern, the path may name a single file or a folder that doesn't exist yet.
         pattern = f"{files.literal_glob(self.root)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(ddl(raw_columns(name, self.config)))
@@ -41,16 +48,43 @@ class StagedTables(RawSource):
             self.table(name).selectExpr(f"'{name}' AS raw_table", "tenant", "source_file") for name in EXPORT_TABLES
         ).distinct()
 
+    def absent_feeds(self) -> DataFrame:
+        absent = [
+            {"tenant": tenant, "feed": feed, "source_file": f"{name}.parquet"}
+            for (_, feed), name in FEED_TABLES.items()
+            if not self._exists(name)
+            for tenant in ([""] if self._wanted_tenants(name) is None else self._wanted_tenants(name))
+        ]
+        columns = pa.schema(dict.fromkeys(["tenant", "feed", "source_file"], pa.string()))
+        return self.spark.createDataFrame(pa.Table.from_pylist(absent, columns))
+
+    def missing_lookups(self) -> list[str]:
+        if missing := [f"{name}.parquet" for name in LOOKUP_COLUMNS if not self._exists(name)]:
+            return missing
+        for name in ("product_map", "store_map") if self.config.tenants else ():
+            suppliers = {tenant for (tenant,) in self.table(name).select("tenant").distinct().collect()}
+            missing += (f"{name} of {tenant}" for tenant in self._wanted_tenants() if tenant not in suppliers)
+        return missing
+
     def snapshot(self) -> Self:
-        # A DataFrame lists its files once, when it is opened.
-        return replace(self, opened={name: self._open(name) for name in EXPORT_TABLES})
+        return self._with_opened(EXPORT_TABLES)
+
+    def with_fixed_lookups(self) -> Self:
+        return self._with_opened(tuple(LOOKUP_COLUMNS))
+
+    def _with_opened(self, names: tuple[str, ...]) -> Self:
+        """A DataFrame lists its files once, when it is opened."""
+        return replace(self, opened={name: self._open(name) for name in names if name not in self.opened} | self.opened)
+
+    def _exists(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.root}/{name}.parquet")
 
     def _open(self, name: str) -> DataFrame:
-        columns, path = raw_columns(name, self.config), f"{self.root}/{name}.parquet"
-        if name in EXPORT_TABLES and not files.exists(self.spark, path):
-            logger.warning("no %s is staged under %s; treating the feed as empty", name, self.root)
+        columns = raw_columns(name, self.config)
+        if name in EXPORT_TABLES and not self._exists(name):
+            logger.warning("no %s is staged under %s", name, self.root)
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(path))
+        return self.spark.read.schema(ddl(columns)).parquet(files.literal_glob(f"{self.root}/{name}.parquet"))
 
     def _narrowed(self, name: str, rows: DataFrame) -> DataFrame:
         if (tenants := self._wanted_tenants(name)) is not None:

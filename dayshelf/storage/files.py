@@ -2,9 +2,10 @@
 
 import re
 from typing import Any
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -19,10 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of a path."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).depth()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, so that it means the same place on every machine."""
+    file_system, location = locate(spark, str(path))
+    return file_system.makeQualified(location).toString()
+
+
+def locate_in_arrow(path: str) -> tuple[fs.FileSystem, str]:
+    """Like :func:`locate` for a :func:`qualified` path, but for tasks, which can't reach Hadoop from Python."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def literal_glob(path: str) -> str:
@@ -30,24 +37,6 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def describe(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``uri``, ``size`` and UTC time ``modified`` of each match. Unlike a scan, this sees zero-byte files."""
-    file_system, location = locate(spark, pattern)
-    found = [
-        {"uri": status.getPath().toUri().toString(), "size": status.getLen(), "modified": status.getModificationTime()}
-        for status in file_system.globStatus(location) or []
-    ]
-    columns = pa.schema({"uri": pa.string(), "size": pa.int64(), "modified": pa.timestamp("ms")})
-    table = pa.Table.from_pylist(found, columns)
-    return spark.createDataFrame(table, "uri string, size bigint, modified timestamp_ntz")
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a short text file, such as a progress marker."""
     file_system, location = locate(spark, path)

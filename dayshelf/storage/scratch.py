@@ -33,6 +33,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keep_table(rows: DataFrame) -> DataFrame:
+    """Write rows that a lazy plan still has to read, and return them read back. Like a checkpoint, they stay."""
+    return _written(rows, fresh_folder(rows.sparkSession), rows.sparkSession)
+
+
 class Scratch:
     """Tables that a job needs only while it runs; they go when the ``with`` block ends."""
 
@@ -42,9 +47,7 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and return them read back."""
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, f"{self._folder}/{uuid4().hex}", self._spark)
 
     def __enter__(self) -> Self:
         return self
@@ -52,3 +55,8 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         file_system, own_folder = files.locate(self._spark, self._folder)
         file_system.delete(own_folder, True)
+
+
+def _written(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(files.literal_glob(path))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from dayshelf import schemas
 from dayshelf.columns import PAIR_DAY, SERIES, TENANT, TOTAL, Columns
+from dayshelf.operators.calendar import month_of
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,8 @@ BY_DAY = {"target_date": Partition("date", "target_date")}
 # absurd dates share one folder, which bounds the number of folders.
 _WEEK = "IF(year(target_date) BETWEEN 2000 AND 2049, string(trunc(target_date, 'week')), 'other')"
 BY_WEEK = {"week": Partition("string", _WEEK)}
+BY_MONTH = {"month": Partition("date", month_of("target_date"))}
+BY_NEXT_MONTH = {"month": Partition("date", "next_month")}
 
 
 @dataclass(frozen=True)
@@ -67,10 +70,13 @@ FEEDS = {
     name: Table("bronze", name, {**columns, **schemas.QUARANTINE}, _BY_VERDICT, written_as_read=True)
     for name, columns in schemas.FEEDS.items()
 }
-TAKEN_FILES = Table("bronze", "taken_files", _text("raw_table", TENANT, "source_file") | _whole("load_no"), BY_LOAD)
+# ``run_no`` and ``batch_id`` are set for the files that a stream took.
+_TAKEN = _text("raw_table", TENANT, "source_file") | _whole("load_no", "batch_id") | {"run_no": "int"}
+TAKEN_FILES = Table("bronze", "taken_files", _TAKEN, BY_LOAD)
+STREAMED_FILES = "checkpoints/streamed_files"
 ENRICHED_PRODUCTS = Table("bronze", "enriched_products", schemas.ENRICHED_PRODUCTS)
-SALES_ALL = Table("bronze", "sales_all", schemas.SALES_ALL, BY_LOAD)
-DELIVERIES_ALL = Table("bronze", "deliveries_all", schemas.DELIVERIES_ALL, BY_LOAD)
+SALES_ALL = Table("bronze", "sales_all", schemas.SALES_ALL, BY_LOAD | BY_MONTH)
+DELIVERIES_ALL = Table("bronze", "deliveries_all", schemas.DELIVERIES_ALL, BY_LOAD | BY_MONTH)
 PRODUCTS_ALL = Table("bronze", "products_all", schemas.PRODUCTS_ALL)
 STORES_ALL = Table("bronze", "stores_all", schemas.STORES_ALL)
 MERGED = (SALES_ALL, DELIVERIES_ALL, PRODUCTS_ALL, STORES_ALL)
@@ -81,18 +87,20 @@ MAPPINGS = {
     "store": Table("silver", "store_mapping", schemas.STORE_MAPPING),
 }
 MASTERS = {"product": Table("silver", "products", schemas.PRODUCTS), "store": Table("silver", "stores", schemas.STORES)}
-SALES_DAILY = Table("silver", "sales_daily", schemas.SALES_DAILY)
-UNUSABLE_MOVEMENTS = Table("silver", "unusable_movements", schemas.REJECTS)
+SALES_DAILY = Table("silver", "sales_daily", schemas.SALES_DAILY, BY_TENANT | BY_MONTH)
+STANDINGS = Table("silver", "standings", schemas.STANDINGS, BY_TENANT | BY_NEXT_MONTH)
+UNUSABLE_MOVEMENTS = Table("silver", "unusable_movements", schemas.REJECTS, BY_TENANT | BY_MONTH)
 LOOKUP_DIGESTS = Table("silver", "lookup_digests", _text(TENANT) | _whole("digest"))
 SILVER = (*MAPPINGS.values(), *MASTERS.values(), SALES_DAILY)
 
 # Gold.
 DIM_PRODUCT = Table("gold", "dim_product", schemas.DIM_PRODUCT, BY_PRODUCT_OWNER)
 DIM_STORE = Table("gold", "dim_store", schemas.DIM_STORE, BY_STORE_OWNER)
-FACT = Table("gold", "fact_daily_store_product", schemas.FACT, BY_STORE_OWNER, tuple(PAIR_DAY))
-ML_VIEW = Table("gold", "features_ml_daily", schemas.ML_VIEW, BY_STORE_OWNER, tuple(PAIR_DAY))
-APP_VIEW = Table("gold", "app_view_daily", schemas.APP_VIEW, BY_STORE_OWNER, tuple(PAIR_DAY))
-UNMAPPED_MOVEMENTS = Table("gold", "unmapped_movements", schemas.REJECTS)
+FACT = Table("gold", "fact_daily_store_product", schemas.FACT, BY_STORE_OWNER | BY_MONTH, tuple(PAIR_DAY))
+ML_VIEW = Table("gold", "features_ml_daily", schemas.ML_VIEW, BY_STORE_OWNER | BY_MONTH, tuple(PAIR_DAY))
+APP_VIEW = Table("gold", "app_view_daily", schemas.APP_VIEW, BY_STORE_OWNER | BY_MONTH, tuple(PAIR_DAY))
+PAIR_SPANS = Table("gold", "pair_spans", schemas.PAIR_SPANS, BY_STORE_OWNER)
+UNMAPPED_MOVEMENTS = Table("gold", "unmapped_movements", schemas.REJECTS, BY_TENANT | BY_MONTH)
 FACT_EXPORT = "exports/ordered_fact"
 GOLD = (DIM_PRODUCT, DIM_STORE, FACT, ML_VIEW, APP_VIEW)
 
@@ -104,7 +112,11 @@ ISSUE_LOG = "monitoring/issue_log"
 PARSE_ERRORS = _log(
     "parse_errors",
     _text("feed", TENANT, "_source_file") | _whole("record_no", "item_no") | _text("field_name", "raw_value", "reason"),
+    BY_LOAD,
 )
+FAULTY_FILES = _log("faulty_files", schemas.FILE_FINDINGS, BY_LOAD)
+ABSENT_FEEDS = _log("absent_feeds", schemas.FILE_FINDINGS)
+INPUT_CHECK = _log("input_check", schemas.FILE_FINDINGS)
 _COVERAGE = (
     _text(TENANT, "feed", "field_name")
     | _whole("file_count", "files_without_records", "files_lacking", "record_count", "records_with_field")
@@ -136,6 +148,14 @@ RUN_REPORT = _log(
     | {"newest_date": "date"},
 )
 
-# The daily table that is kept current by upserts, and the lines it was computed from.
+# Every table that has a folder for each load.
+LOADED = (
+    *FEEDS.values(),
+    *(TAKEN_FILES, SALES_ALL, DELIVERIES_ALL),
+    *(EMPTY_FILES, PARSE_ERRORS, FAULTY_FILES, *MISSING_FIELDS.values()),
+)
+
+# The daily table that is kept current by upserts, the lines it was computed from, and its balances.
 DAILY_BY_DATE = Table("silver", "sales_daily_by_date", schemas.SALES_DAILY, BY_DAY, tuple(SERIES))
-DAILY_BY_DATE_LINES = Table("silver", "sales_daily_by_date_lines", schemas.MOVEMENT_LINE, BY_WEEK)
+DAILY_BY_DATE_LINES = Table("silver", "sales_daily_by_date_lines", schemas.MOVEMENT_LINE, BY_TENANT | BY_WEEK)
+DAILY_BY_DATE_STANDINGS = Table("silver", "sales_daily_by_date_standings", schemas.STANDINGS, STANDINGS.partitions)

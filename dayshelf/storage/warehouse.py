@@ -13,9 +13,6 @@ from dayshelf.operators.frames import conform, empty_frame
 from dayshelf.storage import files
 from dayshelf.storage.tables import Table
 
-# Each task writes one file per tenant. Beyond this many tasks, a shuffle is cheaper than the small files.
-MAX_FILES_PER_TENANT = 200
-
 # The tenant of a scanned row by its folder. Spark reads an empty partition value back as null.
 TENANT_FOLDER = "ifnull(tenant, '')"
 
@@ -60,65 +57,47 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's rows, or those of this warehouse's tenants, and return them as stored."""
         if self.tenants is None:
-            self._overwrite_path(table, rows, self.path(table))
+            self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
         else:
-            self._overwrite_tenants(table, rows)
-            files.write_note(self.spark, f"{self.path(table)}/{_COMPLETE}", "")
+            for tenant in self.tenants:
+                self.empty_folder(table, tenant)
+            self.append(table, rows.where(F.expr(table.partitions["tenant"].value).isin(list(self.tenants))))
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the partitions in which ``rows`` fall and leave all others untouched."""
         self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
-        files.write_note(self.spark, f"{self.path(table)}/{_COMPLETE}", "")
+        self.mark_complete(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
         self._writer(table, rows).save(self.path(table), mode="append")
 
-    def _overwrite_tenants(self, table: Table, rows: DataFrame) -> None:
-        if len(self.tenants) == 1 or len(table.partitions) > 1:
-            for tenant in self.tenants:
-                self._overwrite_folder(table, rows, tenant)
-            return
-        # One job serves all tenants, but it passes over those that have no rows any more.
-        before = {tenant: self._data_files(table, tenant) for tenant in self.tenants}
-        self.replace_partitions(table, rows.where(F.expr(table.partitions["tenant"].value).isin(list(self.tenants))))
-        for tenant, old_files in before.items():
-            if old_files and files.exists(self.spark, old_files[0]):
-                self._overwrite_folder(table, rows.limit(0), tenant)
-
-    def _overwrite_folder(self, table: Table, rows: DataFrame, tenant: str) -> None:
-        own_rows = rows.where(F.expr(table.partitions["tenant"].value) == tenant)
-        below = replace(table, partitions={name: level for name, level in table.partitions.items() if name != "tenant"})
-        self._overwrite_path(below, own_rows, self._folder(table, tenant))
-
-    def _overwrite_path(self, table: Table, rows: DataFrame, path: str) -> None:
-        self._writer(table, rows).save(path, mode="overwrite", partitionOverwriteMode="static")
-
-    def _folder(self, table: Table, tenant: str) -> str:
-        """A tenant's folder, named as Spark names partition folders."""
-        escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", tenant)
-        return f"{self.path(table)}/tenant={escaped or '__HIVE_DEFAULT_PARTITION__'}"
-
-    def _data_files(self, table: Table, tenant: str) -> list[str]:
-        return files.glob(self.spark, f"{files.literal_glob(self._folder(table, tenant))}/part-*")
+    def mark_complete(self, table: Table) -> None:
+        """Declare a table committed. If it had no rows before, it now exists and is empty."""
+        files.write_note(self.spark, f"{self.path(table)}/{_COMPLETE}", "")
+
+    def empty_folder(self, table: Table, *values: object) -> None:
+        """Overwrite with no rows the folder that has these values for the table's first partition columns."""
+        levels = (f"{name}={_as_folder_name(str(value))}" for name, value in zip(table.partitions, values, strict=False))
+        folder = "/".join([self.path(table), *levels])
+        if files.exists(self.spark, folder):
+            # A partitioned write of no rows leaves no data file, which would clash with deeper folders.
+            nothing = empty_frame(self.spark, table.all_columns).write.partitionBy(*table.partitions)
+            nothing.save(folder, table.file_format, "overwrite", partitionOverwriteMode="static")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         folders = {name: F.expr(level.value) for name, level in table.partitions.items()}
         placed = conform(rows.withColumns(folders), table.all_columns)
-        if self._needs_gathering(table):
+        if not table.written_as_read:
             # Unlike a repartition, a rebalance splits a hot tenant or day over several tasks.
             placed = placed.hint("rebalance", *table.partitions)
         if table.order:
             placed = placed.sortWithinPartitions(*table.partitions, *table.order)
         return placed.write.format(table.file_format).partitionBy(*table.partitions)
 
-    def _needs_gathering(self, table: Table) -> bool:
-        """Whether to shuffle the rows of each partition together before writing them."""
-        if not table.partitions or table.written_as_read:
-            return False
-        if "tenant" not in table.partitions:
-            return True
-        settings = self.spark.conf
-        tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        return int(tasks or settings.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_TENANT
+
+def _as_folder_name(value: str) -> str:
+    """A partition value as Spark spells it in a path."""
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", value)
+    return escaped or "__HIVE_DEFAULT_PARTITION__"

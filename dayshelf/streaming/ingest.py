@@ -1,45 +1,57 @@
-"""Appending arriving exports to bronze, each file exactly once."""
-
-from dataclasses import replace
+"""Appending arriving exports to bronze, each file exactly once. The next update publishes them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.operators.cells import parse_errors
-from dayshelf.plans.feeds import FEEDS
+from dayshelf.operators.cells import readable
+from dayshelf.plans import progress
+from dayshelf.plans.feeds import pruned
+from dayshelf.plans.incremental import add_load
 from dayshelf.plans.run import Run
+from dayshelf.sources.raw import FILES_PER_BATCH, RawSource
 from dayshelf.storage import files, tables
-from dayshelf.storage.tables import Table
+from dayshelf.storage.scratch import Scratch
+from dayshelf.storage.warehouse import Warehouse
 from dayshelf.streaming.batches import catch_up
 
 
-def ingested_table(feed: str) -> Table:
-    """A feed's streamed bronze table. Each batch is a load, and each row names the run that took it."""
-    table = tables.FEEDS[feed]
-    return replace(table, name=f"streamed_{feed}", columns={**table.columns, "run_no": "int"})
-
+def ingest(run: Run, source: RawSource, raw_table: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Normalise the new exports of one raw table into bronze, each batch as a load, and merge them.
 
-def ingest(run: Run, feed: str, raw_stream: DataFrame) -> DataFrame:
-    """Normalise a feed's new rows into bronze, the unreadable ones into its quarantine; returns all stored rows."""
-    warehouse, table = run.warehouse, ingested_table(feed)
-    counter = warehouse.path(f"checkpoints/{table.name}_runs")
+    The stream shares the record of taken files with ``refresh`` and ``update``, so whichever sees a file first takes it.
+    """
+    warehouse, source = run.warehouse, pruned(source)
+    if not progress.ever_started(warehouse):
+        for table in (*tables.LOADED, *tables.MERGED):
+            warehouse.mark_complete(table)
+    counter = warehouse.path(f"checkpoints/ingest_{raw_table}_runs")
     run_no = int(files.read_note(warehouse.spark, counter) or 0) + 1
     files.write_note(warehouse.spark, counter, str(run_no))
 
-    def append(raw: DataFrame, batch_id: int) -> None:
-        typed = FEEDS[feed].typed(raw, run.config)
-        run.fail_if_strict(parse_errors(typed, feed), "a feed has unreadable cells")
-        warehouse.replace_partitions(table, typed.withColumns({"run_no": F.lit(run_no), "load_no": F.lit(batch_id)}))
+    def taken_files() -> DataFrame:
+        return warehouse.read(tables.TAKEN_FILES).where(F.col("raw_table") == raw_table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Files of the stream's earlier batches aren't skipped: a staged export can be spread over several.
+        done = taken_files().where(F.isnull("batch_id") | (F.col("batch_id") == batch_id))
+        with Scratch(warehouse.spark) as scratch:
+            rows = scratch.store(batch.join(done.select("source_file"), "source_file", "left_anti"))
+            origin = {"raw_table": F.lit(raw_table), "run_no": F.lit(run_no), "batch_id": F.lit(batch_id)}
+            names = scratch.store(rows.select("tenant", "source_file").distinct().withColumns(origin))
+            add_load(run, source.only_files(names).with_rows(raw_table, rows))
 
-    catch_up(warehouse, table.name, raw_stream, append)
-    return warehouse.read(table, missing_ok=True)
+    stream = source.stream(raw_table, warehouse.path(tables.STREAMED_FILES), taken_files(), files_per_batch)
+    catch_up(warehouse, f"ingest_{raw_table}", stream, append)
 
 
-def sales_per_file(sales: DataFrame) -> DataFrame:
-    """What each ingested sales file brought: the run that took it, its rows, their quantity and their dates."""
-    return sales.groupBy("_source_file", "run_no").agg(
+def sales_per_file(warehouse: Warehouse) -> DataFrame:
+    """What each sales file in bronze brought: its rows, their quantity and dates, and the stream's run that took it."""
+    totals = readable(warehouse.read(tables.FEEDS["sales"])).groupBy("_source_file").agg(
         F.count("*").alias("row_count"),
         F.sum("sales_qty").alias("sales_qty"),
         F.min("target_date").alias("first_date"),
         F.max("target_date").alias("last_date"),
     )
+    taken = warehouse.read(tables.TAKEN_FILES).where("raw_table = 'csv_sales'")
+    runs = taken.groupBy(F.col("source_file").alias("_source_file")).agg(F.min("run_no").alias("run_no"))
+    return runs.join(totals, "_source_file")

@@ -1,23 +1,27 @@
-"""Distinct deliveries, daily sales totals and each series' stock, kept current from movement streams."""
+"""Distinct deliveries, daily sales totals and each series' stock, kept current from movement streams.
+
+All tables have a folder per tenant and period, and a batch reads and writes only those that its lines bear on.
+"""
 
 from pyspark.sql import DataFrame
 
 from dayshelf import schemas
-from dayshelf.columns import SERIES, STORE_KEY
+from dayshelf.columns import SERIES_DAY
 from dayshelf.operators import movements, stock
-from dayshelf.operators.frames import splittable_join
+from dayshelf.operators.frames import with_matches
 from dayshelf.operators.merge import stack_movements
+from dayshelf.plans.months import Since
 from dayshelf.plans.run import Run
 from dayshelf.storage import upserts
 from dayshelf.storage.scratch import Scratch
-from dayshelf.storage.tables import BY_WEEK, Table
+from dayshelf.storage.tables import BY_MONTH, BY_NEXT_MONTH, BY_TENANT, BY_WEEK, Table
 from dayshelf.streaming.batches import catch_up
 
-DISTINCT_DELIVERIES = Table("bronze", "streamed_distinct_deliveries", schemas.DELIVERY_LINE, BY_WEEK)
-SALES_LINES = Table("bronze", "streamed_sales_lines", schemas.MOVEMENT_LINE, BY_WEEK)
-STOCK_LINES = Table("bronze", "streamed_stock_lines", schemas.MOVEMENT_LINE, BY_WEEK)
-DAILY_SALES = Table("silver", "streamed_daily_sales", schemas.DAILY_SALES, BY_WEEK)
-SERIES_STATUS = Table("silver", "streamed_series_status", schemas.SERIES_STATUS)
+DISTINCT_DELIVERIES = Table("bronze", "streamed_distinct_deliveries", schemas.DELIVERY_LINE, BY_TENANT | BY_WEEK)
+SALES_LINES = Table("bronze", "streamed_sales_lines", schemas.MOVEMENT_LINE, BY_TENANT | BY_WEEK)
+STOCK_LINES = Table("bronze", "streamed_stock_lines", schemas.MOVEMENT_LINE, BY_TENANT | BY_MONTH)
+DAILY_SALES = Table("silver", "streamed_daily_sales", schemas.DAILY_SALES, BY_TENANT | BY_WEEK)
+SERIES_STATUS = Table("silver", "streamed_series_status", schemas.STANDINGS, BY_TENANT | BY_NEXT_MONTH)
 
 
 def keep_deliveries_once(run: Run, deliveries: DataFrame) -> DataFrame:
@@ -40,31 +44,32 @@ def track_daily_sales(run: Run, *feeds: DataFrame) -> DataFrame:
         with Scratch(warehouse.spark) as scratch:
             arrived = scratch.store(batch.distinct())
             upserts.append_unseen(warehouse, SALES_LINES, arrived)
-            # A week's totals follow from that week's lines alone, so a replay writes the same totals.
-            weeks = upserts.partitions_touched(warehouse, SALES_LINES, arrived)
-            warehouse.replace_partitions(DAILY_SALES, movements.daily_sales(weeks))
+            # Touched days are recounted from their lines, not added to, so a replay writes the same totals.
+            touched = arrived.select(*SERIES_DAY).distinct()
+            lines = with_matches(upserts.partitions_touched(warehouse, SALES_LINES, arrived), touched, SERIES_DAY)
+            upserts.upsert(warehouse, DAILY_SALES, scratch.store(movements.daily_sales(lines)), SERIES_DAY)
 
     catch_up(warehouse, DAILY_SALES.name, stack_movements(*feeds), update)
     return warehouse.read(DAILY_SALES, missing_ok=True)
 
 
 def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataFrame:
-    """Keep each series' stock and sold-out record current from movement streams; returns the stored records.
+    """Keep each series' stock and sold-out record current from movement streams; returns the current records.
 
-    A late delivery can take back flags of any later day, so a touched series is recomputed from all its lines.
+    A late delivery can take back flags of any later day. So a tenant is recomputed from the month of its earliest
+    new line on, starting from how its series stood before that month.
     """
     warehouse = run.warehouse
 
     def update(batch: DataFrame, _: int) -> None:
+        upserts.finish_pending(warehouse, SERIES_STATUS)
         with Scratch(warehouse.spark) as scratch:
             arrived = scratch.store(batch.distinct())
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
-            touched = scratch.store(movements.touched_series(arrived, pack_rules))
-            stores = touched.select(*STORE_KEY).distinct()
-            lines = splittable_join(warehouse.read(STOCK_LINES), stores, STORE_KEY, "left_semi")
-            days = movements.daily_movements(lines, pack_rules).join(touched, SERIES, "left_semi")
-            status = scratch.store(stock.series_status(days))
-            upserts.upsert(warehouse, SERIES_STATUS, status, SERIES)
+            since = Since.earliest_of(arrived)
+            openings = since.openings(warehouse, SERIES_STATUS)
+            days = stock.with_openings(movements.daily_movements(since.read(warehouse, STOCK_LINES), pack_rules), openings)
+            upserts.replace_safely(warehouse, SERIES_STATUS, stock.standings(stock.flag_stockouts(days), openings))
 
     catch_up(warehouse, SERIES_STATUS.name, movements.usable(stack_movements(*feeds), run.config.quality), update)
-    return warehouse.read(SERIES_STATUS, missing_ok=True)
+    return stock.current_status(warehouse.scan(SERIES_STATUS, missing_ok=True).where(f"month = {stock.NO_NEXT_MONTH}"))

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dayshelf.config import DEFAULTS, configure
 from dayshelf.queries.statements import statement
@@ -158,25 +159,43 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(sql, data_dir):
-    """The column names and rows of a statement over the raw tables."""
+    """The names and types of the columns, and the rows, of a statement over the raw tables."""
     with duckdb.connect() as connection:
         for name in RAW_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        result = pa.table(connection.sql(sql))
+    columns = [(column.name, from_arrow_type(column.type).simpleString()) for column in result.schema]
+    return columns, list(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
 def stated_rows(name, data_dir):
     return run_sql(statement(name), data_dir)[1]
 
 
-def assert_as_stated(result, name, data_dir):
-    """The result, apart from its lineage columns, has the columns and rows of the named SQL file."""
-    columns, expected = run_sql(statement(name), data_dir)
+def assert_equals_sql(result, sql, data_dir):
+    """The result, apart from its lineage columns, has the columns, types and rows of a statement."""
+    columns, expected = run_sql(sql, data_dir)
     compared = result.drop(*LINEAGE)
-    assert compared.columns == columns, f"{compared.columns} instead of {columns}"
     assert_same_rows(compared.collect(), expected)
+    assert compared.dtypes == columns, f"columns differ: {set(compared.dtypes) - set(columns)} against {columns}"
+
+
+def assert_as_stated(result, name, data_dir):
+    assert_equals_sql(result, statement(name), data_dir)
+
+
+@contextmanager
+def untouchable(files):
+    """Fails if the block reads or replaces one of these data files, whose bytes are spoiled for that time."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists(), f"{file} was replaced"
+        file.write_bytes(content)
 
 
 def data_files(folder):

@@ -6,18 +6,23 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
 from dayshelf.cli import main
 from dayshelf.config import configure
-from dayshelf.operators.cells import readable
 from dayshelf.operators.documents import entry_contents
+from dayshelf.operators.quality import QualityError
+from dayshelf.plans.incremental import refresh_incrementally
+from dayshelf.plans.inputs import MissingLookup
+from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
+from dayshelf.queries.quality import check_landing_files
+from dayshelf.queries.refresh import refresh_mart
+from dayshelf.sources import csv_files
 from dayshelf.sources.landing import LandingFolders
 from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
 from dayshelf.streaming.ingest import ingest, sales_per_file
-from tests.support import STRICT, day, log_lines, session_settings, values
+from tests.support import STRICT, Crash, crashing, data_files, day, log_lines, values
 
 SALES_HEADER = "Datum;Kunde;Artikel;VK-Menge;VK-Betrag\n"
 
@@ -39,6 +44,16 @@ def land_lookup(root, name, **columns):
     pq.write_table(pa.table(columns), root / name)
 
 
+def land_ids(root, *tenants):
+    for tenant in tenants:
+        land_lookup(root, f"{tenant}/mappings/product.parquet", id_product=[tenant * 10**4], number_product=[7])
+        land_lookup(root, f"{tenant}/mappings/store.parquet", id_store=[tenant * 10**5], number_store=[2])
+
+
+def store_day(when, history):
+    return {"Datum": f"{when}.1.2025", "FilialNummer": "2", "ArtikelHistory": history}
+
+
 def test_csv_cells_come_back_unchanged_with_their_place(spark, root):
     header = "ArtNr;Bezeichnung;Artikelgruppe;Preis;Mindestbestellmenge\n"
     land(root, "1001/products/süd +1%.csv", header + '007; Kůrbis ;"a;""b""\n\nc\\";C:\\;""\n;;;;\n#1;x\n')
@@ -51,25 +66,22 @@ def test_csv_cells_come_back_unchanged_with_their_place(spark, root):
     ]
 
 
-def test_each_file_is_read_by_its_own_header(spark, root):
+def test_each_file_is_read_by_its_own_header(spark, root, monkeypatch):
     land(root, "1001/sales/a.csv", SALES_HEADER + "".join(f"d;k;a;{number};b\n" for number in range(1, 8)))
     land(root, "1001/sales/b.csv", "Kasse;VK-Menge;datum;Artikel\r\nx;1;x;a\r\nKasse;VK-Menge;datum;Artikel")
     land(root, "1002/sales/header_only.csv", SALES_HEADER)
     land(root, "1002/sales/zero_bytes.csv", "")
-    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
-    with session_settings(spark, one_task):
-        lines = values(LandingFolders(spark, str(root)).table("csv_sales"), "datum", "line_no", "vk_menge", "artikel")
+    monkeypatch.setattr(csv_files, "LINES_PER_PORTION", 3)
+    lines = values(LandingFolders(spark, str(root)).table("csv_sales"), "datum", "line_no", "vk_menge", "artikel")
     assert lines[:2] == [(None, 1, "1", "a"), (None, 2, "VK-Menge", "Artikel")]
     assert lines[2:] == [("d", number, str(number), "a") for number in range(1, 8)]
 
 
-def test_separator_encoding_and_width_are_options(spark, root):
+def test_separator_and_encoding_are_options_and_width_is_free(spark, root):
     land(root, "1001/stores/a.csv", "x," * 40 + "Straße\n" + "," * 40 + "Weg;1 🥐\n", "utf-8")
     dialect = {"separator": ",", "encoding": "utf-8"}
     stores = LandingFolders(spark, str(root), configure(csv=dialect)).table("csv_stores")
     assert values(stores, "strasse") == ["Weg;1 🥐"]
-    with pytest.raises(PythonException, match="more than 32 columns"):
-        LandingFolders(spark, str(root), configure(csv=dialect | {"max_columns": 32})).table("csv_stores").collect()
 
 
 def test_json_documents_are_read_with_the_declared_schema(spark, root):
@@ -95,16 +107,127 @@ def test_json_feeds_stream_into_bronze_with_their_numbers_intact(spark, root, ou
     land(root, "1003/movements/a.json", document, "utf-8")
     land(root, "1003/prices/a.json", json.dumps({"Verkaufspreise": [{"ArtikelPreis": 0.0001}]}, indent=1))
     run, source = Run(Warehouse(spark, out_dir)), LandingFolders(spark, str(root))
-    assert values(ingest(run, "movements", source.stream("json_movements")), "sales_qty") == [12345678.5]
-    assert values(ingest(run, "prices", source.stream("json_masters")), "price") == [Decimal("0.0001")]
+    for table in ("json_movements", "json_masters"):
+        ingest(run, source, table)
+    assert values(run.warehouse.read(tables.SALES_ALL), "sales_qty") == [12345678.5]
+    assert values(run.warehouse.read(tables.FEEDS["prices"]), "price") == [Decimal("0.0001")]
+
+
+def test_faulty_files_and_absent_feeds_are_logged_and_stop_a_strict_run_early(spark, root, out_dir):
+    # The broken exports are made up for the test.
+    item = {"ArtikelNummer": "7", "Verkaufsmenge": 4, "Liefermenge": None, "LieferNummer": True}
+    land(root, "1003/movements/cut.json", '{"Filiale": [{"Datum": "1.1.2025"}, {"Dat')
+    land(root, "1003/movements/misshapen.json", json.dumps({"Filiale": [store_day(1, item)]}))
+    land(root, "1003/movements/renamed.json", json.dumps({"Filiale": [store_day(1, [{"ArtikelNummer": 8}])]}))
+    land(root, "1003/movements/two.json", json.dumps([{"Filiale": [store_day(when, [item])]} for when in (2, 3)]))
+    land(root, "1003/prices/cut.json", '{"Verkaufspreise": [')
+    land(root, "1001/sales/renamed.csv", "Datum;Kunde;Artikel;Menge\n1.1.2025;2;7;8\n")
+    land(root, "1001/sales/empty.csv", "Datum\n")
+    land(root, "1001/sales/stray.tmp", "?")
+    for folder in ("1001/products", "1001/stores", "1003/products", "1003/stores"):
+        (root / folder).mkdir()
+    source, warehouse = LandingFolders(spark, str(root)), Warehouse(spark, out_dir)
+    refresh(Run(warehouse), source, "bronze")
+    faults = [
+        ("1001/sales/renamed.csv", "missing_field", "VK-Menge"),
+        ("1003/movements/cut.json", "unreadable", None),
+        ("1003/movements/misshapen.json", "unreadable", None),
+        ("1003/movements/renamed.json", "missing_field", "Liefermenge"),
+        ("1003/movements/renamed.json", "missing_field", "Verkaufsmenge"),
+        ("1003/prices/cut.json", "unreadable", None),
+    ]
+    absent, columns = [("1001/deliveries", "absent_feed", None)], ("_source_file", "reason", "field_name")
+    assert values(warehouse.read(tables.FAULTY_FILES), *columns) == faults
+    assert values(warehouse.read(tables.ABSENT_FEEDS), *columns) == absent
+    good = warehouse.read(tables.FEEDS["movements"]).where("sales_qty > 0")
+    assert values(good, "entry_no", "item_no", "delivery_batch") == [(1, 1, "true"), (2, 1, "true")]
+
+    before = data_files(f"{out_dir}/bronze")
+    with pytest.raises(QualityError):
+        refresh(Run(warehouse, STRICT), source, "bronze")
+    assert data_files(f"{out_dir}/bronze") == before
+    assert values(warehouse.read(tables.INPUT_CHECK), *columns) == absent + faults
+    assert values(check_landing_files(spark, root), "_source_file", "status", "record_count", "missing_fields") == [
+        ("1001/sales/empty.csv", "empty", 0, []),
+        ("1001/sales/renamed.csv", "missing_field", 1, ["VK-Menge"]),
+        ("1001/sales/stray.tmp", "ignored", 0, []),
+        ("1003/movements/cut.json", "unreadable", 0, []),
+        ("1003/movements/misshapen.json", "unreadable", 0, []),
+        ("1003/movements/renamed.json", "missing_field", 1, ["Liefermenge", "Verkaufsmenge"]),
+        ("1003/movements/two.json", "ok", 2, []),
+        ("1003/prices/cut.json", "unreadable", 0, []),
+    ]
 
 
-def test_a_cut_off_document_has_no_entries_and_fails_a_strict_job(spark, root):
-    # The cut-off export is made up for the test.
-    land(root, "1003/movements/a.json", '{"Filiale": [{"Datum": "1.1.2025"}, {"Dat')
-    assert values(LandingFolders(spark, str(root)).table("json_movements"), "filiale") == [None]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        LandingFolders(spark, str(root), STRICT).table("json_movements").collect()
+@pytest.mark.parametrize(
+    ("settings", "missing"),
+    [
+        ({}, "1001/mappings/product"),
+        ({"tenants": {"1002": "csv"}}, "1002/mappings/store"),
+        ({"landing": {"1001": {"product_map": [], "pack_rules": ["packs.parquet"]}}}, "lacks 1001/packs.parquet$"),
+    ],
+)
+def test_a_missing_lookup_stops_a_refresh_before_it_writes(spark, root, out_dir, settings, missing):
+    land(root, "1001/sales/a.csv", SALES_HEADER + "1.1.2025;2;7;5;\n")
+    land_lookup(root, "1001/mappings/mapping_product.parquet", id_product=[10010007], number_product=[7])
+    land_lookup(root, "1001/mappings/store.parquet", id_store=[100190002], number_store=[2])
+    with pytest.raises(MissingLookup, match=missing):
+        refresh_mart(spark, root, configure(raw_layout="landing", **settings), out_dir)
+    assert not data_files(out_dir)
+
+
+def test_lookup_rows_name_their_file_and_line(spark, root):
+    land_ids(root, 1001)
+    rules = {"number_product_delivery": [29, 30], "number_product_sales": ["7", None], "factor": [1.5, 12.0]}
+    land_lookup(root, "1001/mappings/packs.parquet", **rules)
+    rows = LandingFolders(spark, str(root)).lookup_rows()
+    assert values(rows, "source_file", "line_no", "tenant", "id_store", "number_product_delivery", "factor") == [
+        ("1001/mappings/packs.parquet", 1, "1001", None, "29", 1.5),
+        ("1001/mappings/packs.parquet", 2, "1001", None, "30", 12),
+        ("1001/mappings/product.parquet", 1, "1001", None, None, None),
+        ("1001/mappings/store.parquet", 1, "1001", 100100000, None, None),
+    ]
+
+
+def test_tenants_with_their_own_folders_and_formats_reach_the_app_view(spark, root, out_dir):
+    land_ids(root, 1001)
+    land(root, "1001/sales/a.csv", SALES_HEADER + "2.1.2025;2;7;1,5;\n")
+    land(root, "1001/products/a.csv", "ArtNr;Bezeichnung\n7;Kürbis\n")
+    land_lookup(root, "1002/01_ids/_articles.parquet", id_product=[10020007], number_product=[7])
+    land_lookup(root, "1002/01_ids/shops.parquet", id_store=[100290002], number_store=[2])
+    sales = 'Datum,Kunde,Artikel,VK-Menge\n1/3/2025,2,7,"2,5"\n4.1.2025,2,7,1\n'
+    land(root, "1002/in/00_sales/a.csv", sales, "utf-8-sig")
+    land(root, "1002/products/a.csv", "ArtNr\tBezeichnung\n7\tZopf 🥐\n", "utf-16")
+    own = {
+        "sales": {"folder": "in/00_sales", "separator": ",", "encoding": "utf-8", "date_form": "m/d/y"},
+        "products": {"separator": "\t", "encoding": "utf-16"},
+        "product_map": "01_ids/_articles.parquet",
+        "store_map": ["01_ids/sh*.parquet"],
+    }
+    view = refresh_mart(spark, root, configure(raw_layout="landing", landing={"1002": own}), out_dir)
+    assert values(view, "product_name", "target_date", "sales_qty") == [("Kürbis", day(2), 1.5), ("Zopf 🥐", day(3), 2.5)]
+
+
+def test_files_at_any_depth_under_any_name_and_of_any_width_are_taken_exactly_once(spark, root, out_dir):
+    def land_day(when):
+        land(root, f"1001/sales/2025/01/{when}.csv", SALES_HEADER + f"{when}.1.2025;2;7;1;\n")
+        land(root, f"1001/sales/_{when}.csv", SALES_HEADER + f"{when}.1.2025;2;7;10;\n")
+        land(root, f"1001/sales/.late/{when}.csv", "x;" * 35 + SALES_HEADER + ";" * 35 + f"{when}.1.2025;2;7;100;\n")
+
+    run, source = Run(Warehouse(spark, out_dir)), LandingFolders(spark, str(root))
+    land_ids(root, 1001)
+    land_day(1)
+    refresh(run, source)
+    land_day(2)
+    ingest(run, source, "csv_sales")
+    land_day(3)
+    with pytest.raises(Exception, match=Crash.__name__):
+        ingest(Run(crashing(run.warehouse, tables.SALES_ALL)), source, "csv_sales")
+    land_day(4)
+    refresh_incrementally(run, source)
+    ingest(run, source, "csv_sales")
+    assert values(run.warehouse.read(tables.FACT), "target_date", "sales_qty") == [(day(when), 111) for when in (1, 2, 3, 4)]
+    assert values(sales_per_file(run.warehouse), "run_no", "row_count") == [(None, 1)] * 9 + [(1, 1)] * 3
 
 
 def test_only_configured_tenants_are_read_in_their_dialect(spark, root):
@@ -129,8 +252,11 @@ def test_a_mistyped_root_is_an_error(spark, root):
 
 
 def test_the_ingest_takes_each_file_once_even_if_it_sorts_earlier(spark, root, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+
     def run_ingest():
-        return ingest(Run(Warehouse(spark, out_dir)), "sales", LandingFolders(spark, str(root)).stream("csv_sales", 1))
+        ingest(Run(warehouse), LandingFolders(spark, str(root)), "csv_sales", files_per_batch=1)
+        return warehouse.read(tables.FEEDS["sales"])
 
     assert run_ingest().isEmpty()
     land(root, "1001/sales/2.csv", SALES_HEADER + "1.1.2025;2;7;5;\n1.1.2025;2;7;5;\n1.1.2025;2;7;viel;\n")
@@ -140,12 +266,15 @@ def test_the_ingest_takes_each_file_once_even_if_it_sorts_earlier(spark, root, o
     land(root, "1002/sales/1.csv", "VK-Menge\n4\n")
     run_ingest()
     stored = run_ingest()
-    assert values(sales_per_file(readable(stored)), "_source_file", "run_no", "sales_qty", "last_date") == [
+    assert values(sales_per_file(warehouse), "_source_file", "run_no", "sales_qty", "last_date") == [
         ("1001/sales/1.csv", 3, 3, None),
         ("1001/sales/2.csv", 2, 10, day(1)),
         ("1002/sales/1.csv", 3, 4, None),
     ]
-    assert values(stored.where("quarantined"), "line_no") == [3]
+    assert values(stored.where("quarantined"), "line_no") == [0, 0, 3]
+    land_ids(root, 1001, 1002)
+    assert refresh_incrementally(Run(warehouse), LandingFolders(spark, str(root))) == ["1001", "1002"]
+    assert values(warehouse.read(tables.FACT), "sales_qty") == [5]
 
 
 def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir, tmp_path):
@@ -156,9 +285,7 @@ def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir,
     entry = {"Datum": "1.1.2025", "FilialNummer": "02", "ArtikelHistory": [item]}
     land(root, "1003/movements/a.json", json.dumps({"Filiale": [entry]}))
     land(root, "1003/products/a.json", json.dumps({"Artikel": {"ArtikelNummer": "7", "ArtikelName": "Zopf"}}))
-    for tenant in (1001, 1003):
-        land_lookup(root, f"{tenant}/mappings/product.parquet", id_product=[tenant * 10**4], number_product=[7])
-        land_lookup(root, f"{tenant}/mappings/store.parquet", id_store=[tenant * 10**5], number_store=[2])
+    land_ids(root, 1001, 1003)
     land_lookup(root, "1002/mappings/product.parquet", id_product=pa.array([], pa.int64()))
     (tmp_path / "mart.toml").write_text('raw_layout = "landing"\n[tenants]\n1001 = "csv"\n1003 = "json"\n')
     options = ["--raw", str(root), "--warehouse", out_dir, "--config", str(tmp_path / "mart.toml")]
@@ -172,8 +299,12 @@ def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir,
     land(root, "1001/deliveries/late.csv", "Datum;Kunde_Nummer;ArtNr;LI-Menge\n1.1.2025;2;7;9\n")
     land(root, "1001/sales/also_empty.csv", SALES_HEADER)
     land(root, "1003/prices/a.json", json.dumps({"Verkaufspreise": [{"ArtikelNummer": 7, "ArtikelPreis": 3}]}))
+    main(["ingest", "csv_deliveries", *options])
     main(["update", *options])
     assert app_view() == [("Kürbis", 1, 0, False, 1.25), ("Kürbis", 5, 9, False, 1.25), ("Zopf", 2.5, 4, False, 3)]
     assert log_lines(f"{out_dir}/{tables.EMPTY_SALES_LOG}") == ["1001/sales/also_empty.csv", "1001/sales/empty.csv"]
     main(["query", "empty_file_report", *options[:2], *options[4:], "--save", str(tmp_path / "report")])
     assert values(spark.read.parquet(str(tmp_path / "report")), "kind") == ["header_only", "zero_bytes"]
+    chosen = ["--set", "store=100300000", "--set", "products=[10030000]"]
+    main(["query", "series_slice", *options, *chosen, "--save", str(tmp_path / "chart")])
+    assert values(spark.read.parquet(str(tmp_path / "chart")), "sales_qty") == [2.5]

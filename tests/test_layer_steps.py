@@ -147,9 +147,10 @@ def test_a_quantity_too_large_to_publish_is_null(spark, staged):
     assert values(gold.features_ml_daily(spark, raw), "target_date", "sales_qty") == expected
 
 
-def test_chart_series_come_in_drawing_order(spark, staged):
+def test_chart_series_come_in_drawing_order(spark, staged, out_dir):
     raw = staged(csv_sales=[sale(3, 1, product=29), sale(2, 1), sale(1, 1), sale(1, 1, tenant="1003")], **LOOKUPS)
-    series = gold.series_slice(spark, raw, store=100190002, products=[10010029, 10010007, 5]).collect()
+    gold.fact_daily_store_product(spark, raw, out_dir=out_dir)
+    series = gold.series_slice(spark, out_dir, store=100190002, products=[10010029, 10010007, 5]).collect()
     assert [(row.id_product, row.day_no) for row in series] == [(10010007, 1), (10010007, 2), (10010029, 1)]
 
 

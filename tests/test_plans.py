@@ -58,6 +58,22 @@ def test_plans_stay_in_the_jvm_force_no_broadcast_and_window_by_series(spark, sa
     assert windows and all("_store" in keys and "_product" in keys for keys in windows)
 
 
+@pytest.mark.parametrize("table", ["fact", "app_view"])
+def test_gap_free_rows_are_not_shuffled_again(spark, sample_dir, table):
+    with session_settings(spark, LARGE_LOOKUPS):
+        plan = plan_of(getattr(open_mart(spark, sample_dir, DEFAULTS), table))
+    above_the_calendar, found, _ = plan.partition("Generate explode(sequence")
+    assert found and "Exchange" not in above_the_calendar
+
+
+def test_a_query_leaves_the_sessions_settings_alone(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    inventory.running_stock_balance(session, sample_dir)
+    assert session.conf.getAll == before
+
+
 def test_a_hot_product_is_split_when_it_meets_the_pack_rules(spark, staged):
     lines = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "'1001' AS _customer_id", "id AS number_store", f"{ONE_HOT_PRODUCT} AS number_product", "1 AS delivery_qty"
@@ -81,7 +97,8 @@ def test_a_hot_product_is_split_although_the_result_is_grouped_by_product(spark)
 
 def test_a_chart_reads_one_tenants_folder_with_its_filters_pushed_down(spark, out_dir):
     warehouse = Warehouse(spark, out_dir)
-    warehouse.overwrite(tables.FACT, spark.sql("VALUES (100190001, 5), (100290001, 5) AS fact(id_store, id_product)"))
+    pairs = spark.sql("VALUES (100190001, 5), (100290001, 5) AS fact(id_store, id_product)")
+    warehouse.overwrite(tables.FACT, pairs.selectExpr("*", "DATE '2025-01-01' AS target_date"))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         chart = gold.read_chart_series(warehouse, 100190001, [5, 6])
         assert re.search(r"PartitionFilters: \[[^]]*1001.*EqualTo\(id_store,100190001\)", plan_of(chart))

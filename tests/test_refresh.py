@@ -1,13 +1,16 @@
 """The nightly job: whole, by layer, by tenant, resumed, incremental and by day."""
 
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 
 from dayshelf.config import configure
+from dayshelf.operators.quality import QualityError
 from dayshelf.plans import summaries
 from dayshelf.plans.day_upserts import upsert_days
-from dayshelf.plans.incremental import refresh_incrementally
+from dayshelf.plans.incremental import correct_lookups, refresh_incrementally
+from dayshelf.plans.inputs import MissingLookup
 from dayshelf.plans.progress import LayerNotReady
 from dayshelf.plans.refresh import refresh, resume
 from dayshelf.plans.run import Run
@@ -18,6 +21,7 @@ from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
 from tests.support import (
     LOOKUPS,
+    STRICT,
     Crash,
     assert_as_stated,
     crashing,
@@ -30,6 +34,7 @@ from tests.support import (
     product_line,
     sale,
     stage,
+    untouchable,
     values,
 )
 
@@ -103,6 +108,37 @@ def test_reports_on_a_stored_mart(spark, sample_mart, sample_dir, name):
     assert_as_stated(all_queries()[name](spark, sample_dir, configure(report_from=sample_mart.root)), name, sample_dir)
 
 
+@pytest.mark.parametrize("name", ["series_slice", "ordered_fact"])
+def test_reading_the_fact_needs_no_feeds_and_changes_nothing(spark, sample_mart, sample_dir, tmp_path, name):
+    before = files_of(sample_mart, "gold")
+    result = all_queries()[name](spark, tmp_path, configure(report_from=sample_mart.root), sample_mart.root)
+    assert_as_stated(result, name, sample_dir)
+    assert files_of(sample_mart, "gold") == before
+
+
+def test_an_upper_layer_leaves_the_ones_below_it_alone(spark, odd_dir, warehouse):
+    refresh(Run(warehouse), StagedTables(spark, odd_dir), "bronze")
+    for layer in ("silver", "gold"):
+        before = data_files(warehouse.root)
+        summary = all_queries()[f"run_{layer}_layer"](spark, odd_dir, out_dir=warehouse.root)
+        assert_as_stated(summary, f"{layer}_summary", odd_dir)
+        assert before <= data_files(warehouse.root)
+
+
+def test_an_absent_staged_table_is_told_from_an_empty_one(spark, staged, warehouse, tmp_path):
+    complete, lacking = staged(**LOOKUPS), tmp_path / "lacking"
+    lacking.mkdir()
+    for table in Path(complete).iterdir():
+        if table.name != "csv_deliveries.parquet":
+            (lacking / table.name).symlink_to(table)
+    assert StagedTables(spark, complete).absent_feeds().isEmpty()
+    with pytest.raises(QualityError, match="absent_feed"):
+        refresh(Run(warehouse, STRICT), StagedTables(spark, str(lacking)))
+    with pytest.raises(MissingLookup, match="product_map of 1002"):
+        refresh(Run(warehouse), StagedTables(spark, complete, configure(tenants={"1001": "csv", "1002": "csv"})))
+    assert not files_of(warehouse, "bronze")
+
+
 def test_empty_feeds_give_empty_tables_with_all_columns(spark, staged, warehouse):
     refresh(Run(warehouse), StagedTables(spark, staged()))
     for table in (*tables.MERGED, *tables.SILVER, *tables.GOLD):
@@ -164,6 +200,67 @@ def test_an_update_touches_only_tenants_with_new_files_or_lookups(spark, staged,
     assert_mart_as_stated(warehouse, raw)
 
 
+def test_an_update_leaves_earlier_months_alone_unless_they_change(spark, staged, warehouse):
+    def update(**feeds):
+        assert refresh_incrementally(Run(warehouse), StagedTables(spark, staged(**feeds))) == ["1001"]
+
+    def files_in(*parts):
+        return [file for file in data_files(warehouse.root) if all(part in str(file) for part in parts)]
+
+    def assert_days_as_stated():
+        assert_as_stated(warehouse.read(tables.SALES_DAILY), "silver_daily", raw)
+        assert_as_stated(warehouse.read(tables.APP_VIEW), "app_view_daily", raw)
+
+    # Product 29, which is also a pack, pauses from October to January.
+    history = [sale(when, 2) for when in ("30.10.2024", "5.11.2024", "5.12.2024", 10)] + [sale("2.10.2024", 1, 29)]
+    masters = {"csv_products": [product_line(7, price=1)], "pack_rules": [pack_rule(29, 7, 3)], **LOOKUPS}
+    raw = staged(csv_sales=history, csv_deliveries=[delivery("29.10.2024", 4)], **masters)
+    refresh(Run(warehouse), StagedTables(spark, raw))
+
+    new_day = [sale(11, 1, product, file="b") for product in (7, 29, 99, None)]
+    with untouchable(files_in("month=2024")):
+        same_price = [product_line(7, price=1, file="b")]
+        update(csv_sales=new_day, csv_deliveries=[delivery(11, 1, 29, file="b")], csv_products=same_price)
+    assert_days_as_stated()
+    with untouchable(files_in("month=2024-10")):
+        update(csv_deliveries=[delivery("20.11.2024", 3, file="c"), delivery(None, 1, file="c")])
+    assert_days_as_stated()
+    with untouchable(files_in("sales_all")):
+        update(csv_products=[product_line(7, price=2, file="d")])
+    assert_mart_as_stated(warehouse, raw)
+
+
+def test_corrected_lookups_reach_history_without_touching_bronze_or_other_tenants(spark, staged, warehouse):
+    raw = staged(**TWO_TENANTS | {"csv_deliveries": [delivery(1, 2, product=30), delivery(2, 1, product=29)]})
+    refresh(Run(warehouse), StagedTables(spark, raw))
+    kept = files_of(warehouse, "bronze") | files_of(warehouse, "tenant=1003")
+    staged(pack_rules=[pack_rule(30, 7, 3)], product_map=mapping("product", [(29, 10010099)]))
+    changes = correct_lookups(Run(warehouse), LookupsOnly(spark, raw))
+    assert values(changes, "id_product", "target_date", "delivery_qty", "stockout", "change_kind") == [
+        (10010007, day(1), 6, False, "updated"),
+        (10010007, day(3), 0, False, "updated"),
+        (10010029, day(2), 1, False, "deleted"),
+        (10010099, day(2), 1, False, "inserted"),
+    ]
+    assert_mart_as_stated(warehouse, raw)
+    after = data_files(warehouse.root)
+    assert correct_lookups(Run(warehouse), LookupsOnly(spark, raw)).isEmpty()
+    assert kept <= after == data_files(warehouse.root)
+
+
+def test_an_upsert_starts_from_stored_balances_and_survives_a_crash(spark, staged, warehouse):
+    history = [sale(when, 2) for when in ("5.11.2024", "5.12.2024", 10)] + [sale("5.11.2024", 1, product=8)]
+    source = StagedTables(spark, staged(csv_sales=history, csv_deliveries=[delivery("4.11.2024", 7)], **LOOKUPS))
+    upsert_days(Run(warehouse), source)
+    staged(csv_sales=[sale(when, 1, product, file="b") for when in (11, 12) for product in (7, 8)])
+    new = source.only_files(source.export_files().where("source_file LIKE '%/b.csv'"))
+    with untouchable(file for file in data_files(warehouse.root) if "=2024-" in str(file)):
+        with pytest.raises(Crash):
+            upsert_days(Run(crashing(warehouse, tables.DAILY_BY_DATE_STANDINGS)), new)
+        upsert_days(Run(warehouse), new)
+    assert_as_stated(warehouse.read(tables.DAILY_BY_DATE), "silver_daily", source.root)
+
+
 def test_a_file_that_lands_during_a_refresh_is_left_for_the_next_update(spark, staged):
     snapshot = StagedTables(spark, staged(csv_sales=[sale(1, 1)])).snapshot()
     staged(csv_sales=[sale(2, 1, file="b")])

@@ -35,9 +35,10 @@ def test_an_overwrite_is_whole_whatever_the_session_prefers(spark, out_dir):
         assert values(warehouse.overwrite(NOTES, notes(spark, 2, "1001")), "version") == [2]
 
 
-def test_a_wide_job_gathers_each_tenants_rows_before_writing(spark, out_dir):
+@pytest.mark.parametrize("partitions", [2, 1000])
+def test_each_tenants_rows_are_gathered_before_writing(spark, out_dir, partitions):
     rows = spark.range(0, 1000, numPartitions=20).selectExpr("string(id % 3) AS _customer_id")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         Warehouse(spark, out_dir).overwrite(NOTES, rows)
     assert len(data_files(out_dir)) == 3
 
@@ -58,7 +59,14 @@ def test_the_example_settings_spell_out_the_defaults():
 
 @pytest.mark.parametrize(
     "mistake",
-    [{"qualty": {}}, {"tenants": {"1001": "xml"}}, {"raw_layout": "x"}, {"quality": {"movement_rules": ["no_dat"]}}],
+    [
+        {"qualty": {}},
+        {"tenants": {"1001": "xml"}},
+        {"raw_layout": "x"},
+        {"quality": {"movement_rules": ["no_dat"]}},
+        {"landing": {"1001": {"sale": {}}}},
+        {"landing": {"1001": {"sales": {"date_form": "d/d/y"}}}},
+    ],
 )
 def test_mistyped_settings_are_refused(mistake):
     with pytest.raises(ValueError, match="unknown"):

@@ -6,9 +6,10 @@ from pyspark.errors import StreamingQueryException
 
 from dayshelf import queries
 from dayshelf.queries import streams
+from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
-from dayshelf.streaming import dimensions, ingest, movements
-from tests.support import assert_as_stated, crashing, data_files, day, delivery, pack_rule, sale, values
+from dayshelf.streaming import dimensions, movements
+from tests.support import assert_as_stated, crashing, data_files, day, delivery, pack_rule, sale, untouchable, values
 
 FEEDS = ("csv_sales", "csv_deliveries", "csv_products", "json_movements")
 
@@ -16,7 +17,7 @@ FEEDS = ("csv_sales", "csv_deliveries", "csv_products", "json_movements")
 @pytest.mark.parametrize(
     ("job", "table", "stated_as"),
     [
-        (streams.stream_json_movements, ingest.ingested_table("movements"), "flatten_json_movements"),
+        (streams.stream_json_movements, tables.FEEDS["movements"], "flatten_json_movements"),
         (streams.stream_delivery_dedup, movements.DISTINCT_DELIVERIES, "distinct_csv_deliveries"),
         (streams.stream_daily_sales, movements.DAILY_SALES, "daily_sales"),
         (streams.stream_stockouts, movements.SERIES_STATUS, "series_status"),
@@ -39,8 +40,8 @@ def test_batches_a_crash_and_restarts(spark, odd_dir, staged, out_dir, monkeypat
 
 
 def test_a_late_pack_delivery_takes_back_a_flag(spark, staged, out_dir):
-    def status(**tables):
-        stored = streams.stream_stockouts(spark, staged(**tables), out_dir=out_dir)
+    def status(**feeds):
+        stored = streams.stream_stockouts(spark, staged(**feeds), out_dir=out_dir)
         return values(stored, "number_product", "stock_balance", "stockout", "last_stockout_date")
 
     sales = [sale(when, 1, product) for when in (2, 3) for product in (7, 8)]
@@ -48,3 +49,16 @@ def test_a_late_pack_delivery_takes_back_a_flag(spark, staged, out_dir):
     assert status(csv_sales=sales) == [("7", 0, True, day(3)), ("8", 0, True, day(3))]
     assert status(csv_deliveries=[delivery(1, 1, product=29)]) == [("7", 10, False, None), ("8", 0, True, day(3))]
     assert status(csv_sales=[sale(4, 3)]) == [("7", 7, False, None), ("8", 0, True, day(3))]
+
+
+@pytest.mark.parametrize(
+    ("job", "stated_as"), [(streams.stream_daily_sales, "daily_sales"), (streams.stream_stockouts, "series_status")]
+)
+def test_a_batch_touches_only_its_tenants_affected_periods(spark, staged, out_dir, job, stated_as):
+    history = [sale(when, 1, tenant=tenant) for when in ("5.11.2024", "5.12.2024", 20) for tenant in ("1001", "1002")]
+    raw = staged(csv_sales=[*history, sale("5.11.2024", 1, product=8)], csv_deliveries=[delivery("4.11.2024", 3)])
+    job(spark, raw, out_dir=out_dir)
+    staged(csv_sales=[sale(21, 1, file="b"), sale(20, 2, product=8, file="b")])
+    with untouchable(file for file in data_files(out_dir) if "tenant=1002" in str(file) or "=2024-" in str(file)):
+        result = job(spark, raw, out_dir=out_dir)
+    assert_as_stated(result, stated_as, raw)
