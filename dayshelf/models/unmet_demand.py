@@ -6,8 +6,6 @@ by expectation maximisation for censored data: replace each sold-out day by its
 that it was at least the sales, fit again, and repeat.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +16,8 @@ from dayshelf.functions.sql_text import ddl, named
 from dayshelf.models.forecast import store_rhythms
 from dayshelf.storage.scratch import checkpoint
 
-ITERATIONS = 30
+# A pair is fitted until neither its level nor its spread changes by more than this share of itself.
+TOLERANCE = 1e-7
 # Every pair gets a few imagined ordinary days at its mean sales, and more where these would otherwise be
 # under a third of its days. Without them, the estimate of a product that is always sold out would rise without limit.
 PRIOR_DAYS = 3
@@ -42,33 +41,39 @@ def estimate(view: DataFrame) -> DataFrame:
     ``usual_qty`` is the demand expected on such a day before its sales are known. ``ordinary_days``
     counts the pair's days that weren't sold out; the fewer, the less certain the estimate.
     """
+    return _pair_histories(view).mapInArrow(lambda batches: map(_fit, batches), ddl(ESTIMATES))
+
 
-    # These two are defined here, so that they are shipped by value and the executors need only NumPy.
-    def mean_above(bound: np.ndarray) -> np.ndarray:
-        """The mean of a standard normal variable beyond a bound, after Börjesson and Sundberg (1979)."""
-        upper = 0.661 * np.abs(bound) + 0.339 * np.sqrt(bound**2 + 5.51)
-        density = np.exp(-(bound**2) / 2) / np.sqrt(2 * np.pi)
-        return np.where(bound >= 0, upper, density / (1 - density / upper))
+def _fit(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """A pair stops changing once it has converged, so its estimate doesn't depend on the others in its batch."""
+    days, pair = pairs["sold_out"].flatten(), pairs["sold_out"].value_parent_indices().to_numpy()
+    sold, factor = days.field("sold").to_numpy(), days.field("factor").to_numpy()
+    fitted = np.tile(pairs["mean_sales"].to_numpy(), (2, 1))
+    while True:
+        level, spread = fitted
+        usual, deviation = level[pair] * factor, np.sqrt(spread[pair] * factor)
+        excess = deviation * _mean_above((sold - usual) / deviation)
+        demand = np.maximum(usual + excess, sold)
+        square = (usual**2 + deviation**2 + excess * (sold + usual)) / factor
+        total = pairs["known_sum"].to_numpy() + np.bincount(pair, demand)
+        squares = pairs["known_squares"].to_numpy() + np.bincount(pair, square)
+        level = total / pairs["exposure"].to_numpy()
+        refitted = np.stack([level, np.maximum((squares - level * total) / pairs["all_days"].to_numpy(), 1e-9)])
+        # The spread is a difference of squares, so it can't settle more finely than they are rounded.
+        moving = (np.abs(refitted - fitted) > TOLERANCE * fitted + [[0], [1e-12]] * squares).any(axis=0)
+        if not moving.any():
+            break
+        fitted[:, moving] = refitted[:, moving]
+    keys = [pairs["id_product"].take(pair), pairs["id_store"].take(pair), days.field("target_date")]
+    figures = [days.field("sales_qty"), usual, demand, demand - sold, pairs["ordinary_days"].take(pair)]
+    return pa.record_batch(keys + figures, names=list(ESTIMATES))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in batches:
-            days, pair = pairs["sold_out"].flatten(), pairs["sold_out"].value_parent_indices().to_numpy()
-            sold, factor = days.field("sold").to_numpy(), days.field("factor").to_numpy()
-            level = spread = pairs["mean_sales"].to_numpy()
-            for _ in range(ITERATIONS):
-                usual, deviation = level[pair] * factor, np.sqrt(spread[pair] * factor)
-                excess = deviation * mean_above((sold - usual) / deviation)
-                demand = np.maximum(usual + excess, sold)
-                square = (usual**2 + deviation**2 + excess * (sold + usual)) / factor
-                total = pairs["known_sum"].to_numpy() + np.bincount(pair, demand)
-                squares = pairs["known_squares"].to_numpy() + np.bincount(pair, square)
-                level = total / pairs["exposure"].to_numpy()
-                spread = np.maximum((squares - level * total) / pairs["all_days"].to_numpy(), 1e-9)
-            keys = [pairs["id_product"].take(pair), pairs["id_store"].take(pair), days.field("target_date")]
-            figures = [days.field("sales_qty"), usual, demand, demand - sold, pairs["ordinary_days"].take(pair)]
-            yield pa.record_batch(keys + figures, names=list(ESTIMATES))
 
-    return _pair_histories(view).mapInArrow(fit, ddl(ESTIMATES))
+def _mean_above(bound: np.ndarray) -> np.ndarray:
+    """The mean of a standard normal variable beyond a bound, after Börjesson and Sundberg (1979)."""
+    upper = 0.661 * np.abs(bound) + 0.339 * np.sqrt(bound**2 + 5.51)
+    density = np.exp(-(bound**2) / 2) / np.sqrt(2 * np.pi)
+    return np.where(bound >= 0, upper, density / (1 - density / upper))
 
 
 def _pair_histories(view: DataFrame) -> DataFrame:

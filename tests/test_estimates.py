@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayshelf.models import forecast, stockout_risk, store_profiles, unmet_demand
+from dayshelf.operators import monitoring, reporting
 from dayshelf.queries import analytics, models
 from tests.support import LOOKUPS, assert_same_rows, sale, stated_rows, values
 
@@ -64,6 +65,22 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             assert sum(sold < estimate for sold in group) <= (share + 0.01) * len(group)
 
 
+def test_sketches_keep_their_error_bounds_on_large_groups(spark):
+    rows = spark.range(0, 600_000, numPartitions=6).selectExpr(
+        "'1001' AS _customer_id",
+        "string(id % 30000) AS number_store",
+        "string(id div 3) AS number_product",
+        "1L AS id_product",
+        "DATE '2025-01-06' AS target_date",
+        "CAST(id * 7919 % 600000 + 1 AS decimal(10,2)) AS sales_qty",
+        "false AS stockout",
+    )
+    for row in monitoring.active_series(rows).collect():
+        assert row[3:] == pytest.approx((30_000, 200_000, 600_000), rel=0.03)
+    estimates = [float(value) / 600_000 for value in reporting.weekday_quantiles(rows).first()[3:]]
+    assert estimates == pytest.approx([0.5, 0.9, 0.99], abs=1 / reporting.QUANTILE_ACCURACY)
+
+
 def test_the_forecast_covers_last_weeks_pairs_beside_actual_and_naive_sales(spark, data_dir):
     sales = {row[:3]: row[3] for row in stated_rows("features_ml_daily", data_dir)}
     pairs = {(product, store) for product, store, when in sales if 1 <= (CUTOFF - when).days <= 7}
