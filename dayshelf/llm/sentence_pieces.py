@@ -2,11 +2,14 @@
 
 The library merges the best pair of one text at a time. No piece crosses the start of a word, so here all words of a
 batch merge side by side: each round finds every word's best pair, the leftmost among equals, and merges them at once.
+A word takes a round per merge, so the rare run of hundreds of characters that can't be cut is merged from a heap.
 The library is used only to read the model file, where the job is submitted.
 """
 
+import heapq
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +28,7 @@ _NO_PAIR = np.iinfo(np.int32).max
 _SLICE_BYTES = 6 << 20
 _WORDS_PER_MERGE = 1 << 13
 _LONG_WORD = 24
+_MOST_ROUNDS = 256
 
 
 class PieceModel:
@@ -109,7 +113,7 @@ class PieceModel:
         characters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         lengths = pc.utf8_length(words.view(pa.large_string())).to_numpy()
         symbols, word_bounds = symbol_of.take(characters), bounds_of(lengths)
-        # A word takes a round per merge, so long ones are cut between characters that no piece has side by side.
+        # Long words are cut between characters that no piece has side by side.
         long = lengths > _LONG_WORD
         inner = ranges(word_bounds[:-1][long] + 1, lengths[long] - 1)
         apart = self._neighbours.get_indexer(_pair_keys(symbols[inner - 1], symbols[inner])) < 0
@@ -133,6 +137,10 @@ class PieceModel:
         # The rank of the pair that starts at each symbol.
         ranks = self._ranks[self._find_pairs(symbols, np.roll(symbols, -1))]
         ranks[bounds[1:] - 1] = _NO_PAIR
+        runs = {}
+        for word in np.flatnonzero(lengths > _MOST_ROUNDS):
+            runs[word] = self._merge_run(symbols[bounds[word] : bounds[word + 1]].tolist())
+            ranks[bounds[word] : bounds[word + 1]] = _NO_PAIR
         while len(words):
             best = np.minimum.reduceat(ranks, bounds[:-1])
             done = best == _NO_PAIR
@@ -155,8 +163,37 @@ class PieceModel:
             symbols, ranks = symbols[stays], ranks[stays]
             words, lengths = words[~done], lengths[~done] - 1
             bounds = bounds_of(lengths)
+        for word, merged in runs.items():
+            final[slots[word] : slots[word] + len(merged)], final_lengths[word] = merged, len(merged)
         return final[ranges(slots, final_lengths)], final_lengths
 
+    def _merge_run(self, run: list[int]) -> list[int]:
+        """The merges of one word, one by one and in the same order as the rounds would make them."""
+        symbols, queue = [None, *run, None], []
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+
+        def offer(at: int) -> None:
+            if (pair := (symbols[at], symbols[after[at]])) in self._merges:
+                heapq.heappush(queue, (self._merges[pair][0], at, pair))
+
+        for at in range(1, len(run)):
+            offer(at)
+        while queue:
+            _, at, pair = heapq.heappop(queue)
+            if pair == (symbols[at], symbols[after[at]]):
+                symbols[at], symbols[after[at]] = self._merges[pair][1], None
+                after[at] = after[after[at]]
+                before[after[at]] = at
+                offer(before[at])
+                offer(at)
+        return [symbol for symbol in symbols if symbol is not None]
+
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and the result of each pair."""
+        pairs = (divmod(key, 1 << 32) for key in self._pairs.tolist())
+        return dict(zip(pairs, zip(self._ranks.tolist(), self._merged.tolist())))
+
     def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(_pair_keys(left, right))
 

@@ -35,8 +35,9 @@ def test_any_ids_are_decoded_as_by_the_library(model, library, lists):
     assert model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
-def test_a_very_long_text_without_spaces(model, library):
-    text = "日本語のテキストには、空白がありません。ABCdef+/09" * 20_000
+@pytest.mark.parametrize("repeated", ["日本語のテキストには、空白がありません。ABCdef+/09", "x", " ", "-=", "international"])
+def test_a_very_long_word(model, library, repeated):
+    text = f"one {repeated * (200_001 // len(repeated))}word and others"
     assert model.encode(pa.array([text])).to_pylist() == [library.encode(text)]
 
 
