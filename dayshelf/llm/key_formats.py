@@ -3,14 +3,13 @@
 import base64
 import binascii
 import json
-import math
 import re
 
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
 # What two length bytes can state, which is seven times a 16,384-bit RSA key.
-_LONGEST_DER_KEY = 4 + 0xFFFF
+_LONGEST_KEY = 4 + 0xFFFF
 # The identifiers of the password-based encryption schemes of PKCS #5 and PKCS #12 start with these bytes.
 _PASSWORD_SCHEMES = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
@@ -36,12 +35,12 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
-def announced_size(head: bytes) -> float:
-    """The bytes of a key that opens like this: 0 if none does, and infinite if its first bytes can't tell."""
+def announced_size(head: bytes) -> int:
+    """The bytes of a key that opens like this: 0 if none does, and the most possible if these bytes can't tell."""
     if len(head) < 7 or _OPENSSH_MAGIC.startswith(head):
-        return math.inf
+        return _LONGEST_KEY
     try:
-        tag, start, end = _der_element(head, 0, _LONGEST_DER_KEY)
+        tag, start, end = _der_element(head, 0, _LONGEST_KEY)
     except ValueError:
         return 0
     opens_key = head[start : start + 3] in (b"\2\1\0", b"\2\1\1") or head[start : start + 1] == bytes([_SEQUENCE])
