@@ -74,8 +74,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the toxicity model and score every document."""
-    documents = read_table(spark, data_dir, "documents")
-    model = toxicity.train_toxicity_model(documents, training_labels(spark, data_dir, "toxic"))
+    documents, model = read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
     return _predictions(toxicity.score_toxicity(documents, model, keep=["doc_id"]), "toxicity", "toxic")
 
 
@@ -128,6 +127,12 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents that aren't held out."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.train_toxicity_model(documents, training_labels(spark, data_dir, "toxic"))
+
+
 def piece_model(tokenizer_dir: str | None = None) -> sentence_pieces.PieceModel:
     """The SentencePiece model that the jobs use."""
     return sentence_pieces.PieceModel(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
