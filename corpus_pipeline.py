@@ -15,9 +15,8 @@ from dayshelf.llm.work_tables import WorkTables, keep_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Train on the labelled documents and keep the rows, repeated or not, that score under 0.5 or have no text."""
-    model = toxicity.train_toxicity_model(docs, queries.training_labels(spark, data_dir, "toxic"))
-    scored = toxicity.score_toxicity(_packed(docs), model)
+    """Keep the rows, repeated or not, that have no text or score under 0.5 with a model of the labelled documents."""
+    scored = toxicity.score_toxicity(_packed(docs), queries.toxicity_model(spark, data_dir))
     return _unpacked(scored.where((F.col("toxicity") < 0.5) | (F.coalesce("text", F.lit("")) == "")))
 
 
