@@ -33,6 +33,8 @@ SECOND_PERSON = """
 # Digits and signs that stand in for letters, and the letters that they stand for.
 _DISGUISES = bytes.maketrans(b"013457@$", b"oieastas")
 _ALPHABET = alphabet(bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) not in "@$*"))
+# Signs that decorate a word instead of disguising it.
+_DECORATION = r"[@$*]{3,}|(^|\s)\*+|\*+(\s|$)"
 _STEM_BYTES = 4, 5, 6, 7
 _FOLDS = 5
 _NEAR_WORDS = 5
@@ -158,7 +160,7 @@ def features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray | None = None)
 
 def _read_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The lower-cased words with disguised letters restored, and their bytes as they were spelled."""
-    words = Words(pc.utf8_lower(texts), _ALPHABET)
+    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _DECORATION, " "), _ALPHABET)
     plain, words.data = words.data, np.frombuffer(words.data.tobytes().translate(_DISGUISES), np.uint8)
     return words, plain
 
