@@ -60,7 +60,7 @@ def _run_query(spark: SparkSession, config: MartConfig, arguments: argparse.Name
 
 
 def _parameter(text: str) -> tuple[str, Any]:
-    """``name=value`` with the value in TOML, such as ``store=100190002``, ``products=[7, 8]`` or ``cutoff=2025-02-01``."""
+    """``name=value`` with the value in TOML, such as ``products=[7, 8]`` or ``cutoff=2025-02-01``."""
     try:
         ((name, value),) = tomllib.loads(text).items()
     except ValueError as error:

@@ -51,7 +51,8 @@ def take_exports(run: Run, source: RawSource, load: Load, feeds: Collection[str]
         load.store(run.warehouse, tables.FAULTY_FILES, faults)
         # A staged listing can name a file whose lines an earlier load has brought.
         earlier = load.earlier_rows(run.warehouse, tables.TAKEN_FILES).where("raw_table = 'csv_sales'")
-        log_empty_sales_files(run, source, new["sales"].select("_source_file").union(earlier.select("source_file")), load)
+        with_lines = new["sales"].select("_source_file").union(earlier.select("source_file"))
+        log_empty_sales_files(run, source, with_lines, load)
 
     merges = {
         SALES_FEEDS: lambda: merge_sales(run, *(readable(new[feed]) for feed in SALES_FEEDS), load=load),
@@ -110,7 +111,8 @@ def merge_deliveries(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> Dat
     """Store the distinct delivery lines of any number of normalised feeds, unless an earlier load brought them."""
     lines = merge.merge_deliveries(*feeds, run_time=run.time)
     earlier = load.earlier_rows(run.warehouse, tables.DELIVERIES_ALL, near=merge.stack_movements(*feeds))
-    return load.store(run.warehouse, tables.DELIVERIES_ALL, without_matches(lines, earlier, list(schemas.MOVEMENT_LINE)))
+    unseen = without_matches(lines, earlier, list(schemas.MOVEMENT_LINE))
+    return load.store(run.warehouse, tables.DELIVERIES_ALL, unseen)
 
 
 def merge_products(run: Run, *feeds: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def empty_file_report(
 def check_landing_files(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Account for every file in the landing folders: stray, unreadable, empty, lacking a field or fine. Strict: fails."""
+    """Account for every landed file as stray, unreadable, empty, lacking a field or fine. Strict: a fault fails."""
     run, mart = start_run(spark, data_dir, replace(config, raw_layout="landing"), out_dir)
     return inputs.report_files(run, mart.source.snapshot())
 

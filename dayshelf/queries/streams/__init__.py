@@ -1,4 +1,7 @@
-"""Streaming jobs. Each takes the files added since its last run into the same ``out_dir`` and returns the stored result."""
+"""The streaming jobs.
+
+Each takes the files that were added since its last run into the same ``out_dir`` and returns the stored result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -10,7 +10,9 @@ from dayshelf.config import FeedFiles, JsonDialect
 from dayshelf.schemas import FILE_FAULTS
 
 
-def read_movements(file: pa.NativeFile, dialect: JsonDialect, form: FeedFiles, entries_type: pa.DataType) -> Iterator[dict]:
+def read_movements(
+    file: pa.NativeFile, dialect: JsonDialect, form: FeedFiles, entries_type: pa.DataType
+) -> Iterator[dict]:
     """A movement document as one row of ``entries_type``, the declared nested type, with every value as its text.
 
     The entries of a list of envelopes are joined, so their positions are unique in the file. A document that is

@@ -46,7 +46,9 @@ def tenant_folders(root: str) -> list[str]:
     return [info.base_name for info in _entries(root, recursive=False) if info.type == fs.FileType.Directory]
 
 
-def list_in_tasks(spark: SparkSession, root: str, tenants: Iterable[str], config: MartConfig, lister: Lister) -> DataFrame:
+def list_in_tasks(
+    spark: SparkSession, root: str, tenants: Iterable[str], config: MartConfig, lister: Lister
+) -> DataFrame:
     """What ``lister`` finds for each tenant."""
     schema = _arrow_schema(MANIFEST)
 

@@ -79,7 +79,7 @@ class Warehouse:
 
     def empty_folder(self, table: Table, *values: object) -> None:
         """Overwrite with no rows the folder that has these values for the table's first partition columns."""
-        levels = (f"{name}={_as_folder_name(str(value))}" for name, value in zip(table.partitions, values, strict=False))
+        levels = (f"{name}={_as_folder_name(str(value))}" for name, value in zip(table.partitions, values))
         folder = "/".join([self.path(table), *levels])
         if files.exists(self.spark, folder):
             # A partitioned write of no rows leaves no data file, which would clash with deeper folders.

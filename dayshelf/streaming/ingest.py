@@ -18,7 +18,7 @@ from dayshelf.streaming.batches import catch_up
 def ingest(run: Run, source: RawSource, raw_table: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Normalise the new exports of one raw table into bronze, each batch as a load, and merge them.
 
-    The stream shares the record of taken files with ``refresh`` and ``update``, so whichever sees a file first takes it.
+    The record of taken files is shared with ``refresh`` and ``update``: whichever sees a file first takes it.
     """
     warehouse, source = run.warehouse, pruned(source)
     if not progress.ever_started(warehouse):

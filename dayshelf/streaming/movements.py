@@ -68,8 +68,9 @@ def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataF
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
             since = Since.earliest_of(arrived)
             openings = since.openings(warehouse, SERIES_STATUS)
-            days = stock.with_openings(movements.daily_movements(since.read(warehouse, STOCK_LINES), pack_rules), openings)
-            upserts.replace_safely(warehouse, SERIES_STATUS, stock.standings(stock.flag_stockouts(days), openings))
+            days = movements.daily_movements(since.read(warehouse, STOCK_LINES), pack_rules)
+            flagged = stock.flag_stockouts(stock.with_openings(days, openings))
+            upserts.replace_safely(warehouse, SERIES_STATUS, stock.standings(flagged, openings))
 
     catch_up(warehouse, SERIES_STATUS.name, movements.usable(stack_movements(*feeds), run.config.quality), update)
     return stock.current_status(warehouse.scan(SERIES_STATUS, missing_ok=True).where(f"month = {stock.NO_NEXT_MONTH}"))

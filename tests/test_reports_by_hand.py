@@ -27,7 +27,7 @@ ROLL, CRATE, MARKET, KIOSK = 10010007, 10010029, 100190002, 100190003
 
 
 def store_line(street, file):
-    cells = {"nummer": "02", "filialname": "Markt", "strasse": street, "plz": "01067", "ort": "Dorf", "bundesland": "SN"}
+    cells = {"nummer": "02", "filialname": "Markt", "strasse": street, "bundesland": "SN"}
     return {"source_file": f"1001/stores/{file}.csv"} | cells
 
 
@@ -58,7 +58,11 @@ def week(tmp_path_factory):
 @pytest.fixture
 def timed_items(staged):
     names = "artikelnummer verkaufsmenge liefermenge kundenbestellmenge uhrzeiterstervk uhrzeitletztervk".split()
-    items = [("7", "5", "5", "8", "06:00", "11:30"), ("8", "1", "9", "2", "07:00", "18:00"), ("9", "0", "1", "0", None, "20:00")]
+    items = [
+        ("7", "5", "5", "8", "06:00", "11:30"),
+        ("8", "1", "9", "2", "07:00", "18:00"),
+        ("9", "0", "1", "0", None, "20:00"),
+    ]
     entry = {"datum": "6.1.2025", "filialnummer": "2", "artikelhistory": [dict(zip(names, item)) for item in items]}
     return staged(json_movements=[{"source_file": "1003/movements/a.json", "filiale": [entry]}])
 
@@ -92,12 +96,16 @@ def test_top_products_per_store(spark, week):
 
 
 def test_stockout_spells(spark, week):
-    spells = values(inventory.stockout_spells(spark, week), "start_date", "end_date", "spell_days", "sales_qty", "ongoing")
-    assert spells == [(day(7), day(8), 2, 5, False), (day(10), day(10), 1, 1, True)]
+    spells = inventory.stockout_spells(spark, week)
+    assert values(spells, "start_date", "end_date", "spell_days", "sales_qty", "ongoing") == [
+        (day(7), day(8), 2, 5, False),
+        (day(10), day(10), 1, 1, True),
+    ]
 
 
 def test_early_sellout_times(spark, timed_items):
-    times = values(inventory.early_sellout_times(spark, timed_items), "number_product", "first_sale_second", "seconds_early")
+    products = inventory.early_sellout_times(spark, timed_items)
+    times = values(products, "number_product", "first_sale_second", "seconds_early")
     assert times == [("7", 6 * 3600, 6.5 * 3600), ("8", 7 * 3600, 0)]
 
 
@@ -111,7 +119,8 @@ def test_daily_run_report(spark, week):
 
 
 def test_duplicate_key_report(spark, week):
-    assert values(quality.duplicate_key_report(spark, week), "table_name", "target_date", "input_rows", "kept_rows") == [
+    duplicates = quality.duplicate_key_report(spark, week)
+    assert values(duplicates, "table_name", "target_date", "input_rows", "kept_rows") == [
         ("deliveries_all", day(6), 2, 1),
         ("products_all", None, 3, 2),
         ("sales_all", day(7), 2, 1),
