@@ -95,6 +95,17 @@ def test_top_products_per_store(spark, week):
     assert values(best, *best.columns) == [(MARKET, 1, ROLL, "Semmel", 54, 1, 3), (KIOSK, 1, ROLL, "Semmel", 12, 1, 0)]
 
 
+def test_lag_calendar_features(spark, week):
+    features = analytics.lag_calendar_features(spark, week).where(f"id_product = {ROLL} AND id_store = {MARKET}")
+    assert values(features, "day_of_week", "iso_week", "sales_lag_1", "sales_mean_7", "stockout_days_7") == [
+        (1, 2, None, None, 0),
+        (2, 2, 12, 12, 0),
+        (3, 2, 3, 15 / 2, 1),
+        (4, 2, 2, pytest.approx(17 / 3), 2),
+        (5, 2, 0, 17 / 4, 2),
+    ]
+
+
 def test_stockout_spells(spark, week):
     spells = inventory.stockout_spells(spark, week)
     assert values(spells, "start_date", "end_date", "spell_days", "sales_qty", "ongoing") == [
