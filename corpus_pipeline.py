@@ -14,13 +14,13 @@ from dayshelf.llm import decontamination, jaccard_join, line_dedup, queries, sen
 from dayshelf.llm.work_tables import WorkTables, keep_table
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows, repeated or not, that have no text or score under 0.5 with a model of the labelled documents."""
-    scored = toxicity.score_toxicity(_packed(docs), queries.toxicity_model(spark, data_dir))
+    scored = toxicity.score_toxicity(_packed(docs), queries.toxicity_model(spark, sf_dir))
     return _unpacked(scored.where((F.col("toxicity") < 0.5) | (F.coalesce("text", F.lit("")) == "")))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one, update ``n_chars``, and drop the documents that lose all their words.
 
     Rows with the same id and text are treated alike; the next stage keeps one of them.
@@ -33,18 +33,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return _unpacked(cleaned.where(untouched | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates, that with the smallest id. Rows without an id all stay."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten words in a row of a benchmark item, or the whole of a shorter item."""
-    found = decontamination.find_contamination(_packed(docs), queries.read_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_contamination(_packed(docs), queries.read_table(spark, sf_dir, "benchmark"))
     return _unpacked(found.where(F.col("n_hit") == 0))
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, the number of pieces, digests of the ids and of their decoding, and the ``ids``."""
     pieces = sentence_pieces.encode_and_decode(docs, queries.piece_model(), keep=["doc_id"])
     return pieces.select("doc_id", *queries.piece_digests(), "ids")
