@@ -1,9 +1,11 @@
 """Exact near-duplicate classes by the Jaccard similarity of word shingles.
 
 1. Shingles are counted in a fixed table of counters, which orders them from rare to common.
-2. Similar sets share one of their rarest shingles (the prefix filter). Each such shingle has an *owner*, the smallest
-   id that holds it, and a document joins the group of each of its shingles' owners. Near copies share hundreds of
-   shingles but only a few owners, so a text travels to few groups, and most travel to none. Of equal sets, one travels.
+2. Similar sets share one of their rarest shingles (the prefix filter). A somewhat longer prefix is looked up, since
+   every shingle in it that no other set has uses up some of what the set may lack, and rules out most sets altogether.
+   Each remaining shingle has an *owner*, the smallest id that holds it, and a document joins the group of each of its
+   shingles' owners. Near copies share hundreds of shingles but only a few owners, so a text travels to few groups,
+   and most travel to none. Of equal sets, one travels.
 3. Groups are cut into blocks of bounded size, each of which is joined with itself in a
    :mod:`~dayshelf.llm.signature_tree`. The links give first classes.
 4. In groups of several blocks, the members outside the largest class are joined with all other blocks. A crowd of
@@ -19,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayshelf.functions.sql_text import named
 from dayshelf.llm.arrays import as_binary, as_lists, bounds_of, distinct, flat_bytes, window_hashes
 from dayshelf.llm.batches import annotate, slices
 from dayshelf.llm.components import connected_components
@@ -69,13 +72,16 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, b
         profiles = tables.store(_profiles(texts, ranks, width, percent))
         linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         sets = tables.store(
-            linkable.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+            linkable.groupBy("fingerprint", "n_shingles", "spare").agg(*named(first="min(doc_id)", n="count(*)"))
         )
         copies = linkable.join(sets.where(F.col("n") > 1), "fingerprint").select("doc_id", "first")
 
-        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / (block_docs * _LEAST_WEIGHT)
-        weights = sets.groupBy(F.col("first").alias("doc_id")).agg(F.sum(weight).alias("weight"))
-        members = tables.store(_memberships(linkable, first_hot_token, tables).join(weights, "doc_id"))
+        weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {block_docs * _LEAST_WEIGHT}"
+        # The prefixes of different texts with one id are pooled, so none of their tokens can be spared.
+        nodes = sets.groupBy(F.col("first").alias("doc_id")).agg(
+            *named(weight=weight, spare="IF(count(*) = 1, min(spare), 0)")
+        )
+        members = tables.store(_memberships(tables.store(_shared_prefixes(linkable, nodes, first_hot_token)), tables))
         groups = tables.store(members.groupBy("owner").agg(F.ceil(F.sum("weight")).alias("blocks")))
         needed = members.select("doc_id").union(groups.select("owner"))
         candidates = tables.store(texts.join(needed.hint("shuffle_hash"), "doc_id", "semi").distinct())
@@ -143,35 +149,46 @@ def _rank_counters(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 
 def _profiles(texts: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The size, fingerprint and prefix of each set. A similar set can't lack all tokens of the prefix."""
+    """The size, fingerprint and prefix of each set. A similar set has more than ``spare`` tokens of the prefix."""
 
-    def prefix(shingles: np.ndarray) -> np.ndarray:
+    def rarest(shingles: np.ndarray, count: int) -> np.ndarray:
         low_bits = shingles.view(np.int64) & (1 << _TOKEN_HASH_BITS) - 1
         tokens = ranks[_counter_of(shingles)].astype(np.int64) << _TOKEN_HASH_BITS | low_bits
-        may_lack = len(tokens) * (100 - percent) // 100
-        return np.partition(tokens, may_lack)[: may_lack + 1] if len(tokens) else tokens
+        return np.partition(tokens, count)[:count] if count < len(tokens) else tokens
 
-    def compute(batch: pa.Array) -> tuple[list[int], list[bytes], pa.Array]:
+    def compute(batch: pa.Array) -> tuple[np.ndarray, list[bytes], pa.Array, np.ndarray]:
         sets = shingle_sets(batch, width)
-        prefixes = list(map(prefix, sets))
-        tokens = as_lists(np.concatenate(prefixes), bounds_of(list(map(len, prefixes))))
-        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), tokens
+        sizes = np.array(list(map(len, sets)))
+        shortest = sizes * (100 - percent) // 100 + 1
+        lengths = np.minimum(sizes, shortest + shortest // 4 + 3)
+        prefixes = as_lists(np.concatenate(list(map(rarest, sets, lengths))), bounds_of(lengths))
+        return sizes, list(map(xxhash.xxh3_128_digest, sets)), prefixes, lengths - shortest
 
-    return annotate(texts, compute, "n_shingles long, fingerprint binary, prefix array<long>", keep=["doc_id"])
+    schema = "n_shingles long, fingerprint binary, prefix array<long>, spare int"
+    return annotate(texts, compute, schema, keep=["doc_id"])
 
 
-def _memberships(profiles: DataFrame, first_hot_token: int, tables: WorkTables) -> DataFrame:
-    """``owner`` and ``doc_id`` for each document and each other document that owns a token of its prefix.
+def _shared_prefixes(profiles: DataFrame, nodes: DataFrame, first_hot_token: int) -> DataFrame:
+    """``doc_id``, ``weight`` and the ``tokens`` that can be the rarest which a set has in common with a similar one.
 
-    Rare tokens take one shuffle. Hot ones take a combined minimum and a join that Spark can split.
+    Hot tokens count as shared without a look, so that they never meet in one task.
     """
-    postings = profiles.select("doc_id", F.explode("prefix").alias("token"))
-    rare = postings.where(F.col("token") < first_hot_token)
-    hot = postings.where(F.col("token") >= first_hot_token)
-    hot_owners = tables.store(hot.groupBy("token").agg(F.min("doc_id").alias("owner")))
-    owned = rare.withColumn("owner", F.expr("min(doc_id) OVER (PARTITION BY token)"))
-    owned = owned.unionByName(hot.join(hot_owners, "token"))
-    return owned.where(F.col("doc_id") != F.col("owner")).select("owner", "doc_id").distinct()
+    sets = profiles.groupBy("fingerprint").agg(*named(doc_id="min(doc_id)", prefix="any_value(prefix)"))
+    salt = f"IF(token < {first_hot_token}, NULL, doc_id)"
+    postings = sets.select("doc_id", F.explode("prefix").alias("token"))
+    counted = postings.withColumn("holders", F.expr(f"count(*) OVER (PARTITION BY token, {salt})"))
+    shared = counted.where(f"holders > 1 OR token >= {first_hot_token}")
+    prefixes = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    linkable = prefixes.join(nodes, "doc_id").where("size(tokens) > spare")
+    return linkable.selectExpr("doc_id", "weight", "slice(tokens, 1, size(tokens) - spare) AS tokens")
+
+
+def _memberships(prefixes: DataFrame, tables: WorkTables) -> DataFrame:
+    """``owner``, ``doc_id`` and ``weight`` for each document and each other document that owns one of its tokens."""
+    postings = prefixes.select("doc_id", "weight", F.explode("tokens").alias("token"))
+    owners = postings.groupBy("token").agg(*named(owner="min(doc_id)", holders="count(*)")).where("holders > 1")
+    owned = postings.join(tables.store(owners.drop("holders")), "token")
+    return owned.where(F.col("doc_id") != F.col("owner")).select("owner", "doc_id", "weight").distinct()
 
 
 def _block_of(blocks: str) -> Column:
@@ -189,7 +206,8 @@ def _cells_within_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _cells_across_blocks(members: DataFrame, groups: DataFrame, classes: DataFrame, tables: WorkTables) -> DataFrame:
     """Cut each group anew, its largest class last, and make a cell of any two blocks that aren't both of that class."""
     crowded = members.join(groups.select("owner"), "owner").join(classes, F.col("doc_id") == F.col("node"), "left")
-    crowded = tables.store(crowded.select("owner", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label")))
+    label = F.coalesce("component", "doc_id").alias("label")
+    crowded = tables.store(crowded.select("owner", "doc_id", "weight", label))
     by_class = crowded.groupBy("owner", "label").agg(F.sum("weight").alias("weight"))
     layouts = by_class.groupBy("owner").agg(
         F.max_by("label", "weight").alias("core"),
