@@ -1,29 +1,21 @@
 """Binary files that tasks write and read themselves, in any store that Arrow reaches (shared mount, HDFS, S3, GCS)."""
 
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from dayshelf.storage import files
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same place on every machine."""
-    file_system, location = files.locate(spark, str(path))
-    return file_system.makeQualified(location).toString()
-
-
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create an output folder and return its qualified path. An existing one is never written to."""
     file_system, location = files.locate(spark, str(path))
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
     file_system.mkdirs(location)
-    return qualified(spark, path)
+    return files.qualified(spark, path)
 
 
 def attempt_name(suffix: str) -> str:
@@ -33,16 +25,11 @@ def attempt_name(suffix: str) -> str:
 
 def open_for_writing(path: str) -> pa.NativeFile:
     """A buffered stream to a new file."""
-    file_system, location = _locate(path)
+    file_system, location = files.locate_in_arrow(path)
     return file_system.open_output_stream(location, compression=None, buffer_size=1 << 20)
 
 
 def open_for_reading(path: str) -> pa.NativeFile:
     """A file with random access."""
-    file_system, location = _locate(path)
+    file_system, location = files.locate_in_arrow(path)
     return file_system.open_input_file(location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

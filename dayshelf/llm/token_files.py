@@ -20,11 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from dayshelf.llm import stream_vbyte, task_files
-from dayshelf.llm.arrays import as_binary, as_lists, bounds_of, cuts, flat_bytes
+from dayshelf.llm.arrays import as_lists, bounds_of, flat_bytes
 from dayshelf.llm.batches import annotate, slices
+from dayshelf.llm.text_encoder import TextEncoder
+from dayshelf.storage import files
 from dayshelf.storage.scratch import Scratch
 
 _MAGIC = b"TOK1"
@@ -32,84 +33,33 @@ _HEADER = "<4sIQQI"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
 _MANIFEST = "file string, n_documents long, n_tokens long, n_bytes long"
 _RANKS = "rank long, token_id long, occurrences long"
-_WORDS_PER_CALL = 512
-_DIVIDER = "\x01"
-
-
-class TextEncoder:
-    """Encodes batches of texts with the tokenizers library and ends each with ``end_id``.
-
-    If the tokenizer splits at white space and drops it, each different word of a batch is encoded only once.
-    The strings of special tokens are ordinary text, so no document can forge a boundary.
-    """
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        self.dtype = np.min_scalar_type(self.id_count - 1)
-        probe = " Of the\tword,  it's\n1 2\v\f\r. . "
-        divider, whole, *parts = self._tokenizer.encode_batch([_DIVIDER, probe, *probe.split()], add_special_tokens=False)
-        self._divider_ids = divider.ids
-        self._by_word = len(divider.ids) == 1 and whole.ids == [token for part in parts for token in part.ids]
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-        """Slices of the texts, each with its texts' ids as packed numbers of type ``dtype``."""
-        encode = self._encode_words if self._by_word else self._encode_texts
-        for rows, ids, bounds in encode(texts.fill_null("")):
-            ended = np.insert(ids, bounds[1:], self._end_id)
-            yield rows, as_binary(ended.view(np.uint8), (bounds + np.arange(len(bounds))) * ended.itemsize)
-
-    def _encode_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        for rows in cuts(pc.binary_length(texts).to_numpy(), 1 << 18):
-            yield rows, *self._call_library(texts[rows])
-
-    def _encode_words(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        split = pc.ascii_split_whitespace(texts)
-        bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        del split
-        calls = range(0, len(words.dictionary), _WORDS_PER_CALL)
-        known = pa.concat_arrays(
-            [self._encode_joined(words.dictionary.slice(first, _WORDS_PER_CALL)) for first in calls]
-        )
-        for rows in cuts(np.diff(bounds), 1 << 18):
-            own = bounds[rows.start : rows.stop + 1]
-            ids = known.take(words.indices[own[0] : own[-1]])
-            yield rows, ids.flatten().to_numpy(), ids.offsets.to_numpy()[own - own[0]]
-
-    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
-        """One text of many words costs half as much as many texts. It serves unless a word has the divider's id."""
-        ids, _ = self._call_library(pa.array([f" {_DIVIDER} ".join([*words.to_pylist(), ""])]))
-        ends = np.flatnonzero(ids == self._divider_ids)
-        if len(ends) != len(words):
-            return as_lists(*self._call_library(words))
-        return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def _call_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [text.ids for text in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self.dtype), bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, tokens_per_shard: int = 1 << 23
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    specials_as_text: bool = False,
+    tokens_per_shard: int = 1 << 26,
 ) -> None:
     """Tokenise every whole text once and write the ids to a new ``folder`` in ascending ``doc_id``.
 
+    With ``specials_as_text``, a document can't forge a special token by spelling it. Shards hold about
+    ``tokens_per_shard`` ids, or fewer if cores would otherwise stay idle.
+
     Every row is written, repeated ones too. A null or empty text is just ``end_id``. Null ids come first, and rows
     with equal ids are ordered by a hash of their tokens. Equally frequent ids rank in ascending order. Other
     columns are ignored, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = TextEncoder(definition, end_id)
+    encoder = TextEncoder(definition, end_id, specials_as_text)
     dtype, id_count = encoder.dtype, encoder.id_count
     folder = task_files.new_folder(spark, folder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_encoder = TextEncoder(definition, end_id)
+        own_encoder = TextEncoder(definition, end_id, specials_as_text)
         for batch in slices(batches, "text", 32 << 20):
             for rows, ids in own_encoder.encode(batch["text"]):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids.cast(pa.binary())})
@@ -123,7 +73,7 @@ def write_token_files(
         spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{folder}/ranks")
 
         order = "doc_id", F.xxhash64("control", "data")
-        shards = int(occurrences.sum()) // tokens_per_shard + 1
+        shards = max(spark.sparkContext.defaultParallelism, int(occurrences.sum()) // tokens_per_shard)
         coded = _code_ranks(tokens, dtype, np.argsort(by_rank).astype(np.uint32))
         ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         ordered.mapInArrow(lambda batches: _write_shard(batches, folder), _MANIFEST).write.parquet(f"{folder}/manifest")
@@ -134,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Shards are read in parallel. A cut-off or damaged one fails the job.
     """
-    folder = task_files.qualified(spark, folder)
+    folder = files.qualified(spark, folder)
     ranks = spark.read.schema(_RANKS).parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     id_of_rank = ranks["token_id"].to_numpy().astype(np.int32)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")

@@ -18,6 +18,7 @@ from dayshelf.llm import task_files
 from dayshelf.llm.batches import SLICE_BYTES, slices
 from dayshelf.llm.warc_format import Archive, NotARecord, pack_record
 from dayshelf.llm.work_tables import keep_table
+from dayshelf.storage import files
 
 _MANIFEST = "file string, n_records long, n_bytes long"
 _RECORDS = "path string, offset long, headers map<string, string>, payload binary"
@@ -60,7 +61,7 @@ def write_archives(
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``length`` of the files that :func:`write_archives` has committed to a folder."""
-    folder = task_files.qualified(spark, folder)
+    folder = files.qualified(spark, folder)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     return manifest.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"), F.col("n_bytes").alias("length"))
 

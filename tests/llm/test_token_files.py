@@ -1,24 +1,54 @@
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from dayshelf.llm import queries, stream_vbyte
 from dayshelf.llm.arrays import flat_bytes
+from dayshelf.llm.text_encoder import TextEncoder
 from dayshelf.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, as_bag, frame, odd_rows, tokenizer_file, with_clashes, write_tables
 
 
-def library_ids(name, texts, end_id):
+@cache
+def library(name, specials_as_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
+    return tokenizer
+
+
+def library_ids(name, texts, end_id, specials_as_text=False):
+    tokenizer = library(name, specials_as_text)
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id] for text in texts]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return TextEncoder(library(queries.WORD_TOKENIZER).to_str(), 2)
+
+
+def assert_encoded_as_by_the_library(encoder, texts):
+    packed = [ids for _, portion in encoder.encode(pa.array(texts)) for ids in portion.to_pylist()]
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in packed]
+    assert found == library_ids(queries.WORD_TOKENIZER, texts, 2)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aSstİΣé\u0301'.,!1 \n\xa0"), min_size=1))
+def test_any_text_is_encoded_word_by_word_as_by_the_library(encoder, texts):
+    assert_encoded_as_by_the_library(encoder, texts)
+
+
+def test_any_character_may_end_a_word_before_punctuation(encoder):
+    assert_encoded_as_by_the_library(encoder, [f"A{end}, {end * 2}?! I{end}" for end in map(chr, range(0x3100))])
+
+
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65535, 65536, 2**24]))))
 def test_coded_sequences_decode_to_themselves(sequences):
     values = np.array([value for sequence in sequences for value in sequence], np.uint32)
@@ -47,10 +77,10 @@ def test_odd_rows_come_back_in_order_with_the_librarys_ids(spark, tmp_path):
 
 def test_many_shards_of_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     docs = with_clashes(frame(spark, list(enumerate(ODD_TEXTS))), "ids", "start")
-    write_token_files(docs, tmp_path / "a b", tokenizer_file("byte_bpe_50k.json"), 70_000, tokens_per_shard=200)
+    write_token_files(docs, tmp_path / "a b", tokenizer_file("byte_bpe_50k.json"), 70_000, True, tokens_per_shard=200)
     assert len(list((tmp_path / "a b").glob("*.tokens"))) > 3
-    expected = library_ids("byte_bpe_50k.json", ODD_TEXTS, 70_000)
-    assert [row.ids for row in sorted(read_token_files(spark, tmp_path / "a b").collect(), key=lambda r: r.start)] == expected
+    expected = library_ids("byte_bpe_50k.json", ODD_TEXTS, 70_000, specials_as_text=True)
+    assert [row.ids for row in read_token_files(spark, tmp_path / "a b").orderBy("start").collect()] == expected
 
     counts = Counter(token for ids in expected for token in ids)
     ranks = spark.read.parquet(str(tmp_path / "a b" / "ranks")).where("occurrences > 0").collect()
