@@ -3,10 +3,3 @@
 Documents are rows with a ``doc_id`` and a ``text``. Spark partitions and shuffles them; the per-text work runs in
 NumPy on Arrow batches of bounded size. Nothing else in dayshelf depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need only the third-party libraries and not dayshelf itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.llm.arrays import as_lists, bounds_of, count_true, distinct, ranges
+from dayshelf.llm.arrays import as_lists, count_true, distinct, ranges
 from dayshelf.llm.batches import annotate
 from dayshelf.llm.words import Words, alphabet
 from dayshelf.llm.work_tables import keep_table

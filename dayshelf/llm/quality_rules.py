@@ -1,7 +1,7 @@
 """Keeps documents that are long enough, don't repeat themselves and consist mostly of content.
 
 Each line is labelled content or boilerplate by a :mod:`~dayshelf.llm.line_crf`, so a doubtful line follows its
-neighbours. The field needs no hand-made labels: simple rules mark the obvious lines of a sample, and it learns from them.
+neighbours. The field needs no hand-made labels: it learns from the lines of a sample that simple rules find obvious.
 """
 
 from collections.abc import Sequence

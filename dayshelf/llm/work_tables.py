@@ -5,12 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayshelf.storage.scratch import Scratch, fresh_folder
+from dayshelf.storage import scratch
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class WorkTables(Scratch):
+class WorkTables(scratch.Scratch):
     """Tables that go when the ``with`` block ends. Each write frees its shuffle files as soon as it has committed."""
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -20,10 +20,8 @@ class WorkTables(Scratch):
 
 def keep_table(rows: DataFrame) -> DataFrame:
     """Write rows that a lazy result still has to read, and return them read back. Like a checkpoint, they stay."""
-    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
-    with _freeing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        return scratch.keep_table(rows)
 
 
 @contextmanager

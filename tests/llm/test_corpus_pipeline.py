@@ -17,7 +17,7 @@ def planted(tmp_path_factory):
     documents, labels = labelled_corpus(300)
     harmless = [row for row, (_, _, toxic) in zip(documents, labels) if not toxic]
     line, other, leak = (" ".join(invent_words(rng, count)) for count in (200, 30, 25))
-    cases = [(100, line), (101, line), (102, f"{line} more\n{other}"), (103, f"{line} three further words"), (104, leak)]
+    cases = list(enumerate([line, line, f"{line} more\n{other}", f"{line} three further words", leak], 100))
     odd = odd_rows()
     tables = {"documents": documents + cases + odd, "labels": labels, "benchmark": [(1, leak)]}
     return write_tables(tmp_path_factory.mktemp("corpus"), **tables), [*harmless, (100, line), (102, other), *set(odd)]

@@ -69,7 +69,8 @@ def test_measures_of_odd_rows_and_verdicts_on_prose_and_junk(spark, tmp_path):
     junk = [(doc_id, invent_prose(rng, 1) + "\n" + invent_junk(rng, 90)) for doc_id in range(200, 230)]
     unique = [f"w{number}" for number in range(50)]
     limits = [" ".join(words) for words in (unique, unique[1:], unique[:30] + ["a"] * 30, unique[:30] + ["a"] * 31)]
-    mixed = "Home | News | About\n\n" + invent_prose(rng, 6).replace("\n", " ") + "\nCopyright 2024. All rights reserved."
+    paragraph = invent_prose(rng, 6).replace("\n", " ")
+    mixed = f"Home | News | About\n\n{paragraph}\nCopyright 2024. All rights reserved."
     rows = [*odd_rows(), *prose, *junk, *enumerate([*limits, "a\n \na\na \n \na\nb <c> a b", mixed], 300)]
     verdicts = queries.quality_verdicts(spark, write_tables(tmp_path, documents=rows))
     assert [kind for _, kind in verdicts.dtypes[:8]] == ["bigint"] * 6 + ["boolean"] * 2
@@ -83,7 +84,7 @@ def test_measures_of_odd_rows_and_verdicts_on_prose_and_junk(spark, tmp_path):
 
 def test_a_doubtful_line_follows_its_neighbours_and_other_columns_pass(spark):
     sentence, menu = "This is a whole sentence of ordinary words, number {}.", "Home | News | About | Page {}"
-    texts = ["\n".join([around.format("one"), "Opening hours today", around.format("two")]) for around in (sentence, menu)]
+    texts = [f"{around.format('one')}\nOpening hours today\n{around.format('two')}" for around in (sentence, menu)]
     rows = apply_quality_rules(with_clashes(frame(spark, list(enumerate(texts))), "kept")).collect()
     assert sorted((row.doc_id, row.boilerplate_lines, row.kept, row.c0) for row in rows) == [
         (0, [], False, "mine"),

@@ -47,7 +47,7 @@ def test_damage_is_never_skipped(size):
 def test_odd_pages_and_revisits_round_trip(spark, tmp_path):
     large, small = "é" * 500, "s" * 999
     pages = [(page_id, "http://example.org/", html) for page_id, html in odd_rows()]
-    pages += [(100, None, large), (102, "http://example.org/\r\nPage-ID: 7", large), (101, "", large), (None, "", large)]
+    pages += [(100, None, large), (102, "/\r\nPage-ID: 7", large), (101, "", large), (None, "", large)]
     pages += [(102, "", large), (110, "", small), (111, "", small), (112, "", "\r\n\r\nWARC/1.1\r\n")]
     index = queries.web_archives(spark, write_tables(tmp_path, pages=pages), str(tmp_path / "out"))
     assert [kind for _, kind in index.dtypes] == ["bigint", "bigint", "string", "string", "bigint"]
