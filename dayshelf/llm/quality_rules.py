@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from dayshelf.llm.arrays import GOLDEN, as_lists, count_true, distinct, owners, sums, window_hashes
+from dayshelf.llm.arrays import GOLDEN, as_lists, bounds_of, count_true, distinct, owners, ranges, sums, window_hashes
 from dayshelf.llm.batches import annotate
 from dayshelf.llm.line_crf import UNKNOWN, ChainCrf
 from dayshelf.llm.training import sample_by_id, within_bytes
@@ -98,8 +98,10 @@ class Lines:
         return count_true(byte_flags, self.words.byte_bounds)[self._filled]
 
 
-def train_line_model(docs: DataFrame, max_rows: int = 2000, max_bytes: int = 8 << 20) -> ChainCrf:
-    """Fit the field on a collected sample of at most ``max_rows`` whole texts and ``max_bytes``.
+def train_line_model(
+    docs: DataFrame, max_rows: int = 2000, max_bytes: int = 8 << 20, max_lines: int = 50_000
+) -> ChainCrf:
+    """Fit the field on up to about ``max_lines`` lines of a sample of at most ``max_rows`` texts and ``max_bytes``.
 
     Without any line, the result is :data:`UNTRAINED`.
     """
@@ -110,7 +112,10 @@ def train_line_model(docs: DataFrame, max_rows: int = 2000, max_bytes: int = 8 <
     features = lines.features()
     # Long texts are learned from in pieces, which keeps the forward-backward passes short.
     bounds = distinct(np.append(lines.bounds, np.arange(0, lines.bounds[-1], _TRAINING_CHAIN_LINES)))
-    return UNTRAINED.fit(_as_matrix(features), bounds, _obvious_labels(features))
+    step = lines.bounds[-1] // max_lines + 1
+    lengths = np.diff(bounds)[::step]
+    chosen = ranges(bounds[:-1:step], lengths)
+    return UNTRAINED.fit(_as_matrix(features)[chosen], bounds_of(lengths), _obvious_labels(features)[chosen])
 
 
 def apply_quality_rules(
