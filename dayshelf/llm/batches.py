@@ -35,7 +35,8 @@ def annotate(
 
     ``compute`` receives one Arrow array for each of ``inputs`` and returns one array or list for each new column.
     The result starts with the columns in ``keep``, by default all. Naming fewer spares sending the rest through
-    Python. A column that has the name of a new one is replaced.
+    Python. A column that has the name of a new one is replaced. ``compute`` never sees an empty slice, and a row that
+    is larger than ``slice_bytes`` comes whole and alone.
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]

@@ -64,9 +64,10 @@ def find_contamination(
     The documents are never shuffled. The benchmark is measured and sent to the tasks in blocks of about
     ``block_bytes`` of text, each of which costs one pass over the documents.
 
-    Null and empty texts have no words, on either side. An item without an id causes hits but isn't listed, and items
-    that share an id are listed once. Every row is judged alone, so repeated rows and null ids stay as they are. An
-    empty benchmark hits nothing. For ``keep`` and clashing names, see :func:`~dayshelf.llm.batches.annotate`.
+    Null and empty texts have no words, on either side, and long ones are searched to their end. An item without an id
+    causes hits but isn't listed, items that share an id are listed once, and a window of several items lists them all.
+    Every row is judged alone, so repeated rows and null ids stay as they are. An empty benchmark hits nothing, and no
+    documents give no rows. The columns in ``keep``, by default all, pass through unless a new one has their name.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -60,9 +60,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, b
     shingle sets is at least ``percent`` of the union. No link is lost, whatever ``block_docs``, which is the number
     of documents of ordinary length in a block.
 
-    A null or blank text has no shingles and links with nothing. Rows that share an id are one node with the links of
-    all their texts. A row without an id links with nothing and has a null class. Other columns are ignored, and an
-    empty table gives an empty result.
+    A null or blank text has no shingles and links with nothing; a long one counts with all of its own. Repeated rows
+    are all returned. Rows that share an id are one node with the links of all their texts. A row without an id links
+    with nothing and has a null class. Other columns are ignored, and an empty table gives an empty result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100")

@@ -37,9 +37,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> Data
     exactly, and blank lines always stay. Earlier means by ``doc_id``, null first, and then by line number, whether or
     not the earlier line stays itself. A line of n words that has a near neighbour costs about n ** max_edits keys.
 
-    Every row is returned, with a null text still null. Different texts with one id are ordered by their hash; rows
-    with the same id and text are one document and get the same result. Other columns pass through, except that a
-    ``removed_lines`` is replaced. An empty table gives an empty result.
+    Texts and lines may have any length. Every row is returned, with a null text still null and an empty one empty.
+    Different texts with one id are ordered by their hash; rows with the same id and text are one document and get the
+    same result. Other columns pass through, but a ``removed_lines`` is replaced. An empty table stays empty.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")

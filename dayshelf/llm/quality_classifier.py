@@ -136,7 +136,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: ByteNetwork, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``quality``, from 0 to 1, which depends on the whole ``text`` and nothing else. Null counts as empty.
 
-    Every row is scored alone, repeated or not. For ``keep`` and clashing names, see
-    :func:`~dayshelf.llm.batches.annotate`.
+    A text may have any length. Every row is scored alone, so equal texts tie, repeated rows and null ids stay, and an
+    empty table stays empty. The columns in ``keep``, by default all, pass through, but a ``quality`` is replaced.
     """
     return annotate(docs, lambda texts: [model.score(texts)], "quality double", keep=keep)

@@ -133,8 +133,9 @@ def apply_quality_rules(
     ``base_failed``, for too few or too many repeated words; ``boilerplate_lines``, numbered from 0;
     ``content_share``, of ``word_chars`` in the other lines; and ``kept``, for no failure and enough content.
 
-    Null counts as empty: all counts and the share are 0, and it isn't kept. A value exactly at a limit passes. Every
-    row is judged alone, repeated or not. For ``keep`` and clashing names, see :func:`~dayshelf.llm.batches.annotate`.
+    Null counts as empty: all counts and the share are 0, and it isn't kept. A text may have any length. A value exactly
+    at a limit passes, and a line whose labels tie is content. Every row is judged alone, so repeated rows and null ids
+    stay and an empty table stays empty. The columns in ``keep``, by default all, pass unless a new one has their name.
     """
 
     def compute(texts: pa.Array) -> tuple:

@@ -60,8 +60,9 @@ _ENCODINGS = (
 def scan_secrets(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``secrets``, the spans that :func:`find_secrets` finds in the whole ``text``.
 
-    Null and empty texts have none. Every row is scanned alone, repeated or not, and nothing is shuffled. For ``keep``
-    and clashing names, see :func:`~dayshelf.llm.batches.annotate`.
+    Null and empty texts have none, and long ones are scanned to their end. Every row is scanned alone, so repeated rows
+    and null ids stay and an empty table stays empty. The columns in ``keep``, by default all, pass through, but a
+    ``secrets`` is replaced.
     """
 
     def compute(texts: pa.Array) -> list[list[list[Span]]]:

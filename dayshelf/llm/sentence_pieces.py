@@ -211,8 +211,9 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def encode_texts(docs: DataFrame, model: PieceModel, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``ids``, the encoding of the whole ``text``. Null and empty texts have no ids.
 
-    Like the other functions here, it treats every row alone, repeated or not, and doesn't shuffle. For ``keep`` and
-    clashing names, see :func:`~dayshelf.llm.batches.annotate`.
+    As in the two functions below, a text may have any length, and every row is treated alone: repeated rows and null
+    ids stay, and an empty table stays empty. The columns in ``keep``, by default all, pass through unless a new one has
+    their name.
     """
     return annotate(docs, lambda texts: [model.encode(texts)], "ids array<int>", keep=keep, slice_bytes=_SLICE_BYTES)
 

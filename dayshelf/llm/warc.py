@@ -32,9 +32,9 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, the page with the largest id is a ``response`` and the others
     are ``revisit`` records that refer to it. Rows that tie for that id are all responses, and a null id is the
-    smallest. Null html is an empty payload, a null url is ``about:blank``, and other columns are ignored. ``date``
-    is the time of capture, by default now. ``manifest/`` is committed last and lists the files of the task attempts
-    that succeeded; an empty table gives no file.
+    smallest. Repeated rows each get a record. Null html is an empty payload, long html is stored whole, a null url is
+    ``about:blank``, and other columns are ignored. ``date`` is the time of capture, by default now. ``manifest/`` is
+    committed last and lists the files of the task attempts that succeeded; an empty table gives no file.
     """
     folder = task_files.new_folder(pages.sparkSession, folder)
     captured = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
