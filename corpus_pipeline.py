@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables (see
 :mod:`dayshelf.llm.queries`). All but the last return the columns they were given, whatever their names. Null and
-empty texts pass every filter and get no ids, and an empty table stays empty.
+empty texts pass every filter and get no ids, long texts are read whole, and an empty table stays empty. A null in any
+other column passes through, and a null id counts as the earliest. Of repeated rows, one reaches the end.
 """
 
 from collections.abc import Callable
