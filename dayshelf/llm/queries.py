@@ -44,7 +44,7 @@ def token_shards(
     """Write the corpus as token files, and index them from what is read back: position, length and checksum."""
     folder, documents = out_dir or fresh_folder(spark), read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, folder, _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return token_files.with_checksums(token_files.read_token_files(spark, folder))
+    return token_files.read_token_files(spark, folder, with_ids=False)
 
 
 def web_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Encodes batches of texts with the tokenizers library, asking it about each different word only once."""
 
+import re
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -10,10 +12,10 @@ from tokenizers import Tokenizer
 
 from dayshelf.llm.arrays import as_binary, as_lists, bounds_of, cuts
 
-_PUNCTUATION = ".,;:!?"
 # The Latin, Greek and Cyrillic blocks.
 _COMMON_CHARACTERS = range(0x530)
 _WORDS_PER_CALL = 512
+_REMEMBERED_STEMS = 2_000_000
 _PORTION = 1 << 18
 
 
@@ -22,6 +24,7 @@ class TextEncoder:
 
     The string of a special token becomes that token, unless ``specials_as_text`` is set. If the tokenizer drops white
     space, parts words from punctuation and marks their ends, texts are encoded word by word, and otherwise whole.
+    An encoder remembers the first two million stems that it meets, so it gets faster the longer it is used.
     """
 
     def __init__(self, definition: str, end_id: int, specials_as_text: bool = False) -> None:
@@ -36,12 +39,13 @@ class TextEncoder:
         self._ends_word = np.zeros(self.id_count, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-        spaced_oddly, spaced_evenly = f" Of\tit's\n1\v\f\rword{_PUNCTUATION}", f"Of it's 1 word {_PUNCTUATION}"
-        self._by_word = bool(suffix) and self._alike(spaced_oddly, spaced_evenly)
-        self._ignores_case = self._alike("Some WORDS", "some words")
         letters = filter(str.isalpha, map(chr, _COMMON_CHARACTERS))
         # Only letters that stay letters under the tokenizer's normalisation can make up a plain word.
         self._letters = "".join(letter for letter in letters if self._ends_word[self._ids(f"a{letter}a")].sum() == 1)
+        self._by_word = bool(self._letters) and self._parts_words()
+        self._ignores_case = self._ids("Some WORDS") == self._ids("some words")
+        self._stems = pa.array([""])
+        self._stem_ids = as_lists(np.zeros(0, self.dtype), [0, 0])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         """Slices of the texts, each with its texts' ids as packed numbers of type ``dtype``. Null counts as empty."""
@@ -67,14 +71,25 @@ class TextEncoder:
 
     def _encode_vocabulary(self, words: pa.Array) -> pa.ListArray:
         """Each word is a plain stem of letters, or none, followed by a rest. Both repeat far more than words do."""
-        is_plain = pc.match_substring_regex(words, rf"\A[{self._letters}]+[{_PUNCTUATION}]*\z")
-        stems = pc.ascii_rtrim(pc.if_else(is_plain, words, None), _PUNCTUATION)
+        is_plain = pc.match_substring_regex(words, rf"\A[{self._letters}]+[[:punct:]]*\z")
+        stems = pc.ascii_rtrim(pc.if_else(is_plain, words, ""), string.punctuation).cast(pa.string())
         stems = (pc.ascii_lower(stems) if self._ignores_case else stems).dictionary_encode()
         rests = pc.if_else(is_plain, pc.utf8_ltrim(words, self._letters), words).dictionary_encode()
-        encoded = [*self._encode_stems(stems.dictionary), *(ids for _, ids in self._encode_texts(rests.dictionary))]
-        parts = pa.concat_arrays([pa.array([[]], encoded[0].type), *encoded])
-        numbers = [1 + stems.indices.fill_null(-1).to_numpy(), 1 + len(stems.dictionary) + rests.indices.to_numpy()]
-        return _joined(parts.take(np.stack(numbers, axis=1).ravel()), 2 * np.arange(len(words) + 1))
+        parts = [self._recall(stems.dictionary), *(ids for _, ids in self._encode_texts(rests.dictionary))]
+        numbers = np.stack([stems.indices.to_numpy(), len(stems.dictionary) + rests.indices.to_numpy()], axis=1)
+        return _joined(pa.concat_arrays(parts).take(numbers.ravel()), 2 * np.arange(len(words) + 1))
+
+    def _recall(self, stems: pa.Array) -> pa.ListArray:
+        """The ids of some different stems, from memory where possible."""
+        places = pc.index_in(self._stems, stems).fill_null(-1).to_numpy()
+        entries = np.full(len(stems), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = stems.filter(entries < 0)
+        entries[entries < 0] = len(self._stems) + np.arange(len(new))
+        ids = pa.concat_arrays([self._stem_ids, *self._encode_stems(new)])
+        if len(ids) <= _REMEMBERED_STEMS:
+            self._stems, self._stem_ids = pa.concat_arrays([self._stems, new]), ids
+        return ids.take(entries)
 
     def _encode_stems(self, stems: pa.Array) -> Iterator[pa.ListArray]:
         """One text of many stems costs half as much as many texts, and the marked word ends part it again."""
@@ -86,8 +101,11 @@ class TextEncoder:
                 raise ValueError("the tokenizer doesn't mark exactly one end in each plain word")
             yield as_lists(ids, np.append(0, ends))
 
-    def _alike(self, one: str, other: str) -> bool:
-        return self._ids(one) == self._ids(other)
+    def _parts_words(self) -> bool:
+        """Whether white space only separates, and no token spans it or the step from a word to its punctuation."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe, parted = (gap.join(["a", *(f"{mark} a" for mark in string.punctuation)]) for gap in ("", " \t\n\v\f\r"))
+        return self._ids(probe) == self._ids(parted) and not any(re.search(r"\s|\A\w+\W*\Z", token) for token in added)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -17,10 +17,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dayshelf.functions.sql_text import ddl
 from dayshelf.llm import stream_vbyte, task_files
 from dayshelf.llm.arrays import as_lists, bounds_of, flat_bytes
 from dayshelf.llm.batches import annotate, slices
@@ -53,15 +53,17 @@ def write_token_files(
     columns are ignored, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = TextEncoder(definition, end_id, specials_as_text)
+    settings = Path(tokenizer_file).read_text(encoding="utf-8"), end_id, specials_as_text
+    encoder, per_worker = TextEncoder(*settings), spark.sparkContext.broadcast({"settings": settings})
     dtype, id_count = encoder.dtype, encoder.id_count
     folder = task_files.new_folder(spark, folder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_encoder = TextEncoder(definition, end_id, specials_as_text)
-        for batch in slices(batches, "text", 32 << 20):
-            for rows, ids in own_encoder.encode(batch["text"]):
+        # A Python worker keeps a broadcast's value from task to task, and with it the encoder's memory.
+        if "encoder" not in (state := per_worker.value):
+            state["encoder"] = TextEncoder(*state["settings"])
+        for batch in slices(batches, "text", 8 << 20):
+            for rows, ids in state["encoder"].encode(batch["text"]):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids.cast(pa.binary())})
 
     with Scratch(spark) as scratch:
@@ -79,33 +81,26 @@ def write_token_files(
         ordered.mapInArrow(lambda batches: _write_shard(batches, folder), _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start`` (the number of ids before it) and ``ids``.
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """One row per stored document: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if wanted, the ``ids``.
 
-    Shards are read in parallel. A cut-off or damaged one fails the job.
+    ``start`` counts the ids of all earlier documents, and the CRC-32 is that of the decoded ids as little-endian
+    32-bit integers. Shards are read in parallel. A cut-off or damaged one fails the job.
     """
     folder = files.qualified(spark, folder)
     ranks = spark.read.schema(_RANKS).parquet(f"{folder}/ranks").toArrow().sort_by("rank")
-    id_of_rank = ranks["token_id"].to_numpy().astype(np.int32)
+    id_of_rank = ranks["token_id"].to_numpy().astype("<i4")
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     shards = manifest.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
+    columns = dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], "long")
+    columns |= {"ids": "array<int>"} if with_ids else {}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(f"{folder}/{shard['file']}", shard["n_bytes"], shard["start"], id_of_rank)
+            blocks = _read_shard(f"{folder}/{shard['file']}", shard["n_bytes"], shard["start"], id_of_rank)
+            yield from (block.select(list(columns)) for block in blocks)
 
-    return shards.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, ids array<int>")
-
-
-def with_checksums(documents: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers."""
-
-    def compute(ids: pa.ListArray) -> tuple[np.ndarray, list[int]]:
-        lengths, values = pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy().astype("<u4")
-        return lengths, [zlib.crc32(values[start:stop]) for start, stop in pairwise(bounds_of(lengths))]
-
-    others = [name for name in documents.columns if name != "ids"]
-    return annotate(documents, compute, "n_tokens long, ids_crc32 long", inputs=["ids"], keep=others)
+    return shards.repartition(max(1, manifest.count())).mapInArrow(read, ddl(columns))
 
 
 def _count_ids(tokens: DataFrame, dtype: np.dtype, id_count: int) -> np.ndarray:
@@ -168,6 +163,13 @@ def _read_shard(path: str, size: int, start: int, id_of_rank: np.ndarray) -> Ite
             entries = index.view(_ENTRY)
             bounds = bounds_of(entries["n_tokens"])
             ids = id_of_rank.take(stream_vbyte.decode(control, data, np.diff(bounds)))
-            doc_ids = pa.array(entries["doc_id"].copy(), mask=entries["id_is_null"].copy())
-            yield pa.record_batch({"doc_id": doc_ids, "start": start + bounds[:-1], "ids": as_lists(ids, bounds)})
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["id_is_null"].copy()),
+                    "start": start + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids_crc32": [zlib.crc32(ids[first:end]) for first, end in pairwise(bounds)],
+                    "ids": as_lists(ids, bounds),
+                }
+            )
             start += int(bounds[-1])

@@ -9,9 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dayshelf.llm import queries, stream_vbyte
+from dayshelf.llm import queries, stream_vbyte, text_encoder
 from dayshelf.llm.arrays import flat_bytes
-from dayshelf.llm.text_encoder import TextEncoder
 from dayshelf.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, as_bag, frame, odd_rows, tokenizer_file, with_clashes, write_tables
 
@@ -30,7 +29,7 @@ def library_ids(name, texts, end_id, specials_as_text=False):
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder(library(queries.WORD_TOKENIZER).to_str(), 2)
+    return text_encoder.TextEncoder(library(queries.WORD_TOKENIZER).to_str(), 2)
 
 
 def assert_encoded_as_by_the_library(encoder, texts):
@@ -40,11 +39,19 @@ def assert_encoded_as_by_the_library(encoder, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aSstİΣé\u0301'.,!1 \n\xa0"), min_size=1))
+@given(st.lists(st.text() | st.text("aSstİΣé\u0301'.,!_<|$1 \n\xa0"), min_size=1))
 def test_any_text_is_encoded_word_by_word_as_by_the_library(encoder, texts):
     assert_encoded_as_by_the_library(encoder, texts)
 
 
+def test_a_full_memory_changes_no_id(monkeypatch):
+    monkeypatch.setattr(text_encoder, "_REMEMBERED_STEMS", 4)
+    forgetful = text_encoder.TextEncoder(library(queries.WORD_TOKENIZER).to_str(), 2)
+    for text in ("two words", "Two further, different words", "further two"):
+        assert_encoded_as_by_the_library(forgetful, [text])
+    assert len(forgetful._stems) == 4
+
+
 def test_any_character_may_end_a_word_before_punctuation(encoder):
     assert_encoded_as_by_the_library(encoder, [f"A{end}, {end * 2}?! I{end}" for end in map(chr, range(0x3100))])
 
