@@ -99,7 +99,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, b
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each class of :func:`near_duplicate_classes`, with all its columns.
 
-    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay.
+    Of rows that share that id, one stays for each different text. Rows without an id all stay.
     """
     classes = near_duplicate_classes(docs, width, percent)
     verdicts = classes.where(F.col("doc_id").isNotNull()).groupBy("doc_id", "component_id").count()
@@ -110,8 +110,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     kept = rows.drop("text").join(others.hint("shuffle_hash"), "doc_id", "anti").select("row")
     if not repeated.isEmpty():
-        smallest = F.min_by("row", F.coalesce("text", F.lit("")))
-        kept = kept.union(rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(smallest).drop("doc_id"))
+        one_each = rows.join(repeated, "doc_id", "semi").groupBy("doc_id", "text")
+        kept = kept.union(one_each.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return kept.select("row.*")
 
 

@@ -106,11 +106,11 @@ def test_groups_of_many_blocks_lose_no_link(spark, width, percent):
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (3, "other"), (4, None), (4, None), (None, "a b c")]
+    rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (3, "other"), (4, None), (4, None), (None, "a b c"), (3, "x")]
     docs = with_clashes(frame(spark, rows), "component_id", "count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert as_bag(row[:2] for row in kept.collect()) == as_bag([rows[1], rows[3], rows[4], rows[6]])
+    assert as_bag(row[:2] for row in kept.collect()) == as_bag([rows[1], rows[3], rows[4], *rows[6:]])
 
 
 def test_empty_table(spark):
