@@ -1,8 +1,9 @@
 """Toxicity scores from gradient-boosted trees over a few dense features, calibrated by isotonic regression.
 
 The features measure how densely a text uses words of a lexicon, how close they stand to words of address, and its
-capitals, punctuation and disguised spellings. The lexicon is a short list of insults plus the words and word stems
-that mark the toxic training documents, in whatever language.
+capitals, punctuation and disguised spellings. Densities are those of the worst passage, so harmless text around abuse
+doesn't dilute it. The lexicon is a short list of insults plus the words and word stems that mark the toxic training
+documents, in whatever language.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayshelf.llm.arrays import GOLDEN, count_true, distinct, flat_bytes, mix, window_hashes
+from dayshelf.llm.arrays import GOLDEN, bounds_of, count_true, distinct, flat_bytes, mix, window_hashes
 from dayshelf.llm.batches import annotate, slices
 from dayshelf.llm.boosting import BoostedTrees, IsotonicCalibration
 from dayshelf.llm.training import labelled_sample, sigmoid
@@ -38,6 +39,7 @@ _DECORATION = r"[@$*]{3,}|(^|\s)\*+|\*+(\s|$)"
 _STEM_BYTES = 4, 5, 6, 7
 _FOLDS = 5
 _NEAR_WORDS = 5
+_PASSAGE_WORDS = 250
 # A term's weight is the smoothed log-odds that a training document with it is toxic. These are the least weights
 # of a term in the lexicon and of a strong one.
 _WEAK, _STRONG = 1.0, 3.0
@@ -113,56 +115,89 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
 def features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray | None = None) -> np.ndarray:
     """A row of features for each text, from the lexicon without the text's fold if ``folds`` are given."""
     texts = texts.fill_null("")
-    words, plain = _read_words(texts)
-    hashes, text_of, count = words.hashes(), words.text_numbers(), len(texts)
-    word_counts = np.maximum(words.counts, 1)
+    words, spelled = _read_words(texts)
+    tally = _Tally(words)
+    insults, addresses = (_look_up(tally.hashes, _listed(names))[0] for names in (INSULTS, SECOND_PERSON))
+    columns = [tally.passage_words, tally.total(insults), tally.peak(insults) / tally.passage_words]
 
-    def total(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(text_of[places], weights, count)
-
-    def weigh(places: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.zeros(len(words))
+    for kind, (places, terms) in enumerate(_terms(words, tally.hashes)):
         found, entry = _look_up(terms, lexicon.terms)
-        return places[found], lexicon.weights[entry, -1 if folds is None else folds[text_of[places[found]]]]
-
-    whole, *stemmed = (weigh(*kind) for kind in _terms(words, hashes))
-    insults = _look_up(hashes, _listed(INSULTS))[0]
-    columns = [np.log1p(words.counts), total(insults), total(insults) / word_counts]
-    for kinds in ([whole], [whole, *stemmed]):
-        weights = np.zeros(len(words), np.float32)
-        for places, own in kinds:
-            weights[places] = np.maximum(weights[places], own)
-        hits = np.flatnonzero(weights)
-        once = hits[np.unique(hashes[hits] + text_of[hits].view(np.uint64), return_index=True)[1]]
-        heaviest = np.zeros(count)
-        np.maximum.at(heaviest, text_of[once], weights[once])
-        strong, mass = total(once[weights[once] >= _STRONG]), total(once, weights[once] ** 2)
-        columns += [heaviest, strong, strong / word_counts, mass, mass / word_counts, total(hits) / word_counts]
-
-    offensive = np.union1d(insults, hits[weights[hits] >= _STRONG])
-    addresses = _look_up(hashes, _listed(SECOND_PERSON))[0]
-    near_start = np.maximum(offensive - _NEAR_WORDS, words.bounds[text_of[offensive]])
-    near_end = np.minimum(offensive + _NEAR_WORDS + 1, words.bounds[text_of[offensive] + 1])
-    aimed = offensive[np.searchsorted(addresses, near_start) < np.searchsorted(addresses, near_end)]
-    columns += [total(addresses) / word_counts, total(aimed), total(aimed) / np.maximum(total(offensive), 1)]
-
-    stand_ins = np.flatnonzero((plain != words.data) | (plain == ord("*")))
-    with_stand_ins, stand_in_counts = np.unique(np.searchsorted(words.ends, stand_ins, "right"), return_counts=True)
-    disguised = with_stand_ins[2 * stand_in_counts <= words.lengths[with_stand_ins] + 1]
-    columns += [total(disguised) / word_counts, total(np.intersect1d(disguised, offensive))]
-
-    data, byte_bounds = flat_bytes(texts)
+        column = -1 if folds is None else folds[tally.text_of[places[found]]]
+        np.maximum.at(weights, places[found], lexicon.weights[entry, column])
+        # Whole words are described alone, and again together with all stems.
+        if kind in (0, len(_STEM_BYTES)):
+            columns += _lexicon_features(tally, weights)
+    offensive = np.union1d(insults, np.flatnonzero(weights >= _STRONG))
+    columns += _address_features(tally, offensive, addresses) + _disguise_features(tally, offensive, spelled)
+    return np.stack(columns + _style_features(texts), axis=1).astype(np.float64)
+
+
+class _Tally:
+    """Sums per text over some of its words, which are given by their ascending numbers."""
+
+    def __init__(self, words: Words) -> None:
+        self.words, self.hashes, self.text_of = words, words.hashes(), words.text_numbers()
+        self.passage_words = words.counts.clip(1, _PASSAGE_WORDS)
+
+    def total(self, places: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(places, self.words.bounds))
+
+    def share(self, places: np.ndarray) -> np.ndarray:
+        return self.total(places) / np.maximum(self.words.counts, 1)
+
+    def greatest(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        greatest = np.zeros(len(self.passage_words))
+        np.maximum.at(greatest, self.text_of[places], values)
+        return greatest
+
+    def peak(self, places: np.ndarray, amounts: np.ndarray | int = 1) -> np.ndarray:
+        """The greatest sum of whole-numbered amounts in any passage."""
+        ends = np.minimum(places + _PASSAGE_WORDS, self.words.bounds[self.text_of[places] + 1])
+        running = bounds_of(np.broadcast_to(amounts, places.shape))
+        return self.greatest(places, running[np.searchsorted(places, ends)] - running[:-1])
+
+
+def _lexicon_features(tally: _Tally, weights: np.ndarray) -> list[np.ndarray]:
+    """Apart from the last feature, a word counts only where a text first has it."""
+    hits = np.flatnonzero(weights)
+    once = np.sort(hits[np.unique(tally.hashes[hits] + tally.text_of[hits].view(np.uint64), return_index=True)[1]])
+    strong, mass = once[weights[once] >= _STRONG], tally.peak(once, np.rint(weights[once] ** 3).astype(np.int64))
+    densities = [peak / tally.passage_words for peak in (mass, tally.peak(strong), tally.peak(hits))]
+    return [tally.greatest(once, weights[once]), tally.total(strong), mass, *densities]
+
+
+def _address_features(tally: _Tally, offensive: np.ndarray, addresses: np.ndarray) -> list[np.ndarray]:
+    bounds, text = tally.words.bounds, tally.text_of[offensive]
+    starts = np.maximum(offensive - _NEAR_WORDS, bounds[text])
+    ends = np.minimum(offensive + _NEAR_WORDS + 1, bounds[text + 1])
+    aimed = tally.total(offensive[np.searchsorted(addresses, starts) < np.searchsorted(addresses, ends)])
+    return [tally.share(addresses), aimed, aimed / np.maximum(tally.total(offensive), 1)]
+
+
+def _disguise_features(tally: _Tally, offensive: np.ndarray, spelled: np.ndarray) -> list[np.ndarray]:
+    """A word is disguised if stand-ins make up some but no more than about half of it."""
+    words = tally.words
+    stand_ins = np.flatnonzero((spelled != words.data) | (spelled == ord("*")))
+    marked, counts = np.unique(np.searchsorted(words.ends, stand_ins, "right"), return_counts=True)
+    disguised = marked[2 * counts <= words.lengths[marked] + 1]
+    return [tally.share(disguised), tally.total(np.intersect1d(disguised, offensive))]
+
+
+def _style_features(texts: pa.Array) -> list[np.ndarray]:
+    """Capitals, exclamation and question marks, and all punctuation, per byte."""
+    data, bounds = flat_bytes(texts)
     letters, shouts = (data | 32) - np.uint8(ord("a")) < 26, (data == ord("!")) | (data == ord("?"))
-    signs = (data - np.uint8(33) < 94) & ~letters & (data - np.uint8(ord("0")) > 9)
-    sizes = np.maximum(np.diff(byte_bounds), 1)
-    columns += [count_true(flags, byte_bounds) / sizes for flags in (letters & (data < ord("a")), shouts, signs)]
-    return np.stack(columns, axis=1).astype(np.float64)
+    signs = (data - np.uint8(ord("!")) < 94) & ~letters & (data - np.uint8(ord("0")) > 9)
+    sizes = np.maximum(np.diff(bounds), 1)
+    return [count_true(flags, bounds) / sizes for flags in (letters & (data < ord("a")), shouts, signs)]
 
 
 def _read_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The lower-cased words with disguised letters restored, and their bytes as they were spelled."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _DECORATION, " "), _ALPHABET)
-    plain, words.data = words.data, np.frombuffer(words.data.tobytes().translate(_DISGUISES), np.uint8)
-    return words, plain
+    spelled, words.data = words.data, np.frombuffer(words.data.tobytes().translate(_DISGUISES), np.uint8)
+    return words, spelled
 
 
 def _listed(names: str) -> np.ndarray:

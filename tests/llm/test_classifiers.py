@@ -93,7 +93,7 @@ def test_disguised_abuse_at_the_end_of_a_long_text_is_found(spark):
     documents, labels = labelled_corpus()
     marks = frame(spark, [(doc_id, toxic) for doc_id, _, toxic in labels], "doc_id long, label int")
     model = train_toxicity_model(frame(spark, documents), marks)
-    clean = invent_prose(random.Random(9), 12)
+    clean = invent_prose(random.Random(9), 400)
     endings = ["You 1d10t, GR0BN@K, m0r0n!", "**zlurg** plonkus$$$ fnordwit***"]
     scores = model.score(pa.array([clean, *(f"{clean} {end}" for end in endings)]))
     assert scores[0] < 0.5 < min(scores[1:])
