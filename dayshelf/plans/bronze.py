@@ -1,6 +1,6 @@
 """The bronze layer: every feed typed and stored per tenant, then merged across tenants and dialects."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables, text_logs
 from dayshelf.storage.scratch import Scratch
+from dayshelf.storage.tables import Table
 
 
 def build(run: Run, source: RawSource) -> None:
@@ -103,16 +104,17 @@ def enrich_products(run: Run, products: DataFrame, prices: DataFrame) -> DataFra
 
 
 def merge_sales(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
-    """Store the distinct sales lines of any number of normalised feeds. No line recurs in a later file."""
-    return load.store(run.warehouse, tables.SALES_ALL, merge.merge_sales(*feeds, run_time=run.time))
+    """Store the distinct sales lines of any number of normalised feeds. A line can recur only within its file."""
+    lines = merge.merge_sales(*feeds, run_time=run.time)
+    if load.continues_files:
+        lines = _unseen(run, load, tables.SALES_ALL, lines, feeds)
+    return load.store(run.warehouse, tables.SALES_ALL, lines)
 
 
 def merge_deliveries(run: Run, *feeds: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
     """Store the distinct delivery lines of any number of normalised feeds, unless an earlier load brought them."""
     lines = merge.merge_deliveries(*feeds, run_time=run.time)
-    earlier = load.earlier_rows(run.warehouse, tables.DELIVERIES_ALL, near=merge.stack_movements(*feeds))
-    unseen = without_matches(lines, earlier, list(schemas.MOVEMENT_LINE))
-    return load.store(run.warehouse, tables.DELIVERIES_ALL, unseen)
+    return load.store(run.warehouse, tables.DELIVERIES_ALL, _unseen(run, load, tables.DELIVERIES_ALL, lines, feeds))
 
 
 def merge_products(run: Run, *feeds: DataFrame) -> DataFrame:
@@ -139,3 +141,9 @@ def log_empty_sales_files(run: Run, source: RawSource, sales: DataFrame, load: L
     log = everyone.path(tables.EMPTY_SALES_LOG)
     text_logs.overwrite_log(everyone.read(tables.EMPTY_FILES), "_source_file", [TENANT, "_source_file"], log)
     return stored
+
+
+def _unseen(run: Run, load: Load, table: Table, lines: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+    """The merged lines that no earlier load has stored. Only the months in which the feeds have lines are read."""
+    earlier = load.earlier_rows(run.warehouse, table, near=merge.stack_movements(*feeds))
+    return without_matches(lines, earlier, list(schemas.MOVEMENT_LINE))

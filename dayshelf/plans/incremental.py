@@ -18,6 +18,8 @@ from dayshelf.storage.scratch import Scratch, checkpoint
 
 logger = logging.getLogger(__name__)
 
+_FILE = ["raw_table", "source_file"]
+
 
 def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
     """Take the files that the mart hasn't taken yet, and return the tenants that were brought up to date.
@@ -31,8 +33,7 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
         refresh(run, source)
         return sorted(_tenants_of(run.warehouse.read(tables.TAKEN_FILES)))
     source = pruned(source).snapshot()
-    taken = run.warehouse.read(tables.TAKEN_FILES, missing_ok=True)
-    new_files = checkpoint(source.export_files().join(taken, ["raw_table", "source_file"], "left_anti"))
+    new_files = checkpoint(_untaken(run, source.export_files()))
     source = inputs.checked_input(run, source.only_files(new_files), progress.LAYERS)
     if add_load(run, source):
         bronze.log_absent_feeds(run, source)
@@ -64,8 +65,12 @@ def add_load(run: Run, source: RawSource) -> set[str]:
         raise progress.LayerNotReady(f"a refresh of {run.warehouse.root} was stopped; resume it first")
     offered, interrupted = source.files.select("tenant", "raw_table").distinct().collect(), marks[progress.ADDED_LOAD]
     if tenants := {row.tenant for row in offered} | interrupted:
-        last_loads = dict(run.warehouse.read(tables.TAKEN_FILES).groupBy(TENANT).agg(F.max("load_no")).collect())
-        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants})
+        taken = run.warehouse.read(tables.TAKEN_FILES)
+        last_loads, all_new = run.together(
+            lambda: dict(taken.groupBy(TENANT).agg(F.max("load_no")).collect()),
+            source.files.join(taken, _FILE, "left_semi").isEmpty,
+        )
+        load = AddedLoad({tenant: last_loads.get(tenant, -1) + 1 for tenant in tenants}, continues_files=not all_new)
         raw_tables, run = {row.raw_table for row in offered}, run.only_tenants(tenants)
         with progress.adding_load(run.warehouse, load.numbers):
             load.clear(run.warehouse, interrupted)
@@ -75,6 +80,17 @@ def add_load(run: Run, source: RawSource) -> set[str]:
     return tenants
 
 
+def _untaken(run: Run, offered: DataFrame) -> DataFrame:
+    """The files that were never taken, and those that were unreadable and have another size now, as after an upload."""
+    taken, faults = (run.warehouse.read(table, missing_ok=True) for table in (tables.TAKEN_FILES, tables.FAULTY_FILES))
+    new = offered.join(taken, _FILE, "left_anti")
+    if "size" not in offered.columns:
+        return new
+    unreadable = faults.where("reason = 'unreadable'").select(F.col("_source_file").alias("source_file"))
+    mended = offered.join(unreadable, "source_file", "left_semi").join(taken, [*_FILE, "size"], "left_anti")
+    return new.unionByName(mended).distinct()
+
+
 def _publish(run: Run, source: RawSource, with_new_lookups: set[str]) -> list[str]:
     """Bring silver and gold up to date with bronze and the lookups, doing for each tenant no more than it needs."""
     warehouse = run.warehouse

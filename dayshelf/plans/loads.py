@@ -19,6 +19,9 @@ from dayshelf.storage.warehouse import TENANT_FOLDER, Warehouse
 class Load(Protocol):
     """One batch of exports. Bronze tables have a folder for each load of each tenant."""
 
+    # Whether it brings more of a file that an earlier load has begun.
+    continues_files: bool = False
+
     def store(self, warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
         """Store this load's rows of a table and return those of all loads."""
 
@@ -50,6 +53,7 @@ class AddedLoad(Load):
     """Keeps the earlier loads. ``numbers`` gives this load's number for each of its tenants."""
 
     numbers: Mapping[str, int]
+    continues_files: bool = False
 
     def store(self, warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
         numbers = pa.table({TENANT: list(self.numbers), "load_no": list(self.numbers.values())})

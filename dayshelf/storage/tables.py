@@ -70,8 +70,8 @@ FEEDS = {
     name: Table("bronze", name, {**columns, **schemas.QUARANTINE}, _BY_VERDICT, written_as_read=True)
     for name, columns in schemas.FEEDS.items()
 }
-# ``run_no`` and ``batch_id`` are set for the files that a stream took.
-_TAKEN = _text("raw_table", TENANT, "source_file") | _whole("load_no", "batch_id") | {"run_no": "int"}
+# ``size`` is set for landing files that a batch job took, ``run_no`` and ``batch_id`` for files that a stream took.
+_TAKEN = _text("raw_table", TENANT, "source_file") | _whole("load_no", "size", "batch_id") | {"run_no": "int"}
 TAKEN_FILES = Table("bronze", "taken_files", _TAKEN, BY_LOAD)
 STREAMED_FILES = "checkpoints/streamed_files"
 ENRICHED_PRODUCTS = Table("bronze", "enriched_products", schemas.ENRICHED_PRODUCTS)

@@ -159,6 +159,18 @@ def test_faulty_files_and_absent_feeds_are_logged_and_stop_a_strict_run_early(sp
     ]
 
 
+def test_a_document_that_was_still_being_uploaded_is_taken_once_it_is_whole(spark, root, out_dir):
+    document = json.dumps({"Filiale": [store_day(1, [{"ArtikelNummer": 7, "Verkaufsmenge": 4, "Liefermenge": 0}])]})
+    run, source = Run(Warehouse(spark, out_dir)), LandingFolders(spark, str(root))
+    land_ids(root, 1003)
+    land(root, "1003/movements/a.json", document[:30])
+    refresh(run, source)
+    assert refresh_incrementally(run, source) == []
+    land(root, "1003/movements/a.json", document)
+    assert refresh_incrementally(run, source) == ["1003"]
+    assert values(run.warehouse.read(tables.FACT), "sales_qty") == [4]
+
+
 @pytest.mark.parametrize(
     ("settings", "missing"),
     [

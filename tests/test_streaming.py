@@ -62,3 +62,10 @@ def test_a_batch_touches_only_its_tenants_affected_periods(spark, staged, out_di
     with untouchable(file for file in data_files(out_dir) if "tenant=1002" in str(file) or "=2024-" in str(file)):
         result = job(spark, raw, out_dir=out_dir)
     assert_as_stated(result, stated_as, raw)
+
+
+def test_equal_lines_of_a_file_count_once_although_it_is_staged_in_parts(spark, staged, out_dir):
+    for part in ([sale(1, 5)], [sale(1, 5), sale(2, 1)]):
+        per_file = streams.ingest_sales(spark, staged(csv_sales=part), out_dir=out_dir)
+    assert values(per_file, "run_no", "row_count") == [(1, 3)]
+    assert values(Warehouse(spark, out_dir).read(tables.SALES_ALL), "sales_qty") == [1, 5]
