@@ -89,7 +89,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, b
         links = _links(_cells_within_blocks(members, groups), candidates, width, percent)
         classes = connected_components(links, tables)
         if not groups.where(F.col("blocks") > 1).isEmpty():
-            cells = _cells_across_blocks(members, groups.where(F.col("blocks") > 1), classes, tables)
+            # Stored, the cells have a measured size. Spark would estimate it from before their explode and broadcast.
+            cells = tables.store(_cells_across_blocks(members, groups.where(F.col("blocks") > 1), classes, tables))
             classes = classes.union(_links(cells, candidates, width, percent))
         classes = connected_components(classes.union(copies), tables).withColumnRenamed("node", "doc_id")
         component = F.coalesce("component", "doc_id").alias("component_id")
