@@ -46,7 +46,7 @@ def write_token_files(
     """Tokenise every whole text once and write the ids to a new ``folder`` in ascending ``doc_id``.
 
     With ``specials_as_text``, a document can't forge a special token by spelling it. Shards hold about
-    ``tokens_per_shard`` ids, or fewer if cores would otherwise stay idle.
+    ``tokens_per_shard`` ids, or fewer if that would make fewer shards than the session has shuffle partitions.
 
     Every row is written, repeated ones too. A null or empty text is just ``end_id``. Null ids come first, and rows
     with equal ids are ordered by a hash of their tokens. Equally frequent ids rank in ascending order. Other
@@ -75,7 +75,7 @@ def write_token_files(
         spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{folder}/ranks")
 
         order = "doc_id", F.xxhash64("control", "data")
-        shards = max(spark.sparkContext.defaultParallelism, int(occurrences.sum()) // tokens_per_shard)
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(occurrences.sum()) // tokens_per_shard)
         coded = _code_ranks(tokens, dtype, np.argsort(by_rank).astype(np.uint32))
         ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         ordered.mapInArrow(lambda batches: _write_shard(batches, folder), _MANIFEST).write.parquet(f"{folder}/manifest")
