@@ -16,6 +16,7 @@ from dayshelf.llm.arrays import as_binary, as_lists, bounds_of, cuts
 _COMMON_CHARACTERS = range(0x530)
 _WORDS_PER_CALL = 512
 _REMEMBERED_STEMS = 2_000_000
+_REMEMBERED_BYTES = 48 << 20
 _PORTION = 1 << 18
 
 
@@ -24,7 +25,7 @@ class TextEncoder:
 
     The string of a special token becomes that token, unless ``specials_as_text`` is set. If the tokenizer drops white
     space, parts words from punctuation and marks their ends, texts are encoded word by word, and otherwise whole.
-    An encoder remembers the first two million stems that it meets, so it gets faster the longer it is used.
+    An encoder remembers up to two million of the stems that it meets, so it gets faster the longer it is used.
     """
 
     def __init__(self, definition: str, end_id: int, specials_as_text: bool = False) -> None:
@@ -87,7 +88,7 @@ class TextEncoder:
         new = stems.filter(entries < 0)
         entries[entries < 0] = len(self._stems) + np.arange(len(new))
         ids = pa.concat_arrays([self._stem_ids, *self._encode_stems(new)])
-        if len(ids) <= _REMEMBERED_STEMS:
+        if len(ids) <= _REMEMBERED_STEMS and self._stems.nbytes + new.nbytes <= _REMEMBERED_BYTES:
             self._stems, self._stem_ids = pa.concat_arrays([self._stems, new]), ids
         return ids.take(entries)
 
