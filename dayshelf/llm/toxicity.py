@@ -8,6 +8,7 @@ documents, in whatever language.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,11 @@ _STEM_BYTES = 4, 5, 6, 7
 _FOLDS = 5
 _NEAR_WORDS = 5
 _PASSAGE_WORDS = 250
-# A term's weight is the smoothed log-odds that a training document with it is toxic. These are the least weights
-# of a term in the lexicon and of a strong one.
+# A term's weight is the smoothed log-odds that a use of it lies in a toxic training document. These are the least
+# weights of a term in the lexicon and of a strong one.
 _WEAK, _STRONG = 1.0, 3.0
+# Abuse is repeated within a text, and a word that is there by chance mostly isn't. This many uses per text count.
+_USES_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
@@ -234,25 +237,30 @@ def _families(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
-    """Count the toxic and the harmless documents of each term in each fold, and keep the heaviest terms."""
-    cells = [f"{kind}_{fold}" for kind in ("harmless", "toxic") for fold in range(_FOLDS)]
+    """Count the toxic and harmless uses of each term in each fold, and keep the heaviest that two toxic texts share."""
+    cells = [f"{kind}_{fold}" for kind in ("harmless", "toxic", "texts") for fold in range(_FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
             words = _read_words(batch["text"])[0]
             places, terms = map(np.concatenate, zip(*_terms(words, words.hashes())))
             terms = pa.array(terms.view(np.int64)).dictionary_encode()
-            term, text = np.divmod(
-                distinct(terms.indices.to_numpy() * np.int64(len(batch)) + words.text_numbers()[places]), len(batch)
+            pairs, uses = np.unique(
+                terms.indices.to_numpy() * np.int64(len(batch)) + words.text_numbers()[places], return_counts=True
             )
-            cell = (batch["label"].to_numpy() * _FOLDS + batch["fold"].to_numpy())[text]
-            counts = [np.bincount(term[cell == own], minlength=len(terms.dictionary)) for own in range(len(cells))]
-            yield pa.record_batch([terms.dictionary, *counts], ["term", *cells])
+            term, text = np.divmod(pairs, len(batch))
+            uses, toxic = uses.clip(max=_USES_PER_TEXT), batch["label"].to_numpy()[text]
+            counts = np.zeros((3, _FOLDS, len(terms.dictionary)), np.int64)
+            for table, amounts in zip(counts, (uses * (1 - toxic), uses * toxic, toxic.astype(np.int64))):
+                np.add.at(table, (batch["fold"].to_numpy()[text], term), amounts)
+            yield pa.record_batch([terms.dictionary, *chain.from_iterable(counts)], ["term", *cells])
 
     def weight(folds: list[int]) -> Column:
-        toxic, harmless = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("toxic", "harmless"))
-        log_odds = F.log((toxic + 0.05) / (harmless + 0.45))
-        return F.when(log_odds >= _WEAK, log_odds).otherwise(0.0)
+        def total(kind: str) -> Column:
+            return sum(F.col(f"{kind}_{fold}") for fold in folds)
+
+        log_odds = F.log((total("toxic") + 0.05) / (total("harmless") + 0.9))
+        return F.when((log_odds >= _WEAK) & (total("texts") > 1), log_odds).otherwise(0.0)
 
     partial = sample.mapInArrow(count, ", ".join(f"{name} long" for name in ["term", *cells]))
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in cells))

@@ -10,7 +10,16 @@ from dayshelf.llm.boosting import BoostedTrees, IsotonicCalibration
 from dayshelf.llm.quality_classifier import ByteNetwork, score_quality, train_quality_model
 from dayshelf.llm.toxicity import score_toxicity, train_toxicity_model
 from dayshelf.llm.training import labelled_sample, within_bytes
-from tests.llm.corpus import as_bag, frame, invent_junk, invent_prose, odd_rows, with_clashes, write_tables
+from tests.llm.corpus import (
+    as_bag,
+    frame,
+    invent_junk,
+    invent_prose,
+    invent_words,
+    odd_rows,
+    with_clashes,
+    write_tables,
+)
 
 # Abuse that is made up for the tests: two listed insults, and words that only the labels can reveal.
 ABUSE = ["idiot", "moron", "grobnak", "zlurg", "fnordwit", "plonkus"]
@@ -99,6 +108,25 @@ def test_disguised_abuse_at_the_end_of_a_long_text_is_found(spark):
     assert scores[0] < 0.5 < min(scores[1:])
 
 
+def test_a_stem_that_a_few_toxic_texts_repeat_is_learned(spark):
+    rng = random.Random(2)
+
+    def rant():
+        return " ".join(f"{invent_prose(rng, 2)} grobnak{word}" for word in invent_words(rng, 4))
+
+    texts = [*(rant() for _ in range(8)), *(invent_prose(rng, rng.randint(3, 12)) for _ in range(200))]
+    marks = frame(spark, [(doc_id, int(doc_id < 8)) for doc_id in range(len(texts))], "doc_id long, label int")
+    model = train_toxicity_model(frame(spark, list(enumerate(texts))), marks)
+    assert np.mean(model.score(pa.array([rant() for _ in range(50)])) >= 0.5) >= 0.9
+    assert np.mean(model.score(pa.array([invent_prose(rng, 8) for _ in range(200)])) >= 0.5) <= 0.01
+
+
+def test_one_text_alone_adds_nothing_to_the_lexicon(spark):
+    docs = frame(spark, [(1, "harbour " * 50), (2, "a quiet day")])
+    model = train_toxicity_model(docs, frame(spark, [(1, 1), (2, 0)], "doc_id long, label int"))
+    assert len(model.lexicon.terms) == 0
+
+
 def test_samples_are_bounded_and_independent_of_partitioning(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "'ten bytes.' AS text")
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
