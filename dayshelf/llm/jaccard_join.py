@@ -2,13 +2,16 @@
 
 1. Shingles are counted in a fixed table of counters, which orders them from rare to common.
 2. Similar sets share one of their rarest shingles (the prefix filter). A somewhat longer prefix is looked up, since
-   every shingle in it that no other set has uses up some of what the set may lack, and rules out most sets altogether.
+   similar sets share several shingles of that, which rules out most sets altogether.
    Each remaining shingle has an *owner*, the smallest id that holds it, and a document joins the group of each of its
    shingles' owners. Near copies share hundreds of shingles but only a few owners, so a text travels to few groups,
    and most travel to none. Of equal sets, one travels.
-3. Groups are cut into blocks of bounded size, each of which is joined with itself in a
+3. Two sets overlap at most in their shingles from the rarest common one on. That gives each member a *reach*, the size
+   of the largest set that it could link with in the group. It leaves unless it and some member are within each other's
+   reach. So pages that fill in one template, but differ too much to link, are never compared.
+4. Groups are cut into blocks of bounded size, each of which is joined with itself in a
    :mod:`~dayshelf.llm.signature_tree`. The links give first classes.
-4. In groups of several blocks, the members outside the largest class are joined with all other blocks. A crowd of
+5. In groups of several blocks, the members outside the largest class are joined with all other blocks. A crowd of
    near copies is one class by then, so it is never paired with itself.
 """
 
@@ -53,6 +56,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     ]
 
 
+def prefix_lengths(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prefix length for sets of these sizes, and ``spare``: a similar set's prefix shares more tokens than that.
+
+    Neither ``spare`` nor the number of tokens after the prefix falls as sets grow, so this holds for any two sizes.
+    """
+    others = np.maximum(-(-sizes * percent // 100) - 1, 0)
+    spare = np.minimum(others, others // 16 + 3)
+    return sizes - others + spare, spare
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 256) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for every row.
 
@@ -79,10 +92,13 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, b
         weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {block_docs * _LEAST_WEIGHT}"
         # The prefixes of different texts with one id are pooled, so none of their tokens can be spared.
         nodes = sets.groupBy(F.col("first").alias("doc_id")).agg(
-            *named(weight=weight, spare="IF(count(*) = 1, min(spare), 0)")
+            *named(weight=weight, size="min(n_shingles)", spare="IF(count(*) = 1, min(spare), 0)")
+        )
+        prefixes = tables.store(_shared_prefixes(linkable, nodes, first_hot_token))
+        members = tables.store(_within_reach(tables.store(_memberships(prefixes, percent, tables)), tables))
+        groups = tables.store(
+            members.groupBy("owner").agg(*named(blocks="ceil(sum(weight))", hub="max_by(doc_id, (reach, doc_id))"))
         )
-        members = tables.store(_memberships(tables.store(_shared_prefixes(linkable, nodes, first_hot_token)), tables))
-        groups = tables.store(members.groupBy("owner").agg(F.ceil(F.sum("weight")).alias("blocks")))
         needed = members.select("doc_id").union(groups.select("owner"))
         candidates = tables.store(texts.join(needed.hint("shuffle_hash"), "doc_id", "semi").distinct())
 
@@ -150,46 +166,60 @@ def _rank_counters(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 
 def _profiles(texts: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The size, fingerprint and prefix of each set. A similar set has more than ``spare`` tokens of the prefix."""
+    """The size, fingerprint, sorted prefix and ``spare`` of each set."""
 
     def rarest(shingles: np.ndarray, count: int) -> np.ndarray:
         low_bits = shingles.view(np.int64) & (1 << _TOKEN_HASH_BITS) - 1
         tokens = ranks[_counter_of(shingles)].astype(np.int64) << _TOKEN_HASH_BITS | low_bits
-        return np.partition(tokens, count)[:count] if count < len(tokens) else tokens
+        return np.sort(np.partition(tokens, count)[:count] if count < len(tokens) else tokens)
 
     def compute(batch: pa.Array) -> tuple[np.ndarray, list[bytes], pa.Array, np.ndarray]:
         sets = shingle_sets(batch, width)
         sizes = np.array(list(map(len, sets)))
-        shortest = sizes * (100 - percent) // 100 + 1
-        lengths = np.minimum(sizes, shortest + shortest // 4 + 3)
+        lengths, spare = prefix_lengths(sizes, percent)
         prefixes = as_lists(np.concatenate(list(map(rarest, sets, lengths))), bounds_of(lengths))
-        return sizes, list(map(xxhash.xxh3_128_digest, sets)), prefixes, lengths - shortest
+        return sizes, list(map(xxhash.xxh3_128_digest, sets)), prefixes, spare
 
     schema = "n_shingles long, fingerprint binary, prefix array<long>, spare int"
     return annotate(texts, compute, schema, keep=["doc_id"])
 
 
 def _shared_prefixes(profiles: DataFrame, nodes: DataFrame, first_hot_token: int) -> DataFrame:
-    """``doc_id``, ``weight`` and the ``tokens`` that can be the rarest which a set has in common with a similar one.
+    """For each node, the ``tokens`` that can be the rarest which it has in common with a similar set.
 
-    Hot tokens count as shared without a look, so that they never meet in one task.
+    Each comes with ``rest``, the number of the set's tokens from it on. Hot tokens count as shared without a look, so
+    that they never meet in one task.
     """
-    sets = profiles.groupBy("fingerprint").agg(*named(doc_id="min(doc_id)", prefix="any_value(prefix)"))
+    sets = profiles.groupBy("fingerprint", "n_shingles").agg(*named(doc_id="min(doc_id)", prefix="any_value(prefix)"))
     salt = f"IF(token < {first_hot_token}, NULL, doc_id)"
-    postings = sets.select("doc_id", F.explode("prefix").alias("token"))
+    placed = sets.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    postings = placed.selectExpr("doc_id", "token", "n_shingles - place AS rest")
     counted = postings.withColumn("holders", F.expr(f"count(*) OVER (PARTITION BY token, {salt})"))
     shared = counted.where(f"holders > 1 OR token >= {first_hot_token}")
-    prefixes = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    prefixes = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("token", "rest"))).alias("tokens"))
     linkable = prefixes.join(nodes, "doc_id").where("size(tokens) > spare")
-    return linkable.selectExpr("doc_id", "weight", "slice(tokens, 1, size(tokens) - spare) AS tokens")
+    return linkable.selectExpr("doc_id", "weight", "size", "slice(tokens, 1, size(tokens) - spare) AS tokens")
 
 
-def _memberships(prefixes: DataFrame, tables: WorkTables) -> DataFrame:
-    """``owner``, ``doc_id`` and ``weight`` for each document and each other document that owns one of its tokens."""
-    postings = prefixes.select("doc_id", "weight", F.explode("tokens").alias("token"))
+def _memberships(prefixes: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
+    """``owner``, ``doc_id``, ``weight``, ``size`` and ``reach`` for each node and each owner of one of its tokens."""
+    postings = prefixes.select("doc_id", "weight", "size", F.inline("tokens"))
     owners = postings.groupBy("token").agg(*named(owner="min(doc_id)", holders="count(*)")).where("holders > 1")
-    owned = postings.join(tables.store(owners.drop("holders")), "token")
-    return owned.where(F.col("doc_id") != F.col("owner")).select("owner", "doc_id", "weight").distinct()
+    owned = postings.join(tables.store(owners.drop("holders")), "token").groupBy("owner", "doc_id", "weight", "size")
+    return owned.agg(*named(reach=f"max(rest) * {100 + percent} DIV {percent} - size"))
+
+
+def _within_reach(members: DataFrame, tables: WorkTables) -> DataFrame:
+    """The members that reach a member which reaches them, apart from the owners.
+
+    The window has a row for each different size or reach, so the longest text bounds it, however large the group.
+    """
+    sizes = members.select("owner", "size", "reach").union(members.select("owner", "reach", F.lit(None)))
+    steps = sizes.groupBy("owner", "size").agg(F.max("reach").alias("farthest"))
+    running = "max(farthest) OVER (PARTITION BY owner ORDER BY size)"
+    up_to = steps.select("owner", *named(reach="size", farthest=running))
+    reached = members.join(tables.store(up_to), ["owner", "reach"]).where("size <= farthest")
+    return reached.where(F.col("doc_id") != F.col("owner")).drop("size", "farthest")
 
 
 def _block_of(blocks: str) -> Column:
@@ -197,11 +227,13 @@ def _block_of(blocks: str) -> Column:
 
 
 def _cells_within_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """A cell for each block. The owner is in every block of its group, which ties a crowd's blocks together."""
-    placed = members.join(groups, "owner").select("owner", "doc_id", _block_of("blocks").alias("block"))
-    owners = groups.select("owner", F.col("owner").alias("doc_id"), F.explode(F.expr("sequence(0L, blocks - 1)")))
+    """A cell for each block. The owner and the ``hub``, which reaches farthest, are in all and tie a crowd together."""
+    others = members.join(groups, "owner").where(F.col("doc_id") != F.col("hub"))
+    placed = others.select("owner", _block_of("blocks").alias("block"), "doc_id")
+    blocks = groups.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    ties = blocks.select("owner", "block", F.explode(F.array("owner", "hub")))
     cell = F.struct("owner", "block").alias("cell")
-    return placed.union(owners).select(cell, "doc_id", F.col("doc_id").alias("label"), F.lit(False).alias("side"))
+    return placed.union(ties).select(cell, "doc_id", F.col("doc_id").alias("label"), F.lit(False).alias("side"))
 
 
 def _cells_across_blocks(members: DataFrame, groups: DataFrame, classes: DataFrame, tables: WorkTables) -> DataFrame:

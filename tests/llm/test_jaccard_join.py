@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dayshelf.llm import queries, signature_tree
+from dayshelf.llm import jaccard_join, queries, signature_tree
 from dayshelf.llm.arrays import mix
 from dayshelf.llm.components import connected_components
 from dayshelf.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
@@ -61,6 +61,15 @@ def test_the_trees_prune_no_similar_pair(members, percent):
     assert labels.tolist() == list(expected.values())
 
 
+def test_prefixes_of_similar_sets_share_more_than_either_can_spare():
+    sizes = np.arange(1, 400)
+    for percent in range(1, 101):
+        lengths, spare = jaccard_join.prefix_lengths(sizes, percent)
+        least_overlap = -(-percent * np.add.outer(sizes, sizes) // (100 + percent))
+        in_both = least_overlap - np.maximum.outer(sizes - lengths, sizes - lengths)
+        assert (in_both > spare)[least_overlap <= np.minimum.outer(sizes, sizes)].all()
+
+
 def test_few_pairs_are_compared_exactly(monkeypatch):
     compared, exact = [], signature_tree._overlap
     monkeypatch.setattr(signature_tree, "_overlap", lambda *pair: compared.append(pair) or exact(*pair))
@@ -105,6 +114,31 @@ def test_groups_of_many_blocks_lose_no_link(spark, width, percent):
     assert 10 < len({component for _, _, component in found}) < 150
 
 
+def test_pages_of_one_template_are_not_paired_up(spark, monkeypatch):
+    sent, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda cells, *rest: sent.append(cells.count()) or links(cells, *rest))
+    rng = random.Random(6)
+    template, trunk, *branches = (invent_words(rng, count) for count in (104, 104, 18, 18))
+    # Two pages link if their own words are at most 25 together. The trunk's two crowds are just too far apart.
+    texts = [template + invent_words(rng, own) for own in [9, *rng.choices(range(13, 25), k=200)]]
+    texts += [template[:60], *(trunk + rng.choice(branches) + [f"copy{number}"] for number in range(200))]
+    rows = list(zip(rng.sample(range(10_000), len(texts)), map(" ".join, texts)))
+    assert as_bag(near_duplicate_classes(frame(spark, rows), block_docs=6).collect()) == plain_classes(rows)
+    assert sum(sent) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_sets_of_many_sizes_and_shared_ids_lose_no_link(spark, percent):
+    rng, rows = random.Random(percent), []
+    for topic in range(150):
+        vocabulary = [f"{topic}-{word}" for word in range(rng.randint(2, 30))]
+        for _ in range(4):
+            words = rng.sample(vocabulary, rng.randint(len(vocabulary) * percent // 110, len(vocabulary)))
+            rows.append((rng.randrange(2000), " ".join(words + invent_words(rng, rng.randint(0, 200 // percent)))))
+    found = near_duplicate_classes(frame(spark, rows), 1, percent, block_docs=2).collect()
+    assert as_bag(found) == plain_classes(rows, 1, percent)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (3, "other"), (4, None), (4, None), (None, "a b c"), (3, "x")]
     docs = with_clashes(frame(spark, rows), "component_id", "count")
