@@ -14,7 +14,7 @@ from dayshelf.plans.refresh import build, refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
-from dayshelf.storage.scratch import Scratch, checkpoint
+from dayshelf.storage.scratch import Scratch, checkpoint, keep_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def refresh_incrementally(run: Run, source: RawSource) -> list[str]:
         refresh(run, source)
         return sorted(_tenants_of(run.warehouse.read(tables.TAKEN_FILES)))
     source = pruned(source).snapshot()
-    new_files = checkpoint(_untaken(run, source.export_files()))
+    # With a measured size, a short list of files is broadcast, and the feeds aren't shuffled to meet it.
+    new_files = keep_table(_untaken(run, source.export_files()))
     source = inputs.checked_input(run, source.only_files(new_files), progress.LAYERS)
     if add_load(run, source):
         bronze.log_absent_feeds(run, source)
