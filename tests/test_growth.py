@@ -1,5 +1,8 @@
 """The work of the jobs grows no faster than their input. All rows here are made up for the tests."""
 
+import os
+import time
+
 import pytest
 
 from dayshelf.storage import tables
@@ -34,3 +37,15 @@ def test_overwriting_a_tenant_empties_the_months_that_it_no_longer_has(spark, wa
     stored = warehouse.read(tables.SALES_DAILY).selectExpr("_customer_id", "string(target_date) AS day")
     expected = [("1001", "2025-02-02"), ("1002", "2025-01-01"), ("1002", "2025-02-01")]
     assert values(stored, "_customer_id", "day") == expected
+
+
+def test_a_write_leaves_neither_shuffle_files_nor_settings_behind(spark, warehouse):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {name for top in folders for _, _, names in os.walk(top) for name in names if name.endswith(".data")}
+
+    before, settings, deadline = shuffle_files(), spark.conf.getAll, time.monotonic() + 30
+    warehouse.overwrite(tables.SALES_DAILY, days_of_tenants(spark, 2, "2025-01-01"))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and spark.conf.getAll == settings
