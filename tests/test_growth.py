@@ -49,3 +49,9 @@ def test_a_write_leaves_neither_shuffle_files_nor_settings_behind(spark, warehou
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert shuffle_files() <= before and spark.conf.getAll == settings
+
+
+def test_reading_one_tenant_lists_no_other_tenants_files(spark, warehouse):
+    warehouse.overwrite(tables.SALES_DAILY, days_of_tenants(spark, 3, "2025-01-01"))
+    (file,) = warehouse.only_tenants(["1002", "absent"]).read(tables.SALES_DAILY).inputFiles()
+    assert "/tenant=1002/" in file
