@@ -2,13 +2,18 @@
 
 import os
 import time
+from datetime import date, timedelta
 
 import pytest
 
+from dayshelf.plans.progress import LAYERS
+from dayshelf.plans.refresh import refresh
+from dayshelf.plans.run import Run
+from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import values
-from tests.work import counted
+from tests.support import LOOKUPS, sale, values
+from tests.work import counted, rows_shuffled
 
 
 @pytest.fixture
@@ -16,6 +21,20 @@ def warehouse(spark, out_dir):
     return Warehouse(spark, out_dir)
 
 
+@pytest.fixture
+def history(staged):
+    """The folder of a raw input in which some products sold on every day, and the number of its lines."""
+    days, products = [date(2024, 11, 1) + timedelta(step) for step in range(90)], range(1, 11)
+    lines = [sale(day.isoformat(), 1, product) for day in days for product in products]
+    ids = mapping("product", [(product, 10010000 + product) for product in products])
+    return staged(csv_sales=lines, **LOOKUPS | {"product_map": ids}), len(lines)
+
+
+def shuffles_per_line(spark, history, job):
+    raw, lines = history
+    return round(rows_shuffled(spark, lambda: job(raw)) / lines)
+
+
 def days_of_tenants(spark, count, *days):
     dates = ", ".join(f"DATE '{day}'" for day in days)
     tenants = spark.range(1001, 1001 + count, numPartitions=1)
@@ -55,3 +74,14 @@ def test_reading_one_tenant_lists_no_other_tenants_files(spark, warehouse):
     warehouse.overwrite(tables.SALES_DAILY, days_of_tenants(spark, 3, "2025-01-01"))
     (file,) = warehouse.only_tenants(["1002", "absent"]).read(tables.SALES_DAILY).inputFiles()
     assert "/tenant=1002/" in file
+
+
+def shuffles_of_layer(spark, history, warehouse, layer):
+    run, source = Run(warehouse), StagedTables(spark, history[0])
+    for below in LAYERS[: LAYERS.index(layer)]:
+        refresh(run, source, below)
+    return shuffles_per_line(spark, history, lambda _: refresh(run, source, layer))
+
+
+def test_bronze_shuffles_each_line_once(spark, history, warehouse):
+    assert shuffles_of_layer(spark, history, warehouse, "bronze") == 1
