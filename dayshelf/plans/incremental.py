@@ -14,7 +14,7 @@ from dayshelf.plans.refresh import build, refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.raw import RawSource
 from dayshelf.storage import tables
-from dayshelf.storage.scratch import Scratch, checkpoint, keep_table
+from dayshelf.storage.scratch import Scratch, keep_table
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def correct_lookups(run: Run, source: RawSource) -> DataFrame:
     with Scratch(run.warehouse.spark) as scratch:
         before = scratch.store(affected.read(tables.FACT))
         _publish(run, source, corrected)
-        return checkpoint(changed_rows(before, affected.read(tables.FACT), PAIR_DAY))
+        return keep_table(changed_rows(before, affected.read(tables.FACT), PAIR_DAY))
 
 
 def add_load(run: Run, source: RawSource) -> set[str]:

@@ -6,14 +6,15 @@ from datetime import date, timedelta
 
 import pytest
 
+from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import tables
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import LOOKUPS, sale, values
-from tests.work import counted, rows_shuffled
+from tests.support import LOOKUPS, mapping, sale, values
+from tests.work import counted, reads_only_files, rows_shuffled
 
 
 @pytest.fixture
@@ -85,3 +86,11 @@ def shuffles_of_layer(spark, history, warehouse, layer):
 
 def test_bronze_shuffles_each_line_once(spark, history, warehouse):
     assert shuffles_of_layer(spark, history, warehouse, "bronze") == 1
+
+
+def test_corrected_rows_are_kept_as_compressed_files(spark, staged, warehouse):
+    refresh(Run(warehouse), StagedTables(spark, staged(csv_sales=[sale(1, 1)], **LOOKUPS)))
+    corrected = StagedTables(spark, staged(product_map=mapping("product", [(7, 10010099)])))
+    changes = correct_lookups(Run(warehouse), corrected)
+    assert values(changes, "id_product", "change_kind") == [(10010007, "deleted"), (10010099, "inserted")]
+    assert reads_only_files(changes)

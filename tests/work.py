@@ -36,3 +36,8 @@ def rows_shuffled(spark, job):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     known = filter(context.statusTracker().getStageInfo, stages)
     return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def reads_only_files(rows):
+    """Whether a plan starts from files alone, and not from the uncompressed rows of a checkpoint."""
+    return bool(rows.inputFiles()) and "ExistingRDD" not in rows._jdf.queryExecution().executedPlan().toString()
