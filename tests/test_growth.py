@@ -12,8 +12,9 @@ from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import tables
+from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import LOOKUPS, mapping, sale, values
+from tests.support import LOOKUPS, mapping, sale, session_settings, values
 from tests.work import counted, reads_only_files, rows_shuffled
 
 
@@ -94,3 +95,13 @@ def test_corrected_rows_are_kept_as_compressed_files(spark, staged, warehouse):
     changes = correct_lookups(Run(warehouse), corrected)
     assert values(changes, "id_product", "change_kind") == [(10010007, "deleted"), (10010099, "inserted")]
     assert reads_only_files(changes)
+
+
+def test_silver_sums_and_flags_in_one_shuffle_and_gathers_in_another(spark, history, warehouse):
+    assert shuffles_of_layer(spark, history, warehouse, "silver") == 2
+
+
+def test_a_large_write_takes_more_tasks_than_the_session_has_shuffle_partitions(spark):
+    rows = spark.range(1_000_000).selectExpr("xxhash64(id) AS key").repartition("key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}), Scratch(spark) as scratch:
+        assert len(scratch.store(rows).inputFiles()) > 2
