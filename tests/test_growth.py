@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from dayshelf.plans import gold
 from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
@@ -105,3 +106,11 @@ def test_a_large_write_takes_more_tasks_than_the_session_has_shuffle_partitions(
     rows = spark.range(1_000_000).selectExpr("xxhash64(id) AS key").repartition("key")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}), Scratch(spark) as scratch:
         assert len(scratch.store(rows).inputFiles()) > 2
+
+
+def test_gold_shuffles_only_the_fact_and_larger_dimensions_give_the_same_view(spark, history, warehouse, monkeypatch):
+    assert shuffles_of_layer(spark, history, warehouse, "gold") == 2
+    view = sorted(warehouse.read(tables.APP_VIEW).collect())
+    monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", -1)
+    refresh(Run(warehouse), StagedTables(spark, history[0]), "gold")
+    assert sorted(warehouse.read(tables.APP_VIEW).collect()) == view
