@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from dayshelf.plans import gold
+from dayshelf.plans.day_upserts import upsert_days
 from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
@@ -114,3 +115,11 @@ def test_gold_shuffles_only_the_fact_and_larger_dimensions_give_the_same_view(sp
     monkeypatch.setattr(gold, "MAX_BROADCAST_ROWS", -1)
     refresh(Run(warehouse), StagedTables(spark, history[0]), "gold")
     assert sorted(warehouse.read(tables.APP_VIEW).collect()) == view
+
+
+def test_an_upsert_finds_and_stores_new_lines_in_one_shuffle(spark, history, warehouse):
+    def upsert(raw):
+        assert reads_only_files(upsert_days(Run(warehouse), StagedTables(spark, raw)))
+
+    # The other three sum the days, flag them and gather them by date.
+    assert shuffles_per_line(spark, history, upsert) == 4
