@@ -30,7 +30,7 @@ def keep_deliveries_once(run: Run, deliveries: DataFrame) -> DataFrame:
 
     def append(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            upserts.append_unseen(warehouse, DISTINCT_DELIVERIES, scratch.store(batch.distinct()))
+            upserts.append_unseen(warehouse, DISTINCT_DELIVERIES, scratch.store(batch))
 
     catch_up(warehouse, DISTINCT_DELIVERIES.name, deliveries.selectExpr(*DISTINCT_DELIVERIES.columns), append)
     return warehouse.read(DISTINCT_DELIVERIES, missing_ok=True)
@@ -64,11 +64,11 @@ def track_stockouts(run: Run, pack_rules: DataFrame, *feeds: DataFrame) -> DataF
     def update(batch: DataFrame, _: int) -> None:
         upserts.finish_pending(warehouse, SERIES_STATUS)
         with Scratch(warehouse.spark) as scratch:
-            arrived = scratch.store(batch.distinct())
+            arrived = scratch.store(batch)
             upserts.append_unseen(warehouse, STOCK_LINES, arrived)
             since = Since.earliest_of(arrived)
             openings = since.openings(warehouse, SERIES_STATUS)
-            days = movements.daily_movements(since.read(warehouse, STOCK_LINES), pack_rules)
+            days = movements.daily_movements(since.read(warehouse, STOCK_LINES), pack_rules, by_series=True)
             flagged = stock.flag_stockouts(stock.with_openings(days, openings))
             upserts.replace_safely(warehouse, SERIES_STATUS, stock.standings(flagged, openings))
 

@@ -12,6 +12,7 @@ from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
+from dayshelf.queries import streams
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import tables
 from dayshelf.storage.scratch import Scratch
@@ -123,3 +124,7 @@ def test_an_upsert_finds_and_stores_new_lines_in_one_shuffle(spark, history, war
 
     # The other three sum the days, flag them and gather them by date.
     assert shuffles_per_line(spark, history, upsert) == 4
+
+
+def test_the_stock_stream_shuffles_once_to_store_lines_and_once_by_series(spark, history):
+    assert shuffles_per_line(spark, history, lambda raw: streams.stream_stockouts(spark, raw)) == 2
