@@ -6,9 +6,8 @@ All tables have a folder per tenant and period, and a batch reads and writes onl
 from pyspark.sql import DataFrame
 
 from dayshelf import schemas
-from dayshelf.columns import SERIES_DAY
+from dayshelf.columns import STORE_DAY
 from dayshelf.operators import movements, stock
-from dayshelf.operators.frames import with_matches
 from dayshelf.operators.merge import stack_movements
 from dayshelf.plans.months import Since
 from dayshelf.plans.run import Run
@@ -42,12 +41,13 @@ def track_daily_sales(run: Run, *feeds: DataFrame) -> DataFrame:
 
     def update(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            arrived = scratch.store(batch.distinct())
+            arrived = scratch.store(batch)
             upserts.append_unseen(warehouse, SALES_LINES, arrived)
-            # Touched days are recounted from their lines, not added to, so a replay writes the same totals.
-            touched = arrived.select(*SERIES_DAY).distinct()
-            lines = with_matches(upserts.partitions_touched(warehouse, SALES_LINES, arrived), touched, SERIES_DAY)
-            upserts.upsert(warehouse, DAILY_SALES, scratch.store(movements.daily_sales(lines)), SERIES_DAY)
+            # Lines and totals have the same folders. Those touched are recounted, not added to, so a replay writes
+            # the same totals, and the old ones needn't be read.
+            lines = upserts.partitions_touched(warehouse, SALES_LINES, arrived).repartitionByRange(*STORE_DAY)
+            upserts.finish_pending(warehouse, DAILY_SALES)
+            upserts.replace_safely(warehouse, DAILY_SALES.as_read(), movements.daily_sales(lines))
 
     catch_up(warehouse, DAILY_SALES.name, stack_movements(*feeds), update)
     return warehouse.read(DAILY_SALES, missing_ok=True)

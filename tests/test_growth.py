@@ -128,3 +128,7 @@ def test_an_upsert_finds_and_stores_new_lines_in_one_shuffle(spark, history, war
 
 def test_the_stock_stream_shuffles_once_to_store_lines_and_once_by_series(spark, history):
     assert shuffles_per_line(spark, history, lambda raw: streams.stream_stockouts(spark, raw)) == 2
+
+
+def test_the_sales_stream_shuffles_once_to_store_lines_and_once_to_sum_them(spark, history):
+    assert shuffles_per_line(spark, history, lambda raw: streams.stream_daily_sales(spark, raw)) == 2
