@@ -14,10 +14,10 @@ from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.queries import streams
 from dayshelf.sources.staged import StagedTables
-from dayshelf.storage import tables
+from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import LOOKUPS, mapping, sale, session_settings, values
+from tests.support import LOOKUPS, data_files, mapping, sale, session_settings, values
 from tests.work import counted, reads_only_files, rows_shuffled
 
 
@@ -132,3 +132,10 @@ def test_the_stock_stream_shuffles_once_to_store_lines_and_once_by_series(spark,
 
 def test_the_sales_stream_shuffles_once_to_store_lines_and_once_to_sum_them(spark, history):
     assert shuffles_per_line(spark, history, lambda raw: streams.stream_daily_sales(spark, raw)) == 2
+
+
+def test_an_ordered_export_gets_more_files_as_it_grows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 50)
+    numbered = exports.export_in_order(spark.range(1000, 0, -1), ["id"], out_dir)
+    assert len(data_files(out_dir)) == 20
+    assert values(numbered, "row_no", "id") == [(place, place) for place in range(1, 1001)]
