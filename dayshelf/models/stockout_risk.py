@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PAIR_DAY
 from dayshelf.functions.sql_text import named
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import checkpoint, keep_table
 
 # A day is sold out when it starts without stock and still sells, so the signs of selling matter
 # mainly on an empty shelf. Each feature takes only a few values.
@@ -49,7 +49,7 @@ def backtest(fact: DataFrame, cutoff: date) -> DataFrame:
     Training rows with equal features and label are folded into one weighted row. That fits the same
     model, and the optimiser's many passes then cost the same however large the fact is.
     """
-    rows = checkpoint(features(fact))
+    rows = keep_table(features(fact))
     folded = rows.where(F.col("target_date") < cutoff).groupBy(*FEATURES, F.expr("double(stockout) AS label")).count()
     # In a fixed order, the same history always gives the same model.
     training = checkpoint(folded.orderBy(*FEATURES, "label"))

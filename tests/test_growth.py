@@ -12,7 +12,7 @@ from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
-from dayshelf.queries import streams
+from dayshelf.queries import models, streams
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
@@ -139,3 +139,7 @@ def test_an_ordered_export_gets_more_files_as_it_grows(spark, out_dir, monkeypat
     numbered = exports.export_in_order(spark.range(1000, 0, -1), ["id"], out_dir)
     assert len(data_files(out_dir)) == 20
     assert values(numbered, "row_no", "id") == [(place, place) for place in range(1, 1001)]
+
+
+def test_stockout_features_are_kept_as_compressed_files(spark, history):
+    assert reads_only_files(models.predict_stockout(spark, history[0]))
