@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dayshelf.columns import PAIR, PAIR_DAY
 from dayshelf.functions.sql_text import named
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import keep_table
 
 # A day counts half as much as the one this many days after it.
 HALF_LIFE_DAYS = 21
@@ -34,7 +34,7 @@ def store_rhythms(totals: DataFrame) -> DataFrame:
 def fit(view: DataFrame, cutoff: date) -> DataFrame:
     """The ``expected_qty`` of each store, product and weekday, learned from all days before ``cutoff``."""
     age = F.datediff(F.lit(cutoff), "target_date")
-    totals = checkpoint(
+    totals = keep_table(
         view.where((age > 0) & F.isnotnull("sales_qty"))
         .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
         .groupBy(*PAIR, F.weekday("target_date").alias("weekday"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayshelf.config import DEFAULTS, MartConfig
 from dayshelf.models import forecast, stockout_risk, store_profiles, unmet_demand
 from dayshelf.queries import open_mart
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import keep_table
 
 CUTOFF = date(2025, 2, 24)
 
@@ -16,7 +16,7 @@ def forecast_daily_sales(
     spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS, cutoff: date = CUTOFF, days: int = 14
 ) -> DataFrame:
     """Forecast sales per store and product from ``cutoff`` on, beside the actual sales and a naive forecast."""
-    return forecast.backtest(checkpoint(open_mart(spark, data_dir, config).ml_view), cutoff, days)
+    return forecast.backtest(keep_table(open_mart(spark, data_dir, config).ml_view), cutoff, days)
 
 
 def predict_stockout(

@@ -143,3 +143,7 @@ def test_an_ordered_export_gets_more_files_as_it_grows(spark, out_dir, monkeypat
 
 def test_stockout_features_are_kept_as_compressed_files(spark, history):
     assert reads_only_files(models.predict_stockout(spark, history[0]))
+
+
+def test_the_forecasts_history_is_kept_as_compressed_files(spark, history):
+    assert reads_only_files(models.forecast_daily_sales(spark, history[0]))
