@@ -6,13 +6,14 @@ from datetime import date, timedelta
 
 import pytest
 
+from dayshelf.config import DEFAULTS
 from dayshelf.plans import gold
 from dayshelf.plans.day_upserts import upsert_days
 from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
-from dayshelf.queries import models, streams
+from dayshelf.queries import models, open_mart, streams
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
@@ -147,3 +148,10 @@ def test_stockout_features_are_kept_as_compressed_files(spark, history):
 
 def test_the_forecasts_history_is_kept_as_compressed_files(spark, history):
     assert reads_only_files(models.forecast_daily_sales(spark, history[0]))
+
+
+def test_a_days_lines_are_summed_before_they_are_shuffled_again(spark, staged):
+    raw = staged(csv_sales=[sale(when, quantity) for when in range(1, 21) for quantity in range(1, 11)])
+    days = open_mart(spark, raw, DEFAULTS).days
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_shuffled(spark, days.collect) <= 200 + 20
