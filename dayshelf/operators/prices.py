@@ -49,7 +49,8 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 
     Lines without an amount count towards the quantity but not towards the unit price.
     """
-    lines = sales.selectExpr(*SERIES_DAY, "_source_file", "sales_qty", "sales_amount").distinct()
+    # One shuffle by series serves the repeats, the sums and any window over the result.
+    lines = sales.selectExpr(*SERIES_DAY, "_source_file", "sales_qty", "sales_amount").repartition(*SERIES).distinct()
     sums = named(
         sales_qty=total("sales_qty"),
         sales_amount=total("sales_amount"),

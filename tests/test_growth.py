@@ -13,7 +13,7 @@ from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
-from dayshelf.queries import models, open_mart, streams
+from dayshelf.queries import analytics, models, open_mart, streams
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
@@ -155,3 +155,7 @@ def test_a_days_lines_are_summed_before_they_are_shuffled_again(spark, staged):
     days = open_mart(spark, raw, DEFAULTS).days
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_shuffled(spark, days.collect) <= 200 + 20
+
+
+def test_filling_prices_shuffles_each_line_once(spark, history):
+    assert shuffles_per_line(spark, history, lambda raw: analytics.fill_prices(spark, raw).collect()) == 1
