@@ -13,7 +13,7 @@ from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
-from dayshelf.queries import analytics, models, open_mart, streams
+from dayshelf.queries import analytics, models, open_mart, quality, streams
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
@@ -159,3 +159,7 @@ def test_a_days_lines_are_summed_before_they_are_shuffled_again(spark, staged):
 
 def test_filling_prices_shuffles_each_line_once(spark, history):
     assert shuffles_per_line(spark, history, lambda raw: analytics.fill_prices(spark, raw).collect()) == 1
+
+
+def test_the_duplicate_report_shuffles_each_line_once(spark, history):
+    assert shuffles_per_line(spark, history, lambda raw: quality.duplicate_key_report(spark, raw)) == 1
