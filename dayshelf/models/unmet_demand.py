@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dayshelf.columns import PAIR, PUBLISHED
 from dayshelf.functions.sql_text import ddl, named
 from dayshelf.models.forecast import store_rhythms
-from dayshelf.storage.scratch import checkpoint
+from dayshelf.storage.scratch import keep_table
 
 # A pair is fitted until neither its level nor its spread changes by more than this share of itself.
 TOLERANCE = 1e-7
@@ -78,7 +78,7 @@ def _mean_above(bound: np.ndarray) -> np.ndarray:
 
 def _pair_histories(view: DataFrame) -> DataFrame:
     """Per pair: sums over its ordinary days and the list of its sold-out days, at most one per plausible date."""
-    weekdays = checkpoint(
+    weekdays = keep_table(
         view.where("sales_qty IS NOT NULL")
         .selectExpr("*", "greatest(double(sales_qty), 0) AS sold")
         .groupBy(*PAIR, F.weekday("target_date").alias("weekday"))

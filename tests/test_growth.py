@@ -163,3 +163,7 @@ def test_filling_prices_shuffles_each_line_once(spark, history):
 
 def test_the_duplicate_report_shuffles_each_line_once(spark, history):
     assert shuffles_per_line(spark, history, lambda raw: quality.duplicate_key_report(spark, raw)) == 1
+
+
+def test_demand_histories_are_kept_as_compressed_files(spark, history):
+    assert reads_only_files(models.estimate_unmet_demand(spark, history[0]))
