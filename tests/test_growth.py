@@ -6,7 +6,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from dayshelf.columns import SERIES_DAY
 from dayshelf.config import DEFAULTS
+from dayshelf.functions.lineage import key_hash
+from dayshelf.operators import lookups
 from dayshelf.plans import gold
 from dayshelf.plans.day_upserts import upsert_days
 from dayshelf.plans.incremental import correct_lookups
@@ -18,7 +21,7 @@ from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import LOOKUPS, data_files, mapping, sale, session_settings, values
+from tests.support import LOOKUPS, assert_as_stated, data_files, mapping, pack_rule, sale, session_settings, values
 from tests.work import counted, reads_only_files, rows_shuffled
 
 
@@ -36,6 +39,24 @@ def history(staged):
     return staged(csv_sales=lines, **LOOKUPS | {"product_map": ids}), len(lines)
 
 
+@pytest.fixture
+def large_lookups(spark, monkeypatch):
+    """No lookup looks small to Spark, and those of products are too long to be broadcast."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_TO_LANES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+@pytest.fixture
+def chain(staged, large_lookups):
+    """Like ``history``, for one product in many stores."""
+    days, stores = [date(2024, 11, 1) + timedelta(step) for step in range(90)], range(1, 21)
+    lines = [sale(day.isoformat(), 1, 7, store) for day in days for store in stores]
+    ids = LOOKUPS | {"store_map": mapping("store", [(store, 100190000 + store) for store in stores])}
+    products = [{"source_file": "1001/products/a.csv", "artnr": "7", "preis": "2"}]
+    return staged(csv_sales=lines, csv_products=products, pack_rules=[pack_rule(29, 7, 6)], **ids), len(lines)
+
+
 def shuffles_per_line(spark, history, job):
     raw, lines = history
     return round(rows_shuffled(spark, lambda: job(raw)) / lines)
@@ -167,3 +188,24 @@ def test_the_duplicate_report_shuffles_each_line_once(spark, history):
 
 def test_demand_histories_are_kept_as_compressed_files(spark, history):
     assert reads_only_files(models.estimate_unmet_demand(spark, history[0]))
+
+
+def test_large_lookups_cost_silver_and_gold_no_shuffle_of_the_days(spark, chain, warehouse):
+    assert shuffles_of_layer(spark, chain, warehouse, "silver") == 2
+    assert shuffles_per_line(spark, chain, lambda raw: refresh(Run(warehouse), StagedTables(spark, raw), "gold")) == 2
+
+
+def test_large_lookups_give_the_stated_layers(spark, odd_dir, warehouse, large_lookups):
+    refresh(Run(warehouse), StagedTables(spark, odd_dir))
+    daily = warehouse.read(tables.SALES_DAILY)
+    assert_as_stated(daily, "silver_daily", odd_dir)
+    assert daily.where(~key_hash(SERIES_DAY).eqNullSafe(daily["_row_hash"])).isEmpty()
+    assert_as_stated(warehouse.read(tables.FACT), "fact_daily_store_product", odd_dir)
+
+
+def test_a_long_lookup_is_not_broadcast(spark, large_lookups):
+    def is_broadcast(count):
+        joined = spark.range(5).join(lookups.broadcast_if_few(spark.range(count)), "id", "left")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    assert is_broadcast(lookups.MAX_BROADCAST_ROWS) and not is_broadcast(lookups.MAX_BROADCAST_ROWS + 1)
