@@ -22,7 +22,7 @@ from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.warehouse import Warehouse
 from tests.support import LOOKUPS, assert_as_stated, data_files, mapping, pack_rule, sale, session_settings, values
-from tests.work import counted, reads_only_files, rows_shuffled
+from tests.work import counted, memory_taken, reads_only_files, rows_shuffled
 
 
 @pytest.fixture
@@ -209,3 +209,9 @@ def test_a_long_lookup_is_not_broadcast(spark, large_lookups):
         return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
 
     assert is_broadcast(lookups.MAX_BROADCAST_ROWS) and not is_broadcast(lookups.MAX_BROADCAST_ROWS + 1)
+
+
+def test_rows_for_few_folders_are_written_without_a_sort(spark, warehouse):
+    rows = days_of_tenants(spark, 3, "2025-01-01", "2025-02-01", "2025-01-02")
+    assert memory_taken(spark, lambda: warehouse.overwrite(tables.SALES_DAILY.as_read(), rows)) == 0
+    assert len(data_files(warehouse.root)) == 6 and warehouse.read(tables.SALES_DAILY).count() == 9

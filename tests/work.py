@@ -25,6 +25,15 @@ def counted(spark):
 
 def rows_shuffled(spark, job):
     """Runs a job, which may use threads and streams, and returns how many rows it wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def memory_taken(spark, job):
+    """Runs a job and returns the bytes that its tasks took for sorts, joins and aggregates."""
+    return sum(stage.peakExecutionMemory() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job):
     context = spark.sparkContext
 
     def next_stage():
@@ -35,7 +44,7 @@ def rows_shuffled(spark, job):
     stages = range(first, next_stage())
     context._jsc.sc().listenerBus().waitUntilEmpty()
     known = filter(context.statusTracker().getStageInfo, stages)
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def reads_only_files(rows):
