@@ -57,7 +57,8 @@ class AddedLoad(Load):
 
     def store(self, warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
         numbers = pa.table({TENANT: list(self.numbers), "load_no": list(self.numbers.values())})
-        warehouse.replace_partitions(table, rows.join(warehouse.spark.createDataFrame(numbers), TENANT, "left"))
+        numbered = rows.join(F.broadcast(warehouse.spark.createDataFrame(numbers)), TENANT, "left")
+        warehouse.replace_partitions(table, numbered)
         return warehouse.read(table)
 
     def own_rows(self, warehouse: Warehouse, table: Table) -> DataFrame:

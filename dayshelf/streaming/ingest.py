@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayshelf.operators.cells import readable
+from dayshelf.operators.lookups import broadcast_if_few
 from dayshelf.plans import progress
 from dayshelf.plans.feeds import pruned
 from dayshelf.plans.incremental import add_load
@@ -35,7 +36,8 @@ def ingest(run: Run, source: RawSource, raw_table: str, files_per_batch: int = F
         # Files of the stream's earlier batches aren't skipped: a staged export can be spread over several.
         done = taken_files().where(F.isnull("batch_id") | (F.col("batch_id") == batch_id))
         with Scratch(warehouse.spark) as scratch:
-            rows = scratch.store(batch.join(done.select("source_file"), "source_file", "left_anti"))
+            # A shuffle by file would mix all tenants in every task, and each would write a file for each of them.
+            rows = scratch.store(batch.join(broadcast_if_few(done.select("source_file")), "source_file", "left_anti"))
             origin = {"raw_table": F.lit(raw_table), "run_no": F.lit(run_no), "batch_id": F.lit(batch_id)}
             names = scratch.store(rows.select("tenant", "source_file").distinct().withColumns(origin))
             add_load(run, source.only_files(names).with_rows(raw_table, rows))

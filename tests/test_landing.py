@@ -321,3 +321,14 @@ def test_the_command_line_goes_from_files_to_the_app_view(spark, root, out_dir,
     chosen = ["--set", "store=100300000", "--set", "products=[10030000]"]
     main(["query", "series_slice", *options, *chosen, "--save", str(tmp_path / "chart")])
     assert values(spark.read.parquet(str(tmp_path / "chart")), "sales_qty") == [2.5]
+
+
+def test_an_ingest_does_not_write_a_file_for_each_task_and_tenant(spark, root, out_dir):
+    tasks, tenants = spark.sparkContext.defaultParallelism, range(1001, 1013)
+    for tenant in tenants:
+        for number in range(tasks):
+            land(root, f"{tenant}/sales/{number}.csv", SALES_HEADER + "1.1.2025;2;7;1;1\n")
+    config, warehouse = configure(raw_layout="landing"), Warehouse(spark, out_dir)
+    ingest(Run(warehouse, config), LandingFolders(spark, str(root), config), "csv_sales")
+    assert values(sales_per_file(warehouse), "row_count") == [1] * tasks * len(tenants)
+    assert len(data_files(warehouse.path(tables.FEEDS["sales"]))) < tasks + len(tenants)
