@@ -8,7 +8,7 @@ files that state its results independently (see :mod:`dayshelf.queries.statement
 from pyspark.sql import SparkSession
 
 from dayshelf.config import MartConfig
-from dayshelf.plans.mart import Mart, StoredMart
+from dayshelf.plans.mart import Mart, PublishingMart, StoredMart
 from dayshelf.plans.run import Run
 from dayshelf.sources.landing import LandingFolders
 from dayshelf.sources.raw import RawSource
@@ -30,10 +30,12 @@ def open_mart(spark: SparkSession, data_dir: str, config: MartConfig) -> Mart:
     return StoredMart(source, Warehouse(spark, config.report_from)) if config.report_from else Mart(source)
 
 
-def start_run(spark: SparkSession, data_dir: str, config: MartConfig, out_dir: str | None) -> tuple[Run, Mart]:
+def start_run(
+    spark: SparkSession, data_dir: str, config: MartConfig, out_dir: str | None
+) -> tuple[Run, PublishingMart]:
     """A run that builds tables in ``out_dir``, and the lazy plans over the raw input that it builds them from."""
     run = _new_run(spark, config, out_dir)
-    return run, Mart(open_source(spark, data_dir, config), run.time)
+    return run, PublishingMart(open_source(spark, data_dir, config), run.time)
 
 
 def start_report(spark: SparkSession, data_dir: str, config: MartConfig, out_dir: str | None) -> tuple[Run, Mart]:

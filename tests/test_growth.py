@@ -17,6 +17,7 @@ from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
 from dayshelf.queries import analytics, models, open_mart, quality, streams
+from dayshelf.queries.catalog import all_queries
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
@@ -215,3 +216,11 @@ def test_rows_for_few_folders_are_written_without_a_sort(spark, warehouse):
     rows = days_of_tenants(spark, 3, "2025-01-01", "2025-02-01", "2025-01-02")
     assert memory_taken(spark, lambda: warehouse.overwrite(tables.SALES_DAILY.as_read(), rows)) == 0
     assert len(data_files(warehouse.root)) == 6 and warehouse.read(tables.SALES_DAILY).count() == 9
+
+
+def shuffles_of_query(spark, history, name):
+    return shuffles_per_line(spark, history, lambda raw: all_queries()[name](spark, raw))
+
+
+def test_the_app_view_shuffles_to_sum_to_fill_gaps_and_to_write(spark, chain):
+    assert shuffles_of_query(spark, chain, "app_view_daily") == 3
