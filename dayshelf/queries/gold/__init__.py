@@ -47,7 +47,7 @@ def fact_daily_store_product(
             lambda: scratch.store(mart.ledger.drop("from_packs_qty", "returned_qty")),
             lambda: gold.publish_dim_product(run, mart.dim_product),
         )
-        fact = star.fact_days_from_ledger(star.with_price(ledger, products))
+        fact = star.fact_days_from_ledger(ledger, products)
         return gold.publish_fact(run, fact, ledger.where("moved"))
 
 

@@ -224,3 +224,9 @@ def shuffles_of_query(spark, history, name):
 
 def test_the_app_view_shuffles_to_sum_to_fill_gaps_and_to_write(spark, chain):
     assert shuffles_of_query(spark, chain, "app_view_daily") == 3
+
+
+def test_the_fact_takes_no_shuffle_for_its_prices(spark, chain, odd_dir):
+    name = "fact_daily_store_product"
+    assert shuffles_of_query(spark, chain, name) == 3
+    assert_as_stated(all_queries()[name](spark, odd_dir), name, odd_dir)
