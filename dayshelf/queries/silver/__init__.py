@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dayshelf.config import DEFAULTS, MartConfig
-from dayshelf.operators import mappings, movements
+from dayshelf.operators import mappings, merge, movements
 from dayshelf.plans import silver
 from dayshelf.plans.feeds import DELIVERY_FEEDS, SALES_FEEDS
 from dayshelf.queries import open_mart, start_run
 from dayshelf.storage import tables
-from dayshelf.storage.scratch import Scratch
 
 
 def union_product_mappings(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:
@@ -64,9 +63,10 @@ def silver_daily(
 ) -> DataFrame:
     """Store daily sales and deliveries per store and product, with the sold-out flag and global ids."""
     run, mart = start_run(spark, data_dir, config, out_dir)
-    with Scratch(spark) as scratch:
-        days, bounds = scratch.store(mart.days.drop("from_packs_qty", "returned_qty")), config.quality
-        return silver.store_daily(run, movements.usable(days, bounds), movements.unusable(days, bounds), mart.source)
+    # The feeds are read again for the unusable lines. Storing the days in between would take them out of their lanes.
+    unusable = merge.distinct_by_day(movements.unusable(mart.lines_as_sent, config.quality))
+    set_aside = movements.daily_ledger(unusable, mart.pack_rules)
+    return silver.store_daily(run, *map(movements.moved_days, (mart.usable_totals, set_aside)), mart.source)
 
 
 def dense_calendar(spark: SparkSession, data_dir: str, config: MartConfig = DEFAULTS) -> DataFrame:

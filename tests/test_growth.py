@@ -22,7 +22,17 @@ from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
 from dayshelf.storage.scratch import Scratch
 from dayshelf.storage.warehouse import Warehouse
-from tests.support import LOOKUPS, assert_as_stated, data_files, mapping, pack_rule, sale, session_settings, values
+from tests.support import (
+    LOOKUPS,
+    assert_as_stated,
+    data_files,
+    delivery,
+    mapping,
+    pack_rule,
+    sale,
+    session_settings,
+    values,
+)
 from tests.work import counted, memory_taken, reads_only_files, rows_shuffled
 
 
@@ -230,3 +240,13 @@ def test_the_fact_takes_no_shuffle_for_its_prices(spark, chain, odd_dir):
     name = "fact_daily_store_product"
     assert shuffles_of_query(spark, chain, name) == 3
     assert_as_stated(all_queries()[name](spark, odd_dir), name, odd_dir)
+
+
+def test_the_daily_table_shuffles_once_to_be_computed_and_once_to_be_written(spark, chain):
+    assert shuffles_of_query(spark, chain, "silver_daily") == 2
+
+
+def test_equal_deliveries_of_two_packs_of_one_content_are_no_repeats(spark, staged):
+    lines = [delivery(1, 2, product, file=file) for product in (7, 29, 30) for file in "ab"]
+    raw = staged(csv_deliveries=lines, pack_rules=[pack_rule(29, 7, 6), pack_rule(30, 7, 6)], **LOOKUPS)
+    assert values(all_queries()["silver_daily"](spark, raw), "number_product", "delivery_qty") == [("7", 26)]
