@@ -16,7 +16,7 @@ from dayshelf.plans.incremental import correct_lookups
 from dayshelf.plans.progress import LAYERS
 from dayshelf.plans.refresh import refresh
 from dayshelf.plans.run import Run
-from dayshelf.queries import analytics, models, open_mart, quality, streams
+from dayshelf.queries import analytics, models, open_mart, quality, start_run, streams
 from dayshelf.queries.catalog import all_queries
 from dayshelf.sources.staged import StagedTables
 from dayshelf.storage import exports, tables
@@ -250,3 +250,9 @@ def test_equal_deliveries_of_two_packs_of_one_content_are_no_repeats(spark, stag
     lines = [delivery(1, 2, product, file=file) for product in (7, 29, 30) for file in "ab"]
     raw = staged(csv_deliveries=lines, pack_rules=[pack_rule(29, 7, 6), pack_rule(30, 7, 6)], **LOOKUPS)
     assert values(all_queries()["silver_daily"](spark, raw), "number_product", "delivery_qty") == [("7", 26)]
+
+
+def test_the_fact_stored_straight_from_the_feeds_takes_three_shuffles(spark, chain, out_dir):
+    run, mart = start_run(spark, chain[0], DEFAULTS, out_dir)
+    assert shuffles_per_line(spark, chain, lambda _: run.warehouse.overwrite(tables.FACT, mart.fact)) == 3
+    assert values(run.warehouse.read(tables.FACT), "sales_qty", "price") == [(1, 2)] * chain[1]
