@@ -256,3 +256,8 @@ def test_the_fact_stored_straight_from_the_feeds_takes_three_shuffles(spark, cha
     run, mart = start_run(spark, chain[0], DEFAULTS, out_dir)
     assert shuffles_per_line(spark, chain, lambda _: run.warehouse.overwrite(tables.FACT, mart.fact)) == 3
     assert values(run.warehouse.read(tables.FACT), "sales_qty", "price") == [(1, 2)] * chain[1]
+
+
+def test_the_training_view_takes_no_shuffle_for_its_lookups(spark, chain, odd_dir):
+    assert shuffles_of_query(spark, chain, "features_ml_daily") == 3
+    assert_as_stated(all_queries()["features_ml_daily"](spark, odd_dir), "features_ml_daily", odd_dir)
