@@ -1,6 +1,7 @@
 """The work of the jobs grows no faster than their input. All rows here are made up for the tests."""
 
 import os
+import re
 import time
 from datetime import date, timedelta
 
@@ -261,3 +262,36 @@ def test_the_fact_stored_straight_from_the_feeds_takes_three_shuffles(spark, cha
 def test_the_training_view_takes_no_shuffle_for_its_lookups(spark, chain, odd_dir):
     assert shuffles_of_query(spark, chain, "features_ml_daily") == 3
     assert_as_stated(all_queries()["features_ml_daily"](spark, odd_dir), "features_ml_daily", odd_dir)
+
+
+def steps_over_days(rows):
+    """The sorts and aggregates of a plan that hold a task's lines or days in memory."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"(Sort|\w+Aggregate)(?: |\(keys?=)\[[^]]*target_date", plan)
+
+
+def test_the_training_view_holds_its_rows_once_after_each_shuffle(spark, chain, out_dir):
+    _, mart = start_run(spark, chain[0], DEFAULTS, out_dir)
+    assert steps_over_days(mart.ml_view) == ["Sort", "Sort"]
+    assert steps_over_days(mart.fact) == ["Sort", "Sort"]
+
+
+def test_the_training_view_drops_repeats_and_flags_each_series_before_merging(spark, staged):
+    sales = [sale(2, 3), sale(2, 3), sale(2, 3, file="b"), sale(2, 1), sale(2, 5, 8), sale(4, 2), sale(4, -1, 8)]
+    # The pack's own delivery comes before its first sale, but is no earlier day of its stock.
+    raw = staged(
+        csv_sales=[*sales, sale(3, 1, 29)],
+        csv_deliveries=[delivery(1, 1, 29, file=file) for file in "ab"],
+        pack_rules=[pack_rule(29, 7, 6)],
+        **LOOKUPS | {"product_map": mapping("product", [(7, 10010007), (8, 10010007), (29, 10010029)])},
+    )
+    view = all_queries()["features_ml_daily"](spark, raw).selectExpr("*", "day(target_date) AS day")
+    assert values(view, "id_product", "day", "sales_qty", "stockout") == [
+        (10010007, 1, 0, False),
+        (10010007, 2, 12, False),
+        (10010007, 3, 0, False),
+        (10010007, 4, 1, True),
+        (10010029, 1, 0, False),
+        (10010029, 2, 0, False),
+        (10010029, 3, 1, False),
+    ]
